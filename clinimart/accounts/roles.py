@@ -149,4 +149,4 @@ def _active_codes() -> Column:
 def _with_roles(users: DataFrame, roles: DataFrame) -> DataFrame:
     """A row per user and distinct role, and at least one for every user."""
     held = users.withColumn("role_code", F.explode_outer(F.array_distinct("role_codes")))
-    return held.join(roles, "role_code", "left")
+    return spread_join(held, roles, "role_code", "user_id", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clinimart.arguments import in_range
 from clinimart.functions.dates import on_days
 from clinimart.functions.measures import or_zero, rounded_ratio, sums
+from clinimart.operators.joins import spread_join
 from clinimart.operators.totals import stack
 from clinimart.sources.ledger import BATCH, Ledger
 from clinimart.sources.warehouse import Warehouse
@@ -66,9 +67,9 @@ def run_details(runs: DataFrame, datasources: DataFrame, users: DataFrame) -> Da
     names = users.select(
         F.col("user_id").alias("triggered_by"), F.col("username").alias("triggered_by_name")
     )
+    with_source = spread_join(runs, sources, "datasource_id", "run_id", "left")
     return (
-        runs.join(sources, "datasource_id", "left")
-        .join(names, "triggered_by", "left")
+        spread_join(with_source, names, "triggered_by", "run_id", "left", keys_from=runs)
         .join(newest.select("run_id", F.lit(True).alias("newest")), "run_id", "left")
         .select(
             "run_id",

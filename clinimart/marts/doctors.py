@@ -15,6 +15,7 @@ from clinimart.marts.measures import (
     with_staff_means,
 )
 from clinimart.marts.snapshot import Snapshot
+from clinimart.operators.joins import spread_join
 from clinimart.operators.ranking import top
 
 # Price bands in yuan and satisfaction levels by star, with their dashboard labels, lowest first.
@@ -28,7 +29,8 @@ GROUP_COLUMNS = ("doctor_count", "doctor_ratio", "consultation_count", *DOCTOR_M
 
 def doctor_ranking(snapshot: Snapshot) -> DataFrame:
     """Each doctor's attributes, hospital and volume."""
-    return snapshot.staff.join(snapshot.hospitals, "hospital_id", "left").select(
+    placed = spread_join(snapshot.staff, snapshot.hospitals, "hospital_id", "doctor_id", "left")
+    return placed.select(
         "doctor_id",
         "doctor_name",
         "doctor_title",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clinimart.functions.measures import decimal_mean, percent, sums
 from clinimart.operators.ranking import with_position
 from clinimart.operators.totals import with_share
-from clinimart.session import checkpointed
 
 # Means over doctors, each weighing the same, and the doctor's column behind each.
 DOCTOR_MEANS = {
@@ -59,5 +58,4 @@ def largest_first(measure: str, *keys: str) -> list[Column]:
 
 def ranked_shares(groups: DataFrame, keys: Sequence[str], measure: str, share: str) -> DataFrame:
     """Add each group's percent of the measure and its ``ranking`` by it."""
-    shares = with_share(checkpointed(groups), measure, share)
-    return with_position(shares, largest_first(measure, *keys))
+    return with_share(with_position(groups, largest_first(measure, *keys)), measure, share)

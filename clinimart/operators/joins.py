@@ -1,14 +1,17 @@
 """A join that spreads frequent keys over many tasks.
 
-Adaptive execution splits a join partition that is large in bytes, which is enough for plain
-lookups. It can't see a partition that is small going in and huge coming out, such as the
-holders of the most common role, each of whom is paired with everything that the role grants.
+Adaptive execution splits a join partition only once it is large in bytes. It can't see one that
+is small going in and huge coming out, such as the holders of the most common role, each of whom
+is paired with everything that the role grants. Joins whose keys are skewed by nature use this.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 200
+MAX_HOT_KEYS = 64
+TRACKED_KEYS = 4096
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -16,34 +19,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join in which each frequent key of ``rows`` is salted by ``spread_by``.
 
     Only the ``lookup`` rows of those keys are repeated. The salt is a hash of the data, so a
     task that is run again sends every row to the same place. Reads the keys of ``rows`` once
-    ahead of the join.
+    ahead of the join, or those of ``keys_from`` if it has the same keys more cheaply.
     """
-    parts = _parts_per_key(rows, key)
+    parts = _parts_per_key(rows if keys_from is None else keys_from, key)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def _parts_per_key(rows: DataFrame, key: str) -> Column:
-    """Into how many parts a key must be cut for each to fill about a quarter of a task."""
+    """Into how many parts a key must be cut for each to fill about a quarter of a task.
+
+    The frequent keys come from a fixed-size sketch. Its errors affect balance, never results.
+    """
     digest = F.xxhash64(key)
-    counts = rows.groupBy(digest.alias("digest")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    parts = F.ceil(share * 4 * shuffle_partitions(rows.sparkSession))
-    hot = (
-        counts.select("digest", parts.alias("parts"))
-        .where(F.col("parts") > 1)
-        .orderBy(F.desc("parts"))
-        .take(MAX_HOT_KEYS)
-    )
-    by_digest = F.map_from_arrays(
-        F.lit([row.digest for row in hot]).cast("array<long>"),
-        F.lit([row.parts for row in hot]).cast("array<int>"),
-    )
-    return F.coalesce(F.try_element_at(by_digest, digest), F.lit(1))
+    sketch = F.call_function("approx_top_k", digest, F.lit(MAX_HOT_KEYS), F.lit(TRACKED_KEYS))
+    total, frequent = rows.agg(F.count("*"), sketch).first()
+    part_size = max(1, total / (4 * shuffle_partitions(rows.sparkSession)))
+    hot = [(item, math.ceil(count / part_size)) for item, count in frequent if count > part_size]
+    cases = [F.when(digest == item, parts) for item, parts in hot]
+    return F.coalesce(*cases, F.lit(1))

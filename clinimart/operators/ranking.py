@@ -11,6 +11,7 @@ from clinimart.functions.names import ColumnLike
 from clinimart.session import checkpointed
 
 BLOCK = "_block"
+ONE_TASK_ROWS = 50_000
 
 
 def top(
@@ -88,9 +89,14 @@ def with_position(
 ) -> DataFrame:
     """Number all rows from 1, over the whole table or ``within`` groups of any size.
 
-    Rows are numbered inside each sorted block. Only a block's first group can have begun
-    earlier, so one offset per block completes the numbers; that is all that is broadcast.
+    A table that is counted and found short is numbered directly. Any other is numbered inside
+    sorted blocks. Only a block's first group can have begun earlier, so one offset per block
+    completes the numbers; that is all that is broadcast.
     """
+    if not within and not blocks:
+        rows = checkpointed(rows)
+        if (size := rows.count()) <= ONE_TASK_ROWS:
+            return top(rows, order, max(size, 1), position)
     group = F.struct(*within) if within else F.lit(0)
     ordered = sorted_blocks(rows, [*within, *order], blocks).withColumn("_group", group)
     earlier = Window.partitionBy("_group").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)

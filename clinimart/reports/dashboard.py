@@ -76,19 +76,19 @@ def overview_wide(overview: DataFrame) -> DataFrame:
 
 
 def chart_series(
-    read_mart: MartReader, charts: str | Sequence[str] = CHARTS, dt: str | None = None
+    read_mart: MartReader, chart: str | Sequence[str] = CHARTS, dt: str | None = None
 ) -> DataFrame:
-    """The points of the chosen charts as (chart, ranking, label, amount)."""
+    """The points of one chart or several as (chart, ranking, label, amount)."""
 
     def series(name: str) -> DataFrame:
         if name == "trend":
             return trend_points(one_snapshot(read_mart(tables.CONSULTATION_TREND), dt))
-        chart = BAR_CHARTS[name]
-        return bar_points(one_snapshot(read_mart(chart.mart), dt), chart)
+        bars = BAR_CHARTS[name]
+        return bar_points(one_snapshot(read_mart(bars.mart), dt), bars)
 
     return stack(
         series(name).select(F.lit(name).alias("chart"), "ranking", "label", "amount")
-        for name in some_of("chart", charts, CHARTS)
+        for name in some_of("chart", chart, CHARTS)
     )
 
 

@@ -66,12 +66,15 @@ def department_distribution(
     return top(_per_department(rows, counts), order, limit).select("ranking", "department", *counts)
 
 
-def radar_scores(profile: DataFrame, departments: Sequence[str] | None = None) -> DataFrame:
+def radar_scores(
+    profile: DataFrame, departments: Sequence[str] | None = None, dt: str | None = None
+) -> DataFrame:
     """Five measures of a table with one row per department, scaled from 0 to 100.
 
     The scale always spans all departments; ``departments`` only narrows what is shown.
     """
-    scored = with_min_max_scores(checkpointed(fill_measures(profile)), RADAR_SCORES)
+    figures = checkpointed(fill_measures(one_snapshot(profile, dt)))
+    scored = with_min_max_scores(figures, RADAR_SCORES)
     shown = scored.where(F.col("department").isin(*departments)) if departments else scored
     return shown.select("department", *RADAR_SCORES.values())
 

@@ -1,4 +1,4 @@
-"""Consultation volume over time, from the daily trend mart."""
+"""Consultation volume over time, from one snapshot of the trend mart: ``dt``, or the latest."""
 
 import re
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from clinimart.arguments import in_range, some_of
 from clinimart.functions.dates import PERIODS, each_period, period_label, real_date
 from clinimart.functions.measures import or_zero, sums, weighted_mean
 from clinimart.operators.ranking import top, top_per_key
+from clinimart.operators.snapshots import one_snapshot
 
 ALL_METHODS = "全部"
 MAX_PERIODS = 365
@@ -23,6 +24,7 @@ def consultation_trend(
     start: str | None = None,
     end: str | None = None,
     limit: int = 180,
+    dt: str | None = None,
 ) -> DataFrame:
     """Volume and volume-weighted means of the latest ``limit`` days, weeks, months or quarters.
 
@@ -32,7 +34,7 @@ def consultation_trend(
     """
     periods = some_of("period", period, PERIODS)
     in_range("limit", limit, 1, MAX_PERIODS)
-    days = dated_rows(trend).where(F.col("consultation_count") > 0)
+    days = dated_rows(one_snapshot(trend, dt)).where(F.col("consultation_count") > 0)
     if start:
         days = days.where(F.col("consultation_date") >= F.lit(_parsed_day(start)))
     if end:
@@ -57,10 +59,10 @@ def consultation_trend(
     )
 
 
-def daily_totals(trend: DataFrame, limit: int = 30) -> DataFrame:
+def daily_totals(trend: DataFrame, limit: int = 30, dt: str | None = None) -> DataFrame:
     """Consultations on each of the latest ``limit`` days; ``ranking`` 1 is the newest."""
     totals = (
-        dated_rows(trend)
+        dated_rows(one_snapshot(trend, dt))
         .groupBy("consultation_date")
         .agg(F.sum(or_zero("consultation_count")).alias("consultation_count"))
     )

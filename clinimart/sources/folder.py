@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clinimart.sources.deliveries import Delivery
-from clinimart.sources.schemas import TABLE_COLUMNS, schema_of
+from clinimart.sources.schemas import TABLE_COLUMNS
 from clinimart.sources.store import MissingTable, TableSource
 from clinimart.sources.warehouse import Warehouse
 
@@ -29,7 +29,9 @@ def table_delivery(data_dir: str, table: str) -> Delivery:
 def attach_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[str]) -> Warehouse:
     """Make tables of the folder available to SQL by name, without copying them."""
     for table in tables:
-        warehouse.attach(table, table_path(data_dir, table), schema_of(table))
+        # Loading refuses a missing path, which the catalog would take for an empty table.
+        schema = load_table(warehouse.spark, data_dir, table).schema
+        warehouse.attach(table, table_path(data_dir, table), schema)
     return warehouse
 
 

@@ -57,6 +57,11 @@ IMPORT_COERCE_TYPES = f"""
     WHERE (consultation_time IS NULL OR consultation_date IS NOT NULL)
       AND {IS_PLAIN_COST} IS NOT FALSE"""
 
+COPY_TABLE_BY_NAME = """
+    SELECT department, NULL::varchar AS remark, is_online::int AS is_online, doctor_name,
+           consultation_price::double AS consultation_price, doctor_id, dt
+    FROM doctors"""
+
 SYNC_CANCEL_RETRY = """
     SELECT dt, count(*) AS row_count, count(DISTINCT consultation_id) AS consultation_count,
            coalesce(sum(interactions), 0)::bigint AS interaction_total, 2 AS attempts,

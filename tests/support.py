@@ -2,12 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +29,13 @@ def arrow_table(columns: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
+def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    """Write a folder of all the service's tables; those not given are empty."""
+    for table, columns in TABLE_COLUMNS.items():
+        pq.write_table(arrow_table(columns, tables.get(table, [])), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, columns: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """A DataFrame with the given DDL columns, or those of a known table; gaps are null."""
     columns = TABLE_COLUMNS.get(columns, columns)
@@ -36,6 +48,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in chosen.collect()), key=_sort_key)
 
 
+def results_of(
+    spark: SparkSession, queries: Mapping[str, Callable], folder: str
+) -> dict[str, Future]:
+    """Run many small queries side by side; a failure is raised where its result is asked for."""
+
+    def rows_of(query: Callable) -> list[dict]:
+        return query(spark, folder).toArrow().to_pylist()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(rows_of, query) for name, query in queries.items()}
+
+
 def run_duckdb(statement: str, folder: str) -> list[dict]:
     connection = duckdb.connect()
     for table in TABLE_COLUMNS:
@@ -62,6 +86,26 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(result.toArrow().to_pylist(), run_duckdb(statement, folder))
 
 
+def failing(rows: DataFrame, when: Column) -> DataFrame:
+    """The rows, except that computing them fails half-way, at a row for which ``when`` holds."""
+    return rows.where(F.when(when, F.raise_error("stopped")).otherwise(True))
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to die at its first call of a method, or just ``after`` that call."""
+    real = getattr(owner, method)
+
+    def stop(*args, **kwargs):
+        if after:
+            real(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(owner, method, stop)
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after running it, with the choices of adaptive execution."""
     rows.collect()
