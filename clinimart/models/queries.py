@@ -38,11 +38,9 @@ def classify_disease_category(
     """Train on the labelled earlier loads, save the model, and score all other consultations."""
     feed = load_table(spark, data_dir, "consultations")
     earlier = F.col("dt") < train_before
-    model = CategoryModel.train(feed.where(earlier))
-    if model.pipeline is not None:
-        model.save(path := scratch_folder(spark, "category_model"))
-        logger.info("model saved to %s", path)
+    path = scratch_folder(spark, "category_model")
+    model = CategoryModel.train(feed.where(earlier), path)
     unlabelled = F.col("disease_category").isNull() | (F.col("disease_category") == "")
     suggestions = staged(model.suggest(feed.where(~earlier | unlabelled)))
-    logger.info("accuracy on held-out consultations: %s", accuracy(suggestions))
+    logger.info("model saved to %s; held-out accuracy %s", path, accuracy(suggestions))
     return suggestions

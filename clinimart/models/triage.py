@@ -1,26 +1,35 @@
 """Suggesting a disease category from the patient's own words.
 
-Complaints are short and mostly Chinese, without spaces between words, so the model is naive
-Bayes over the characters and character pairs of the whole text. Training is one aggregation and
-scoring needs no shuffle. Features are hashed, so the model's size doesn't grow with the data.
+Complaints are mostly Chinese, without spaces between words, so the model is naive Bayes over the
+characters and character pairs of the whole text. It is a stored table of counts: training is one
+aggregation, and scoring one join against weights whose number is fixed by hashing.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from clinimart.functions.measures import or_zero
 from clinimart.functions.text import not_empty
 
 FEATURES = 2**16
 
-# The register has about 14 categories. Should a feed bring far more labels, the rarest are
-# taken for typing errors and aren't suggested; their consultations are still scored.
-MAX_CATEGORIES = 256
+# A feature that every complaint has. Its counts are the sizes of the categories.
+ANY_COMPLAINT = -1
+
+# The service has about 14 categories. Should a feed bring far more labels, the rarest are taken
+# for typing errors and never suggested. With FEATURES, this bounds the weights at 32 MB.
+MAX_CATEGORIES = 64
+
+# Weights are whole millionths, so that their sums don't depend on the order of addition.
+WEIGHT_UNITS = 1_000_000
+
+# A feature is used if its chi-square against the categories is this many times that of chance.
+SIGNIFICANCE = 3
+
+COUNT_COLUMNS = "category string, feature int, complaints bigint"
 
 
 def complaints_of(consultations: DataFrame) -> DataFrame:
@@ -32,43 +41,74 @@ def complaints_of(consultations: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``pipeline`` is None if there was nothing to learn from; every suggestion is then null."""
+    """How many complaints of each category have each feature."""
 
-    pipeline: PipelineModel | None
+    counts: DataFrame
 
     @classmethod
-    def train(cls, consultations: DataFrame) -> Self:
-        labelled = consultations.where(not_empty("disease_category") & not_empty("complaint"))
-        by_size = labelled.groupBy("disease_category").count()
-        largest = by_size.orderBy(F.desc("count"), "disease_category").take(MAX_CATEGORIES)
-        if not largest:
-            return cls(None)
-        categories = sorted(row.disease_category for row in largest)
-        numbered = StringIndexerModel.from_labels(categories, "actual_category", "label", "skip")
-        examples = _with_features(numbered.transform(complaints_of(labelled)))
-        bayes = NaiveBayes(smoothing=0.01).fit(examples)
-        bayes.setProbabilityCol("").setRawPredictionCol("")
-        names = IndexToString(inputCol="prediction", outputCol="predicted_category")
-        return cls(PipelineModel([bayes, names.setLabels(categories)]))
+    def train(cls, consultations: DataFrame, path: str) -> Self:
+        """Learn from the labelled consultations, and save the model under a new path."""
+        labelled = complaints_of(consultations.where(not_empty("disease_category")))
+        counts = (
+            _with_features(labelled)
+            .groupBy(F.col("actual_category").alias("category"), "feature")
+            .agg(F.count("*").alias("complaints"))
+        )
+        counts.write.parquet(path)
+        return cls.load(consultations.sparkSession, path)
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Store the model under a path that doesn't exist yet."""
-        if self.pipeline is None:
-            raise ValueError("there is no model to save: no consultation had a label")
-        self.pipeline.save(path)
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(spark.read.schema(COUNT_COLUMNS).parquet(path))
 
     def suggest(self, consultations: DataFrame) -> DataFrame:
-        """The actual and the predicted category of each consultation that has a complaint."""
-        complaints = complaints_of(consultations)
-        if self.pipeline is None:
-            scored = complaints.withColumn("predicted_category", F.lit(None).cast("string"))
-        else:
-            scored = self.pipeline.transform(_with_features(complaints))
-        return scored.select("consultation_id", "actual_category", "predicted_category")
+        """The actual and the predicted category of each consultation that has a complaint.
+
+        A model that had nothing to learn from predicts null.
+        """
+        complaints, categories = complaints_of(consultations), self._categories()
+        key = ("consultation_id", "actual_category")
+        if not categories:
+            return complaints.select(*key, F.lit(None).cast("string").alias("predicted_category"))
+        weights = self._weights(categories)
+        scores = F.array(*[F.sum(name) for name in weights.drop("feature").columns])
+        best = F.array_position(scores, F.array_max(scores)).cast("int")
+        predicted = F.element_at(F.lit([row.category for row in categories]), best)
+        return (
+            _with_features(complaints)
+            .join(F.broadcast(weights), "feature")
+            .groupBy(*key)
+            .agg(predicted.alias("predicted_category"))
+        )
+
+    def _categories(self) -> list[Row]:
+        """Each category with its number of complaints, largest first."""
+        sizes = self.counts.where(F.col("feature") == ANY_COMPLAINT)
+        return sizes.orderBy(F.desc("complaints"), "category").take(MAX_CATEGORIES)
+
+    def _weights(self, categories: list[Row]) -> DataFrame:
+        """A column of log probabilities per category, for the features that tell them apart.
+
+        Everyday phrases occur in all categories alike. Left in, their chance differences would
+        add up to more than the few characters that matter.
+        """
+        sizes = {f"weight_{place}": row.complaints for place, row in enumerate(categories)}
+        per_category = [
+            or_zero(F.sum(F.when(F.col("category") == row.category, F.col("complaints")))).alias(name)
+            for name, row in zip(sizes, categories, strict=True)
+        ]
+        rate = F.sum("complaints") / sum(sizes.values())
+        seen = self.counts.groupBy("feature").agg(rate.alias("rate"), *per_category)
+        expected = {name: F.col("rate") * size for name, size in sizes.items()}
+        chi_square = sum((F.col(name) - count) ** 2 / count for name, count in expected.items())
+        is_prior = F.col("feature") == ANY_COMPLAINT
+
+        def weight(name: str) -> Column:
+            chance = F.when(is_prior, sizes[name]).otherwise((F.col(name) + 1) / (sizes[name] + 2))
+            return (F.log(chance) * WEIGHT_UNITS).cast("long").alias(name)
+
+        telling = seen.where(is_prior | (chi_square > SIGNIFICANCE * (len(sizes) - 1)))
+        return telling.select("feature", *map(weight, sizes))
 
 
 def accuracy(suggestions: DataFrame) -> float | None:
@@ -78,7 +118,9 @@ def accuracy(suggestions: DataFrame) -> float | None:
 
 
 def _with_features(complaints: DataFrame) -> DataFrame:
-    pairs = F.regexp_extract_all("complaint", F.lit("(?s)(?=(..))."), 1)
-    grams = complaints.withColumn("grams", F.concat(F.split("complaint", ""), pairs))
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES)
-    return hashing.transform(grams)
+    """A row for each different ``feature`` of a complaint, so repetition drowns nothing out."""
+    text = F.concat(F.lit("\n"), "complaint")
+    pairs = F.regexp_extract_all(text, F.lit("(?s)(?=(..))."), 1)
+    grams = F.array_append(F.array_union(F.split("complaint", ""), pairs), "")
+    feature = F.when(F.col("gram") == "", ANY_COMPLAINT).otherwise(F.pmod(F.hash("gram"), FEATURES))
+    return complaints.withColumn("gram", F.explode(grams)).withColumn("feature", feature)

@@ -109,7 +109,15 @@ def stopping_at(owner: type, method: str, after: bool = False) -> Iterator[None]
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after running it, with the choices of adaptive execution."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skipped_depth = [], None
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if "== Initial Plan ==" in line and skipped_depth is None:
+            skipped_depth = depth
+        elif skipped_depth is None or depth <= skipped_depth:
+            skipped_depth = None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def _sort_key(row: tuple) -> list[tuple]:

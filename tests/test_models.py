@@ -20,6 +20,11 @@ def folder(request) -> str:
     return data_folder(name) if name.startswith("sf") else request.getfixturevalue(name)
 
 
+@pytest.fixture
+def model_path(tmp_path) -> str:
+    return str(tmp_path / "model")
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [(approx_active_users, EXACT_ACTIVE_USERS), (queries.approx_patient_reach, sql.EXACT_PATIENT_REACH)],
@@ -70,7 +75,7 @@ def test_categories_of_held_out_complaints(spark, folder):
         assert accuracy(suggestions) >= 0.65
 
 
-def test_a_saved_model_reads_whole_texts_and_scores_like_the_trained_one(spark, tmp_path):
+def test_a_saved_model_reads_whole_texts_and_scores_like_the_trained_one(spark, model_path):
     # The complaints are made up for the test; only their very end tells the category.
     rng = random.Random(1)
     rows = [
@@ -81,21 +86,20 @@ def test_a_saved_model_reads_whole_texts_and_scores_like_the_trained_one(spark,
         }
         for number in range(40)
     ]
-    model = CategoryModel.train(frame(spark, "consultations", rows[:30]))
-    model.save(str(tmp_path / "model"))
+    model = CategoryModel.train(frame(spark, "consultations", rows[:30]), model_path)
     held_out = frame(spark, "consultations", [*rows[30:], {"consultation_id": 99, "complaint": "😀"}])
-    suggestions = CategoryModel.load(str(tmp_path / "model")).suggest(held_out)
+    suggestions = CategoryModel.load(spark, model_path).suggest(held_out)
     assert tuples(suggestions) == tuples(model.suggest(held_out))
     assert accuracy(suggestions) == 1.0
 
 
-def test_without_labels_nothing_is_suggested(spark):
+def test_without_labels_nothing_is_suggested(spark, model_path):
     rows = frame(spark, "consultations", [{"consultation_id": 1, "complaint": "x"}])
-    assert tuples(CategoryModel.train(rows).suggest(rows)) == [(1, None, None)]
+    assert tuples(CategoryModel.train(rows, model_path).suggest(rows)) == [(1, None, None)]
 
 
-def test_a_single_label_is_suggested_for_everything(spark):
+def test_a_single_label_is_suggested_for_everything(spark, model_path):
     rows = [{"consultation_id": 1, "complaint": "x", "disease_category": " "}]
-    model = CategoryModel.train(frame(spark, "consultations", rows))
+    model = CategoryModel.train(frame(spark, "consultations", rows), model_path)
     other = frame(spark, "consultations", [{"consultation_id": 2, "complaint": "y"}])
     assert tuples(model.suggest(other)) == [(2, None, " ")]
