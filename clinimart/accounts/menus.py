@@ -67,9 +67,9 @@ def _keys_held(users: DataFrame, roles: DataFrame, active_menus: DataFrame) -> D
     held = memberships(ordinary_users(users))
     by_role = held.join(checkpointed(granting.select("role_code")), "role_code", "left_semi")
     without = held.join(by_role, "user_id", "left_anti")
-    by_permission = without.join(role_grants(roles), "role_code")
+    permitted = without.join(role_grants(roles), "role_code")
     return stack(
-        [_keyed(by_role, "role_code", "user_id"), _keyed(by_permission, "permission_code", "user_id")]
+        [_keyed(by_role, "role_code", "user_id"), _keyed(permitted, "permission_code", "user_id")]
     )
 
 

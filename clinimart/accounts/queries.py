@@ -71,7 +71,8 @@ def upsert_device_sessions(spark: SparkSession, data_dir: str, now: datetime = N
     warehouse = Warehouse.scratch(spark)
     sessions.store_sessions(warehouse, load_table(spark, data_dir, "device_sessions"))
     state = sessions.apply_logins(warehouse, load_table(spark, data_dir, "audit_logs"), now.date())
-    return state.where("is_active").select(*sessions.SESSION_KEY, *sessions.DEVICE, "last_active_at")
+    active = state.where("is_active")
+    return active.select(*sessions.SESSION_KEY, *sessions.DEVICE, "last_active_at")
 
 
 def primary_roles(spark: SparkSession, data_dir: str) -> DataFrame:

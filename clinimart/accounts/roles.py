@@ -52,7 +52,7 @@ def granted_to_superusers(users: DataFrame, items: DataFrame, item: str) -> Data
 
 
 def primary_roles(users: DataFrame, roles: DataFrame) -> DataFrame:
-    """Every user's highest system role, else their first role by code, and their number of roles."""
+    """Every user's highest system role, else their first by code, and their number of roles."""
     place = F.array_position(F.lit(list(SYSTEM_ROLES)), F.col("role_code"))
     priority = F.coalesce(F.nullifzero(place), F.lit(len(SYSTEM_ROLES) + 1))
     ranked = roles.select("role_code", F.struct(priority, "role_code", "role_name").alias("role"))

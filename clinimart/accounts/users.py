@@ -12,7 +12,8 @@ from clinimart.functions.conversions import as_text
 from clinimart.functions.dates import within_last
 from clinimart.functions.text import any_contains, first_true
 from clinimart.operators.columns import mask_columns
-from clinimart.operators.paging import FIRST_PAGE, Page, newest_records, paginate, paginate_per_key
+from clinimart.operators.paging import FIRST_PAGE, Page, paginate, paginate_per_key
+from clinimart.operators.ranking import top
 from clinimart.session import checkpointed, staged
 from clinimart.sources.store import TableStore
 from clinimart.sources.warehouse import Warehouse
@@ -65,7 +66,8 @@ def recent_users(
     """The newest sign-ups with real name and primary role; roles are looked up for them alone."""
     span = timedelta(in_range("days", days, 1))
     joined_lately = _existing(users).where(within_last("date_joined", span, now))
-    newest = checkpointed(newest_records(joined_lately, "user_id", "date_joined", limit=limit))
+    order = [F.desc("date_joined"), F.desc("user_id")]
+    newest = checkpointed(top(joined_lately, order, limit, "list_position"))
     return newest.join(primary_roles(newest, roles), "user_id").select(
         "list_position",
         "user_id",

@@ -48,7 +48,9 @@ def chart_days(period: str, limit: int) -> int:
     return min(limit, MAX_LIMIT)
 
 
-def daily_logins(logs: DataFrame, now: datetime, period: str = "week", limit: int = 30) -> DataFrame:
+def daily_logins(
+    logs: DataFrame, now: datetime, period: str = "week", limit: int = 30
+) -> DataFrame:
     """Login events and exact distinct users per day, over calendar days that end with today."""
     first_day = now.date() - timedelta(chart_days(period, limit) - 1)
     return (

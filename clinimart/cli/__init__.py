@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from clinimart.cli import accounts, collecting, moving, reading, warehouse_jobs
+from clinimart.cli import accounts, collecting, models, moving, reading, warehouse_jobs
 from clinimart.cli.common import emit
-from clinimart.session import build_session
+from clinimart.session import build_session, clearing_scratch
 
 DESCRIPTION = """\
 Warehouse jobs, reports and log analytics for an online consultation service.
@@ -27,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         "clinimart", description=DESCRIPTION, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for group in (warehouse_jobs, reading, moving, collecting, accounts):
+    for group in (warehouse_jobs, reading, moving, collecting, accounts, models):
         group.add_commands(commands)
     return parser
 
@@ -37,8 +37,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("clinimart").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        emit(args.run(spark or build_session(), args), args)
+        with clearing_scratch(spark):
+            emit(args.run(spark, args), args)
     except (ValueError, LookupError, RuntimeError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

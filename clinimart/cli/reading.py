@@ -7,7 +7,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimart.cli.common import Commands, add_command, open_for_sql, open_source
+from clinimart.cli.common import Commands, add_command, open_for_sql, open_source, utc_time
 from clinimart.marts import tables
 from clinimart.operators.paging import Page
 from clinimart.reports import dashboard, departments, diseases, rankings, regions, trends
@@ -76,6 +76,9 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, query, "--data-dir")
     parser.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
+    parser.add_argument("--dt")
+    parser.add_argument("--now", type=utc_time)
+    parser.add_argument("--limit", type=int)
 
     parser = add_command(commands, sql, "--database")
     parser.add_argument("statement")
@@ -103,18 +106,15 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a dashboard report on stored marts."""
     function, mart = REPORTS[args.name]
     marts = open_source(spark, args.database)
-    given = {name: getattr(args, name) for name in (*TEXT_OPTIONS, "limit", "page", "repair")}
-    options = {name: value for name, value in given.items() if value is not None}
-    try:
-        inspect.signature(function).bind(mart, **options)
-    except TypeError as error:
-        raise ValueError(f"report {args.name}: {error}") from None
+    options = _given_options(function, args, [*TEXT_OPTIONS, "limit", "page", "repair"], mart)
     return function(marts.read(mart) if mart else marts.read, **options)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
-    return ready_made_queries()[args.name](spark, args.data_dir)
+    function = ready_made_queries()[args.name]
+    options = _given_options(function, args, ["dt", "now", "limit"], spark, args.data_dir)
+    return function(spark, args.data_dir, **options)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,5 +137,15 @@ def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return inspection.reconcile(open_source(spark, args.source), open_source(spark, args.target))
 
 
+def _given_options(function: Callable, args: Namespace, names: list[str], *leading: object) -> dict:
+    """The options that were set, refused unless they are what the function takes."""
+    options = {name: value for name in names if (value := getattr(args, name)) is not None}
+    try:
+        inspect.signature(function).bind(*leading, **options)
+    except TypeError as error:
+        raise ValueError(f"{args.name}: {error}") from None
+    return options
+
+
 def _page(text: str) -> Page:
     return Page(*map(int, text.split(",")))

@@ -24,6 +24,7 @@ from clinimart.plans.overview_job import run_overview_job
 def add_commands(commands: Commands) -> None:
     parser = add_command(commands, refresh_marts, "--source", "--warehouse", "--dt")
     parser.add_argument("--run-time", type=utc_time, default="now")
+    parser.add_argument("--no-copies", action="store_true", help="each consultation occurs once")
 
     parser = add_command(commands, build_mart, "--source", "--warehouse", "--dt")
     parser.add_argument("mart", choices=[SERVICE_SUMMARIES, *BUILDERS])
@@ -42,7 +43,7 @@ def add_commands(commands: Commands) -> None:
 def refresh_marts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild one snapshot of all twelve report marts."""
     source, warehouse = open_source(spark, args.source), open_warehouse(spark, args.warehouse)
-    return mart_refresh.refresh_marts(source, warehouse, args.dt, args.run_time)
+    return mart_refresh.refresh_marts(source, warehouse, args.dt, args.run_time, not args.no_copies)
 
 
 def build_mart(spark: SparkSession, args: Namespace) -> dict:

@@ -13,7 +13,7 @@ CLEAN_CONSULTATIONS = f"""WITH {VISITS}
     FROM visits WHERE day IS NOT NULL AND trim(consultation_method, ' ') <> ''"""
 
 COLLECTION_ACCOUNTING = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT dt, CASE WHEN ({DAY}) IS NULL THEN 'bad_time' WHEN doctor_id IS NULL THEN 'no_doctor'
                         WHEN NOT {IS_PLAIN_COST} THEN 'bad_cost' END AS reason
         FROM consultations
@@ -22,7 +22,7 @@ COLLECTION_ACCOUNTING = f"""
            count(reason) AS failed_records, count(*) FILTER (reason = 'bad_time') AS bad_time,
            count(*) FILTER (reason = 'no_doctor') AS no_doctor,
            count(*) FILTER (reason = 'bad_cost') AS bad_cost
-    FROM judged GROUP BY dt"""
+    FROM checked GROUP BY dt"""
 
 MERGE_TASK_TOTALS = f"""
     SELECT task_id, first(task_name {NEWEST_FIRST}) AS task_name,

@@ -95,8 +95,10 @@ def merge_runs(warehouse: Warehouse, runs: DataFrame) -> None:
     """
     stored = [warehouse.read(TASK_TOTALS)] if warehouse.exists(TASK_TOTALS) else []
     committed = stored[0].agg(or_zero(F.max(BATCH))).first()[0] if stored else 0
-    noted = ("run_id", "task_id", "task_name", "status", "start_time", "created_at", *RECORD_COUNTS)
-    fresh = Ledger(warehouse, MERGED_RUNS).write_unseen(committed + 1, runs.select(*noted), "run_id")
+    noted = runs.select(
+        "run_id", "task_id", "task_name", "status", "start_time", "created_at", *RECORD_COUNTS
+    )
+    fresh = Ledger(warehouse, MERGED_RUNS).write_unseen(committed + 1, noted, "run_id")
     completed = F.col("status") == "completed"
     additions = fresh.select(
         "task_id",

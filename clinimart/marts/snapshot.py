@@ -44,7 +44,7 @@ def visits_of(consultations: DataFrame) -> DataFrame:
 
 def without_copies(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per consultation with ``keys`` and the measures; unused measures are never read."""
-    measures = [F.first(name).alias(name) for name in VISIT_MEASURES]
+    measures = [F.max(name).alias(name) for name in VISIT_MEASURES]
     return visits.groupBy("consultation_id", *keys).agg(*measures).drop("consultation_id")
 
 
@@ -96,7 +96,9 @@ class Snapshot:
         return cls.of(*[load_table(spark, data_dir, table) for table in BASE_TABLES], dt)
 
     def distinct_visits(self, *keys: str) -> DataFrame:
-        return without_copies(self.visits, keys) if self.has_copies else self.visits
+        if self.has_copies:
+            return without_copies(self.visits, keys)
+        return self.visits.select(*keys, *VISIT_MEASURES)
 
     def volume(self, *keys: str) -> DataFrame:
         """:func:`volume_totals` per key."""

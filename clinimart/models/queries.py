@@ -28,7 +28,8 @@ def forecast_daily_consultations(
     """Forecast four weeks of daily volume next to what happened, and log the errors."""
     trend = feed_volume(load_table(spark, data_dir, "consultations"), "consultation_date")
     forecast = checkpointed(forecast_days(trend, first_day))
-    logger.info("mean absolute error: model %.2f, baseline %.2f", *forecast_errors(forecast).first())
+    errors = forecast_errors(forecast).first()
+    logger.info("mean absolute error: model %.2f, baseline %.2f", *errors)
     return forecast
 
 

@@ -11,7 +11,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clinimart.functions.measures import or_zero
 from clinimart.functions.text import not_empty
 
 FEATURES = 2**16
@@ -94,11 +93,11 @@ class CategoryModel:
         """
         sizes = {f"weight_{place}": row.complaints for place, row in enumerate(categories)}
         per_category = [
-            or_zero(F.sum(F.when(F.col("category") == row.category, F.col("complaints")))).alias(name)
+            F.sum(F.when(F.col("category") == row.category, F.col("complaints"))).alias(name)
             for name, row in zip(sizes, categories, strict=True)
         ]
         rate = F.sum("complaints") / sum(sizes.values())
-        seen = self.counts.groupBy("feature").agg(rate.alias("rate"), *per_category)
+        seen = self.counts.groupBy("feature").agg(rate.alias("rate"), *per_category).fillna(0)
         expected = {name: F.col("rate") * size for name, size in sizes.items()}
         chi_square = sum((F.col(name) - count) ** 2 / count for name, count in expected.items())
         is_prior = F.col("feature") == ANY_COMPLAINT

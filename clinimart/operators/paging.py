@@ -76,4 +76,17 @@ def newest_records(
     order = [F.desc(time_column), F.desc(id_column)]
     if per:
         return top_per_key(matching, per, order, limit, "list_position", skip)
-    return top(matching, order, limit, "list_position", skip)
+    recent = _from_nth_newest(matching, time_column, skip + limit)
+    return top(recent, order, limit, "list_position", skip)
+
+
+def _from_nth_newest(rows: DataFrame, time_column: str, n: int) -> DataFrame:
+    """The rows that can be among the newest ``n``.
+
+    The cut-off is found from the times alone. As a constant filter it then lets the scan skip
+    nearly all files of a log before their wide text columns are read.
+    """
+    at = F.col(time_column)
+    times = rows.select(at).orderBy(at.desc()).limit(in_range("limit", n, 1))
+    dated, cutoff = times.agg(F.count(at), F.min(at).cast("string")).first()
+    return rows.where(at >= F.lit(cutoff).cast(times.schema[0].dataType)) if dated == n else rows

@@ -73,8 +73,8 @@ class DailyRun:
         """Parse the files once; later steps, and restarts, read only this frozen copy."""
         rules = {"unparsed": F.col(RAW_TEXT).isNotNull(), **feed_rules("bad_time")}
         rows = self.feed.read(self.warehouse.spark).withColumn(REASON, first_true(rules))
-        judged = rows.withColumn("is_valid", F.col(REASON).isNull())
-        self.warehouse.overwrite_partition(LANDED, judged, self.dt, RUN_DT, then_by=["is_valid"])
+        checked = rows.withColumn("is_valid", F.col(REASON).isNull())
+        self.warehouse.overwrite_partition(LANDED, checked, self.dt, RUN_DT, then_by=["is_valid"])
 
     def _quarantine(self) -> None:
         rejected = self._stored(LANDED).where(~F.col("is_valid")).drop("is_valid")

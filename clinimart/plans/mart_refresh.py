@@ -19,23 +19,24 @@ from clinimart.sources.store import TableSource
 from clinimart.sources.warehouse import Warehouse
 
 
-def checked_snapshot(source: TableSource, dt: str) -> Snapshot:
+def checked_snapshot(source: TableSource, dt: str, has_copies: bool = True) -> Snapshot:
     """The base tables of a source, refused unless they have the declared columns and types."""
     base = {table: source.read(table) for table in BASE_TABLES}
     for table, rows in base.items():
         require_schema(table, rows.schema, schema_of(table))
-    return Snapshot.of(*base.values(), snapshot_day(dt))
+    return Snapshot.of(*base.values(), snapshot_day(dt), has_copies)
 
 
 def refresh_marts(
-    source: TableSource, warehouse: Warehouse, dt: str, run_time: datetime
+    source: TableSource, warehouse: Warehouse, dt: str, run_time: datetime, has_copies: bool = True
 ) -> DataFrame:
     """Replace partition ``dt`` of every mart, and return each mart's stored row count.
 
     The feed is read and rid of copies once for all marts, which are then built side by side.
+    A feed that is known to have no copies needs no shuffle of its rows at all.
     Each write replaces a whole partition, so a restart completes the snapshot and doubles nothing.
     """
-    snapshot = checked_snapshot(source, dt).shared(*DAY_AND_METHOD, *DISEASE)
+    snapshot = checked_snapshot(source, dt, has_copies).shared(*DAY_AND_METHOD, *DISEASE)
 
     def refresh(mart: str) -> DataFrame:
         if mart == OVERVIEW:

@@ -28,10 +28,10 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     rows = shares.groupBy(*DAY_AND_METHOD).agg(F.collect_list(share).alias("loads"))
     if warehouse.exists(CURRENT_TREND):
         stored = warehouse.read(CURRENT_TREND).select(*DAY_AND_METHOD, F.col("loads").alias("old"))
-        new, old = F.flatten(F.collect_list("loads")), F.flatten(F.collect_list("old"))
-        both = stack([rows, stored]).groupBy(*DAY_AND_METHOD).agg(new.alias("new"), old.alias("old"))
-        kept = F.filter("old", lambda entry: ~F.array_contains("new.dt", entry["dt"]))
-        rows = both.withColumn("loads", F.concat(kept, "new"))
+        sides = [F.flatten(F.collect_list(side)).alias(side) for side in ("loads", "old")]
+        both = stack([rows, stored]).groupBy(*DAY_AND_METHOD).agg(*sides)
+        kept = F.filter("old", lambda entry: ~F.array_contains("loads.dt", entry["dt"]))
+        rows = both.withColumn("loads", F.concat(kept, "loads"))
     mart = rows.select(
         *DAY_AND_METHOD,
         _total("consultation_count").alias("consultation_count"),

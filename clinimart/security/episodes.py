@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MICROSECONDS = 1_000_000
+STATE_TYPE = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def summarize_block(outcomes: pa.Table, policy: LockoutPolicy) -> pa.Table:
     An episode that is under way at the block's start ends within the first few rows, or at the
     first row of some instant before a lock that began in those rows runs out.
     """
-    times, failed = _arrays(outcomes.sort_by([("created_at", "ascending"), ("log_id", "ascending")]))
+    ordered = outcomes.sort_by([("created_at", "ascending"), ("log_id", "ascending")])
+    times, failed = _arrays(ordered)
     rows, ends = np.arange(len(times)), episode_ends(times, failed, policy)
     last_start = np.where(ends < len(times), ends, rows)
     while not np.array_equal(further := last_start[last_start], last_start):
@@ -67,23 +69,29 @@ def summarize_block(outcomes: pa.Table, policy: LockoutPolicy) -> pa.Table:
             "next_block": outcomes["next_block"][:1],
             "times": [times[entries]],
             "failed": [failed[entries]],
-            "exits": pa.array([exits], pa.list_(pa.list_(pa.int64()))),
+            "exits": pa.array([exits], pa.list_(STATE_TYPE)),
         }
     )
 
 
-def hand_over(summaries: pa.Table, policy: LockoutPolicy) -> pa.Table:
-    """Chain one account's block summaries into the state in which it enters each next block."""
-    ordered, states, state = summaries.sort_by("next_block"), [], []
-    for row in range(len(ordered)):
-        times, failed, exits = (ordered[name][row].as_py() for name in ("times", "failed", "exits"))
-        times, failed = np.array(state + times), np.array([True] * len(state) + failed)
-        entry = episode_ends(times, failed, policy)[0] - len(state) if state else 0
-        state = exits[entry] if entry < len(exits) else _state(times, failed, 0, policy)
-        states.append(state)
-    return pa.table(
-        {"next_block": ordered["next_block"], "state": pa.array(states, pa.list_(pa.int64()))}
-    )
+def hand_over(
+    summaries: Iterator[pa.RecordBatch], policy: LockoutPolicy
+) -> Iterator[pa.RecordBatch]:
+    """Chain summaries, in block order, into the state in which each next block is entered."""
+    account, state = None, []
+    for batch in summaries:
+        states = []
+        for row in range(len(batch)):
+            (block,) = batch.slice(row, 1).to_pylist()
+            state = state if block["username"] == account else []
+            times = np.array(state + block["times"])
+            failed = np.array([True] * len(state) + block["failed"])
+            entry = episode_ends(times, failed, policy)[0] - len(state) if state else 0
+            ends_inside = entry < len(block["exits"])
+            state = block["exits"][entry] if ends_inside else _state(times, failed, 0, policy)
+            account = block["username"]
+            states.append(state)
+        yield batch.select(["next_block"]).append_column("state", pa.array(states, STATE_TYPE))
 
 
 def place_in_episodes(

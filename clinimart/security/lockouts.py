@@ -6,6 +6,8 @@ cross a block border, each block is summarized for every way it might be entered
 summaries gives the true state at each border. Then all blocks are replayed at once.
 """
 
+from datetime import timedelta
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,7 +63,7 @@ def replay(
         .otherwise("failed")
     )
     counted = verdict != "ok"
-    until = F.when(counted, F.col("locked_at") + F.make_dt_interval(secs=F.lit(policy.lock_seconds)))
+    until = F.when(counted, F.col("locked_at") + F.lit(timedelta(seconds=policy.lock_seconds)))
     delay = (
         F.when(blocked, F.ceil(seconds_between("created_at", until)))
         .when(counted, F.least(F.pow(2, place), F.lit(policy.max_delay_seconds)))
@@ -108,8 +110,9 @@ def _states_at_borders(ordered: DataFrame, policy: LockoutPolicy) -> dict[int, l
         .select("username", "next_block", "created_at", "log_id", "failed")
         .groupBy("next_block")
         .applyInArrow(lambda rows: episodes.summarize_block(rows, policy), SUMMARY_COLUMNS)
-        .groupBy("username")
-        .applyInArrow(
+        .repartition("username")
+        .sortWithinPartitions("next_block")
+        .mapInArrow(
             lambda summaries: episodes.hand_over(summaries, policy),
             "next_block int, state array<bigint>",
         )

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinimart.functions.audit import is_login_attempt
 from clinimart.security.lockouts import locks_of, outcomes_of, replay
-from clinimart.security.rate_limits import LOGIN_LIMIT, REQUEST_LIMIT, check_requests, requests_of
+from clinimart.security.rate_limits import (
+    LOGIN_LIMIT,
+    REQUEST_LIMIT,
+    check_requests,
+    rejected_requests,
+    requests_of,
+)
 from clinimart.sources.folder import load_table
 
 
@@ -17,7 +23,7 @@ def login_rate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_rate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of the whole history that exceed 100 per minute and address."""
     requests = requests_of(load_table(spark, data_dir, "audit_logs"))
-    return check_requests(requests, REQUEST_LIMIT).where("rejected").drop("rejected")
+    return rejected_requests(requests, REQUEST_LIMIT)
 
 
 def login_attempt_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinimart.functions.dates import time_slice
 from clinimart.functions.text import not_empty
 from clinimart.operators.windows import sliding_counts
+from clinimart.session import checkpointed
 
 REQUEST_COLUMNS = ("log_id", "ip_address", "created_at")
 
@@ -37,8 +39,7 @@ def requests_of(logs: DataFrame) -> DataFrame:
 def check_requests(requests: DataFrame, limit: RateLimit) -> DataFrame:
     """Every request with its address's ``request_count`` so far, and whether it is ``rejected``.
 
-    Requests of the same instant count each other. A filter on the result reaches the counts
-    before they are joined back to the requests.
+    Requests of the same instant count each other.
     """
     counts = sliding_counts(requests, "ip_address", "created_at", limit.window, "request_count")
     return requests.join(counts, ["ip_address", "created_at"]).select(
@@ -46,3 +47,26 @@ def check_requests(requests: DataFrame, limit: RateLimit) -> DataFrame:
         "request_count",
         (F.col("request_count") > limit.max_requests).alias("rejected"),
     )
+
+
+def rejected_requests(requests: DataFrame, limit: RateLimit) -> DataFrame:
+    """Just the requests that :func:`check_requests` rejects, with their ``request_count``.
+
+    A window covers parts of two time slices of its own length, so wherever it is over the limit,
+    one of the two holds more than half the limit. Only requests near such slices need counting.
+    """
+    sliced = requests.withColumn("slice", time_slice("created_at", limit.window))
+    sizes = sliced.groupBy("ip_address", "slice").count()
+    busy = sizes.where(2 * F.col("count") > limit.max_requests)
+    suspects = checkpointed(requests_near(requests, busy, limit))
+    return check_requests(suspects, limit).where("rejected").drop("rejected")
+
+
+def requests_near(requests: DataFrame, slices: DataFrame, limit: RateLimit) -> DataFrame:
+    """The requests in, just before or just after the given (ip_address, slice) pairs."""
+    neighbours = F.explode(F.sequence(F.col("slice") - 1, F.col("slice") + 1)).alias("slice")
+    return (
+        requests.withColumn("slice", time_slice("created_at", limit.window))
+        .join(slices.select("ip_address", neighbours), ["ip_address", "slice"], "left_semi")
+        .select(*REQUEST_COLUMNS)
+    )

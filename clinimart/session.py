@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
+_own_folders: set[str] = set()
+_scratch_folders: list[str] = []
 
 
 def build_session(
@@ -65,9 +68,36 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:16]}"
 
 
+def own_folder(parent: str, purpose: str) -> str:
+    """An unused path inside ``parent``, noted as one that this process may remove again."""
+    path = f"{parent}/{unique_name(purpose)}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from :func:`own_folder`; any other path is refused."""
+    _own_folders.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+    """An unused path inside the shared folder, for results that needn't outlive the job."""
+    path = own_folder(shared_folder(spark), purpose)
+    _scratch_folders.append(path)
+    return path
+
+
+@contextmanager
+def clearing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made during the block. Results are lazy: use them inside it."""
+    earlier = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > earlier:
+            remove_own_folder(spark, _scratch_folders.pop())
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

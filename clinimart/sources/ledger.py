@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clinimart.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,16 @@ class Ledger:
         return self.read().where(F.col(BATCH) == batch_id)
 
     def write_unseen(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-        """Store one copy of each row whose key no earlier batch had, and return those rows."""
-        unseen = rows.distinct()
+        """Store one row for each integer key that no earlier batch had, and return those rows.
+
+        Only stored keys within the batch's range are read. A batch that is counted and found
+        small is broadcast to them, so the history isn't shuffled; a larger one is joined.
+        """
+        unseen = rows.dropDuplicates([key])
         if (earlier := self.before(batch_id)) is not None:
-            low, high = rows.agg(F.min(key), F.max(key)).first()
-            candidates = earlier.where(F.col(key).between(low, high)).select(key)
-            unseen = unseen.join(candidates, key, "left_anti")
+            size, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+            seen = earlier.where(F.col(key).between(low, high)).select(key)
+            if size <= MAX_BROADCAST_KEYS:
+                seen = seen.join(F.broadcast(rows.select(key)), key, "left_semi")
+            unseen = unseen.join(seen, key, "left_anti")
         return self.write(batch_id, unseen, key)

@@ -104,6 +104,8 @@ class RelationalDatabase(TableStore):
             "batchsize": self.batch_size,
             "fetchsize": self.batch_size,
             "preferTimestampNTZ": "true",
+            # Makes MySQL list the tables of the URL's database only; others ignore it.
+            "nullCatalogMeansCurrent": "true",
             **self.options,
         }
         self.spark.conf.set(f"spark.sql.catalog.{catalog}", JDBC_CATALOG)

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import unquote
 
@@ -12,10 +12,11 @@ from pyspark.sql.types import StructField, StructType
 
 from clinimart.functions.names import named, quoted
 from clinimart.operators.conforming import require_schema
-from clinimart.session import shared_folder, staged, unique_name
+from clinimart.session import own_folder, remove_own_folder, scratch_folder, staged
 from clinimart.sources.store import MissingTable, TableStore
 
 VERSIONS_FOLDER = "_versions"
+KEPT_VERSIONS = 20
 
 _current_database_lock = threading.Lock()
 
@@ -24,6 +25,7 @@ _current_database_lock = threading.Lock()
 class Warehouse(TableStore):
     spark: SparkSession
     database: str
+    _versions: dict[str, list[str]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, database: str, location: str | None = None) -> Self:
@@ -38,8 +40,8 @@ class Warehouse(TableStore):
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "scratch") -> Self:
         """A new, empty database inside the cluster's shared folder."""
-        database = unique_name(purpose)
-        return cls.create(spark, database, f"{shared_folder(spark)}/{database}")
+        folder = scratch_folder(spark, purpose)
+        return cls.create(spark, folder.rpartition("/")[2], folder)
 
     @property
     def location(self) -> str:
@@ -146,7 +148,8 @@ class Warehouse(TableStore):
         """Replace all rows at once: readers see the old table or the new one, never a mix.
 
         The rows, which may come from the table itself, go to a new folder, and one catalog
-        update points the table there. Earlier versions stay for queries that still read them.
+        update points the table there. Earlier versions stay for queries that still read them;
+        a long-running job, such as a stream, keeps only the latest of those it wrote itself.
         """
         version = self.new_folder(table)
         if not self.exists(table):
@@ -158,10 +161,14 @@ class Warehouse(TableStore):
             raise ValueError(f"table {table} must be an unpartitioned Parquet table")
         self._in_table_order(table, rows).write.parquet(version)
         self._point_at(table, version)
+        written = self._versions.setdefault(table, [])
+        written.append(version)
+        if len(written) > KEPT_VERSIONS:
+            remove_own_folder(self.spark, written.pop(0))
 
     def new_folder(self, table: str) -> str:
         """An unused path in the database for files that are to become part of a table."""
-        return f"{self.location}/{VERSIONS_FOLDER}/{table}/{unique_name('version')}"
+        return own_folder(f"{self.location}/{VERSIONS_FOLDER}/{table}", "version")
 
     def attach_partition(
         self, table: str, schema: StructType, path: str, value: int, partition: str

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Each takes a streaming DataFrame and resumes from its saved progress. None has a watermark: rows
-arrive up to a year late and must still count. History that would grow without bound in Spark's
-state store is therefore kept in ledger tables, of which a batch reads only what it can affect.
+Each takes a streaming DataFrame and resumes from its saved progress. Rows arrive up to a year
+late and must still count, so no watermark could bound Spark's state store. That history is kept
+in ledger tables instead, of which a batch reads only what it can affect.
 """

@@ -68,6 +68,24 @@ def count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     warehouse.swap(DAILY_TOTALS, merged)
 
 
+def windowed_daily_totals(stream: DataFrame, max_delay: str) -> DataFrame:
+    """A lighter stream of daily totals, for a feed that is never later than ``max_delay``.
+
+    Spark's state store holds only the ids within the watermark, and no ledger is needed. Rows
+    that come later than promised are not counted; :func:`keep_daily_totals` counts them all.
+    """
+    day = real_date("consultation_time").cast("timestamp").alias("day")
+    return (
+        stream.select("consultation_id", day)
+        .dropna()
+        .withWatermark("day", max_delay)
+        .dropDuplicates()
+        .groupBy("day")
+        .agg(F.count("*").alias("consultation_count"))
+        .select(F.to_date("day").alias("consultation_date"), "consultation_count")
+    )
+
+
 def daily_totals(warehouse: Warehouse, dashboard_days: int = DASHBOARD_DAYS) -> DataFrame:
     """Every day's total; the latest days are marked ``on_dashboard``."""
     totals, day = warehouse.read(DAILY_TOTALS).drop(BATCH), F.col("consultation_date")

@@ -34,11 +34,11 @@ def detect_lockouts(
     policy: LockoutPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Store each lock as soon as it is seen; a late outcome can add, move or withdraw locks."""
-    apply_batch = partial(judge_batch, warehouse, policy)
+    apply_batch = partial(replay_batch, warehouse, policy)
     return start_batches(outcomes_of(stream), warehouse, LOCKS, apply_batch, interval)
 
 
-def judge_batch(
+def replay_batch(
     warehouse: Warehouse, policy: LockoutPolicy, batch: DataFrame, batch_id: int
 ) -> None:
     """Replay a batch with the earlier outcomes it can affect, and store what is new or changed."""
@@ -47,10 +47,10 @@ def judge_batch(
     if earlier is None:
         verdicts = replay(batch, policy)
     else:
-        judgement = F.struct("verdict", "attempts", "locked_until", "episode_at")
-        reopened = _reopened(earlier, batch, policy).select(*OUTCOME_COLUMNS, judgement.alias("was"))
+        decision = F.struct("verdict", "attempts", "locked_until", "episode_at")
+        reopened = _reopened(earlier, batch, policy).select(*OUTCOME_COLUMNS, decision.alias("was"))
         replayed = replay(stack([batch, reopened]), policy)
-        verdicts = replayed.where(~judgement.eqNullSafe(F.col("was"))).drop("was")
+        verdicts = replayed.where(~decision.eqNullSafe(F.col("was"))).drop("was")
     changed = ledger.write(batch_id, verdicts, "created_at")
     current = locks_of(changed)
     if warehouse.exists(LOCKS):
@@ -63,7 +63,7 @@ def locks(warehouse: Warehouse) -> DataFrame:
 
 
 def _reopened(earlier: DataFrame, batch: DataFrame, policy: LockoutPolicy) -> DataFrame:
-    """The judged outcomes of episodes that weren't surely over before an account's new ones.
+    """The stored outcomes of episodes that weren't surely over before an account's new ones.
 
     An episode lasts at most one counter window and one lock, which bounds the look back.
     """

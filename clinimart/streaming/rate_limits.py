@@ -12,7 +12,8 @@ from clinimart.security.rate_limits import (
     REQUEST_COLUMNS,
     REQUEST_LIMIT,
     RateLimit,
-    check_requests,
+    rejected_requests,
+    requests_near,
     requests_of,
 )
 from clinimart.sources.ledger import BATCH, Ledger
@@ -48,20 +49,15 @@ def check_batch(warehouse: Warehouse, limit: RateLimit, batch: DataFrame, batch_
     """
     requests, findings = Ledger(warehouse, REQUESTS), Ledger(warehouse, FINDINGS)
     earlier = requests.before(batch_id)
-    recounted = fresh = requests.write(batch_id, batch, "created_at")
+    recounted = fresh = requests.write(batch_id, batch, "created_at").drop(BATCH)
     first, last = fresh.agg(F.min("created_at"), F.max("created_at")).first()
     if first is None:
         return
     if earlier is not None:
-        own = time_slice("created_at", limit.window)
-        around = fresh.select("ip_address", F.explode(F.sequence(own - 1, own + 1)).alias("slice"))
-        nearby = (
-            earlier.where(between("created_at", first - limit.window, last + limit.window))
-            .withColumn("slice", own)
-            .join(around.distinct(), ["ip_address", "slice"], "left_semi")
-        )
-        recounted = fresh.unionByName(nearby.drop("slice"))
-    over = check_requests(recounted.drop(BATCH), limit).where("rejected").drop("rejected")
+        touched = fresh.select("ip_address", time_slice("created_at", limit.window).alias("slice"))
+        in_reach = earlier.where(between("created_at", first - limit.window, last + limit.window))
+        recounted = fresh.unionByName(requests_near(in_reach, touched.distinct(), limit))
+    over = rejected_requests(recounted, limit)
     _rebuild_days(warehouse, findings, findings.write(batch_id, over, "created_at"))
 
 

@@ -51,10 +51,6 @@ class ExportReport:
     succeeded: bool
 
 
-def serving_name(table: str, prefix: str = SERVING_PREFIX) -> str:
-    return table if table.startswith(prefix) else prefix + table
-
-
 def publish(serving: TableStore, table: str, rows: DataFrame) -> Export:
     """Replace a serving table's rows with stored rows, and verify the count."""
     return Export(rows.count(), load_rows(serving, table, rows, replace=True).written_rows)
@@ -76,7 +72,7 @@ def export_tables(
     """Recreate the serving copy of the listed tables, or of all; a failure spares the others."""
 
     def export(table: str) -> dict[str, object]:
-        target_table = serving_name(table, prefix)
+        target_table = prefix + table
         try:
             rows = source.scan(table, dt=dt)
             total_rows = rows.count()
@@ -112,8 +108,8 @@ def export_clipped(
     rows = source.read(table)
     export_id = (F.monotonically_increasing_id() + 1).alias("export_id")
     texts = stringify_columns(rows, width).select(export_id, "*")
-    serving.tuned(text_length=width).recreate(serving_name(table), texts)
-    return Export(rows.count(), serving.count(serving_name(table)))
+    serving.tuned(text_length=width).recreate(SERVING_PREFIX + table, texts)
+    return Export(rows.count(), serving.count(SERVING_PREFIX + table))
 
 
 def export_query(

@@ -85,7 +85,7 @@ def export_clipped_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the audit log to fixed-width text columns, and read the main ones back."""
     serving = Warehouse.scratch(spark, "serving")
     exporting.export_clipped(ParquetFolder(spark, data_dir), "audit_logs", serving)
-    return serving.read(exporting.serving_name("audit_logs")).select(
+    return serving.read("ads_audit_logs").select(
         "export_id",
         "log_id",
         "user_id",

@@ -49,7 +49,8 @@ class TaskLog:
         last = self.record(name)
         if last is None or last.status != "running":
             return False
-        self.note(name, last.attempts, "cancelled", progress=last.progress, row_count=last.row_count)
+        reached = {"progress": last.progress, "row_count": last.row_count}
+        self.note(name, last.attempts, "cancelled", **reached)
         return True
 
     def is_stopped(self, name: str, attempt: int) -> bool:

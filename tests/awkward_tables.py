@@ -50,13 +50,12 @@ TIMES = (
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
 
+    def draw(pool):
+        return pool() if callable(pool) else rng.choice(pool)
+
     def rows(key: str, ids, **choices) -> list[dict]:
         """One row per id; each other value is drawn from its choices, or made by a function."""
-        return [
-            {key: value}
-            | {name: pool() if callable(pool) else rng.choice(pool) for name, pool in choices.items()}
-            for value in ids
-        ]
+        return [{key: value} | {name: draw(choices[name]) for name in choices} for value in ids]
 
     def decimals(*values: str) -> list[Decimal | None]:
         return [None, *map(Decimal, values)]

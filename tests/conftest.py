@@ -12,12 +12,11 @@ from tests.support import data_folder, write_tables
 def spark(tmp_path_factory) -> SparkSession:
     """A small session in a zone with daylight saving, on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
     session = build_session(
         "local[4]",
         {
             "spark.checkpoint.dir": str(home / "shared"),
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",

@@ -13,6 +13,10 @@ def login(user_id, minutes_ago):
     return {"user_id": user_id, "action_type": "Login", "created_at": at}
 
 
+def session(user_id, expired_at=None):
+    return {"user_id": user_id, "is_active": True, "expired_at": expired_at}
+
+
 @pytest.mark.parametrize(
     ("today", "yesterday", "change"), [(0, 0, 0), (3, 0, 100), (2, 3, -33.33), (31, 32, -3.13)]
 )
@@ -23,7 +27,8 @@ def test_change_in_active_users(spark, today, yesterday, change):
 
 
 @pytest.mark.parametrize(
-    ("period", "limit", "days"), [("day", 7, 7), ("week", 99, 90), ("month", 2, 62), ("month", 12, 365)]
+    ("period", "limit", "days"),
+    [("day", 7, 7), ("week", 99, 90), ("month", 2, 62), ("month", 12, 365)],
 )
 def test_span_of_the_daily_chart(period, limit, days):
     assert activity.chart_days(period, limit) == days
@@ -34,11 +39,11 @@ def test_span_of_the_daily_chart(period, limit, days):
     [
         ([], [], 1, 0),
         ([login(1, 45), login(2, 46), login(None, 1), login(3, -1)], [], 2, 1),
-        ([login(1, 1)], [{"user_id": n, "is_active": True} for n in (7, 7, 8, 9)], 1, 3),
-        ([login(1, 1)], [{"user_id": n, "is_active": True, "expired_at": NOW} for n in (7, 8)], 1, 1),
+        ([login(1, 1)], [session(7), session(7), session(8), session(9)], 1, 3),
+        ([login(1, 1)], [session(7, NOW), session(8, NOW)], 1, 1),
     ],
 )
-def test_counters_fall_back_only_when_they_are_zero(spark, logs, sessions, active_today, online_users):
+def test_counters_fall_back_only_from_zero(spark, logs, sessions, active_today, online_users):
     users = [{"is_deleted": deleted, "last_login": NOW} for deleted in (False, True, None)]
     counters = home.home_counters(
         frame(spark, "app_users", users),

@@ -37,7 +37,8 @@ def test_from_base_tables_to_every_report(cli):
     cli("build-mart ads_department_profile --source DATA --warehouse MARTS --dt 20260413")
     options = {"chart-table": "--chart disease", "city": "--city nowhere"}
     for name in REPORTS:
-        assert bool(cli(f"report {name} --database MARTS {options.get(name, '')}")) == (name != "city")
+        rows = cli(f"report {name} --database MARTS {options.get(name, '')}")
+        assert bool(rows) == (name != "city")
 
     months = cli("report trend --database MARTS --period month --limit 3")
     cli("build-mart ads_consultation_trend --source DATA --warehouse MARTS --dt 20260412")
@@ -66,7 +67,8 @@ def test_moving_tables(cli):
 
     cli("export-clipped --database DATA --table hospitals --target SERVING")
     cli("export-sql 'SELECT city FROM hospitals' --database DATA --table ads_city --target SERVING")
-    assert cli("census --source SERVING --pattern 'ads_*'")[-1]["row_count"] == 2 * record["row_count"]
+    *_, total = cli("census --source SERVING --pattern 'ads_*'")
+    assert total["row_count"] == 2 * record["row_count"]
 
 
 def test_looking_at_tables(cli, spark, tmp_path):
@@ -78,6 +80,16 @@ def test_looking_at_tables(cli, spark, tmp_path):
     cli("clean --source DATA --warehouse DATA", status=1)
 
 
+def test_a_ready_made_query_takes_another_moment(cli):
+    assert cli("query user_summary --data-dir DATA")[0]["recent_logins"] > 0
+    assert cli("query user_summary --data-dir DATA --now 2030-01-01")[0]["recent_logins"] == 0
+
+
+def test_training_and_suggesting_categories(cli):
+    cli("""train-categories --source DATA --model TMP/model --where "dt < '20260101'" """)
+    assert cli("suggest-categories --source DATA --model TMP/model")[0]["predicted_category"]
+
+
 def test_collecting_and_maintaining(cli, spark, tmp_path):
     feed, fresh = "--path DATA/consultations.parquet", unique_name("fresh")
     (tally,) = cli(f"collect {feed} --warehouse {fresh} --table consultations --reject bad_time")
@@ -89,8 +101,9 @@ def test_collecting_and_maintaining(cli, spark, tmp_path):
     assert cli(new)[0]["tally"]["accepted"] > cli(new)[0]["tally"]["accepted"] == 0
     merge = "merge-last-login --source DATA --warehouse MARTS"
     assert cli(merge)[0]["changed_users"] > cli(merge)[0]["changed_users"] == 0
-    for command in ("apply-logins --day 2026-04-13", "backfill-roles", "clean", "refresh-trend --dt all"):
+    for command in ("apply-logins --day 2026-04-13", "backfill-roles", "clean"):
         cli(f"{command} --source DATA --warehouse MARTS")
+    cli("refresh-trend --dt all --source DATA --warehouse MARTS")
     cli("export-masked-users --source DATA --target JDBC")
 
     samples = Path(data_folder("sf0.001")) / "metric_samples.parquet"

@@ -65,7 +65,7 @@ def test_search_text_has_no_wildcards(spark):
 
 
 def test_age_labels_count_whole_units(spark):
-    labels = {0: "1分钟前", 3599: "59分钟前", 3600: "1小时前", 86399: "23小时前", 86400 * 40: "40天前"}
+    labels = {0: "1分钟前", 3599: "59分钟前", 3600: "1小时前", 86399: "23小时前", 86400: "1天前"}
     cases = [(NOW - timedelta(seconds=age), label) for age, label in labels.items()]
     check(spark, "timestamp_ntz", age_label("v", NOW), [*cases, (None, "最近")])
 

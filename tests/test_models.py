@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from statistics import mean
 
 import pytest
 
@@ -27,7 +28,10 @@ def model_path(tmp_path) -> str:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(approx_active_users, EXACT_ACTIVE_USERS), (queries.approx_patient_reach, sql.EXACT_PATIENT_REACH)],
+    [
+        (approx_active_users, EXACT_ACTIVE_USERS),
+        (queries.approx_patient_reach, sql.EXACT_PATIENT_REACH),
+    ],
     ids=["active_users", "patient_reach"],
 )
 def test_estimated_distinct_counts_are_close(spark, folder, query, statement):
@@ -47,8 +51,8 @@ def test_estimated_quantiles_are_real_durations_of_about_the_right_rank(spark, f
         assert (row.operation_count, row.max_duration) == (len(durations), max(durations))
         for name, share in QUANTILES.items():
             assert row[name] in durations
-            assert sum(value < row[name] for value in durations) <= (share + 0.005) * len(durations)
-            assert sum(value <= row[name] for value in durations) >= (share - 0.005) * len(durations)
+            assert mean(value < row[name] for value in durations) <= share + 0.005
+            assert mean(value <= row[name] for value in durations) >= share - 0.005
 
 
 def test_the_forecast_holds_its_own_against_the_baseline(spark, folder):
@@ -87,7 +91,8 @@ def test_a_saved_model_reads_whole_texts_and_scores_like_the_trained_one(spark,
         for number in range(40)
     ]
     model = CategoryModel.train(frame(spark, "consultations", rows[:30]), model_path)
-    held_out = frame(spark, "consultations", [*rows[30:], {"consultation_id": 99, "complaint": "😀"}])
+    unheard_of = {"consultation_id": 99, "complaint": "😀"}
+    held_out = frame(spark, "consultations", [*rows[30:], unheard_of])
     suggestions = CategoryModel.load(spark, model_path).suggest(held_out)
     assert tuples(suggestions) == tuples(model.suggest(held_out))
     assert accuracy(suggestions) == 1.0

@@ -33,7 +33,8 @@ def scored(spark):
 @pytest.mark.parametrize("blocks", [None, 7])
 def test_positions_equal_those_of_a_single_window(scored, within, blocks):
     order = [F.desc("score"), F.asc("id")]
-    expected = scored.withColumn("n", F.row_number().over(Window.partitionBy(*within).orderBy(order)))
+    window = Window.partitionBy(*within).orderBy(order)
+    expected = scored.withColumn("n", F.row_number().over(window))
     assert tuples(ranking.with_position(scored, order, "n", within, blocks)) == tuples(expected)
 
 
@@ -113,9 +114,10 @@ def test_a_spread_join_equals_a_plain_one_but_splits_the_hot_key(
 @pytest.mark.parametrize("following", [False, True])
 def test_neighbours_are_found_across_time_slices(spark, following):
     rng = random.Random(5)
-    rows = [(n, rng.choice("aab"), NOW + timedelta(seconds=rng.randrange(1500))) for n in range(120)]
+    rows = [(n, rng.choice("aab"), NOW + timedelta(0, rng.randrange(1500))) for n in range(120)]
     events = frame(spark, "id long, key string, at timestamp_ntz", rows)
-    whole = (F.lead if following else F.lag)("id").over(Window.partitionBy("key").orderBy("at", "id"))
+    window = Window.partitionBy("key").orderBy("at", "id")
+    whole = (F.lead if following else F.lag)("id").over(window)
     sliced = with_neighbour(events, "key", ["at", "id"], F.col("id"), "other", following)
     assert tuples(sliced) == tuples(events.withColumn("other", whole))
 

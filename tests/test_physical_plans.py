@@ -30,7 +30,10 @@ def scanned_columns(plan: str, table: str) -> list[set[str]]:
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
-        ("consultation_trend_report", {"consultation_time", "consultation_method", "gender", "interactions"}),
+        (
+            "consultation_trend_report",
+            {"consultation_time", "consultation_method", "gender", "interactions"},
+        ),
         ("department_service_report", {"doctor_id"}),
         ("hospital_ranking_page", {"doctor_id"}),
         ("doctor_ranking_page", {"doctor_id", "interactions"}),
@@ -59,7 +62,13 @@ def test_lists_per_key_are_trimmed_before_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["admin_home_counters", "effective_permissions", "overview_wide", "run_details", "visible_menus"],
+    [
+        "admin_home_counters",
+        "effective_permissions",
+        "overview_wide",
+        "run_details",
+        "visible_menus",
+    ],
 )
 def test_joins_need_no_broadcast_product_or_python(plan_of, name):
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan_of(name))

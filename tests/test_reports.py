@@ -44,7 +44,10 @@ def department_mart(spark):
         ({"period": "WEEK"}, [(1, "2023-12-25", 10, 2.0), (2, "2024-01-01", 50, 2.0)]),
         ({"period": "day", "limit": 2}, [(1, "2024-01-01", 40, 1.0), (2, "2024-01-07", 10, 6.0)]),
         ({"period": "quarter"}, [(1, "2023-Q4", 10, 2.0), (2, "2024-Q1", 50, 2.0)]),
-        ({"period": "month", "start": "2024-01-01", "end": "2024-01-06"}, [(1, "2024-01", 40, 1.0)]),
+        (
+            {"period": "month", "start": "2024-01-01", "end": "2024-01-06"},
+            [(1, "2024-01", 40, 1.0)],
+        ),
         ({"end": "junk"}, []),
         ({"end": "2024-02-30"}, []),
     ],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clinimart.security.episodes import LockoutPolicy
 from clinimart.security.lockouts import DEFAULT_POLICY, replay
-from clinimart.security.rate_limits import RateLimit, check_requests, requests_of
+from clinimart.security.rate_limits import RateLimit, check_requests, rejected_requests, requests_of
 from tests.brute_force import replayed_verdicts, request_counts
 from tests.support import frame, tuples
 
@@ -102,3 +102,17 @@ def test_sliding_counts_equal_counting_one_by_one(spark, seconds):
     checked = check_requests(requests_of(frame(spark, "audit_logs", requests)), limit)
     counts = dict(tuples(checked, "log_id", "request_count"))
     assert counts == request_counts(requests, limit.window)
+
+
+@pytest.mark.parametrize("max_requests", [0, 4, 5])
+def test_counting_only_near_busy_slices_misses_no_violation(spark, max_requests):
+    rng, limit = random.Random(max_requests), RateLimit(max_requests)
+    requests = [
+        {"log_id": number, "ip_address": "192.0.2.1", "created_at": at(rng.randrange(20_000))}
+        for number in range(800)
+    ]
+    counts = request_counts(requests, limit.window).items()
+    rejected = rejected_requests(requests_of(frame(spark, "audit_logs", requests)), limit)
+    assert tuples(rejected, "log_id", "request_count") == [
+        (log_id, count) for log_id, count in counts if count > max_requests
+    ]

@@ -1,11 +1,20 @@
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from clinimart.session import checkpointed, in_parallel, shared_folder, staged
+from clinimart.session import (
+    checkpointed,
+    clearing_scratch,
+    in_parallel,
+    remove_own_folder,
+    shared_folder,
+    staged,
+)
 from clinimart.sources.folder import ParquetFolder, attach_tables
 from clinimart.sources.journal import Journal
 from clinimart.sources.ledger import Ledger
@@ -37,20 +46,39 @@ def test_intermediate_results_go_to_the_shared_folder(spark, warehouse):
     assert named in warehouse.location
 
 
+def test_only_folders_made_inside_the_block_are_cleared(spark, tmp_path):
+    kept = staged(spark.range(1))
+    with clearing_scratch(spark):
+        (file,) = staged(spark.range(1).coalesce(1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parent.exists() and kept.count() == 1
+    with pytest.raises(KeyError):
+        remove_own_folder(spark, str(tmp_path))
+
+
+def test_a_long_running_job_drops_only_its_own_old_versions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("clinimart.sources.warehouse.KEPT_VERSIONS", 2)
+    Warehouse(spark, warehouse.database).swap("t", spark.range(9))
+    for size in range(4):
+        warehouse.swap("t", spark.range(size))
+    assert len(list(Path(urlparse(warehouse.location).path, "_versions/t").iterdir())) == 3
+    assert warehouse.count("t") == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
-def test_overwriting_a_partition_leaves_the_files_of_others(spark, warehouse, settings, session_mode):
-    settings({"spark.sql.sources.partitionOverwriteMode": session_mode})
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_overwriting_a_partition_leaves_the_files_of_others(spark, warehouse, settings, mode):
+    settings({"spark.sql.sources.partitionOverwriteMode": mode})
     rows = frame(spark, "a int, b string", [(1, "x")])
     warehouse.overwrite_partition("t", rows, "20240101", then_by=["b"])
-    files = warehouse.read("t").inputFiles()
+    files, reordered = warehouse.read("t").inputFiles(), rows.select("b", "a")
     for _ in range(2):
-        stored = warehouse.overwrite_partition("t", rows.select("b", "a"), "20240102", then_by=["b"])
+        stored = warehouse.overwrite_partition("t", reordered, "20240102", then_by=["b"])
         assert tuples(stored) == [(1, "20240102", "x")]
     assert warehouse.overwrite_partition("t", rows.limit(0), "20240102", then_by=["b"]).isEmpty()
     assert warehouse.read("t").inputFiles() == files
@@ -90,7 +118,9 @@ def test_a_journal_takes_writes_from_several_threads(spark, warehouse):
     assert journal.last("a/b 同步", "n").n == 7
 
 
-def test_a_ledger_repeats_a_batch_but_refuses_to_go_back(spark, warehouse):
+@pytest.mark.parametrize("small", [0, 100])
+def test_a_ledger_repeats_a_batch_but_refuses_to_go_back(spark, warehouse, monkeypatch, small):
+    monkeypatch.setattr("clinimart.sources.ledger.MAX_BROADCAST_KEYS", small)
     ledger = Ledger(warehouse, "ids")
     ledger.write_unseen(0, spark.range(3), "id")
     for _ in range(2):

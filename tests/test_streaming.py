@@ -19,6 +19,7 @@ from clinimart.sources.folder import load_table, table_path
 from clinimart.sources.schemas import TABLE_COLUMNS
 from clinimart.sources.warehouse import Warehouse
 from clinimart.streaming import consultations, lockouts, metrics, rate_limits
+from clinimart.streaming.batches import start_batches
 from tests.brute_force import replayed_verdicts, request_counts
 from tests.support import arrow_table, assert_matches_sql, stopping_at, tuples
 
@@ -71,6 +72,21 @@ def test_daily_totals_count_each_consultation_once(spark, warehouse, awkward_dir
     ]
 
 
+def test_watermarked_totals_drop_only_rows_later_than_promised(deliver):
+    totals = {}
+
+    def start(stream, warehouse):
+        changes = consultations.windowed_daily_totals(stream, "3 days")
+        return start_batches(
+            changes, warehouse, "t", lambda rows, _: totals.update(rows.collect()), None, "update"
+        )
+
+    for visits in ([(1, 1), (2, 8), (3, 9)], [(2, 8), (4, 8)], [(5, 1)]):
+        rows = [{"consultation_id": n, "consultation_time": f"2026-03-0{day}"} for n, day in visits]
+        deliver(start, "consultations", rows)
+    assert {day.day: count for day, count in totals.items()} == {1: 1, 8: 2, 9: 1}
+
+
 def test_a_late_sample_never_replaces_a_newer_one(spark, warehouse, awkward_dir, stream_roughly):
     stream_roughly(metrics.keep_latest_metrics, "metric_samples", "swap")
     stored, key = metrics.latest_metrics(warehouse), (*ENTITY, "sample_id", "sampled_at")

@@ -38,7 +38,8 @@ def task(source, serving):
 
 
 def test_a_full_sync_replaces_rows_and_keeps_the_definition(spark, task, target, log):
-    target.recreate("visits", frame(spark, "note string, count double, visit long", [("x", 1.0, 9)]))
+    earlier = frame(spark, "note string, count double, visit long", [("x", 1.0, 9)])
+    target.recreate("visits", earlier)
     mapped = replace(task, target=target, mapping={"n": "count", "id": "visit", "ward": "w"})
     for _ in range(2):
         assert run_sync(mapped, log) == "success"
@@ -98,12 +99,10 @@ def test_a_cancel_interrupts_a_write_in_progress(task, log):
     def slow(rows):
         threading.Timer(1, log.cancel, ["copy"]).start()
         pause = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), F.col("id") * 60_000)
-        return rows.withColumn("pause", pause)
+        return rows.coalesce(1).withColumn("pause", pause)
 
     started = time.monotonic()
-    assert run_sync(replace(task, prepare=lambda rows: slow(rows.coalesce(1))), log, None, 0.2) == (
-        "cancelled"
-    )
+    assert run_sync(replace(task, prepare=slow), log, poll_seconds=0.2) == "cancelled"
     assert time.monotonic() - started < 50
     assert run_sync(task, log) == "success"
     assert tuples(task.target.read("visits")) == VISITS
@@ -169,7 +168,7 @@ def test_an_import_from_a_database_widens_types_and_cuts_times(spark, database,
 
 
 def test_one_failed_export_spares_the_others(spark, source, target):
-    source.recreate("ads_ranks", spark.range(2))
+    source.recreate("ranks", spark.range(2))
     report = exporting.export_tables(source, target, ["absent", "visits"])
     assert not report.succeeded
     assert tuples(report.statuses) == [
