@@ -1,114 +1,85 @@
 """Suggesting a disease category from the patient's own words.
 
 Complaints are mostly Chinese, without spaces between words, so the model is naive Bayes over the
-characters and character pairs of the whole text. It is a stored table of counts: training is one
-aggregation, and scoring one join against weights whose number is fixed by hashing.
+characters and character pairs (grams) of the whole text. It is a stored table of weights:
+training is an aggregation and scoring a join, for any number of grams and categories.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinimart.functions.text import not_empty
+from clinimart.operators.joins import spread_join
+from clinimart.session import staged
 
-FEATURES = 2**16
+# The empty gram is in every complaint, so its counts are the sizes of the categories.
+ANY_COMPLAINT = ""
 
-# A feature that every complaint has. Its counts are the sizes of the categories.
-ANY_COMPLAINT = -1
-
-# The service has about 14 categories. Should a feed bring far more labels, the rarest are taken
-# for typing errors and never suggested. With FEATURES, this bounds the weights at 32 MB.
-MAX_CATEGORIES = 64
-
-# Weights are whole millionths, so that their sums don't depend on the order of addition.
-WEIGHT_UNITS = 1_000_000
-
-# A feature is used if its chi-square against the categories is this many times that of chance.
+# A gram is used if its chi-square against the categories is this many times that of chance.
+# Everyday phrases occur in all categories alike, and would only add noise.
 SIGNIFICANCE = 3
 
-COUNT_COLUMNS = "category string, feature int, complaints bigint"
+# Each gram is taken to occur in this many more complaints, spread as the categories are.
+SMOOTHING = 10
+
+MAX_BROADCAST_WEIGHTS = 500_000
+WEIGHT_COLUMNS = "gram string, category string, weight bigint, prior bigint"
 
 
 def complaints_of(consultations: DataFrame) -> DataFrame:
     """Each consultation that has a complaint, once, with its ``actual_category`` if labelled."""
     label = F.nullif("disease_category", F.lit("")).alias("actual_category")
-    described = consultations.where(not_empty("complaint"))
-    return described.select("consultation_id", "complaint", label).distinct()
+    complaints = consultations.select("consultation_id", "complaint", label)
+    return complaints.where(not_empty("complaint")).dropDuplicates(["consultation_id"])
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """How many complaints of each category have each feature."""
+    """How much each gram speaks for each category in which it was seen.
 
-    counts: DataFrame
+    The smoothing makes an unseen gram equally unlikely in every category, so those pairs need
+    no row. A complaint without any telling gram gets the largest category.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def train(cls, consultations: DataFrame, path: str) -> Self:
         """Learn from the labelled consultations, and save the model under a new path."""
         labelled = complaints_of(consultations.where(not_empty("disease_category")))
-        counts = (
-            _with_features(labelled)
-            .groupBy(F.col("actual_category").alias("category"), "feature")
-            .agg(F.count("*").alias("complaints"))
-        )
-        counts.write.parquet(path)
+        grams = labelled.select(F.col("actual_category").alias("category"), _grams())
+        _weights(staged(grams.groupBy("category", "gram").count())).write.parquet(path)
         return cls.load(consultations.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(spark.read.schema(COUNT_COLUMNS).parquet(path))
+        return cls(spark.read.schema(WEIGHT_COLUMNS).parquet(path))
 
     def suggest(self, consultations: DataFrame) -> DataFrame:
         """The actual and the predicted category of each consultation that has a complaint.
 
         A model that had nothing to learn from predicts null.
         """
-        complaints, categories = complaints_of(consultations), self._categories()
+        complaints, size = complaints_of(consultations), self.weights.count()
         key = ("consultation_id", "actual_category")
-        if not categories:
+        if size == 0:
             return complaints.select(*key, F.lit(None).cast("string").alias("predicted_category"))
-        weights = self._weights(categories)
-        scores = F.array(*[F.sum(name) for name in weights.drop("feature").columns])
-        best = F.array_position(scores, F.array_max(scores)).cast("int")
-        predicted = F.element_at(F.lit([row.category for row in categories]), best)
+        grams = complaints.select(*key, _grams())
+        if size <= MAX_BROADCAST_WEIGHTS:
+            evidence = grams.join(F.broadcast(self.weights), "gram")
+        else:
+            evidence = spread_join(grams, self.weights, "gram", "consultation_id")
+        best = F.max(F.struct("score", "category"))["category"]
         return (
-            _with_features(complaints)
-            .join(F.broadcast(weights), "feature")
+            evidence.groupBy(*key, "category")
+            .agg((F.sum("weight") + F.max("prior")).alias("score"))
             .groupBy(*key)
-            .agg(predicted.alias("predicted_category"))
+            .agg(best.alias("predicted_category"))
         )
 
-    def _categories(self) -> list[Row]:
-        """Each category with its number of complaints, largest first."""
-        sizes = self.counts.where(F.col("feature") == ANY_COMPLAINT)
-        return sizes.orderBy(F.desc("complaints"), "category").take(MAX_CATEGORIES)
-
-    def _weights(self, categories: list[Row]) -> DataFrame:
-        """A column of log probabilities per category, for the features that tell them apart.
-
-        Everyday phrases occur in all categories alike. Left in, their chance differences would
-        add up to more than the few characters that matter.
-        """
-        sizes = {f"weight_{place}": row.complaints for place, row in enumerate(categories)}
-        per_category = [
-            F.sum(F.when(F.col("category") == row.category, F.col("complaints"))).alias(name)
-            for name, row in zip(sizes, categories, strict=True)
-        ]
-        rate = F.sum("complaints") / sum(sizes.values())
-        seen = self.counts.groupBy("feature").agg(rate.alias("rate"), *per_category).fillna(0)
-        expected = {name: F.col("rate") * size for name, size in sizes.items()}
-        chi_square = sum((F.col(name) - count) ** 2 / count for name, count in expected.items())
-        is_prior = F.col("feature") == ANY_COMPLAINT
-
-        def weight(name: str) -> Column:
-            chance = F.when(is_prior, sizes[name]).otherwise((F.col(name) + 1) / (sizes[name] + 2))
-            return (F.log(chance) * WEIGHT_UNITS).cast("long").alias(name)
-
-        telling = seen.where(is_prior | (chi_square > SIGNIFICANCE * (len(sizes) - 1)))
-        return telling.select("feature", *map(weight, sizes))
-
 
 def accuracy(suggestions: DataFrame) -> float | None:
     """The share of labelled consultations that were predicted right, if there are any."""
@@ -116,10 +87,39 @@ def accuracy(suggestions: DataFrame) -> float | None:
     return suggestions.agg(F.avg(right.cast("int"))).first()[0]
 
 
-def _with_features(complaints: DataFrame) -> DataFrame:
-    """A row for each different ``feature`` of a complaint, so repetition drowns nothing out."""
+def _grams() -> Column:
+    """Generate each different ``gram`` of a complaint once, so repetition drowns nothing out."""
     text = F.concat(F.lit("\n"), "complaint")
     pairs = F.regexp_extract_all(text, F.lit("(?s)(?=(..))."), 1)
-    grams = F.array_append(F.array_union(F.split("complaint", ""), pairs), "")
-    feature = F.when(F.col("gram") == "", ANY_COMPLAINT).otherwise(F.pmod(F.hash("gram"), FEATURES))
-    return complaints.withColumn("gram", F.explode(grams)).withColumn("feature", feature)
+    grams = F.array_union(F.split("complaint", ""), pairs)
+    return F.explode(F.array_append(grams, ANY_COMPLAINT)).alias("gram")
+
+
+def _weights(counts: DataFrame) -> DataFrame:
+    count, share = F.col("count"), F.col("share")
+    sizes = counts.where(F.col("gram") == ANY_COMPLAINT)
+    shares = sizes.select("category", (count / sizes.agg(F.sum(count)).scalar()).alias("share"))
+    gram = Window.partitionBy("gram")
+    seen = F.sum(count).over(gram)
+    chi_square = F.sum((count / share * count).cast("decimal(30,2)")).over(gram) / seen - seen
+    by_chance = sizes.agg(F.count("*") - 1).scalar()
+    is_largest = F.struct(count, "category") == F.max(F.struct(count, "category")).over(gram)
+    is_fallback = (F.col("gram") == ANY_COMPLAINT) & is_largest
+    weight = F.when(is_fallback, 0).otherwise(F.log1p(count / (SMOOTHING * share)))
+    return (
+        counts.join(shares, "category")
+        .select(
+            "gram",
+            "category",
+            _in_millionths(weight).alias("weight"),
+            _in_millionths(F.log(share)).alias("prior"),
+            (is_fallback | (chi_square > SIGNIFICANCE * by_chance)).alias("is_used"),
+        )
+        .where("is_used")
+        .drop("is_used")
+    )
+
+
+def _in_millionths(value: Column) -> Column:
+    """As a whole number, whose sums don't depend on the order of addition."""
+    return (value * 1_000_000).cast("long")

@@ -14,9 +14,9 @@ from clinimart.marts.tables import HOSPITAL_RANKING, store_mart
 from clinimart.operators.totals import side_by_side
 from clinimart.sources.deliveries import FILE_NAME, RAW_TEXT, Delivery
 from clinimart.sources.journal import Journal, records
-from clinimart.sources.store import TableSource, TableStore
+from clinimart.sources.store import CountMismatch, TableSource, TableStore
 from clinimart.sources.warehouse import Warehouse
-from clinimart.sync.exporting import CountMismatch, publish
+from clinimart.sync.exporting import publish
 
 STEPS = ("land", "quarantine", "detail", "mart", "publish")
 

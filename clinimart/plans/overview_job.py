@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from clinimart.arguments import snapshot_day
 from clinimart.marts.overview import INDICATOR_NAMES, overview_indicators
 from clinimart.marts.tables import OVERVIEW, SERVICE_SUMMARIES
-from clinimart.sources.store import TableStore
+from clinimart.sources.store import CountMismatch, TableStore
 from clinimart.sources.warehouse import Warehouse
-from clinimart.sync.exporting import CountMismatch, publish
+from clinimart.sync.exporting import publish
 
 
 def store_overview(warehouse: Warehouse, dt: str, run_time: datetime) -> DataFrame:

@@ -1,10 +1,11 @@
 """A relational database reached over JDBC, such as MySQL or PostgreSQL.
 
-Rows move between the executors and the database directly. Statements and column types come
+Rows move between the executors and the database directly. Column types and most statements come
 from Spark's JDBC dialects, so any database with a dialect works.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
@@ -15,11 +16,12 @@ from pyspark.sql import types as T
 
 from clinimart.functions.conversions import NESTED_TYPES, as_text
 from clinimart.functions.names import named, quoted
-from clinimart.session import unique_name
-from clinimart.sources.store import DEFAULT_BATCH_SIZE, MissingTable, TableStore
+from clinimart.session import staged, unique_name
+from clinimart.sources.store import DEFAULT_BATCH_SIZE, CountMismatch, MissingTable, TableStore
 
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 TYPES_SENT_AS_TEXT = (*NESTED_TYPES, T.DayTimeIntervalType, T.YearMonthIntervalType, T.NullType)
+UPLOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class RelationalDatabase(TableStore):
         return sorted(entry.tableName for entry in listed)
 
     def exists(self, table: str) -> bool:
-        return self._stored_name(table) is not None
+        return table.lower() in map(str.lower, self.names())
 
     def schema_of(self, table: str) -> T.StructType:
         return self.spark.table(self._qualified(table)).schema
@@ -64,37 +66,83 @@ class RelationalDatabase(TableStore):
         """Read in parallel, split on the first integer column, which is usually the key."""
         name = self._qualified(table)
         whole = self.spark.table(name)
-        keys = [
-            item.name
-            for item in whole.schema
-            if isinstance(item.dataType, T.LongType | T.IntegerType)
-        ]
-        if not keys:
-            return whole
-        low, high = whole.agg(F.min(named(keys[0])), F.max(named(keys[0]))).first()
+        key = next((column for column, kind in whole.dtypes if kind in ("int", "bigint")), None)
+        low, high = whole.agg(F.min(named(key)), F.max(named(key))).first() if key else (None, None)
         if low is None:
             return whole
         return self.spark.read.options(
-            partitionColumn=keys[0], lowerBound=low, upperBound=high, numPartitions=self.connections
+            partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
         ).table(name)
 
     def recreate(self, table: str, rows: DataFrame) -> None:
-        columns = ", ".join(self._declaration(item) for item in rows.schema)
-        if self.exists(table):
-            self.spark.sql(f"DROP TABLE {self._qualified(table)}")
-        self.spark.sql(f"CREATE TABLE {self._namespace}.{quoted(table)} ({columns})")
-        self.append(table, rows)
+        with self._uploaded(rows) as upload:
+            if self.exists(table):
+                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+            self._create(table, self._declarations(rows.schema))
+            self._move_in(upload, table, rows.columns)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._sendable(rows).writeTo(self._qualified(table)).append()
+        with self._uploaded(rows) as upload:
+            self._move_in(upload, table, rows.columns)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        self._sendable(rows).writeTo(self._qualified(table)).overwrite(F.lit(True))
+        with self._uploaded(rows) as upload:
+            self._move_in(upload, table, rows.columns, clear=True)
 
     def add_columns(self, table: str, fields: Sequence[T.StructField]) -> None:
-        columns = ", ".join(self._declaration(item) for item in fields)
+        columns = self._declarations(fields)
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD COLUMNS ({columns})")
 
+    @contextmanager
+    def _uploaded(self, rows: DataFrame) -> Iterator[str]:
+        """A temporary table in the database that holds each of the rows exactly once.
+
+        Every task commits on its own, so one that is run again after its executor was lost can
+        insert its rows twice. The upload is therefore counted, and repeated if it is off.
+        """
+        texts = {
+            item.name: as_text(named(item.name), item.dataType)
+            for item in rows.schema
+            if isinstance(item.dataType, TYPES_SENT_AS_TEXT)
+        }
+        frozen, upload = staged(rows.withColumns(texts)), unique_name("upload")
+        self._create(upload, frozen.schema.toDDL())
+        try:
+            expected = frozen.count()
+            for _ in range(UPLOAD_ATTEMPTS):
+                self._send(frozen, upload)
+                if self.count(upload) == expected:
+                    break
+            else:
+                raise CountMismatch(f"the database didn't receive exactly {expected} rows")
+            yield upload
+        finally:
+            self.spark.sql(f"DROP TABLE {self._qualified(upload)}")
+
+    def _send(self, rows: DataFrame, upload: str) -> None:
+        rows.coalesce(self.connections).writeTo(self._qualified(upload)).overwrite(F.lit(True))
+
+    def _move_in(self, upload: str, table: str, columns: list[str], clear: bool = False) -> None:
+        """Fill the table in one transaction, so that dashboards never see half a load."""
+        jvm = self.spark._jvm
+        quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        prefix = f"{quote(self.schema)}." if self.schema else ""
+        target, names = prefix + quote(self._stored_name(table)), ", ".join(map(quote, columns))
+        fill = f"INSERT INTO {target} ({names}) SELECT {names} FROM {prefix}{quote(upload)}"
+
+        properties = jvm.java.util.Properties()
+        for key, value in self.options.items():
+            properties.setProperty(key, value)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in [f"DELETE FROM {target}", fill] if clear else [fill]:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
     @cached_property
     def _namespace(self) -> str:
         """Register the database as a Spark catalog, and name the schema inside it."""
@@ -113,27 +161,25 @@ class RelationalDatabase(TableStore):
             self.spark.conf.set(f"spark.sql.catalog.{catalog}.{key}", str(value))
         return f"{catalog}.{quoted(self.schema)}" if self.schema else catalog
 
-    def _stored_name(self, table: str) -> str | None:
+    def _stored_name(self, table: str) -> str:
         """Databases differ in the case they give unquoted names; an exact match comes first."""
         alike = [name for name in self.names() if name.lower() == table.lower()]
-        return table if table in alike else next(iter(alike), None)
+        if not alike:
+            raise MissingTable(table)
+        return table if table in alike else alike[0]
 
     def _qualified(self, table: str) -> str:
-        if (stored := self._stored_name(table)) is None:
-            raise MissingTable(table)
-        return f"{self._namespace}.{quoted(stored)}"
+        return f"{self._namespace}.{quoted(self._stored_name(table))}"
 
-    def _declaration(self, item: T.StructField) -> str:
-        kind = item.dataType.simpleString()
-        if isinstance(item.dataType, (T.StringType, *TYPES_SENT_AS_TEXT)):
-            kind = f"varchar({self.text_length})" if self.text_length else "string"
-        return f"{quoted(item.name)} {self.column_types.get(item.name, kind)}"
+    def _create(self, table: str, columns: str) -> None:
+        self.spark.sql(f"CREATE TABLE {self._namespace}.{quoted(table)} ({columns})")
 
-    def _sendable(self, rows: DataFrame) -> DataFrame:
-        texts = {
-            item.name: as_text(named(item.name), item.dataType)
-            for item in rows.schema
-            if isinstance(item.dataType, TYPES_SENT_AS_TEXT)
-        }
-        # A shuffle, since coalescing would also squeeze the work before it into these few tasks.
-        return rows.withColumns(texts).repartition(self.connections)
+    def _declarations(self, fields: Sequence[T.StructField]) -> str:
+        text = f"varchar({self.text_length})" if self.text_length else "string"
+
+        def kind(item: T.StructField) -> str:
+            is_text = isinstance(item.dataType, (T.StringType, *TYPES_SENT_AS_TEXT))
+            usual = text if is_text else item.dataType.simpleString()
+            return self.column_types.get(item.name, usual)
+
+        return ", ".join(f"{quoted(item.name)} {kind(item)}" for item in fields)

@@ -96,7 +96,8 @@ class Warehouse(TableStore):
         )
 
     def recreate(self, table: str, rows: DataFrame) -> None:
-        if self.exists(table) and f"/{VERSIONS_FOLDER}/" in self._details(table)["Location"]:
+        details = self._details(table) if self.exists(table) else {}
+        if f"/{VERSIONS_FOLDER}/" in details.get("Location", ""):
             # Spark replaces a table only in the folder that it gave it.
             rows = staged(rows)
             self._point_at(table, f"{self.location}/{table.lower()}")

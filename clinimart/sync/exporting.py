@@ -10,7 +10,7 @@ from clinimart.arguments import one_of, snapshot_day
 from clinimart.operators.columns import stringify_columns
 from clinimart.session import in_parallel, staged
 from clinimart.sources.journal import records
-from clinimart.sources.store import TableSource, TableStore
+from clinimart.sources.store import CountMismatch, TableSource, TableStore
 from clinimart.sources.warehouse import Warehouse
 from clinimart.sync.loading import Load, load_rows
 
@@ -26,16 +26,9 @@ class TableExists(RuntimeError):
     """The target exists and the caller asked not to touch it."""
 
 
-class CountMismatch(RuntimeError):
-    """Row counts that must agree don't."""
-
-
 @dataclass(frozen=True)
 class Export:
-    """Rows in the source and rows that arrived; they must be equal.
-
-    A database commits each task on its own, so a task that was run again can double rows.
-    """
+    """Rows in the source and rows that arrived; they must be equal."""
 
     total_rows: int
     inserted_rows: int

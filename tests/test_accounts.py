@@ -10,7 +10,7 @@ from clinimart.operators.paging import Page
 from clinimart.sources.folder import load_table, table_path
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import sessions_after
-from tests.support import assert_matches_sql, frame, tuples, write_tables
+from tests.support import assert_same_rows, frame, results_of, run_duckdb, tuples, write_tables
 
 SESSION_COLUMNS = (*sessions.SESSION_KEY, *sessions.DEVICE, "last_active_at", "is_active")
 
@@ -18,9 +18,13 @@ SESSION_COLUMNS = (*sessions.SESSION_KEY, *sessions.DEVICE, "last_active_at", "i
 @pytest.mark.parametrize("seed", [2, 3, 4])
 def test_access_rules_on_other_role_tables(spark, tmp_path, seed):
     folder = write_tables(tmp_path, awkward_tables(seed))
-    assert_matches_sql(queries.visible_menus(spark, folder), sql.VISIBLE_MENUS, folder)
-    assert_matches_sql(queries.permission_audit(spark, folder), sql.PERMISSION_AUDIT, folder)
-    assert_matches_sql(queries.backfill_roles(spark, folder), sql.BACKFILL_ROLES, folder)
+    stated = {
+        sql.VISIBLE_MENUS: queries.visible_menus,
+        sql.PERMISSION_AUDIT: queries.permission_audit,
+        sql.BACKFILL_ROLES: queries.backfill_roles,
+    }
+    for statement, rows in results_of(spark, stated, folder).items():
+        assert_same_rows(rows.result(), run_duckdb(statement, folder))
 
 
 def test_no_required_permissions_pass_everyone(spark, awkward_dir):

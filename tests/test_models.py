@@ -12,6 +12,7 @@ from clinimart.models.forecast import forecast_days, forecast_errors
 from clinimart.models.triage import CategoryModel, accuracy
 from clinimart.monitoring.datasources import QUANTILES
 from clinimart.monitoring.queries import approx_usage_latency
+from clinimart.sources.folder import load_table
 from tests.support import assert_matches_sql, data_folder, frame, run_duckdb, tuples
 
 
@@ -98,6 +99,14 @@ def test_a_saved_model_reads_whole_texts_and_scores_like_the_trained_one(spark,
     assert accuracy(suggestions) == 1.0
 
 
+def test_a_model_too_large_to_broadcast_predicts_the_same(spark, model_path, monkeypatch):
+    feed = load_table(spark, data_folder("sf0.001"), "consultations")
+    model = CategoryModel.train(feed, model_path)
+    expected = tuples(model.suggest(feed))
+    monkeypatch.setattr("clinimart.models.triage.MAX_BROADCAST_WEIGHTS", 0)
+    assert tuples(model.suggest(feed)) == expected
+
+
 def test_without_labels_nothing_is_suggested(spark, model_path):
     rows = frame(spark, "consultations", [{"consultation_id": 1, "complaint": "x"}])
     assert tuples(CategoryModel.train(rows, model_path).suggest(rows)) == [(1, None, None)]

@@ -11,8 +11,7 @@ from clinimart.plans import sql as plans_sql
 from clinimart.plans.mart_refresh import refresh_marts
 from clinimart.plans.overview_job import run_overview_job
 from clinimart.sources.folder import ParquetFolder, attach_tables, load_table, table_delivery
-from clinimart.sources.store import MissingTable
-from clinimart.sync.exporting import CountMismatch
+from clinimart.sources.store import CountMismatch, MissingTable
 from tests.support import assert_matches_sql, failing, tuples
 
 MART_STATEMENTS = {

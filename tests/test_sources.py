@@ -18,6 +18,7 @@ from clinimart.session import (
 from clinimart.sources.folder import ParquetFolder, attach_tables
 from clinimart.sources.journal import Journal
 from clinimart.sources.ledger import Ledger
+from clinimart.sources.relational import RelationalDatabase
 from clinimart.sources.schemas import TABLE_COLUMNS, schema_of
 from clinimart.sources.store import MissingTable
 from clinimart.sources.warehouse import Warehouse
@@ -160,3 +161,23 @@ def test_relational_reads_are_parallel_and_pushed_down(spark, database):
 def test_nested_values_reach_a_database_as_json(spark, database):
     database.recreate("t", frame(spark, "codes array<string>", [(["a", None],)]))
     assert tuples(database.read("t")) == [('["a",null]',)]
+
+
+def test_rows_that_a_repeated_task_sent_twice_never_reach_the_table(spark, database, monkeypatch):
+    database.recreate("t", spark.range(2))
+    send, surplus = RelationalDatabase._send, [spark.range(0), spark.range(5, 7)]
+
+    def send_with_surplus(self, rows, upload):
+        send(self, rows.union(surplus.pop()), upload)
+
+    monkeypatch.setattr(RelationalDatabase, "_send", send_with_surplus)
+    database.append("t", spark.range(5, 8))
+    assert tuples(database.read("t")) == [(0,), (1,), (5,), (6,), (7,)]
+
+
+def test_a_load_that_the_database_refuses_leaves_the_old_rows(spark, database):
+    database.tuned(text_length=3).recreate("t", frame(spark, "code string", [("old",), (None,)]))
+    with pytest.raises(Exception, match="length 3"):
+        database.overwrite("t", frame(spark, "code string", [("new",), ("too long",)]))
+    assert tuples(database.read("t")) == [(None,), ("old",)]
+    assert database.names() == ["t"]

@@ -193,7 +193,7 @@ def test_a_clipped_export_declares_the_width_in_a_database(spark, warehouse, dat
     warehouse.recreate("notes", frame(spark, "note string", [("abcdef",)]))
     exporting.export_clipped(warehouse, "notes", database, width=4)
     assert tuples(database.read("ads_notes"), "note") == [("abcd",)]
-    with pytest.raises(Exception, match="(?i)length"):
+    with pytest.raises(Exception, match="(?i)length 4"):
         database.append("ads_notes", frame(spark, "export_id long, note string", [(2, "abcde")]))
 
 
