@@ -9,6 +9,7 @@ from clinimart.functions import clients
 from clinimart.functions.audit import is_login_success
 from clinimart.functions.dates import on_days
 from clinimart.functions.text import not_empty
+from clinimart.operators.ranking import sorted_blocks
 from clinimart.operators.totals import stack
 from clinimart.operators.windows import with_neighbour
 from clinimart.session import checkpointed
@@ -128,7 +129,9 @@ def _opened_sessions(logins: DataFrame, day: date) -> DataFrame:
     same_device = not_empty("device_fingerprint") & (
         F.col("device_fingerprint") == F.col("previous.device_fingerprint")
     )
-    with_previous = with_neighbour(logins, "user_id", order, login, "previous")
+    carried = (*DEVICE, *order, "user_agent", "ip_address", "last_login_at")
+    blocks = sorted_blocks(logins.select(*carried), ["user_id", *order])
+    with_previous = with_neighbour(blocks, "user_id", order, login, "previous")
     openers = with_previous.where(~same_device.eqNullSafe(True))
     # The login before the next opener is the last one of this session.
     runs = with_neighbour(

@@ -46,7 +46,7 @@ def search_users(
     superuser, staff = F.col("is_superuser"), F.col("is_staff")
     tiers = {"super": superuser, "staff": ~superuser & staff, "normal": ~superuser & ~staff}
     found = _existing(users).withColumn("tier", first_true(tiers))
-    if text := (text or "").strip():
+    if text:
         found = found.where(any_contains(["username", "phone", "email"], text))
     if status:
         wanted = one_of("status", status, ("active", "inactive"))

@@ -52,11 +52,12 @@ def daily_logins(
     logs: DataFrame, now: datetime, period: str = "week", limit: int = 30
 ) -> DataFrame:
     """Login events and exact distinct users per day, over calendar days that end with today."""
-    first_day = now.date() - timedelta(chart_days(period, limit) - 1)
+    days = chart_days(period, limit)
     return (
-        _logins_per_user_day(logs, midnight(first_day), now)
+        _logins_per_user_day(logs, midnight(now.date() - timedelta(days - 1)), now)
         .groupBy("activity_date")
         .agg(*sums("login_count"), F.count("user_id").alias("active_users"))
+        .orderBy("activity_date")
     )
 
 
@@ -72,7 +73,8 @@ def logins_by_period(
         .groupBy("period", "period_start")
         .agg(*sums("login_count"), F.count_distinct("user_id").alias("active_users"))
     )
-    return top_per_key(buckets, ["period"], [F.desc("period_start")], limit).drop("ranking")
+    latest = top_per_key(buckets, ["period"], [F.desc("period_start")], limit)
+    return latest.drop("ranking").sortWithinPartitions("period", "period_start")
 
 
 def estimated_active_users(logs: DataFrame) -> DataFrame:

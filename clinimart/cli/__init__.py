@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("clinimart").setLevel(logging.INFO)
     spark = spark or build_session()
     try:
-        with clearing_scratch(spark):
+        with clearing_scratch():
             emit(args.run(spark, args), args)
     except (ValueError, LookupError, RuntimeError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)

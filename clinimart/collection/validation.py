@@ -15,6 +15,7 @@ from clinimart.operators.totals import stack
 from clinimart.sources.warehouse import Warehouse
 
 REASON = "reject_reason"
+OUTCOME = "load_outcome"
 RUN_NUMBER = "run_number"
 FEED_REASONS = ("bad_time", "no_doctor", "bad_cost")
 
@@ -61,19 +62,17 @@ def store_sorted_out(
 
     def kept(name: str) -> Column:
         outcomes = [label for label, names in kept_by.items() if name in names]
-        return F.when(F.col("outcome_").isin(outcomes), named(name)).alias(name)
+        return F.when(F.col(OUTCOME).isin(outcomes), named(name)).alias(name)
 
     folder = warehouse.new_folder(table)
-    labelled = rows.withColumn("outcome_", outcome.otherwise("filtered"))
-    labelled.select("outcome_", *map(kept, rows.columns)).write.parquet(
-        folder, partitionBy="outcome_"
-    )
+    labelled = rows.withColumn(OUTCOME, outcome.otherwise("filtered"))
+    labelled.select(OUTCOME, *map(kept, rows.columns)).write.parquet(folder, partitionBy=OUTCOME)
     for label, target in (("rejected", quarantine_of(table)), ("accepted", table)):
         schema = rows.select([named(name) for name in kept_by[label]]).schema
-        path = f"{folder}/outcome_={label}"
+        path = f"{folder}/{OUTCOME}={label}"
         warehouse.attach_partition(target, schema, path, run_number, RUN_NUMBER)
-    stored = warehouse.spark.read.schema("outcome_ string").parquet(folder)
-    return Tally(**dict(stored.groupBy("outcome_").count().collect()))
+    stored = warehouse.spark.read.schema(f"{OUTCOME} string").parquet(folder)
+    return Tally(**dict(stored.groupBy(OUTCOME).count().collect()))
 
 
 def load_accounting(

@@ -5,8 +5,8 @@ mart needs, to remove copies; then they are counted per key before any join. Bot
 rows inside each task first, so neither a busy doctor nor a much-repeated row loads one task.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,35 +68,48 @@ def feed_volume(consultations: DataFrame, *keys: str) -> DataFrame:
     return without_copies(visits_of(consultations), keys).groupBy(*keys).agg(*volume_totals())
 
 
-@dataclass(frozen=True)
 class Snapshot:
-    dt: str | None
-    visits: DataFrame
-    doctors: DataFrame
-    hospitals: DataFrame
-    has_copies: bool = True
-    staged_staff: DataFrame | None = None
+    """The base tables as of one day. Each is opened only if a mart asks for it.
 
-    @classmethod
-    def of(
-        cls,
-        consultations: DataFrame,
-        doctors: DataFrame,
-        hospitals: DataFrame,
-        dt: str | None = None,
-        has_copies: bool = True,
-    ) -> Self:
-        """A blank ``dt`` means the latest snapshot of the doctors."""
-        dt = (dt or "").strip() or latest_dt(doctors)
-        register = doctors.where(F.col("dt") == dt).drop("dt")
-        return cls(dt, visits_of(consultations), register, hospitals, has_copies)
+    A blank ``dt`` means the latest snapshot of the doctors. ``has_copies`` may be switched off
+    for a feed that is known to hold each consultation once.
+    """
+
+    def __init__(
+        self, read_table: Callable[[str], DataFrame], dt: str | None = None, has_copies: bool = True
+    ) -> None:
+        self._read_table = read_table
+        self._given_dt = (dt or "").strip()
+        self._has_copies = has_copies
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, dt: str | None = None) -> Self:
-        return cls.of(*[load_table(spark, data_dir, table) for table in BASE_TABLES], dt)
+        return cls(partial(load_table, spark, data_dir), dt)
+
+    @cached_property
+    def dt(self) -> str | None:
+        return self._given_dt or latest_dt(self._read_table("doctors"))
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        return visits_of(self._read_table("consultations"))
+
+    @cached_property
+    def doctors(self) -> DataFrame:
+        return self._read_table("doctors").where(F.col("dt") == self.dt).drop("dt")
+
+    @cached_property
+    def hospitals(self) -> DataFrame:
+        return self._read_table("hospitals")
+
+    @cached_property
+    def staff(self) -> DataFrame:
+        """Every doctor with the totals of their consultations, if they had any."""
+        joined = self.doctors.join(self.volume("doctor_id"), "doctor_id", "left")
+        return joined.withColumn("consultation_count", or_zero("consultation_count"))
 
     def distinct_visits(self, *keys: str) -> DataFrame:
-        if self.has_copies:
+        if self._has_copies:
             return without_copies(self.visits, keys)
         return self.visits.select(*keys, *VISIT_MEASURES)
 
@@ -104,16 +117,9 @@ class Snapshot:
         """:func:`volume_totals` per key."""
         return self.distinct_visits(*keys).groupBy(*keys).agg(*volume_totals())
 
-    @property
-    def staff(self) -> DataFrame:
-        """Every doctor with the totals of their consultations, if they had any."""
-        if self.staged_staff is not None:
-            return self.staged_staff
-        joined = self.doctors.join(self.volume("doctor_id"), "doctor_id", "left")
-        return joined.withColumn("consultation_count", or_zero("consultation_count"))
-
     def shared(self, *keys: str) -> Self:
         """For building many marts by these keys: read the feed and remove its copies only once."""
-        visits = staged(self.distinct_visits("doctor_id", *keys))
-        distinct = replace(self, visits=visits, has_copies=False)
-        return replace(distinct, staged_staff=staged(distinct.staff))
+        shared = type(self)(self._read_table, self.dt, has_copies=False)
+        shared.visits = staged(self.distinct_visits("doctor_id", *keys))
+        shared.staff = staged(shared.staff)
+        return shared

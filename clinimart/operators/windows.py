@@ -1,4 +1,4 @@
-"""Windows over a key's events in time order, computed slice by slice so hot keys stay split."""
+"""Windows over a key's events in time order, computed in pieces so that hot keys stay split."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinimart.functions.dates import time_slice
+from clinimart.operators.ranking import BLOCK
 
 
 def sliding_counts(
@@ -45,29 +46,29 @@ def sliding_counts(
 
 
 def with_neighbour(
-    events: DataFrame,
+    blocks: DataFrame,
     key: str,
     order: Sequence[str],
     value: Column,
     name: str,
     following: bool = False,
-    slice_length: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
-    """Add ``value`` of the key's previous (or following) event; ``order`` starts with its time.
+    """Add ``value`` of the key's previous (or following) row.
 
-    Neighbours are found inside time slices. Only the first and last event of each slice meet
-    in a window over the whole key, whose size thus depends on the time span alone.
+    Takes rows of :func:`~clinimart.operators.ranking.sorted_blocks` by key and order, and finds
+    neighbours inside each block. Only a key's first and last row of each block then meet in a
+    window over the whole key.
     """
     direction = [F.desc(part) if following else F.asc(part) for part in order]
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*direction)
-    sliced = events.withColumn("_slice", time_slice(order[0], slice_length)).withColumns(
+    in_block = Window.partitionBy(key, BLOCK).orderBy(*direction)
+    inside = blocks.withColumns(
         {
-            "_first": F.row_number().over(in_slice) == 1,
-            "_last": F.lead(F.lit(1)).over(in_slice).isNull(),
-            name: F.lag(value).over(in_slice),
+            "_first": F.row_number().over(in_block) == 1,
+            "_last": F.lead(F.lit(1)).over(in_block).isNull(),
+            name: F.lag(value).over(in_block),
         }
     )
-    inner_slice = F.when(~F.col("_first") & ~F.col("_last"), F.col("_slice"))
-    across = F.lag(value).over(Window.partitionBy(key, inner_slice).orderBy(*direction))
-    joined = sliced.withColumn(name, F.when(F.col("_first"), across).otherwise(F.col(name)))
-    return joined.drop("_slice", "_first", "_last")
+    inner_block = F.when(~F.col("_first") & ~F.col("_last"), F.col(BLOCK))
+    across = F.lag(value).over(Window.partitionBy(key, inner_block).orderBy(*direction))
+    joined = inside.withColumn(name, F.when(F.col("_first"), across).otherwise(F.col(name)))
+    return joined.drop("_first", "_last")

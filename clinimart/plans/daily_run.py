@@ -64,7 +64,7 @@ class DailyRun:
             "mart": lambda: store_mart(self.warehouse, self._snapshot(), HOSPITAL_RANKING),
         }
         last = None if from_start else self._journal.last(self.dt, "created_at")
-        first = (STEPS.index(last.step) + 1) % len(STEPS) if last else 0
+        first = 0 if last is None or last.step == "publish" else STEPS.index(last.step) + 1
         for step in STEPS[first : STEPS.index(one_of("until", until, actions)) + 1]:
             actions[step]()
             self._journal.write(self.dt, {"step": step})
@@ -102,8 +102,10 @@ class DailyRun:
         return counts.first().asDict()
 
     def _snapshot(self) -> Snapshot:
-        doctors, hospitals = self.register.read("doctors"), self.register.read("hospitals")
-        return Snapshot.of(self._stored(DETAIL), doctors, hospitals, self.dt, has_copies=False)
+        def read_table(table: str) -> DataFrame:
+            return self._stored(DETAIL) if table == "consultations" else self.register.read(table)
+
+        return Snapshot(read_table, self.dt, has_copies=False)
 
     def _stored(self, table: str) -> DataFrame:
         return self.warehouse.read(table).where(F.col(RUN_DT) == self.dt).drop(RUN_DT)

@@ -24,7 +24,7 @@ def checked_snapshot(source: TableSource, dt: str, has_copies: bool = True) -> S
     base = {table: source.read(table) for table in BASE_TABLES}
     for table, rows in base.items():
         require_schema(table, rows.schema, schema_of(table))
-    return Snapshot.of(*base.values(), snapshot_day(dt), has_copies)
+    return Snapshot(base.get, snapshot_day(dt), has_copies)
 
 
 def refresh_marts(

@@ -35,7 +35,8 @@ def department_service(
     repair: bool = False,
 ) -> DataFrame:
     """The busiest departments with their staff, weighted means and top hospital."""
-    rows = where_equal(_department_rows(mart, dt, repair), {"department": department or None})
+    chosen = {"department": (department or "").strip() or None}
+    rows = where_equal(_department_rows(mart, dt, repair), chosen)
     counts = ("doctor_count", "hospital_count", "consultation_count")
     figures = _per_department(rows, counts, SERVICE_MEANS)
     ranked = top(figures, largest_first("consultation_count", "department"), limit)

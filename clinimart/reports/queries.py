@@ -6,7 +6,6 @@ refreshed warehouse, pass its stored marts to the report functions instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimart.defaults import SNAPSHOT_DT
 from clinimart.functions.dates import PERIODS
 from clinimart.marts import tables
 from clinimart.marts.diseases import DISEASE, disease_ranks
@@ -19,7 +18,7 @@ from clinimart.sources.folder import load_table
 
 def consultation_trend_report(spark: SparkSession, data_dir: str, limit: int = 180) -> DataFrame:
     """The main report: volume, interactions and gender shares by day, week, month and quarter."""
-    trend = _feed_mart(spark, data_dir, tables.CONSULTATION_TREND)
+    trend = _mart(spark, data_dir, tables.CONSULTATION_TREND)
     return trends.consultation_trend(trend, PERIODS, limit=limit)
 
 
@@ -27,20 +26,20 @@ def consultation_trend_range(
     spark: SparkSession, data_dir: str, start: str = "2025-01-01", end: str = "2025-12-31"
 ) -> DataFrame:
     """The weekly trend between two dates."""
-    trend = _feed_mart(spark, data_dir, tables.CONSULTATION_TREND)
+    trend = _mart(spark, data_dir, tables.CONSULTATION_TREND)
     weeks = trends.consultation_trend(trend, "week", start, end)
     return weeks.select("period_start", "consultation_count", *trends.TREND_MEANS)
 
 
 def daily_trend_chart(spark: SparkSession, data_dir: str, days: int = 20) -> DataFrame:
     """The overview page's chart of the latest days."""
-    trend = _feed_mart(spark, data_dir, tables.CONSULTATION_TREND)
+    trend = _mart(spark, data_dir, tables.CONSULTATION_TREND)
     return trends.consultation_trend(trend, "day", limit=days).drop("period")
 
 
 def daily_totals(spark: SparkSession, data_dir: str, days: int = 24) -> DataFrame:
     """The live panel's consultation totals of the latest days."""
-    return trends.daily_totals(_feed_mart(spark, data_dir, tables.CONSULTATION_TREND), days)
+    return trends.daily_totals(_mart(spark, data_dir, tables.CONSULTATION_TREND), days)
 
 
 def department_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +147,7 @@ def disease_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disease_ranking_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's 50 most frequent diseases, with their overall rank."""
-    ranks = disease_ranks(Snapshot.load(spark, data_dir, SNAPSHOT_DT))
+    ranks = disease_ranks(Snapshot.load(spark, data_dir))
     return diseases.disease_ranking_per_category(ranks).select(
         *DISEASE, "ranking", "consultation_count", "consultation_ratio", "doctor_count"
     )
@@ -156,7 +155,7 @@ def disease_ranking_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def disease_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest pairs of category and disease."""
-    return diseases.disease_breakdown(_feed_mart(spark, data_dir, tables.DISEASE_ANALYSIS))
+    return diseases.disease_breakdown(_mart(spark, data_dir, tables.DISEASE_ANALYSIS))
 
 
 def overview_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +175,3 @@ def _mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
 
 def _ranked_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     return tables.BUILDERS[mart](Snapshot.load(spark, data_dir))
-
-
-def _feed_mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    """A mart of the consultations alone, for which the latest snapshot needn't be looked up."""
-    return tables.unranked_marts(Snapshot.load(spark, data_dir, SNAPSHOT_DT))(mart)

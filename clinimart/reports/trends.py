@@ -56,7 +56,7 @@ def consultation_trend(
         F.lit(ALL_METHODS).alias("consultation_method"),
         "consultation_count",
         *TREND_MEANS,
-    )
+    ).sortWithinPartitions("period", "list_position")
 
 
 def daily_totals(trend: DataFrame, limit: int = 30, dt: str | None = None) -> DataFrame:

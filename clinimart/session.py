@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,7 +30,7 @@ Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
 _own_folders: set[str] = set()
-_scratch_folders: list[str] = []
+_scratch_scopes: list[ExitStack] = []
 
 
 def build_session(
@@ -85,19 +85,22 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder, for results that needn't outlive the job."""
     path = own_folder(shared_folder(spark), purpose)
-    _scratch_folders.append(path)
+    when_scratch_clears(remove_own_folder, spark, path)
     return path
 
 
+def when_scratch_clears(action: Callable[..., object], *args: object) -> None:
+    if _scratch_scopes:
+        _scratch_scopes[-1].callback(action, *args)
+
+
 @contextmanager
-def clearing_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made during the block. Results are lazy: use them inside it."""
-    earlier = len(_scratch_folders)
-    try:
+def clearing_scratch() -> Iterator[None]:
+    """Remove the scratch data made during the block. Results are lazy: use them inside it."""
+    with ExitStack() as scope:
+        _scratch_scopes.append(scope)
+        scope.callback(_scratch_scopes.remove, scope)
         yield
-    finally:
-        while len(_scratch_folders) > earlier:
-            remove_own_folder(spark, _scratch_folders.pop())
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

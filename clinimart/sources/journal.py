@@ -13,6 +13,8 @@ from clinimart.functions.names import ColumnLike
 from clinimart.session import unique_name
 from clinimart.sources.warehouse import Warehouse
 
+PARTITIONS = ("task_name", "write_id")
+
 
 def records(spark: SparkSession, columns: str, entries: list[Mapping[str, object]]) -> DataFrame:
     """A few status records as one partition; a field that an entry lacks is null."""
@@ -43,7 +45,15 @@ class Journal:
             "created_at": datetime.now(UTC).replace(tzinfo=None),
         }
         rows = self._rows([{**entry, **stamp} for entry in entries])
-        self.warehouse.overwrite_partitions(self.table, rows, "task_name", "write_id")
+        self.warehouse.overwrite_partitions(self.table, rows, *PARTITIONS)
+
+    def claim(self, task_name: str, token: str) -> bool:
+        """Take a token that only one process can ever get."""
+        self.warehouse.define(self.table, self._rows([]).schema, PARTITIONS, "dynamic")
+        return self.warehouse.claim_partition(self.table, dict(zip(PARTITIONS, [task_name, token])))
+
+    def is_claimed(self, task_name: str, token: str) -> bool:
+        return self.warehouse.has_partition(self.table, dict(zip(PARTITIONS, [task_name, token])))
 
     def entries(self, task_name: str) -> DataFrame:
         if not self.warehouse.exists(self.table):

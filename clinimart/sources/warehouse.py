@@ -6,13 +6,20 @@ from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clinimart.functions.names import named, quoted
 from clinimart.operators.conforming import require_schema
-from clinimart.session import own_folder, remove_own_folder, scratch_folder, staged
+from clinimart.session import (
+    own_folder,
+    remove_own_folder,
+    scratch_folder,
+    staged,
+    when_scratch_clears,
+)
 from clinimart.sources.store import MissingTable, TableStore
 
 VERSIONS_FOLDER = "_versions"
@@ -41,7 +48,9 @@ class Warehouse(TableStore):
     def scratch(cls, spark: SparkSession, purpose: str = "scratch") -> Self:
         """A new, empty database inside the cluster's shared folder."""
         folder = scratch_folder(spark, purpose)
-        return cls.create(spark, folder.rpartition("/")[2], folder)
+        database = folder.rpartition("/")[2]
+        when_scratch_clears(spark.sql, f"DROP DATABASE IF EXISTS {quoted(database)} CASCADE")
+        return cls.create(spark, database, folder)
 
     @property
     def location(self) -> str:
@@ -182,6 +191,20 @@ class Warehouse(TableStore):
         self.spark.sql(f"{alter} ADD IF NOT EXISTS {spec} LOCATION :path", values)
         self.spark.sql(f"{alter} {spec} SET LOCATION :path", values)
 
+    def claim_partition(self, table: str, values: dict[str, str]) -> bool:
+        """Add an empty partition unless it exists. The catalog lets only one caller succeed."""
+        try:
+            self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD {_spec(values)}", values)
+        except AnalysisException as error:
+            if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
+                raise
+            return False
+        return True
+
+    def has_partition(self, table: str, values: dict[str, str]) -> bool:
+        statement = f"SHOW PARTITIONS {self._qualified(table)} {_spec(values)}"
+        return self.exists(table) and not self.spark.sql(statement, values).isEmpty()
+
     def partition_values(self, table: str) -> list[str]:
         """The values of the first partition column, from the catalog alone."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
@@ -200,3 +223,8 @@ class Warehouse(TableStore):
     def _details(self, table: str) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)}")
         return {line.col_name: line.data_type for line in described.collect()}
+
+
+def _spec(values: dict[str, str]) -> str:
+    """A partition clause with a parameter marker for each value."""
+    return "PARTITION (" + ", ".join(f"{name} = :{name}" for name in values) + ")"

@@ -33,13 +33,17 @@ class TaskLog:
         return self._journal.last(name, *_standing())
 
     def start(self, name: str) -> int:
-        """Begin a new attempt with no progress and no error, and return its number."""
+        """Begin a new attempt with no progress and no error, and return its number.
+
+        Of two processes that start at the same moment, only one gets the attempt.
+        """
         last = self.record(name)
-        if last and last.status == "running":
+        attempt = _next_attempt(last)
+        if _is_running(last) or not self._journal.claim(name, f"attempt_{attempt}"):
             raise TaskRunning(name)
-        fresh = {"attempts": last.attempts + 1 if last else 1, "progress": 0, "row_count": 0}
+        fresh = {"attempts": attempt, "progress": 0, "row_count": 0}
         self._journal.write(name, fresh | {"status": "pending"}, fresh | {"status": "running"})
-        return fresh["attempts"]
+        return attempt
 
     def note(self, name: str, attempt: int, status: str, **details: object) -> None:
         self._journal.write(name, {"attempts": attempt, "status": status, **details})
@@ -47,10 +51,13 @@ class TaskLog:
     def cancel(self, name: str) -> bool:
         """Ask a running task to stop, from any process. Returns whether it was running."""
         last = self.record(name)
-        if last is None or last.status != "running":
+        if _is_running(last):
+            attempt, progress, row_count = last.attempts, last.progress, last.row_count
+        elif self._journal.is_claimed(name, f"attempt_{_next_attempt(last)}"):
+            attempt, progress, row_count = _next_attempt(last), 0, 0
+        else:
             return False
-        reached = {"progress": last.progress, "row_count": last.row_count}
-        self.note(name, last.attempts, "cancelled", **reached)
+        self.note(name, attempt, "cancelled", progress=progress, row_count=row_count)
         return True
 
     def is_stopped(self, name: str, attempt: int) -> bool:
@@ -63,6 +70,14 @@ class TaskLog:
         return Journal(self.warehouse, SYNC_LOG, SYNC_LOG_COLUMNS)
 
 
+def _is_running(record: Row | None) -> bool:
+    return record is not None and record.status == "running"
+
+
+def _next_attempt(record: Row | None) -> int:
+    return record.attempts + 1 if record else 1
+
+
 def _standing() -> list[Column]:
     stage = F.array_position(F.lit(list(STATUSES)), F.col("status"))
     return [F.col("attempts"), stage, F.col("progress")]

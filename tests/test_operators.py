@@ -112,14 +112,15 @@ def test_a_spread_join_equals_a_plain_one_but_splits_the_hot_key(
 
 
 @pytest.mark.parametrize("following", [False, True])
-def test_neighbours_are_found_across_time_slices(spark, following):
+def test_neighbours_are_found_across_blocks(spark, following):
     rng = random.Random(5)
     rows = [(n, rng.choice("aab"), NOW + timedelta(0, rng.randrange(1500))) for n in range(120)]
     events = frame(spark, "id long, key string, at timestamp_ntz", rows)
     window = Window.partitionBy("key").orderBy("at", "id")
     whole = (F.lead if following else F.lag)("id").over(window)
-    sliced = with_neighbour(events, "key", ["at", "id"], F.col("id"), "other", following)
-    assert tuples(sliced) == tuples(events.withColumn("other", whole))
+    blocks = ranking.sorted_blocks(events, ["key", "at", "id"], 45)
+    found = with_neighbour(blocks, "key", ["at", "id"], F.col("id"), "other", following)
+    assert tuples(found.drop(ranking.BLOCK)) == tuples(events.withColumn("other", whole))
 
 
 def test_walks_handle_deep_chains_cycles_and_missing_parents(spark):

@@ -49,10 +49,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark, warehouse):
 
 def test_only_folders_made_inside_the_block_are_cleared(spark, tmp_path):
     kept = staged(spark.range(1))
-    with clearing_scratch(spark):
+    with clearing_scratch():
+        database = Warehouse.scratch(spark).database
         (file,) = staged(spark.range(1).coalesce(1)).inputFiles()
         assert Path(urlparse(file).path).exists()
     assert not Path(urlparse(file).path).parent.exists() and kept.count() == 1
+    assert not spark.catalog.databaseExists(database)
     with pytest.raises(KeyError):
         remove_own_folder(spark, str(tmp_path))
 

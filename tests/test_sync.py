@@ -1,6 +1,7 @@
 import threading
 import time
 from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -10,13 +11,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clinimart.operators.conforming import BadValue, SchemaMismatch
+from clinimart.session import in_parallel
 from clinimart.sources.folder import load_table
+from clinimart.sources.journal import Journal
 from clinimart.sources.store import MissingTable
 from clinimart.sync import exporting, importing, inspection, queries, sql
 from clinimart.sync.loading import Load, copy_into, load_rows
 from clinimart.sync.task_log import TaskLog, TaskRunning
 from clinimart.sync.tasks import SyncTask, run_sync
-from tests.support import assert_matches_sql, frame, tuples
+from tests.support import assert_matches_sql, frame, stopping_at, tuples
 
 VISITS = [(1, 5, "20240101"), (2, None, "20240102"), (2, None, "20240102"), (3, 0, None)]
 
@@ -108,6 +111,23 @@ def test_a_cancel_interrupts_a_write_in_progress(task, log):
     assert tuples(task.target.read("visits")) == VISITS
 
 
+def test_only_one_of_several_simultaneous_starts_wins(spark, log):
+    def start(_):
+        with suppress(TaskRunning):
+            return log.start("copy")
+
+    assert Counter(in_parallel(spark, start, range(4))) == {1: 1, None: 3}
+
+
+def test_a_task_that_died_while_starting_can_be_freed(log):
+    with stopping_at(Journal, "write"):
+        log.start("copy")
+    with pytest.raises(TaskRunning):
+        log.start("copy")
+    assert log.cancel("copy")
+    assert log.start("copy") == 2
+
+
 def test_a_dry_run_writes_nothing(spark, task, log):
     task.source.recreate("visits", spark.range(99))
     assert replace(task, mapping={"id": "visit"}).dry_run().select("visit").count() == 10
