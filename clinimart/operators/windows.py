@@ -20,9 +20,12 @@ def sliding_counts(
     The sum restarts in every time slice; a count that outlives its slice enters the next again.
     """
     length = timedelta(seconds=10 * (window // timedelta(seconds=1) + 1))
-    instants = events.groupBy(key, at).agg(F.count("*").alias("size"))
-    start, end, size = F.col(at), F.col(at) + F.lit(window), F.col("size")
-    first, last = time_slice(start, length), time_slice(end, length)
+    instants = (
+        events.groupBy(key, at)
+        .agg(F.count("*").alias("size"), (F.col(at) + F.lit(window)).alias("end"))
+        .withColumns({"first": time_slice(at, length), "last": time_slice("end", length)})
+    )
+    start, end, size, first, last = map(F.col, (at, "end", "size", "first", "last"))
 
     def step(in_slice: Column, when: Column, change: Column, wanted: bool = False) -> Column:
         return F.struct(

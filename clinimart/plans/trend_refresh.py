@@ -24,14 +24,21 @@ def merge_load(warehouse: Warehouse, consultations: DataFrame, dt: str) -> None:
 def merge_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     """Merge any number of whole loads: revise the rows they touch, add new ones, keep the rest."""
     share = F.struct("dt", "consultation_count", "interaction_sum", "interaction_count")
-    shares = feed_volume(loads, *DAY_AND_METHOD, "dt").dropna(subset="consultation_date").fillna(0)
-    rows = shares.groupBy(*DAY_AND_METHOD).agg(F.collect_list(share).alias("loads"))
+    volume = feed_volume(loads, *DAY_AND_METHOD, "dt").dropna(subset="consultation_date").fillna(0)
+    shares = [volume.select(*DAY_AND_METHOD, share.alias("share"), F.lit(True).alias("is_new"))]
     if warehouse.exists(CURRENT_TREND):
-        stored = warehouse.read(CURRENT_TREND).select(*DAY_AND_METHOD, F.col("loads").alias("old"))
-        sides = [F.flatten(F.collect_list(side)).alias(side) for side in ("loads", "old")]
-        both = stack([rows, stored]).groupBy(*DAY_AND_METHOD).agg(*sides)
-        kept = F.filter("old", lambda entry: ~F.array_contains("loads.dt", entry["dt"]))
-        rows = both.withColumn("loads", F.concat(kept, "loads"))
+        stored = warehouse.read(CURRENT_TREND).withColumn("is_new", F.lit(False))
+        shares.append(stored.select(*DAY_AND_METHOD, F.explode("loads").alias("share"), "is_new"))
+    kept = F.filter("old", lambda entry: ~F.array_contains("new.dt", entry["dt"]))
+    rows = (
+        stack(shares)
+        .groupBy(*DAY_AND_METHOD)
+        .agg(
+            F.collect_list(F.when(F.col("is_new"), F.col("share"))).alias("new"),
+            F.collect_list(F.when(~F.col("is_new"), F.col("share"))).alias("old"),
+        )
+        .withColumn("loads", F.concat(kept, "new"))
+    )
     mart = rows.select(
         *DAY_AND_METHOD,
         _total("consultation_count").alias("consultation_count"),

@@ -23,6 +23,11 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Streams and hierarchy walks repeat their plans; keep the compiled code for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a load write its few outcomes side by side, without sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 Item = TypeVar("Item")

@@ -46,9 +46,11 @@ def request_counts(requests: list[dict], window: timedelta) -> dict[int, int]:
 
 def sessions_after(sessions: list[dict], logs: list[dict], days: list[date]) -> list[tuple]:
     """Sorted (origin, origin_id, user_id, device_fingerprint, last_active_at, is_active)."""
-    by_user = defaultdict(list)
-    for session in sorted(sessions, key=lambda session: session["session_id"]):
-        by_user[session["user_id"]].append(session | {"key": ("stored", session["session_id"])})
+    known = [session | {"key": ("stored", session["session_id"])} for session in sessions]
+    active_by_user = defaultdict(list)
+    for session in sorted(known, key=lambda session: session["key"]):
+        if session["is_active"]:
+            active_by_user[session["user_id"]].append(session)
     logins = [
         row
         for row in logs
@@ -58,16 +60,15 @@ def sessions_after(sessions: list[dict], logs: list[dict], days: list[date]) ->
         and row["created_at"].date() in days
     ]
     for login in sorted(logins, key=lambda row: (row["created_at"], row["log_id"])):
-        own, device = by_user[login["user_id"]], login["device_fingerprint"]
-        active = [session for session in own if session["is_active"]]
+        active, device = active_by_user[login["user_id"]], login["device_fingerprint"]
         match = next((s for s in active if device and s["device_fingerprint"] == device), None)
         if match is None:
             for session in active:
                 session["is_active"] = False
-            own.append(match := login | {"key": ("login", login["log_id"]), "is_active": True})
+            known.append(match := login | {"key": ("login", login["log_id"]), "is_active": True})
+            active[:] = [match]
         match["last_active_at"] = login["created_at"]
     return sorted(
         (*s["key"], s["user_id"], s["device_fingerprint"], s["last_active_at"], s["is_active"])
-        for own in by_user.values()
-        for s in own
+        for s in known
     )

@@ -16,7 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[4]",
         {
             "spark.checkpoint.dir": str(home / "shared"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",

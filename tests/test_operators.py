@@ -45,6 +45,14 @@ def test_a_long_table_is_numbered_in_several_tasks(spark, as_on_a_cluster):
     assert ranked.groupBy(F.spark_partition_id().alias("task")).max("ranking").count() > 1
 
 
+def test_positions_stay_whole_when_shuffle_output_is_lost(spark, scored, as_on_a_cluster):
+    ranked = ranking.with_position(scored, [F.desc("score"), "id"], blocks=7)
+    before = ranked.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(ranked.collect()) == sorted(before)
+
+
 def test_long_lists_per_key_equal_short_ones(scored, settings):
     def best():
         return tuples(ranking.top_per_key(scored, ["key"], [F.desc("score"), "id"], 20, skip=25))
