@@ -7,7 +7,14 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimart.cli.common import Commands, add_command, open_for_sql, open_source, utc_time
+from clinimart.cli.common import (
+    Commands,
+    add_command,
+    open_for_sql,
+    open_source,
+    open_warehouse,
+    utc_time,
+)
 from clinimart.marts import tables
 from clinimart.operators.paging import Page
 from clinimart.reports import dashboard, departments, diseases, rankings, regions, trends
@@ -83,6 +90,7 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, sql, "--database")
     parser.add_argument("statement")
     parser.add_argument("--limit", type=int, default=100)
+    parser.add_argument("--allow-writes", action="store_true", help="in a catalog database only")
 
     parser = add_command(commands, preview, "--source", "--table")
     parser.add_argument("--limit", type=int, default=50)
@@ -119,7 +127,8 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the first rows of a Spark SQL statement."""
-    return inspection.run_sql(open_for_sql(spark, args.database), args.statement, args.limit)
+    warehouse = (open_warehouse if args.allow_writes else open_for_sql)(spark, args.database)
+    return inspection.run_sql(warehouse, args.statement, args.limit, args.allow_writes)
 
 
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:

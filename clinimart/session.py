@@ -4,7 +4,6 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -13,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clinimart.paths import own_folder, remove_own_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -34,7 +35,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
-_own_folders: set[str] = set()
 _scratch_scopes: list[ExitStack] = []
 
 
@@ -69,24 +69,6 @@ def _temporary_folder(master: str) -> str:
     return folder
 
 
-def unique_name(purpose: str) -> str:
-    return f"{purpose}_{uuid.uuid4().hex[:16]}"
-
-
-def own_folder(parent: str, purpose: str) -> str:
-    """An unused path inside ``parent``, noted as one that this process may remove again."""
-    path = f"{parent}/{unique_name(purpose)}"
-    _own_folders.add(path)
-    return path
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder from :func:`own_folder`; any other path is refused."""
-    _own_folders.remove(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder, for results that needn't outlive the job."""
     path = own_folder(shared_folder(spark), purpose)

@@ -3,11 +3,11 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from clinimart.paths import path_exists
 from clinimart.sources.deliveries import Delivery
-from clinimart.sources.schemas import TABLE_COLUMNS
+from clinimart.sources.schemas import TABLE_COLUMNS, schema_of
 from clinimart.sources.store import MissingTable, TableSource
 from clinimart.sources.warehouse import Warehouse
 
@@ -29,9 +29,7 @@ def table_delivery(data_dir: str, table: str) -> Delivery:
 def attach_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[str]) -> Warehouse:
     """Make tables of the folder available to SQL by name, without copying them."""
     for table in tables:
-        # Loading refuses a missing path, which the catalog would take for an empty table.
-        schema = load_table(warehouse.spark, data_dir, table).schema
-        warehouse.attach(table, table_path(data_dir, table), schema)
+        warehouse.attach(table, table_path(data_dir, table), schema_of(table))
     return warehouse
 
 
@@ -46,13 +44,7 @@ class ParquetFolder(TableSource):
         return sorted(table for table in TABLE_COLUMNS if self.exists(table))
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.format("binaryFile").load(table_path(self.path, table))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-        return True
+        return path_exists(self.spark, table_path(self.path, table))
 
     def read(self, table: str) -> DataFrame:
         if not self.exists(table):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from clinimart.functions.dates import moment
 from clinimart.functions.names import ColumnLike
-from clinimart.session import unique_name
+from clinimart.paths import unique_name
 from clinimart.sources.warehouse import Warehouse
 
 PARTITIONS = ("task_name", "write_id")

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from clinimart.functions.conversions import NESTED_TYPES, as_text
 from clinimart.functions.names import named, quoted
-from clinimart.session import staged, unique_name
+from clinimart.paths import unique_name
+from clinimart.session import staged
 from clinimart.sources.store import DEFAULT_BATCH_SIZE, CountMismatch, MissingTable, TableStore
 
 JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"

@@ -1,5 +1,6 @@
 """A database of Parquet tables in the Spark catalog, such as a Hive metastore."""
 
+import re
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -13,13 +14,8 @@ from pyspark.sql.types import StructField, StructType
 
 from clinimart.functions.names import named, quoted
 from clinimart.operators.conforming import require_schema
-from clinimart.session import (
-    own_folder,
-    remove_own_folder,
-    scratch_folder,
-    staged,
-    when_scratch_clears,
-)
+from clinimart.paths import absolute_path, own_folder, path_exists, remove_own_folder
+from clinimart.session import scratch_folder, staged, when_scratch_clears
 from clinimart.sources.store import MissingTable, TableStore
 
 VERSIONS_FOLDER = "_versions"
@@ -39,7 +35,8 @@ class Warehouse(TableStore):
         """Open the database, creating it if it is missing."""
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
-            spark.sql(f"{statement} LOCATION :location", {"location": location})
+            absolute = absolute_path(spark, location)
+            spark.sql(f"{statement} LOCATION :location", {"location": absolute})
         else:
             spark.sql(statement)
         return cls(spark, database)
@@ -82,9 +79,19 @@ class Warehouse(TableStore):
             finally:
                 catalog.setCurrentDatabase(previous)
 
+    def query(self, statement: str) -> DataFrame:
+        """Like :meth:`sql`, but a statement that would change anything fails to parse."""
+        if not re.match(r"\s*(show|desc|describe|explain)\b", statement, re.IGNORECASE):
+            self.sql(f"DESCRIBE QUERY {statement}")
+        return self.sql(statement)
+
     def attach(self, table: str, path: str, schema: StructType | None = None) -> None:
         """Make Parquet files known as a table without copying them."""
-        self.spark.catalog.createTable(self._qualified(table), path, "parquet", schema)
+        # The catalog would take a missing path for an empty table.
+        if not path_exists(self.spark, path):
+            raise MissingTable(table)
+        absolute = absolute_path(self.spark, path)
+        self.spark.catalog.createTable(self._qualified(table), absolute, "parquet", schema)
 
     def define(
         self,

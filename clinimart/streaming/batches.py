@@ -1,12 +1,16 @@
 """Starting a stream whose batches update warehouse tables."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clinimart.sources.warehouse import Warehouse
 
+_partitions_lock = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -29,3 +33,20 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give a stream that is started inside the block its own number of state partitions.
+
+    Every partition is committed in every batch, and the session's number, which is sized for
+    the largest table, would mean thousands of empty commits for a small state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _partitions_lock:
+        previous = spark.conf.get(setting)
+        spark.conf.set(setting, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, previous)

@@ -7,17 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from clinimart.monitoring.metrics import ENTITY, READINGS
 from clinimart.operators.ranking import latest_per_key
 from clinimart.sources.warehouse import Warehouse
-from clinimart.streaming.batches import start_batches
+from clinimart.streaming.batches import start_batches, state_partitions
 
 LATEST_METRICS = "live_metrics"
 
 
 def keep_latest_metrics(
-    stream: DataFrame, warehouse: Warehouse, interval: str | None = None
+    stream: DataFrame, warehouse: Warehouse, interval: str | None = None, partitions: int = 8
 ) -> StreamingQuery:
     """Keep each entity's newest sample and its number of samples.
 
-    Spark's state is one row per entity, and samples are combined before they are shuffled.
+    Samples are combined before they are shuffled, and Spark's state is one row per entity.
+    Choose its ``partitions`` by the number of entities; they are fixed at the first start.
     """
     newest = F.max(F.struct("sampled_at", "sample_id", *READINGS))
     current = (
@@ -36,7 +37,8 @@ def keep_latest_metrics(
             changed = latest_per_key(versions, ENTITY, ["sample_count"])
         warehouse.swap(LATEST_METRICS, changed)
 
-    return start_batches(current, warehouse, LATEST_METRICS, upsert, interval, "update")
+    with state_partitions(stream.sparkSession, partitions):
+        return start_batches(current, warehouse, LATEST_METRICS, upsert, interval, "update")
 
 
 def latest_metrics(warehouse: Warehouse) -> DataFrame:

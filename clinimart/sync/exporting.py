@@ -120,7 +120,7 @@ def export_query(
     mode = one_of("if_exists", if_exists, IF_EXISTS)
     if mode == "fail" and serving.exists(table):
         raise TableExists(f"table {table} already exists")
-    result = warehouse.sql(statement)
+    result = warehouse.query(statement)
     rows = staged(result.toDF(*[name.replace(" ", "_") for name in result.columns]))
     if mode == "append":
         return Export(rows.count(), load_rows(serving, table, rows).written_rows)

@@ -21,10 +21,16 @@ def preview(source: TableSource, table: str, limit: int = 50) -> DataFrame:
     return source.read(table).limit(in_range("limit", limit, 1, MAX_SHOWN_ROWS))
 
 
-def run_sql(warehouse: Warehouse, statement: str, limit: int = 100) -> DataFrame:
-    """The first rows of an analyst's statement, in its order. A faulty statement raises."""
+def run_sql(
+    warehouse: Warehouse, statement: str, limit: int = 100, allow_writes: bool = False
+) -> DataFrame:
+    """The first rows of an analyst's statement, in its order.
+
+    A faulty statement raises, and so does one that changes data unless that is allowed.
+    """
     in_range("limit", limit, 1, MAX_SHOWN_ROWS)
-    return warehouse.sql(statement).limit(limit)
+    rows = warehouse.sql(statement) if allow_writes else warehouse.query(statement)
+    return rows.limit(limit)
 
 
 def row_counts(source: TableSource, tables: Sequence[str], count: str = "row_count") -> DataFrame:

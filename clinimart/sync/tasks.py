@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clinimart.arguments import in_range, one_of
 from clinimart.functions.names import named
 from clinimart.operators.columns import map_columns
-from clinimart.session import unique_name
+from clinimart.paths import unique_name
 from clinimart.sources.store import DEFAULT_BATCH_SIZE, TableSource, TableStore
 from clinimart.sync.loading import load_rows
 from clinimart.sync.task_log import TaskLog

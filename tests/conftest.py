@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from clinimart.session import build_session, unique_name
+from clinimart.paths import unique_name
+from clinimart.session import build_session
 from clinimart.sources.relational import RelationalDatabase
 from clinimart.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables

@@ -6,7 +6,7 @@ import pytest
 
 from clinimart.cli import main
 from clinimart.cli.reading import REPORTS
-from clinimart.session import unique_name
+from clinimart.paths import unique_name
 from tests.support import data_folder
 
 
@@ -74,6 +74,8 @@ def test_moving_tables(cli):
 def test_looking_at_tables(cli, spark, tmp_path):
     assert len(cli("sql 'SELECT * FROM doctors' --database DATA --limit 3")) == 3
     cli("sql 'SELECT nothing FROM doctors' --database DATA", status=1)
+    cli("sql 'CREATE TABLE t USING parquet AS SELECT 1 AS n' --database MARTS --allow-writes")
+    cli("sql 'SELECT 1' --database DATA --allow-writes", status=1)
     assert len(cli("preview --source DATA --table menus --show 4")) == 4
     cli("query user_summary --data-dir DATA --output TMP/summary")
     assert spark.read.parquet(str(tmp_path / "summary")).count() == 1

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -7,14 +8,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from clinimart.session import (
-    checkpointed,
-    clearing_scratch,
-    in_parallel,
-    remove_own_folder,
-    shared_folder,
-    staged,
-)
+from clinimart.paths import remove_own_folder
+from clinimart.session import checkpointed, clearing_scratch, in_parallel, shared_folder, staged
 from clinimart.sources.folder import ParquetFolder, attach_tables
 from clinimart.sources.journal import Journal
 from clinimart.sources.ledger import Ledger
@@ -35,10 +30,15 @@ def test_declared_schemas_are_those_of_the_files(spark, sample_dir):
 def test_a_missing_file_is_not_taken_for_an_empty_table(spark, warehouse, tmp_path):
     with pytest.raises(MissingTable):
         ParquetFolder(spark, str(tmp_path)).read("doctors")
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(MissingTable):
         attach_tables(warehouse, str(tmp_path), ["doctors"])
 
 
+def test_a_folder_can_be_attached_by_a_relative_path(spark, warehouse, awkward_dir):
+    attach_tables(warehouse, os.path.relpath(awkward_dir), ["doctors"])
+    assert warehouse.count("doctors") == ParquetFolder(spark, awkward_dir).count("doctors") > 0
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, warehouse):
     named = spark.conf.get("spark.checkpoint.dir")
     assert checkpointed(spark.range(3)).count() == 3

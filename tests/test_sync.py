@@ -249,6 +249,28 @@ def test_ad_hoc_sql_is_capped_in_order_and_checked(source):
         inspection.run_sql(source, "SELEC 1")
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SHOW TABLES",
+        "describe visits",
+        "-- note\nWITH v AS (FROM visits SELECT id) SELECT * FROM v;",
+        "(SELECT id FROM visits) UNION (SELECT 1)",
+    ],
+)
+def test_ad_hoc_sql_may_read_in_any_way(source, statement):
+    assert not inspection.run_sql(source, statement).isEmpty()
+
+
+def test_ad_hoc_sql_changes_data_only_if_allowed(source):
+    for statement in ("DROP TABLE visits", "WITH v AS (TABLE visits) INSERT INTO visits TABLE v"):
+        with pytest.raises(AnalysisException):
+            inspection.run_sql(source, statement)
+    assert source.count("visits") == 4
+    inspection.run_sql(source, "TRUNCATE TABLE visits", allow_writes=True)
+    assert source.count("visits") == 0
+
+
 def test_a_preview_shows_real_rows(spark, awkward_dir):
     whole = load_table(spark, awkward_dir, "consultations")
     shown = queries.table_preview(spark, awkward_dir)
