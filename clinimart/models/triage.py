@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinimart.functions.measures import sums
 from clinimart.functions.text import not_empty
 from clinimart.operators.joins import spread_join
 from clinimart.session import staged
@@ -18,9 +19,11 @@ from clinimart.session import staged
 # The empty gram is in every complaint, so its counts are the sizes of the categories.
 ANY_COMPLAINT = ""
 
-# A gram is used if its chi-square against the categories is this many times that of chance.
-# Everyday phrases occur in all categories alike, and would only add noise.
+# Everyday phrases occur in all categories alike, and would only add noise and work. A gram is
+# used if its chi-square against the categories is this many times that of chance, and, since
+# enough data makes any trifle significant, at least this much per complaint that has it.
 SIGNIFICANCE = 3
+MIN_EFFECT = 0.05
 
 # Each gram is taken to occur in this many more complaints, spread as the categories are.
 SMOOTHING = 10
@@ -38,10 +41,10 @@ def complaints_of(consultations: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """How much each gram speaks for each category in which it was seen.
+    """How much each gram speaks for the categories in which it is more common than elsewhere.
 
-    The smoothing makes an unseen gram equally unlikely in every category, so those pairs need
-    no row. A complaint without any telling gram gets the largest category.
+    Evidence against a category is left out, so a complaint meets only a few weights. One
+    without any telling gram gets the largest category.
     """
 
     weights: DataFrame
@@ -50,8 +53,14 @@ class CategoryModel:
     def train(cls, consultations: DataFrame, path: str) -> Self:
         """Learn from the labelled consultations, and save the model under a new path."""
         labelled = complaints_of(consultations.where(not_empty("disease_category")))
-        grams = labelled.select(F.col("actual_category").alias("category"), _grams())
-        _weights(staged(grams.groupBy("category", "gram").count())).write.parquet(path)
+        counts = (
+            labelled.groupBy(F.col("actual_category").alias("category"), "complaint")
+            .count()
+            .select("category", "count", _grams())
+            .groupBy("category", "gram")
+            .agg(*sums("count"))
+        )
+        _weights(staged(counts)).write.parquet(path)
         return cls.load(consultations.sparkSession, path)
 
     @classmethod
@@ -96,6 +105,7 @@ def _grams() -> Column:
 
 
 def _weights(counts: DataFrame) -> DataFrame:
+    """The model's rows, from the number of complaints per category and gram."""
     count, share = F.col("count"), F.col("share")
     sizes = counts.where(F.col("gram") == ANY_COMPLAINT)
     shares = sizes.select("category", (count / sizes.agg(F.sum(count)).scalar()).alias("share"))
@@ -103,9 +113,12 @@ def _weights(counts: DataFrame) -> DataFrame:
     seen = F.sum(count).over(gram)
     chi_square = F.sum((count / share * count).cast("decimal(30,2)")).over(gram) / seen - seen
     by_chance = sizes.agg(F.count("*") - 1).scalar()
+    is_telling = chi_square > F.greatest(SIGNIFICANCE * by_chance, MIN_EFFECT * seen)
     is_largest = F.struct(count, "category") == F.max(F.struct(count, "category")).over(gram)
     is_fallback = (F.col("gram") == ANY_COMPLAINT) & is_largest
-    weight = F.when(is_fallback, 0).otherwise(F.log1p(count / (SMOOTHING * share)))
+    elsewhere = F.try_divide(seen - count, 1 - share)
+    lift = (count / share + SMOOTHING) / (elsewhere + SMOOTHING)
+    weight = F.when(is_fallback, 0).otherwise(F.log(lift))
     return (
         counts.join(shares, "category")
         .select(
@@ -113,7 +126,7 @@ def _weights(counts: DataFrame) -> DataFrame:
             "category",
             _in_millionths(weight).alias("weight"),
             _in_millionths(F.log(share)).alias("prior"),
-            (is_fallback | (chi_square > SIGNIFICANCE * by_chance)).alias("is_used"),
+            (is_fallback | (is_telling & (lift > 1))).alias("is_used"),
         )
         .where("is_used")
         .drop("is_used")
