@@ -47,6 +47,8 @@ def _parts_per_key(rows: DataFrame, key: str) -> Column:
     sketch = F.call_function("approx_top_k", digest, F.lit(MAX_HOT_KEYS), F.lit(TRACKED_KEYS))
     total, frequent = rows.agg(F.count("*"), sketch).first()
     part_size = max(1, total / (4 * shuffle_partitions(rows.sparkSession)))
-    hot = [(item, math.ceil(count / part_size)) for item, count in frequent if count > part_size]
-    cases = [F.when(digest == item, parts) for item, parts in hot]
-    return F.coalesce(*cases, F.lit(1))
+    hot = {item: math.ceil(count / part_size) for item, count in frequent if count > part_size}
+    parts = F.map_from_arrays(
+        F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())).cast("array<int>")
+    )
+    return F.coalesce(F.try_element_at(parts, digest), F.lit(1))

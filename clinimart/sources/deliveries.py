@@ -5,14 +5,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from clinimart.arguments import one_of
+from clinimart.functions.text import not_blank
 
 RAW_TEXT = "raw_text"
 FILE_NAME = "file_name"
 
 # CSV follows RFC 4180: a header line, doubled quotes, and line breaks inside quoted fields.
+# In files whose lines end in CRLF, Spark reads a CRLF inside a field as LF.
 FORMAT_OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"},
     "json": {},
@@ -34,15 +36,28 @@ class Delivery:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record with its ``file_name``; ``raw_text`` is set if it can't be parsed."""
-        reader = spark.read.format(self.format).options(**self._options)
+        file_name = F.col("_metadata.file_name").alias(FILE_NAME)
         if self.format == "parquet":
-            rows = reader.load(self.path, schema=self.schema)
-            rows = rows.withColumn(RAW_TEXT, F.lit(None).cast("string"))
-        else:
-            fields = [*StructType.fromDDL(self.schema), StructField(RAW_TEXT, StringType())]
-            reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_TEXT)
-            rows = reader.load(self.path, schema=StructType(fields))
-        return rows.withColumn(FILE_NAME, F.col("_metadata.file_name"))
+            rows = spark.read.schema(self.schema).options(**self._options).parquet(self.path)
+            return rows.select("*", F.lit(None).cast("string").alias(RAW_TEXT), file_name)
+
+        options = {**self._options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_TEXT}
+        if self.format == "csv":
+            reader = spark.read.schema(f"{self.schema}, {RAW_TEXT} string").options(**options)
+            return reader.csv(self.path).select("*", file_name)
+
+        # Spark's JSON reader ignores whatever follows a line's first object, such as a second
+        # record whose line break was lost. Inside another object, that is a syntax error.
+        wrapped = F.concat(F.lit('{"record":'), "value", F.lit("}"))
+        record = StructType.fromDDL(self.schema)
+        wrapper = StructType().add("record", record).add(RAW_TEXT, "string")
+        damaged = F.col("line.record").isNull() | F.col("line")[RAW_TEXT].isNotNull()
+        return (
+            spark.read.text(self.path)
+            .select("value", F.from_json(wrapped, wrapper, options).alias("line"), file_name)
+            .where(not_blank("value"))
+            .select("line.record.*", F.when(damaged, F.col("value")).alias(RAW_TEXT), FILE_NAME)
+        )
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The files as a stream. A record that can't be parsed stops it, so none is lost."""

@@ -123,6 +123,8 @@ class Warehouse(TableStore):
         self._in_table_order(table, rows).write.insertInto(self._qualified(table))
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
+        if self._overwrites_by_partition(table):
+            raise ValueError(f"overwriting {table} in dynamic mode would leave old partitions")
         self._in_table_order(table, rows).write.insertInto(self._qualified(table), overwrite=True)
 
     def add_columns(self, table: str, fields: Sequence[StructField]) -> None:
@@ -157,9 +159,9 @@ class Warehouse(TableStore):
         Unlike appends, such writes can run side by side as long as their partitions differ.
         """
         self.define(table, rows.schema, partition_by, overwrite_mode="dynamic")
-        if "=dynamic" not in self._details(table).get("Storage Properties", ""):
+        if not self._overwrites_by_partition(table):
             raise ValueError(f"table {table} isn't defined for replacing single partitions")
-        self.overwrite(table, rows)
+        self._in_table_order(table, rows).write.insertInto(self._qualified(table), overwrite=True)
 
     def swap(self, table: str, rows: DataFrame) -> None:
         """Replace all rows at once: readers see the old table or the new one, never a mix.
@@ -227,6 +229,14 @@ class Warehouse(TableStore):
         """Spark inserts by position."""
         return rows.select([named(name) for name in self.read(table).columns])
 
+    def _overwrites_by_partition(self, table: str) -> bool:
+        """Whether an overwrite spares the partitions for which it has no rows."""
+        details = self._details(table)
+        options = details.get("Storage Properties", "")
+        own = re.search(r"partitionOverwriteMode=(\w+)", options, re.IGNORECASE)
+        mode = own[1] if own else self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        return "# Partition Information" in details and mode.lower() == "dynamic"
+
     def _details(self, table: str) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)}")
         return {line.col_name: line.data_type for line in described.collect()}

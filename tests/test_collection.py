@@ -54,11 +54,11 @@ def test_csv_rows_are_loaded_filtered_or_quarantined(warehouse, csv_delivery):
 
 def test_a_damaged_json_line_is_rejected_whole_with_its_text(warehouse, tmp_path):
     # The damaged lines are made up for the test.
-    damaged = ['{"id": 3, "note": "cut', '{"id": "x", "note": "y"}']
-    lines = ['{"id": 1, "note": ""}', '{"id": 2}', *damaged, '{"id": 9}']
+    damaged = ['{"id": 3, "note": "cut', '{"id": "x", "note": "y"}', '{"id": 0}{"id": 1}', "null"]
+    lines = ['{"id": 1, "note": ""}', '{"id": 2}', *damaged, "", '{"id": 9}']
     (tmp_path / "a.json").write_text("\n".join(lines))
     delivery = Delivery(str(tmp_path), "json", "id long, note string")
-    assert collect_files(warehouse, delivery, "t", "id < 3") == Tally(2, 2, 1)
+    assert collect_files(warehouse, delivery, "t", "id < 3") == Tally(2, 4, 1)
     assert tuples(warehouse.read("t"), "id", "note") == [(1, ""), (2, None)]
     assert tuples(warehouse.read("t_rejected"), "raw_text", "file_name") == [
         (line, "a.json") for line in sorted(damaged)

@@ -107,6 +107,16 @@ def test_partitioned_tables_refuse_writes_that_would_wipe_them(spark, warehouse)
         warehouse.overwrite_partitions("t", stored, "dt")
 
 
+def test_a_full_overwrite_never_leaves_old_partitions_behind(spark, warehouse, settings):
+    rows = spark.range(3).withColumn("part", F.col("id"))
+    rows.write.partitionBy("part").saveAsTable(f"{warehouse.database}.t")
+    warehouse.overwrite("t", rows.limit(2))
+    assert warehouse.count("t") == 2
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    with pytest.raises(ValueError):
+        warehouse.overwrite("t", rows.limit(1))
+
+
 def test_sql_leaves_the_current_database_alone(spark, warehouse):
     warehouse.recreate("t", spark.range(2))
     assert warehouse.sql("SELECT * FROM t").count() == 2
