@@ -68,6 +68,14 @@ def test_a_long_running_job_drops_only_its_own_old_versions(spark, warehouse, mo
     assert warehouse.count("t") == 3
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
