@@ -35,6 +35,7 @@ def role_grants(roles: DataFrame) -> DataFrame:
 
 
 def ordinary_users(users: DataFrame) -> DataFrame:
+    """Everyone who isn't known to be a superuser."""
     return users.where(~F.col("is_superuser").eqNullSafe(True))
 
 

@@ -34,10 +34,12 @@ class Run:
 
 
 def run_records(warehouse: Warehouse, table: str) -> DataFrame:
+    """Every completed or failed run into a table."""
     return _journal(warehouse).entries(table)
 
 
 def next_run(warehouse: Warehouse, table: str) -> Run:
+    """The run after the last completed one, starting from its mark."""
     completed = F.col("status") == "completed"
     last = _journal(warehouse).last(table, completed, RUN_NUMBER)
     if last is None or last.status != "completed":

@@ -11,6 +11,7 @@ DISEASE = ("disease_category", "disease_name")
 
 
 def disease_volume(snapshot: Snapshot) -> DataFrame:
+    """Just the consultations of each disease, which is all that charts need."""
     return snapshot.volume(*DISEASE).select(*DISEASE, "consultation_count")
 
 

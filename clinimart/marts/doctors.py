@@ -46,6 +46,7 @@ def doctor_ranking(snapshot: Snapshot) -> DataFrame:
 
 
 def doctor_title_figures(snapshot: Snapshot) -> DataFrame:
+    """:func:`doctor_title` before shares and ranks."""
     return _group_figures(snapshot.staff, "doctor_title")
 
 

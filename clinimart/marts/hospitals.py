@@ -40,6 +40,7 @@ def hospital_ranking(snapshot: Snapshot) -> DataFrame:
 
 
 def hospital_level_figures(snapshot: Snapshot) -> DataFrame:
+    """:func:`hospital_level` before shares and ranks."""
     levels = (
         _hospital_totals(snapshot)
         .groupBy("hospital_level")

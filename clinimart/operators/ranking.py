@@ -73,7 +73,8 @@ def sorted_blocks(
     """Sort a table into numbered blocks of about equal size, one per partition.
 
     Block borders come from a sample, so the result is checkpointed: every later pass, and every
-    task that is run again after a failure, sees the same blocks.
+    task that is run again after a failure, sees the same blocks. Spark chooses their number
+    unless ``blocks`` is given.
     """
     count = [blocks] if blocks else []
     ranged = rows.repartitionByRange(*count, *order).sortWithinPartitions(*order)

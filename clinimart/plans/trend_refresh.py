@@ -52,6 +52,7 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> None:
 
 
 def current_trend(warehouse: Warehouse) -> DataFrame:
+    """The stored trend, without its record of loads."""
     return warehouse.read(CURRENT_TREND).drop("loads")
 
 

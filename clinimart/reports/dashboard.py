@@ -93,12 +93,14 @@ def chart_series(
 
 
 def bar_points(mart: DataFrame, chart: Chart) -> DataFrame:
+    """A bar chart's ``label`` and ``amount`` with their ``ranking``."""
     points = mart.select(F.col(chart.label).alias("label"), or_zero(chart.amount).alias("amount"))
     order = largest_first("amount", "label")
     return top(points, order, chart.limit) if chart.limit else with_position(points, order)
 
 
 def trend_points(trend: DataFrame, days: int = 30) -> DataFrame:
+    """The latest days as chart points, newest first."""
     return daily_totals(trend, days).select(
         F.col("consultation_date").cast("string").alias("label"),
         F.col("consultation_count").alias("amount"),

@@ -76,18 +76,22 @@ def doctors_by_title(
 
 
 def hospital_levels(mart: DataFrame, page: Page = FIRST_PAGE, dt: str | None = None) -> DataFrame:
+    """Hospital levels by their number of hospitals."""
     return mart_page(mart, "hospital_level", "hospital_count", page, dt)
 
 
 def doctor_titles(mart: DataFrame, page: Page = FIRST_PAGE, dt: str | None = None) -> DataFrame:
+    """Titles by their number of doctors."""
     return mart_page(mart, "doctor_title", "doctor_count", page, dt)
 
 
 def price_ranges(mart: DataFrame, page: Page = FIRST_PAGE, dt: str | None = None) -> DataFrame:
+    """Price bands by their number of doctors."""
     return mart_page(mart, "price_range", "doctor_count", page, dt)
 
 
 def satisfaction_levels(
     mart: DataFrame, page: Page = FIRST_PAGE, dt: str | None = None
 ) -> DataFrame:
+    """Star bands by their number of doctors."""
     return mart_page(mart, "satisfaction_level", "doctor_count", page, dt)

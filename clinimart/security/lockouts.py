@@ -48,11 +48,10 @@ def replay(
     """
     ordered = sorted_blocks(outcomes, ["username", "created_at", "log_id"], blocks)
     entry_states = _states_at_borders(ordered, policy)
-    time = F.col("created_at")
-    added = {"place": F.lit(0).cast("long"), "episode_at": time, "locked_at": F.nullif(time, time)}
+    time = outcomes.schema["created_at"].dataType.simpleString()
     placed = ordered.mapInArrow(
         lambda batches: episodes.place_in_episodes(batches, BLOCK, entry_states, policy),
-        ordered.withColumns(added).schema,
+        f"{ordered.schema.toDDL()}, place bigint, episode_at {time}, locked_at {time}",
     )
 
     place, blocked = F.col("place"), F.col("place") > policy.max_attempts

@@ -34,6 +34,7 @@ def collect_once(
 
 
 def collected(warehouse: Warehouse, table: str = COLLECTED) -> DataFrame:
+    """The records that :func:`collect_once` has stored so far."""
     return warehouse.read(table).drop(BATCH)
 
 

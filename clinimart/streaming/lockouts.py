@@ -59,6 +59,7 @@ def replay_batch(
 
 
 def locks(warehouse: Warehouse) -> DataFrame:
+    """What :func:`detect_lockouts` has stored so far."""
     return warehouse.read(LOCKS)
 
 

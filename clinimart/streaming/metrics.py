@@ -42,4 +42,5 @@ def keep_latest_metrics(
 
 
 def latest_metrics(warehouse: Warehouse) -> DataFrame:
+    """What :func:`keep_latest_metrics` has stored so far."""
     return warehouse.read(LATEST_METRICS)

@@ -62,6 +62,7 @@ def check_batch(warehouse: Warehouse, limit: RateLimit, batch: DataFrame, batch_
 
 
 def violations(warehouse: Warehouse) -> DataFrame:
+    """What :func:`flag_violations` has stored so far."""
     return warehouse.read(VIOLATIONS).drop("request_date")
 
 

@@ -63,6 +63,18 @@ def test_each_record_is_stored_once(spark, warehouse, awkward_dir, stream_roughl
     assert consultations.collected(warehouse).inputFiles() == files
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, warehouse, tmp_path):
+    inbox = Delivery(str(tmp_path), "parquet", "id long")
+    query = consultations.collect_once(inbox.stream(spark), warehouse, "1 second", "ids", "id")
+    try:
+        for size in (2, 5):
+            spark.range(size).coalesce(1).write.parquet(inbox.path, "append")
+            query.processAllAvailable()
+            assert warehouse.count("ids") == size
+    finally:
+        query.stop()
+
+
 def test_daily_totals_count_each_consultation_once(spark, warehouse, awkward_dir, stream_roughly):
     stream_roughly(consultations.keep_daily_totals, "consultations", "swap")
     volume = feed_volume(load_table(spark, awkward_dir, "consultations"), "consultation_date")
