@@ -103,7 +103,7 @@ def _second_pass(
         _below(F.when(settled, n_loose).otherwise(n_loose + n_settled)),
         lambda other: F.greatest(own, other) * n_loose + F.least(own, other),
     )
-    return _compare(counted, dealt, settled, matcher, marked_are_connected=True).where("NOT settled")
+    return _compare(counted, dealt, settled, matcher, marked_are_connected=True)
 
 
 def _draw(choices: Column) -> Column:
@@ -117,7 +117,10 @@ def _below(count: Column) -> Column:
 def _compare(
     rows: DataFrame, tiles: Column, marked: Column, matcher: Matcher, marked_are_connected: bool
 ) -> DataFrame:
-    """Send each row to its tiles; there it gets a root, and is settled if it joins the marked."""
+    """Send each row to its tiles; there it gets a root, and is settled if it joins the marked.
+
+    Marked rows that are known to be connected have nothing to report.
+    """
 
     def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         records = (
@@ -133,8 +136,9 @@ def _compare(
                 core = core[labels == np.bincount(labels).argmax()]
             labels = spanning_labels(match, len(ids), np.arange(len(ids)), core).tolist()
             core_label = labels[core[0]] if len(core) else None
-            for bucket, doc_id, label in zip(buckets, ids, labels):
-                yield bucket, doc_id, ids[label], label == core_label
+            for bucket, doc_id, mark, label in zip(buckets, ids, marks, labels):
+                if not (mark and marked_are_connected):
+                    yield bucket, doc_id, ids[label], label == core_label
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = outcomes(batches)
