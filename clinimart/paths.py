@@ -17,6 +17,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder, without hidden ones; none if it doesn't exist."""
+    file_system, location = _located(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path as Spark's readers take it; the catalog would resolve a relative one elsewhere."""
     file_system, location = _located(spark, path)
@@ -37,6 +45,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def hand_over_files(spark: SparkSession, own_path: str, target: str) -> None:
+    """Move the files of a folder from :func:`own_folder` into another, each appearing whole."""
+    file_system, location = _located(spark, target)
+    file_system.mkdirs(location)
+    for name in list_folder(spark, own_path):
+        source, moved = (_located(spark, f"{folder}/{name}")[1] for folder in (own_path, target))
+        if not file_system.rename(source, moved):
+            raise OSError(f"couldn't move {name} into {target}")
+    remove_own_folder(spark, own_path)
+
+
 def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

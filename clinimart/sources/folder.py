@@ -1,19 +1,21 @@
-"""A read-only folder that holds the service's tables as ``<table>.parquet``."""
+"""A read-only folder that holds tables as ``<table>.parquet``."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimart.paths import path_exists
+from clinimart.paths import list_folder, path_exists
 from clinimart.sources.deliveries import Delivery
 from clinimart.sources.schemas import TABLE_COLUMNS, schema_of
 from clinimart.sources.store import MissingTable, TableSource
 from clinimart.sources.warehouse import Warehouse
 
+SUFFIX = ".parquet"
+
 
 def table_path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{table}{SUFFIX}"
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -29,7 +31,8 @@ def table_delivery(data_dir: str, table: str) -> Delivery:
 def attach_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[str]) -> Warehouse:
     """Make tables of the folder available to SQL by name, without copying them."""
     for table in tables:
-        warehouse.attach(table, table_path(data_dir, table), schema_of(table))
+        declared = schema_of(table) if table in TABLE_COLUMNS else None
+        warehouse.attach(table, table_path(data_dir, table), declared)
     return warehouse
 
 
@@ -41,7 +44,8 @@ class ParquetFolder(TableSource):
     path: str
 
     def names(self) -> list[str]:
-        return sorted(table for table in TABLE_COLUMNS if self.exists(table))
+        stored = list_folder(self.spark, self.path)
+        return sorted(name.removesuffix(SUFFIX) for name in stored if name.endswith(SUFFIX))
 
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, table_path(self.path, table))

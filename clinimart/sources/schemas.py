@@ -50,6 +50,10 @@ TABLE_COLUMNS = {
         start_time timestamp_ntz, end_time timestamp_ntz, duration int, total_records int,
         success_records int, failed_records int, error_message string, config_snapshot string,
         triggered_by bigint, created_at timestamp_ntz""",
+    "collection_tasks": """
+        task_id bigint, task_name string, task_type string, status string, datasource_id bigint,
+        target_table string, schedule_cron string, is_active boolean, created_by bigint,
+        created_at timestamp_ntz""",
 }
 
 

@@ -17,16 +17,28 @@ from clinimart.sources.relational import RelationalDatabase
 from clinimart.sources.schemas import TABLE_COLUMNS, schema_of
 from clinimart.sources.store import MissingTable
 from clinimart.sources.warehouse import Warehouse
+from clinimart.sync.exporting import export_tables
+from clinimart.sync.inspection import census
 from tests.support import failing, final_plan, frame, tuples
 
 
 def test_declared_schemas_are_those_of_the_files(spark, sample_dir):
     folder = ParquetFolder(spark, sample_dir)
-    assert folder.names() == sorted(TABLE_COLUMNS)
+    assert folder.names() == sorted(path.stem for path in Path(sample_dir).glob("*.parquet"))
     for table in TABLE_COLUMNS:
         assert folder.schema_of(table) == schema_of(table)
 
 
+def test_a_folder_offers_tables_of_any_name_and_schema(spark, warehouse, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "ads_x.parquet"))
+    (tmp_path / "notes.txt").touch()
+    folder = ParquetFolder(spark, str(tmp_path))
+    assert tuples(census(folder, pattern="ads_*")) == [("ads_x", 3), ("total", 3)]
+    assert export_tables(folder, warehouse, prefix="copy_").succeeded
+    attach_tables(warehouse, folder.path, folder.names())
+    assert warehouse.count("copy_ads_x") == warehouse.sql("SELECT id FROM ads_x").count() == 3
+
+
 def test_a_missing_file_is_not_taken_for_an_empty_table(spark, warehouse, tmp_path):
     with pytest.raises(MissingTable):
         ParquetFolder(spark, str(tmp_path)).read("doctors")
