@@ -45,6 +45,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def sorted_union(*parts: np.ndarray) -> np.ndarray:
+    """Like ``np.union1d``, but by sorting, which is much faster for ordered parts."""
+    values = np.sort(np.concatenate(parts), kind="stable")
+    return values[changes(values)]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` positions lie in at least one span."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -8,8 +8,9 @@ import json
 import re
 import struct
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +21,6 @@ from tokenizers import Tokenizer
 from clinimart.llm.batches import flat_bytes, lists, small_batches
 from clinimart.llm.corpus import text_or_empty
 from clinimart.llm.tokenizing import (
-    CACHE_BYTES,
     ENCODE_BYTES,
     TOKEN_ID,
     Remembered,
@@ -30,6 +30,8 @@ from clinimart.llm.tokenizing import (
 )
 
 NO_SYMBOL = -1
+REMEMBERED_WORDS = 100_000
+REMEMBERED_LENGTH = 64
 UNSUPPORTED_OPTIONS = (
     "dropout",
     "unk_token",
@@ -142,18 +144,14 @@ class Encoder:
         self._added = {token["content"]: _packed([token["id"]]) for token in parsed["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._words = Remembered(self._encode_words, CACHE_BYTES // 2)
-        self.chunks = Remembered(self._encode_chunks, CACHE_BYTES // 2)
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        return [self._encode_chunk(chunk) for chunk in chunks]
+        self._word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
+        self.chunks = Remembered(lambda chunks: map(self._encode_chunk, chunks))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        parts = iter(self._added_pattern.split(chunk))
+        encode_word = self._word if len(chunk) <= REMEMBERED_LENGTH else self._encode_word
         packed = []
-        for plain in parts:
-            packed += self._words(self._split(plain))
-            packed += [self._added[token] for token in islice(parts, 1)]
+        for place, part in enumerate(self._added_pattern.split(chunk)):
+            packed += [self._added[part]] if place % 2 else map(encode_word, self._split(part))
         return b"".join(packed)
 
     def _split(self, text: str) -> list[str]:
@@ -163,12 +161,9 @@ class Encoder:
             return [text] if text else []
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [_packed(self._merges.apply(self._symbols(word))) for word in words]
-
-    def _symbols(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
-        return [symbol for symbol in symbols if symbol is not None]
+        return _packed(self._merges.apply([symbol for symbol in symbols if symbol is not None]))
 
 
 def _packed(ids: list[int]) -> bytes:

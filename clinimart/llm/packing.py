@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clinimart.arguments import in_range
-from clinimart.llm.arrays import owner_at, ranges
+from clinimart.llm.arrays import bounds_of, owner_at, ranges, sorted_union
 from clinimart.llm.batches import binaries, flat_bytes, single, slices, to_numpy
 from clinimart.llm.corpus import texts_of
 from clinimart.llm.shards import SHARD_BYTES, ordered_shards
 from clinimart.llm.tokenizing import (
     ENCODE_BYTES,
     TOKEN_ID,
+    LibraryEncoder,
     Remembered,
     encode_by_chunk,
     once_per_worker,
@@ -37,7 +38,6 @@ PIECES = (
 )
 SEQUENCES_PER_SHARD = 1 << 32
 FORCED_CUTS_PER_WINDOW = 32
-CHUNKS_PER_CALL = 1024
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def pack(
         tokens, bounds = reader().tokens(single(shard["text"]), packing.end_id)
         places, penalties = cut_places(bounds, reader().sentence_ends(tokens), packing)
         cuts = cheapest_cuts(places, penalties, packing)
-        edges = np.union1d(bounds, cuts)
+        edges = sorted_union(bounds, cuts)
         starts = edges[:-1]
         document, sequence = owner_at(bounds, starts), owner_at(cuts, starts)
         return pa.table(
@@ -125,7 +125,7 @@ def cut_places(
     bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing
 ) -> tuple[np.ndarray, np.ndarray]:
     """The token positions at which a sequence may end, ascending, and the penalty of each."""
-    natural = np.union1d(bounds, sentence_ends)
+    natural = sorted_union(bounds, sentence_ends)
     gaps = np.diff(natural)
     step = max(1, packing.window // FORCED_CUTS_PER_WINDOW)
     extra = np.where(gaps > packing.window, (gaps - 1) // step, 0)
@@ -145,7 +145,7 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, packing: Packing) -
     reach: a sliding minimum, which a monotone queue gives in constant time. Later cuts win ties.
     """
     window, position = packing.window, places.tolist()
-    exact_fits = _exact_fits(places, packing.unpadded_lengths)
+    fit_starts, fit_bounds = _exact_fits(places, packing.unpadded_lengths)
     cost, previous = [0], [0]
     queue = deque([0])
     for place, penalty in enumerate(penalties[1:].tolist(), 1):
@@ -154,7 +154,7 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, packing: Packing) -
             queue.popleft()
         origin = queue[0]
         best = cost[origin] + window
-        for start in exact_fits.get(place, ()):
+        for start in fit_starts[fit_bounds[place] : fit_bounds[place + 1]]:
             if (unpadded := cost[start] + here - position[start]) < best:
                 origin, best = start, unpadded
         best += penalty
@@ -169,23 +169,22 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, packing: Packing) -
     return places[path[::-1]]
 
 
-def _exact_fits(places: np.ndarray, lengths: tuple[int, ...]) -> dict[int, list[int]]:
-    """For each place, the earlier ones that lie exactly one of ``lengths`` before it."""
-    fits: dict[int, list[int]] = {}
-    for length in sorted(lengths, reverse=True):
-        starts = np.searchsorted(places, places - length)
-        ends = np.flatnonzero(places[starts] == places - length)
-        for end, start in zip(ends.tolist(), starts[ends].tolist()):
-            fits.setdefault(end, []).append(start)
-    return fits
+def _exact_fits(places: np.ndarray, lengths: tuple[int, ...]) -> tuple[memoryview, memoryview]:
+    """For each place, the earlier ones that lie exactly one of ``lengths`` before it; flat."""
+    number_at = np.full(places[-1] + 1 + max(lengths, default=0), -1, np.int32)
+    number_at[places] = np.arange(len(places))
+    starts = np.empty((len(places), len(lengths)), np.int32)
+    for column, length in enumerate(sorted(lengths, reverse=True)):
+        starts[:, column] = number_at[places - length]
+    return memoryview(starts[starts >= 0]), memoryview(bounds_of((starts >= 0).sum(axis=1)))
 
 
 class _Reader:
     """Tokenizes texts, and finds sentence ends from the tokens alone."""
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        self._chunks = Remembered(self._encode)
+        tokenizer = Tokenizer.from_str(definition)
+        self._chunks = Remembered(LibraryEncoder(tokenizer))
         strings = [tokenizer.decode([token]) for token in range(tokenizer.get_vocab_size())]
 
         def matching(pattern: str) -> np.ndarray:
@@ -195,21 +194,15 @@ class _Reader:
         self._may_end = matching(r"""[.!?]["')\]]*\Z""")
         self._opens_with_space = matching(r"\A\s")
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        return [
-            struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            for start in range(0, len(chunks), CHUNKS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                chunks[start : start + CHUNKS_PER_CALL], add_special_tokens=False
-            )
-        ]
-
     def tokens(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by ``end_id``, and their bounds."""
-        parts = (encode_by_chunk(texts[part], self._chunks) for part in slices(texts, ENCODE_BYTES))
-        data, bounds = flat_bytes(pa.chunked_array(parts))
-        bounds = bounds // TOKEN_ID.itemsize
-        return np.insert(data.view(TOKEN_ID), bounds[1:], end_id), bounds + np.arange(len(bounds))
+        tokens, lengths = [], []
+        for part in slices(texts, ENCODE_BYTES):
+            data, bounds = flat_bytes(encode_by_chunk(texts[part], self._chunks))
+            bounds = bounds // TOKEN_ID.itemsize
+            tokens.append(np.insert(data.view(TOKEN_ID), bounds[1:], end_id))
+            lengths.append(np.diff(bounds) + 1)
+        return np.concatenate(tokens), bounds_of(np.concatenate(lengths))
 
     def sentence_ends(self, tokens: np.ndarray) -> np.ndarray:
         last, following = tokens[:-1], tokens[1:]

@@ -5,21 +5,25 @@ training loaders map them into memory.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from clinimart.llm.arrays import bounds_of
 from clinimart.llm.batches import binaries, flat_bytes, to_numpy
 
 TOKEN_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_BYTES = 120
+CACHE_BYTES = 40 << 20
+NEW_AT_ONCE = 256
 
 # The first bytes of UTF-8 characters that are certainly not white space.
 WORD_OPENERS = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -67,34 +71,81 @@ def once_per_worker(
 class Remembered:
     """A function from strings to packed ids, with a cache that is emptied when it is full."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = CACHE_BYTES):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = CACHE_BYTES):
         self._encode = encode
         self._limit = limit
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def __call__(self, strings: list[str]) -> list[bytes]:
-        if self._size > self._limit:
-            self._known, self._size = {}, 0
-        known = self._known
-        new = list(dict.fromkeys([string for string in strings if string not in known]))
-        encoded = self._encode(new)
-        known.update(zip(new, encoded))
-        self._size += CACHE_ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return [known[string] for string in strings]
-
+        self._forget()
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        if self._strings.nbytes + self._ids.nbytes > self._limit:
+            self._forget()
+        encoded = strings.dictionary_encode()
+        distinct = encoded.dictionary.cast(pa.string())
+        asked = pc.index_in(self._strings, distinct)
+        places = np.full(len(distinct), -1)
+        places[to_numpy(asked.drop_null())] = np.flatnonzero(to_numpy(asked.is_valid()))
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._strings) + np.arange(len(new))
+        ids = [
+            pa.array(self._encode(to_numpy(new[first : first + NEW_AT_ONCE]).tolist()), pa.binary())
+            for first in range(0, len(new), NEW_AT_ONCE)
+        ]
+        self._strings = pa.concat_arrays([self._strings, new])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        return self._ids.take(places).take(encoded.indices)
+
+    def _forget(self) -> None:
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+
+class LibraryEncoder:
+    """Encodes chunks with the ``tokenizers`` library.
+
+    Each text costs the library about as much as a word. Byte-level tokens spell out their text, so
+    with them many chunks are encoded as one text and taken apart again by their lengths.
+    """
 
-def encode_by_chunk(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
-    """The packed ids of each text, put together from those of its distinct chunks.
+    def __init__(self, tokenizer: Tokenizer):
+        # A task has one core; the library's own threads would only take those of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._token_bytes = tokenizer, None
+        cutter = tokenizer.pre_tokenizer
+        spelt_out = type(cutter) is ByteLevel and cutter.use_regex and not cutter.add_prefix_space
+        if spelt_out and tokenizer.normalizer is None:
+            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+            self._token_bytes = np.array([len(token or "") for token in tokens])
+            for number, token in tokenizer.get_added_tokens_decoder().items():
+                self._token_bytes[number] = len(token.content.encode())
+
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        texts: list[list[str]] = []
+        for chunk in chunks:
+            if texts and self._token_bytes is not None and chunk[0] == " " and chunk[1:2].strip():
+                texts[-1].append(chunk)
+            else:
+                texts.append([chunk])
+        encodings = self._tokenizer.encode_batch_fast(
+            list(map("".join, texts)), add_special_tokens=False
+        )
+        if self._token_bytes is None:
+            return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        ids = np.concatenate([np.array(encoding.ids, TOKEN_ID) for encoding in encodings])
+        chunk_bounds = bounds_of([len(chunk.encode()) for chunk in chunks])
+        edges = np.searchsorted(bounds_of(self._token_bytes[ids]), chunk_bounds) * ids.itemsize
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(edges.tolist())]
+
+
+def encode_by_chunk(texts: pa.Array, encode: Remembered) -> pa.Array:
+    """The packed ids of each text, put together from those of its chunks.
 
     A chunk begins at the space before a word, where pre-tokenizers cut the text anyway.
     """
     data, bounds = flat_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & WORD_OPENERS[data[1:]]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    cut[spaces] = WORD_OPENERS[data[spaces + 1]]
     cut[bounds] = True
     edges = np.flatnonzero(cut)
-    chunks = binaries(data, edges).dictionary_encode()
-    distinct = to_numpy(chunks.dictionary.cast(pa.string())).tolist()
-    packed, ends = flat_bytes(pa.array(encode(distinct), pa.large_binary()).take(chunks.indices))
+    packed, ends = flat_bytes(encode(binaries(data, edges)))
     return binaries(packed, ends[np.searchsorted(edges, bounds)])
