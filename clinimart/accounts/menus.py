@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinimart.accounts.roles import granted_to_superusers, memberships, ordinary_users, role_grants
-from clinimart.operators.hierarchy import lineages, root_paths
+from clinimart.operators.hierarchy import lineages, root_paths, with_ancestors
 from clinimart.operators.joins import spread_join
 from clinimart.operators.ranking import with_position
 from clinimart.operators.totals import stack
@@ -41,7 +41,7 @@ def visible_menus(users: DataFrame, roles: DataFrame, menus: DataFrame) -> DataF
 
     Others see the active menus granted to their active roles or, if there are none, those that
     ask for a permission they hold; and above each, the unbroken line of active parents. That
-    line is resolved once per role and permission, before users multiply the rows.
+    line is resolved once per role and permission that someone holds, before users multiply it.
     """
     active = menus.where("is_active")
     entries = stack(
@@ -50,13 +50,11 @@ def visible_menus(users: DataFrame, roles: DataFrame, menus: DataFrame) -> DataF
             _keyed(active, "permission_code", "menu_id"),
         ]
     )
-    opened = (
-        entries.join(lineages(active, "menu_id", "parent_id"), "menu_id")
-        .select("key", F.explode("lineage").alias("menu_id"))
-        .distinct()
-    )
     keys = checkpointed(_keys_held(users, roles, active))
-    seen = spread_join(keys, opened, "key", "user_id").select("user_id", "menu_id").distinct()
+    held = entries.join(keys.select("key").distinct(), "key", "left_semi")
+    opened = with_ancestors(held, active, "menu_id", "parent_id")
+    shown = spread_join(keys, opened, "key", "user_id", multiplies=True)
+    seen = shown.select("user_id", "menu_id").distinct()
     return stack([seen, granted_to_superusers(users, active, "menu_id")])
 
 
@@ -66,8 +64,8 @@ def _keys_held(users: DataFrame, roles: DataFrame, active_menus: DataFrame) -> D
     granting = roles.where("is_active").join(with_menus, "role_code", "left_semi")
     held = memberships(ordinary_users(users))
     by_role = held.join(checkpointed(granting.select("role_code")), "role_code", "left_semi")
-    without = held.join(by_role, "user_id", "left_anti")
-    permitted = without.join(role_grants(roles), "role_code")
+    without = checkpointed(held.join(by_role, "user_id", "left_anti"))
+    permitted = spread_join(without, role_grants(roles), "role_code", "user_id", multiplies=True)
     return stack(
         [_keyed(by_role, "role_code", "user_id"), _keyed(permitted, "permission_code", "user_id")]
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinimart.operators.joins import shuffle_partitions, spread_join
+from clinimart.operators.joins import each_with_each, spread_join
 from clinimart.operators.totals import stack
 from clinimart.sources.warehouse import Warehouse
 
@@ -40,16 +40,8 @@ def ordinary_users(users: DataFrame) -> DataFrame:
 
 
 def granted_to_superusers(users: DataFrame, items: DataFrame, item: str) -> DataFrame:
-    """Each superuser with every item.
-
-    Items are dealt into shards, and a superuser holds all shards. Joining on the shard spreads
-    the work evenly without assuming that either side is small.
-    """
-    shards = shuffle_partitions(users.sparkSession)
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    holders = users.where("is_superuser").select("user_id", every_shard)
-    dealt = items.select(item, F.pmod(F.hash(item), shards).alias("shard"))
-    return holders.join(dealt, "shard").drop("shard")
+    """Each superuser with every item."""
+    return each_with_each(users.where("is_superuser").select("user_id"), items.select(item))
 
 
 def primary_roles(users: DataFrame, roles: DataFrame) -> DataFrame:
@@ -72,7 +64,8 @@ def primary_roles(users: DataFrame, roles: DataFrame) -> DataFrame:
 def effective_permissions(users: DataFrame, roles: DataFrame) -> DataFrame:
     """Each distinct (user_id, permission_code); superusers hold every active permission."""
     grants = role_grants(roles)
-    held = spread_join(memberships(ordinary_users(users)), grants, "role_code", "user_id")
+    members = memberships(ordinary_users(users))
+    held = spread_join(members, grants, "role_code", "user_id", multiplies=True)
     every_code = grants.select("permission_code").distinct()
     return stack(
         [
@@ -120,10 +113,12 @@ def permission_audit(
 def backfill_roles(warehouse: Warehouse, users: DataFrame, roles: DataFrame) -> DataFrame:
     """Give each user without a role a default one, and return the stored assignments.
 
-    The table starts from the users' own role lists. Later runs only append what is missing.
+    Every run first appends the users' own roles that aren't stored yet, and only then defaults.
     """
-    if not warehouse.exists(USER_ROLES):
-        warehouse.recreate(USER_ROLES, memberships(users).withColumn("added", F.lit(False)))
+    own = memberships(users).withColumn("added", F.lit(False))
+    warehouse.define(USER_ROLES, own.schema)
+    stored = warehouse.read(USER_ROLES)
+    warehouse.append(USER_ROLES, own.join(stored, ["user_id", "role_code"], "left_anti"))
     system_roles = roles.where(F.col("role_code").isin(*SYSTEM_ROLES))
     available = system_roles.agg(F.collect_set("role_code")).first()[0]
 

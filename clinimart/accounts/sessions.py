@@ -16,6 +16,8 @@ from clinimart.session import checkpointed
 from clinimart.sources.warehouse import Warehouse
 
 SESSION_STATE = "session_state"
+APPLIED_LOGINS = "applied_logins"
+TURN_TYPE = "struct<created_at: timestamp_ntz, log_id: bigint>"
 SESSION_KEY = ("origin", "origin_id")
 SESSION_LIFETIME = timedelta(days=7)
 DEVICE = ("user_id", "device_fingerprint")
@@ -51,10 +53,11 @@ def store_sessions(warehouse: Warehouse, sessions: DataFrame) -> None:
     """Start the session table that :func:`apply_logins` maintains.
 
     A session is known by its origin: 'stored' with its session id, or 'login' with the id of
-    the log row that opened it.
+    the log row that opened it. ``applied_until`` is its user's last applied login at the time when
+    the session was last changed.
     """
     state = sessions.withColumnRenamed("session_id", "origin_id").withColumns(
-        {"origin": F.lit("stored"), "changed_on": F.lit(None).cast("date")}
+        {"origin": F.lit("stored"), "applied_until": F.lit(None).cast(TURN_TYPE)}
     )
     warehouse.swap(SESSION_STATE, state)
 
@@ -63,17 +66,41 @@ def apply_logins(warehouse: Warehouse, logs: DataFrame, day: date) -> DataFrame:
     """Apply a day's successful logins to the stored sessions, and return them all.
 
     A login from a device with an active session refreshes that session. Any other revokes all
-    of the user's sessions and opens a new one. Days must come in order; one that isn't later
-    than the last applied day changes nothing.
+    of the user's sessions and opens a new one. Only the logins after a user's last applied one
+    count, so a day may be applied again, or in parts as it goes on; see :func:`late_logins`.
     """
     sessions = warehouse.read(SESSION_STATE)
-    if sessions.where(F.col("changed_on") >= day).isEmpty():
-        logins = logs.where(is_login_success() & on_days("created_at", day, day))
-        warehouse.swap(SESSION_STATE, _after_logins(sessions, logins, day))
+    logins = checkpointed(_logins_of(day, logs, sessions).where("is_due").drop("is_due"))
+    if not logins.isEmpty():
+        ids = logins.select("log_id", F.lit(day).alias("login_date"))
+        warehouse.define(APPLIED_LOGINS, ids.schema, ["login_date"])
+        warehouse.append(APPLIED_LOGINS, ids)
+        warehouse.swap(SESSION_STATE, _after_logins(sessions, logins))
     return warehouse.read(SESSION_STATE)
 
 
-def _after_logins(sessions: DataFrame, logins: DataFrame, day: date) -> DataFrame:
+def late_logins(warehouse: Warehouse, logs: DataFrame, day: date) -> DataFrame:
+    """A day's logins that weren't applied, because a later one of their user came first."""
+    passed = _logins_of(day, logs, warehouse.read(SESSION_STATE)).where("NOT is_due").drop("is_due")
+    if not warehouse.exists(APPLIED_LOGINS):
+        return passed
+    applied = warehouse.read(APPLIED_LOGINS).where(F.col("login_date") == day)
+    return passed.join(applied, "log_id", "left_anti")
+
+
+def _logins_of(day: date, logs: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The day's successful logins; ``is_due`` marks those after their user's last applied one."""
+    marks = sessions.dropna(subset="applied_until").groupBy("user_id")
+    follows = F.struct("created_at", "log_id") > F.col("mark")
+    return (
+        logs.where(is_login_success() & on_days("created_at", day, day))
+        .join(marks.agg(F.max("applied_until").alias("mark")), "user_id", "left")
+        .withColumn("is_due", F.col("mark").isNull() | follows)
+        .select("log_id", *DEVICE, "created_at", "user_agent", "ip_address", "is_due")
+    )
+
+
+def _after_logins(sessions: DataFrame, logins: DataFrame) -> DataFrame:
     """A user's day splits at their first login from an unknown device, so needs no replay.
 
     Logins before it refresh stored sessions. From it on the user has one active session, and
@@ -87,14 +114,13 @@ def _after_logins(sessions: DataFrame, logins: DataFrame, day: date) -> DataFram
     )
     switches = checkpointed(
         logins.groupBy(*DEVICE)
-        .agg(F.min(turn).alias("first"), F.max("created_at").alias("last_at"))
+        .agg(F.min(turn).alias("first"), F.max(turn).alias("last"))
         .join(known, list(DEVICE), "left")
         .groupBy("user_id")
         .agg(
             F.min(F.when(F.col("session").isNull(), F.col("first"))).alias("switch"),
-            F.max("last_at").alias("last_login_at"),
+            F.max("last").alias("last_login"),
         )
-        .dropna(subset="switch")
     )
     placed = logins.join(switches, "user_id", "left")
     refreshes = (
@@ -104,7 +130,6 @@ def _after_logins(sessions: DataFrame, logins: DataFrame, day: date) -> DataFram
         .join(known, list(DEVICE))
         .select("session.*", "refreshed_at")
     )
-    touched = F.col("switch").isNotNull() | F.col("refreshed_at").isNotNull()
     updated = (
         sessions.where(is_active)
         .join(refreshes, list(SESSION_KEY), "left")
@@ -113,23 +138,23 @@ def _after_logins(sessions: DataFrame, logins: DataFrame, day: date) -> DataFram
             {
                 "is_active": F.col("switch").isNull(),
                 "last_active_at": F.coalesce("refreshed_at", "last_active_at"),
-                "changed_on": F.when(touched, day).otherwise(F.col("changed_on")),
+                "applied_until": F.coalesce("last_login", "applied_until"),
             }
         )
         .select(*sessions.columns)
     )
-    opened = _opened_sessions(placed.where(turn >= F.col("switch")), day)
+    opened = _opened_sessions(placed.where(turn >= F.col("switch")))
     return stack([sessions.where(~is_active), updated, opened])
 
 
-def _opened_sessions(logins: DataFrame, day: date) -> DataFrame:
+def _opened_sessions(logins: DataFrame) -> DataFrame:
     """One session per unbroken run of logins from a device; only a user's last stays active."""
     order = ("created_at", "log_id")
     login = F.struct("device_fingerprint", "created_at")
     same_device = not_empty("device_fingerprint") & (
         F.col("device_fingerprint") == F.col("previous.device_fingerprint")
     )
-    carried = (*DEVICE, *order, "user_agent", "ip_address", "last_login_at")
+    carried = (*DEVICE, *order, "user_agent", "ip_address", "last_login")
     blocks = sorted_blocks(logins.select(*carried), ["user_id", *order])
     with_previous = with_neighbour(blocks, "user_id", order, login, "previous")
     openers = with_previous.where(~same_device.eqNullSafe(True))
@@ -144,8 +169,8 @@ def _opened_sessions(logins: DataFrame, day: date) -> DataFrame:
         "user_agent",
         F.col("ip_address").alias("peer_ip"),
         F.col("used_until").isNull().alias("is_active"),
-        F.coalesce("used_until", "last_login_at").alias("last_active_at"),
+        F.coalesce("used_until", "last_login.created_at").alias("last_active_at"),
         (F.col("created_at") + F.lit(SESSION_LIFETIME)).alias("expired_at"),
         "created_at",
-        F.lit(day).alias("changed_on"),
+        F.col("last_login").alias("applied_until"),
     )

@@ -1,7 +1,7 @@
 """Walks over parent links of any depth, with cycles and missing parents.
 
-Both walks double their reach in every pass, so depth d takes about log2(d) joins. Each node
-stays one row, finished nodes aren't written again, and every pass is checkpointed.
+All walks double their reach in every pass, so depth d takes about log2(d) passes. What is
+finished isn't written again, and every pass is checkpointed.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,29 @@ from clinimart.operators.totals import stack
 from clinimart.session import checkpointed
 
 
+def with_ancestors(
+    starts: DataFrame, nodes: DataFrame, id_column: str, parent_column: str
+) -> DataFrame:
+    """The distinct rows of ``starts``, and each again for all of ``nodes`` above its node.
+
+    A node keeps one pointer, which jumps twice as far in each pass. Rows that differ only in the
+    node they started from merge as they climb, so nothing is stored per pair of nodes.
+    """
+    parents = nodes.select(F.col(id_column).alias("above"))
+    jumps = nodes.select(id_column, F.col(parent_column).alias("above"))
+    jumps = checkpointed(jumps.join(parents, "above", "left_semi"))
+    reached = [checkpointed(starts.distinct())]
+    while True:
+        landed = stack(reached).join(jumps, id_column).withColumn(id_column, F.col("above"))
+        new = checkpointed(landed.select(starts.columns).subtract(stack(reached)))
+        if new.isEmpty():
+            return stack(reached)
+        reached.append(new)
+        onward = jumps.select(F.col(id_column).alias("above"), F.col("above").alias("beyond"))
+        doubled = jumps.join(onward, "above").select(id_column, F.col("beyond").alias("above"))
+        jumps = checkpointed(doubled)
+
+
 def lineages(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
     """Each node's ``lineage``: the ids of itself and its ancestors, nearest first, each once."""
     walks = nodes.select(

@@ -10,8 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 64
-TRACKED_KEYS = 4096
+# A key is hot if it has over a quarter of a task's rows; it is cut into sixteenths of that share.
+HOT_KEYS_PER_TASK = 4
+PARTS_PER_TASK = 16
+TRACKED_PER_HOT_KEY = 16
+MAX_TRACKED_KEYS = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,29 +28,49 @@ def spread_join(
     spread_by: str,
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    multiplies: bool = False,
 ) -> DataFrame:
     """Inner or left join in which each frequent key of ``rows`` is salted by ``spread_by``.
 
     Only the ``lookup`` rows of those keys are repeated. The salt is a hash of the data, so a
     task that is run again sends every row to the same place. Reads the keys of ``rows`` once
     ahead of the join, or those of ``keys_from`` if it has the same keys more cheaply.
+
+    If the join ``multiplies`` rows, its number of tasks is fixed as well. Spark would otherwise
+    merge the small inputs, or broadcast one of them, and leave the output to a few tasks.
     """
     parts = _parts_per_key(rows if keys_from is None else keys_from, key)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    if multiplies:
+        tasks = shuffle_partitions(rows.sparkSession)
+        salted, repeated = (side.repartition(tasks, key, "_salt") for side in (salted, repeated))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def each_with_each(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For results that are a product by definition: the longer side is dealt out over all tasks."""
+    shorter, longer = sorted((left, right), key=lambda side: side.count())
+    tasks = shuffle_partitions(left.sparkSession)
+    parts = F.lit(PARTS_PER_TASK * tasks)
+    dealt = longer.withColumn("_part", F.pmod(F.xxhash64(*longer.columns), parts).cast("int"))
+    repeated = shorter.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    joined = dealt.repartition(tasks, "_part").join(repeated.repartition(tasks, "_part"), "_part")
+    return joined.select(*left.columns, *right.columns)
+
+
 def _parts_per_key(rows: DataFrame, key: str) -> Column:
-    """Into how many parts a key must be cut for each to fill about a quarter of a task.
+    """Into how many parts a key must be cut for the tasks to get about equal shares.
 
     The frequent keys come from a fixed-size sketch. Its errors affect balance, never results.
     """
-    digest = F.xxhash64(key)
-    sketch = F.call_function("approx_top_k", digest, F.lit(MAX_HOT_KEYS), F.lit(TRACKED_KEYS))
+    digest, tasks = F.xxhash64(key), shuffle_partitions(rows.sparkSession)
+    most_hot = HOT_KEYS_PER_TASK * tasks
+    sizes = (min(size, MAX_TRACKED_KEYS) for size in (most_hot, TRACKED_PER_HOT_KEY * most_hot))
+    sketch = F.call_function("approx_top_k", digest, *map(F.lit, sizes))
     total, frequent = rows.agg(F.count("*"), sketch).first()
-    part_size = max(1, total / (4 * shuffle_partitions(rows.sparkSession)))
-    hot = {item: math.ceil(count / part_size) for item, count in frequent if count > part_size}
+    part_size, least = max(1, total / (PARTS_PER_TASK * tasks)), max(1, total / most_hot)
+    hot = {item: math.ceil(count / part_size) for item, count in frequent if count > least}
     parts = F.map_from_arrays(
         F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())).cast("array<int>")
     )

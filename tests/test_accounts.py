@@ -44,6 +44,14 @@ def test_a_backfill_uses_the_roles_there_are_and_adds_them_once(spark, warehouse
         assert tuples(stored) == [(1, "admin", True), (2, "guest", True), (3, "unknown", False)]
 
 
+def test_a_user_who_joins_later_keeps_exactly_their_own_roles(spark, warehouse):
+    known = frame(spark, "app_roles", [{"role_code": "admin"}, {"role_code": "guest"}])
+    first = {"user_id": 1, "is_staff": True, "role_codes": []}
+    for accounts in ([first], [first, {"user_id": 2, "is_staff": True, "role_codes": ["guest"]}]):
+        stored = roles.backfill_roles(warehouse, frame(spark, "app_users", accounts), known)
+    assert tuples(stored) == [(1, "admin", True), (2, "guest", False)]
+
+
 def test_user_search_options(spark):
     usual = {"is_deleted": False, "is_superuser": False}
     rows = [usual | {"user_id": n, "is_active": n > 0, "is_staff": n == 4} for n in range(5)]
@@ -103,6 +111,13 @@ def test_days_of_logins_keep_revoked_sessions_and_apply_once(spark, warehouse):
     ]
     days = [NOW.date() - timedelta(1), NOW.date()]
     sessions.store_sessions(warehouse, frame(spark, "device_sessions", stored))
+    part = [login for login in logs if login["created_at"] < NOW - timedelta(1, 150)]
+    sessions.apply_logins(warehouse, frame(spark, "audit_logs", part), days[0])
     for day in (*days, *days):
         state = sessions.apply_logins(warehouse, frame(spark, "audit_logs", logs), day)
     assert tuples(state, *SESSION_COLUMNS) == sessions_after(stored, logs, days)
+
+    tardy = logs[0] | {"log_id": 999, "user_id": 0, "created_at": NOW - timedelta(0, 3600)}
+    with_tardy = frame(spark, "audit_logs", [*logs, tardy])
+    assert tuples(sessions.apply_logins(warehouse, with_tardy, days[1])) == tuples(state)
+    assert tuples(sessions.late_logins(warehouse, with_tardy, days[1]), "log_id") == [(999,)]

@@ -7,14 +7,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clinimart.defaults import NOW
-from clinimart.operators import ranking
+from clinimart.operators import hierarchy, ranking
 from clinimart.operators.columns import map_columns
 from clinimart.operators.hierarchy import lineages, root_paths
-from clinimart.operators.joins import spread_join
+from clinimart.operators.joins import each_with_each, spread_join
 from clinimart.operators.paging import Page, newest_records, paginate
+from clinimart.operators.ranges import cut_column, even_cuts, in_ranges
 from clinimart.operators.snapshots import one_snapshot
 from clinimart.operators.totals import with_min_max_scores
 from clinimart.operators.windows import with_neighbour
+from clinimart.session import checkpointed
 from tests.support import frame, tuples
 
 
@@ -148,3 +150,59 @@ def test_walks_handle_deep_chains_cycles_and_missing_parents(spark):
     assert tuples(root_paths(nodes, "id", "parent", "label", "/")) == [
         (n, 0, n, "/".join("x" * (n + 1))) for n in range(130)
     ]
+
+
+@pytest.mark.parametrize("start", [0, 15_999])
+def test_climbing_a_deep_chain_stores_about_one_row_per_node_and_pass(spark, monkeypatch, start):
+    sizes = []
+
+    def measured(rows):
+        sizes.append((stored := checkpointed(rows)).count())
+        return stored
+
+    monkeypatch.setattr(hierarchy, "checkpointed", measured)
+    nodes = spark.range(16_000).withColumn("parent", F.col("id") - 1)
+    starts = frame(spark, "key string, id long", [("a", start)])
+    reached = hierarchy.with_ancestors(starts, nodes, "id", "parent")
+    assert tuples(reached) == [("a", node) for node in range(start + 1)]
+    assert max(sizes) <= 16_000 and len(sizes) <= 2 * 16
+
+
+def test_climbing_goes_round_a_cycle_once_and_stops_at_a_missing_parent(spark):
+    nodes = frame(spark, "id long, parent long", [(1, 2), (2, 3), (3, 1), (4, 3), (5, 9), (6, 6)])
+    starts = frame(spark, "key string, id long", [("a", 4), ("a", 1), ("b", 5), ("c", 6)])
+    reached = tuples(hierarchy.with_ancestors(starts, nodes, "id", "parent"))
+    assert reached == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 5), ("c", 6)]
+
+
+@pytest.mark.parametrize("holders, grants", [(40_000, 200), (3, 40_000)])
+def test_no_task_of_a_multiplying_join_makes_twice_its_share(spark, settings, holders, grants):
+    """Broadcasts and adaptive coalescing stay on, as on a cluster."""
+    settings({"spark.sql.shuffle.partitions": "32"})
+    users, items = spark.range(holders).toDF("user"), spark.range(grants).toDF("item")
+    results = [each_with_each(users, items)]
+    if holders > grants:
+        users, items = (side.withColumn("role", F.lit("hot")) for side in (users, items))
+        results.append(spread_join(checkpointed(users), items, "role", "user", multiplies=True))
+    for joined in results:
+        sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+        assert sum(sizes) == holders * grants and max(sizes) < 2 * holders * grants / 32
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "id / 3",
+        "cast(id / 100 AS decimal(6,2))",
+        "date_add(date '2026-01-01', int(id))",
+        "timestamp_ntz '2026-03-08 00:00:00' + make_dt_interval(0, 0, int(id))",
+        "concat('key-', char(65 + id % 24))",
+    ],
+)
+def test_ranges_divide_the_filtered_rows_evenly(spark, value):
+    rows = spark.range(2400).selectExpr(f"if(id % 100 = 0, null, {value}) AS v", "id >= 2000 AS new")
+    assert cut_column(rows.schema) == (None if value.startswith("concat") else "v")
+    cuts = even_cuts(rows.where("new"), "v", 4)
+    assert all(90 <= part.count() <= 110 for part in in_ranges(rows.where("new"), "v", cuts))
+    for order in (cuts, cuts[::-1]):
+        assert sum(part.count() for part in in_ranges(rows, "v", order)) == 2400
