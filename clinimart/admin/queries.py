@@ -20,7 +20,7 @@ CONSOLE_TABLES = ("app_users", "audit_logs", "device_sessions")
 
 def admin_home_page(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every figure of the home page. Stored records are the rows of the six tables behind it."""
-    snapshot = Snapshot.load(spark, data_dir).shared(*DAY_AND_METHOD, *DISEASE)
+    snapshot = Snapshot.load(spark, data_dir).shared(DAY_AND_METHOD, DISEASE)
 
     def read_mart(mart: str) -> DataFrame:
         if mart == tables.OVERVIEW:

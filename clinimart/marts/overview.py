@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clinimart.functions.dates import moment
 from clinimart.functions.measures import sums
-from clinimart.marts.snapshot import Snapshot, feed_volume
+from clinimart.marts.snapshot import GRAIN, Snapshot, totals_by_grain, visits_of, without_copies
 from clinimart.operators.totals import stack
+from clinimart.session import staged
 
 # Each summary and the column whose values are its members.
 SUMMARIES = {
@@ -37,19 +38,10 @@ def service_summaries(snapshot: Snapshot) -> DataFrame:
     One pass counts per doctor, day and disease. Hospitals, cities and departments follow from
     the doctors' counts, so the consultations themselves are never joined.
     """
-    grains = ("doctor_id", "consultation_date", "disease_name")
-    counts = (
-        snapshot.distinct_visits(*grains)
-        .groupingSets([[grain] for grain in grains], *grains)
-        .agg(
-            (F.grouping("doctor_id") == 0).alias("per_doctor"),
-            (F.grouping("consultation_date") == 0).alias("per_day"),
-            F.count("*").alias("consultation_count"),
-        )
-    )
+    counts = snapshot.volumes(["doctor_id"], ["consultation_date"], ["disease_name"])
     members = (
-        F.when(F.col("per_doctor"), _members("doctor", "hospital", "city", "department"))
-        .when(F.col("per_day"), _members("day"))
+        F.when(F.col(GRAIN) == 0, _members("doctor", "hospital", "city", "department"))
+        .when(F.col(GRAIN) == 1, _members("day"))
         .otherwise(_members("disease"))
     )
     return (
@@ -82,9 +74,13 @@ def indicator_history(
     A doctor or disease counts from the load that first names it, so the cost doesn't grow with
     the number of snapshots: running totals over load days replace one pass per snapshot.
     """
+    keys = ("dt", "doctor_id", "disease_name")
+    visits = without_copies(visits_of(consultations), keys).withColumn("load", F.col("dt"))
+    measures = F.count("*").alias("consultation_count"), F.min("load").alias("first_dt")
+    totals = staged(totals_by_grain(visits, [[key] for key in keys], *measures))
 
     def first_loads(key: str) -> DataFrame:
-        return consultations.dropna(subset=key).groupBy(key).agg(F.min("dt").alias("first_dt"))
+        return totals.dropna(subset=key).select(key, "first_dt")
 
     def arrivals(summary: str) -> DataFrame:
         per_load = first_loads(SUMMARIES[summary]).groupBy(F.col("first_dt").alias("dt"))
@@ -107,7 +103,7 @@ def indicator_history(
             ],
         )
     )
-    loaded = feed_volume(consultations, "dt").select("dt", F.col("consultation_count").alias("day"))
+    loaded = totals.dropna(subset="dt").select("dt", F.col("consultation_count").alias("day"))
 
     # The timeline has at most four rows per calendar day.
     timeline = stack([snapshots, loaded, arrivals("doctor"), arrivals("disease")]).fillna(0)

@@ -88,5 +88,10 @@ def build_satisfaction(spark: SparkSession, data_dir: str, dt: str = SNAPSHOT_DT
     return _build(spark, data_dir, dt, tables.SATISFACTION)
 
 
+def build_treatment_cost(spark: SparkSession, data_dir: str, dt: str = SNAPSHOT_DT) -> DataFrame:
+    """Mean treatment cost and patient satisfaction per disease, per city and overall."""
+    return _build(spark, data_dir, dt, tables.TREATMENT_COST)
+
+
 def _build(spark: SparkSession, data_dir: str, dt: str, mart: str) -> DataFrame:
     return tables.store_mart(Warehouse.scratch(spark), Snapshot.load(spark, data_dir, dt), mart)

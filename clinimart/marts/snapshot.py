@@ -11,16 +11,21 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from clinimart.functions.conversions import text_as_flag
+from clinimart.functions.conversions import text_as_decimal, text_as_flag
 from clinimart.functions.dates import real_date
-from clinimart.functions.measures import or_zero
+from clinimart.functions.measures import or_zero, sums
 from clinimart.operators.snapshots import latest_dt
+from clinimart.operators.totals import stack
 from clinimart.session import staged
 from clinimart.sources.folder import load_table
 
 BASE_TABLES = ("consultations", "doctors", "hospitals")
-VISIT_MEASURES = ("interactions", "wait_minutes", "is_male", "is_female", "is_satisfied")
+VISIT_MEASURES = ("interactions", "wait_minutes", "is_male", "is_female", "is_satisfied", "cents")
+GRAIN = "grain"
+
+Grain = Sequence[str]
 
 
 def visits_of(consultations: DataFrame) -> DataFrame:
@@ -39,6 +44,7 @@ def visits_of(consultations: DataFrame) -> DataFrame:
         (F.col("gender") == "M").alias("is_male"),
         (F.col("gender") == "F").alias("is_female"),
         text_as_flag("is_satisfied").alias("is_satisfied"),
+        (text_as_decimal("treatment_cost", DecimalType(10, 2)) * 100).cast("long").alias("cents"),
     )
 
 
@@ -60,6 +66,8 @@ def volume_totals() -> list[Column]:
         F.count_if("is_female").alias("female_count"),
         F.count_if("is_satisfied").alias("satisfied_count"),
         F.count("is_satisfied").alias("rated_count"),
+        F.sum("cents").alias("cents_sum"),
+        F.count("cents").alias("costed_count"),
     ]
 
 
@@ -68,6 +76,18 @@ def feed_volume(consultations: DataFrame, *keys: str) -> DataFrame:
     return without_copies(visits_of(consultations), keys).groupBy(*keys).agg(*volume_totals())
 
 
+def totals_by_grain(visits: DataFrame, grains: Sequence[Grain], *totals: Column) -> DataFrame:
+    """Totals for several sets of keys from one pass; ``grain`` is the number of a row's set."""
+    keys = keys_of(grains)
+    ids = [sum(1 << bit for bit, key in enumerate(keys[::-1]) if key not in own) for own in grains]
+    number = F.array_position(F.lit(ids).cast("array<long>"), F.grouping_id()) - 1
+    return visits.groupingSets(list(map(list, grains)), *keys).agg(number.alias(GRAIN), *totals)
+
+
+def keys_of(grains: Sequence[Grain]) -> list[str]:
+    return list(dict.fromkeys(key for grain in grains for key in grain))
+
+
 class Snapshot:
     """The base tables as of one day. Each is opened only if a mart asks for it.
 
@@ -117,9 +137,33 @@ class Snapshot:
         """:func:`volume_totals` per key."""
         return self.distinct_visits(*keys).groupBy(*keys).agg(*volume_totals())
 
-    def shared(self, *keys: str) -> Self:
-        """For building many marts by these keys: read the feed and remove its copies only once."""
-        shared = type(self)(self._read_table, self.dt, has_copies=False)
-        shared.visits = staged(self.distinct_visits("doctor_id", *keys))
-        shared.staff = staged(shared.staff)
-        return shared
+    def volumes(self, *grains: Grain) -> DataFrame:
+        """:meth:`volume` for several sets of keys, numbered by ``grain``."""
+        return totals_by_grain(self.distinct_visits(*keys_of(grains)), grains, *volume_totals())
+
+    def shared(self, *grains: Grain) -> "Snapshot":
+        """For building many marts: read the feed once, and store only its totals by these keys."""
+        return _SharedSnapshot(self, [("doctor_id",), *grains])
+
+
+class _SharedSnapshot(Snapshot):
+    """Answers from the first stored grain that has the keys, or else from the feed."""
+
+    def __init__(self, snapshot: Snapshot, grains: Sequence[Grain]) -> None:
+        super().__init__(snapshot._read_table, snapshot.dt, snapshot._has_copies)
+        self._grains = grains
+        self._totals = staged(snapshot.volumes(*grains), GRAIN)
+        self.staff = staged(self.staff)
+
+    def volume(self, *keys: str) -> DataFrame:
+        measures = self._totals.drop(GRAIN, *keys_of(self._grains)).columns
+        for number, grain in enumerate(self._grains):
+            totals = self._totals.where(F.col(GRAIN) == number)
+            if set(keys) == set(grain):
+                return totals.select(*keys, *measures)
+            if set(keys) < set(grain):
+                return totals.groupBy(*keys).agg(*sums(*measures))
+        return super().volume(*keys)
+
+    def volumes(self, *grains: Grain) -> DataFrame:
+        return stack(self.volume(*own).withColumn(GRAIN, F.lit(n)) for n, own in enumerate(grains))

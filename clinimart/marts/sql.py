@@ -184,3 +184,23 @@ SATISFACTION_FIGURES = f"""
     ) GROUP BY satisfaction_level"""
 
 SATISFACTION = f"{SNAPSHOT} SELECT *, '20260413' AS dt FROM ({SATISFACTION_FIGURES})"
+
+IS_PLAIN_COST = "regexp_full_match(trim(treatment_cost, ' '), '-?[0-9]{1,8}([.][0-9]{1,2})?')"
+
+TREATMENT_COST = f"""{SNAPSHOT},
+    priced AS (
+        SELECT disease_category, disease_name, city, {IS_SATISFIED} AS satisfied,
+               if({IS_PLAIN_COST}, (try_cast(treatment_cost AS decimal(12,2)) * 100)::bigint, NULL)
+                   AS cents
+        FROM visits LEFT JOIN staff USING (doctor_id)
+    )
+    SELECT ['disease', 'city', 'overall'][grouping(disease_name, city)] AS scope,
+           disease_category, disease_name, city, count(*) AS consultation_count,
+           count(cents) AS costed_count,
+           (sign(sum(cents)) * ((2 * abs(sum(cents)) + count(cents)) // nullif(2 * count(cents), 0))
+               * 0.01)::decimal(10,2) AS avg_treatment_cost,
+           ((20000 * count_if(satisfied) + count(satisfied)) // nullif(2 * count(satisfied), 0)
+               * 0.01)::decimal(5,2) AS satisfaction_rate,
+           '20260413' AS dt
+    FROM priced
+    GROUP BY GROUPING SETS ((disease_category, disease_name), (city), ()) HAVING count(*) > 0"""

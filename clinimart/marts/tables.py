@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from clinimart.arguments import snapshot_day
-from clinimart.marts import departments, diseases, doctors, hospitals, overview, trends
+from clinimart.marts import costs, departments, diseases, doctors, hospitals, overview, trends
 from clinimart.marts.snapshot import Snapshot
 from clinimart.sources.warehouse import Warehouse
 
@@ -25,6 +25,7 @@ SATISFACTION = "ads_satisfaction_analysis"
 DEPARTMENT_PROFILE = "ads_department_profile"
 DEPARTMENT_WAITING = "ads_department_waiting"
 PATIENT_TREND = "ads_patient_trend"
+TREATMENT_COST = "ads_treatment_cost"
 
 Builder = Callable[[Snapshot], DataFrame]
 
@@ -47,6 +48,7 @@ BUILDERS: dict[str, Builder] = {
     DEPARTMENT_PROFILE: departments.department_profile,
     DEPARTMENT_WAITING: departments.department_waiting,
     PATIENT_TREND: trends.patient_trend,
+    TREATMENT_COST: costs.treatment_cost,
 }
 
 

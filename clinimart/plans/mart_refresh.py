@@ -32,11 +32,12 @@ def refresh_marts(
 ) -> DataFrame:
     """Replace partition ``dt`` of every mart, and return each mart's stored row count.
 
-    The feed is read and rid of copies once for all marts, which are then built side by side.
+    The feed is read, rid of copies and totalled once; the marts are then built side by side.
     A feed that is known to have no copies needs no shuffle of its rows at all.
     Each write replaces a whole partition, so a restart completes the snapshot and doubles nothing.
     """
-    snapshot = checked_snapshot(source, dt, has_copies).shared(*DAY_AND_METHOD, *DISEASE)
+    base = checked_snapshot(source, dt, has_copies)
+    snapshot = base.shared(DAY_AND_METHOD, (*DISEASE, "doctor_id"))
 
     def refresh(mart: str) -> DataFrame:
         if mart == OVERVIEW:

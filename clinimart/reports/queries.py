@@ -11,6 +11,7 @@ from clinimart.marts import tables
 from clinimart.marts.diseases import DISEASE, disease_ranks
 from clinimart.marts.overview import indicator_history
 from clinimart.marts.snapshot import BASE_TABLES, Snapshot
+from clinimart.marts.trends import DAY_AND_METHOD
 from clinimart.operators.paging import FIRST_PAGE, PAGING_COLUMNS, Page
 from clinimart.reports import dashboard, departments, diseases, rankings, regions, trends
 from clinimart.sources.folder import load_table
@@ -166,7 +167,8 @@ def overview_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of all seven dashboard charts."""
-    return dashboard.chart_series(tables.unranked_marts(Snapshot.load(spark, data_dir)))
+    snapshot = Snapshot.load(spark, data_dir).shared(DAY_AND_METHOD, DISEASE)
+    return dashboard.chart_series(tables.unranked_marts(snapshot))
 
 
 def _mart(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:

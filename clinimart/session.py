@@ -96,10 +96,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into Parquet, so that later steps prune columns and know its size."""
     path = scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -44,6 +44,27 @@ def test_reports_read_the_feed_once_and_only_what_they_need(plan_of, name, colum
     assert scanned_columns(plan_of(name), "consultations") == [{"consultation_id", *columns}]
 
 
+@pytest.mark.parametrize(
+    "name", ["full_mart_refresh", "admin_home_page", "dashboard_chart_series", "overview_wide"]
+)
+def test_jobs_with_many_results_read_the_feed_once_and_store_only_totals(
+    spark, sample_dir, monkeypatch, name
+):
+    reading_feed, frame_type = [], type(spark.range(0))
+
+    def note(rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        reading_feed.extend([rows] * plan.count("Aggregate [consultation_id"))
+        return rows
+
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(note(rows))))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(note(rows)))
+    note(QUERIES[name](spark, sample_dir))
+    (totals,) = reading_feed
+    assert "consultation_count" in totals.columns
+
+
 def test_copies_are_combined_before_the_shuffle(spark, sample_dir):
     plan = final_plan(feed_volume(load_table(spark, sample_dir, "consultations"), "disease_name"))
     below_shuffle = plan.split("Exchange hashpartitioning(consultation_id")[1]
