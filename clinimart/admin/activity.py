@@ -1,4 +1,7 @@
-"""Login activity from the audit log. Rows after ``now``, and undated rows, never count."""
+"""Login activity from the audit log. Rows after ``now``, and undated rows, never count.
+
+``logins`` is an optional SQL condition for the rows that count as logins.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -49,12 +52,12 @@ def chart_days(period: str, limit: int) -> int:
 
 
 def daily_logins(
-    logs: DataFrame, now: datetime, period: str = "week", limit: int = 30
+    logs: DataFrame, now: datetime, period: str = "week", limit: int = 30, logins: str | None = None
 ) -> DataFrame:
     """Login events and exact distinct users per day, over calendar days that end with today."""
     days = chart_days(period, limit)
     return (
-        _logins_per_user_day(logs, midnight(now.date() - timedelta(days - 1)), now)
+        _logins_per_user_day(logs, midnight(now.date() - timedelta(days - 1)), now, logins)
         .groupBy("activity_date")
         .agg(*sums("login_count"), F.count("user_id").alias("active_users"))
         .orderBy("activity_date")
@@ -62,13 +65,17 @@ def daily_logins(
 
 
 def logins_by_period(
-    logs: DataFrame, now: datetime, period: str | Sequence[str] = "day", limit: int = 30
+    logs: DataFrame,
+    now: datetime,
+    period: str | Sequence[str] = "day",
+    limit: int = 30,
+    logins: str | None = None,
 ) -> DataFrame:
     """Login events and exact distinct users per day, week or month of the last ``limit`` days."""
     periods = some_of("period", period, ACTIVITY_PERIODS)
     since = now - timedelta(in_range("limit", limit, 1, MAX_LIMIT))
     buckets = (
-        _logins_per_user_day(logs, since, now)
+        _logins_per_user_day(logs, since, now, logins)
         .select(each_period("activity_date", periods), "user_id", "login_count")
         .groupBy("period", "period_start")
         .agg(*sums("login_count"), F.count_distinct("user_id").alias("active_users"))
@@ -77,14 +84,14 @@ def logins_by_period(
     return latest.drop("ranking").sortWithinPartitions("period", "period_start")
 
 
-def estimated_active_users(logs: DataFrame) -> DataFrame:
+def estimated_active_users(logs: DataFrame, logins: str | None = None) -> DataFrame:
     """Daily, weekly and monthly active users of the whole history, to about one percent.
 
     Only one sketch per day and task is shuffled; weeks and months merge their days' sketches.
     """
     days = (
         logs.dropna(subset=["user_id", "created_at"])
-        .where(is_login_like())
+        .where(is_login_like(logins))
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(F.count("*").alias("login_count"), id_sketch("user_id").alias("users"))
     )
@@ -115,9 +122,11 @@ def audit_feed(
     )
 
 
-def _logins_per_user_day(logs: DataFrame, since: datetime, now: datetime) -> DataFrame:
+def _logins_per_user_day(
+    logs: DataFrame, since: datetime, now: datetime, logins: str | None
+) -> DataFrame:
     return (
-        logs.where(between("created_at", since, now) & is_login_like())
+        logs.where(between("created_at", since, now) & is_login_like(logins))
         .groupBy(F.to_date("created_at").alias("activity_date"), "user_id")
         .agg(F.count("*").alias("login_count"))
     )

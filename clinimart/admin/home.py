@@ -23,19 +23,19 @@ TOP_DISEASES = Chart(tables.DISEASE_ANALYSIS, "disease_name", "consultation_coun
 
 
 def home_counters(
-    users: DataFrame, logs: DataFrame, sessions: DataFrame, now: datetime
+    users: DataFrame, logs: DataFrame, sessions: DataFrame, now: datetime, logins: str | None = None
 ) -> DataFrame:
     """Users, today's active users, online users and the week's alerts, from one scan per table.
 
     Where the first source knows nobody, a second stands in: the accounts' last login times for
-    today's users, and the latest logins for online users.
+    today's users, and the latest logins for online users. ``logins`` may say what counts as one.
     """
     today = midnight(now.date())
     accounts = users.where(~F.col("is_deleted")).agg(
         F.count("*").alias("total_users"),
         F.count_if(between("last_login", today, now)).alias("last_login_today"),
     )
-    login_time = F.when(is_login_like() & F.col("user_id").isNotNull(), F.col("created_at"))
+    login_time = F.when(is_login_like(logins) & F.col("user_id").isNotNull(), F.col("created_at"))
     logged = (
         logs.where(within_last("created_at", ALERT_SPAN, now))
         .groupBy("user_id")

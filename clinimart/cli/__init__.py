@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from clinimart.cli import accounts, collecting, models, moving, reading, warehouse_jobs
+from clinimart.cli import accounts, collecting, console, models, moving, reading, warehouse_jobs
 from clinimart.cli.common import emit
 from clinimart.session import build_session, clearing_scratch
 
@@ -27,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         "clinimart", description=DESCRIPTION, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for group in (warehouse_jobs, reading, moving, collecting, accounts, models):
+    for group in (warehouse_jobs, reading, console, moving, collecting, accounts, models):
         group.add_commands(commands)
     return parser
 

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from clinimart.accounts import roles, sessions, users
-from clinimart.cli.common import Commands, add_command, open_source, open_target, open_warehouse
+from clinimart.cli.common import Commands, add_command, open_target, open_warehouse
+from clinimart.sources.addresses import open_source
 
 
 def add_commands(commands: Commands) -> None:
@@ -27,12 +28,16 @@ def merge_last_login(spark: SparkSession, args: Namespace) -> dict:
 
 
 def apply_logins(spark: SparkSession, args: Namespace) -> dict:
-    """Apply a day's logins to the warehouse's sessions."""
+    """Apply a day's logins to the warehouse's sessions, and count those that came too late."""
     source, warehouse = open_source(spark, args.source), open_warehouse(spark, args.warehouse)
     if not warehouse.exists(sessions.SESSION_STATE):
         sessions.store_sessions(warehouse, source.read("device_sessions"))
-    state = sessions.apply_logins(warehouse, source.read("audit_logs"), args.day)
-    return {"active_sessions": state.where("is_active").count()}
+    logs = source.read("audit_logs")
+    state = sessions.apply_logins(warehouse, logs, args.day)
+    return {
+        "active_sessions": state.where("is_active").count(),
+        "late_logins": sessions.late_logins(warehouse, logs, args.day).count(),
+    }
 
 
 def backfill_roles(spark: SparkSession, args: Namespace) -> dict:

@@ -1,6 +1,7 @@
 """Commands that bring deliveries, increments and streams into the warehouse."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +10,17 @@ from clinimart.cli.common import (
     add_command,
     add_delivery_options,
     delivery_of,
-    open_source,
+    emit,
+    name_and_value,
     open_warehouse,
 )
+from clinimart.collection import stored_tasks, tasks
 from clinimart.collection.files import collect_files
 from clinimart.collection.incremental import collect_increment
 from clinimart.collection.run_log import Run, run_records
 from clinimart.collection.validation import FEED_REASONS, Tally, feed_rules
+from clinimart.sources.addresses import open_source
+from clinimart.sources.attempts import LEVELS
 from clinimart.streaming import consultations, lockouts, metrics, rate_limits
 
 # Each stream and the table whose rows it expects.
@@ -38,6 +43,24 @@ def add_commands(commands: Commands) -> None:
     add_command(commands, collect_new, "--source", "--table", "--field", "--warehouse")
     add_command(commands, collection_log, "--warehouse", "--table")
 
+    parser = add_command(
+        commands, define_task, "--name", "--warehouse", "--source", "--table", "--field"
+    )
+    parser.add_argument("--target-table", help="default: the source table's name")
+    parser.add_argument("--where", help="a SQL condition for the rows to collect")
+    parser.add_argument("--types", nargs="+", type=name_and_value, default=[], help="COLUMN=TYPE")
+
+    add_command(commands, run_tasks, "--warehouse").add_argument("names", nargs="*", help="or all")
+    add_command(commands, task_runs, "--warehouse")
+    add_command(commands, release_task, "--name", "--warehouse")
+
+    parser = add_command(commands, task_log, "--name", "--warehouse")
+    parser.add_argument("--run-number", type=int)
+    parser.add_argument("--level", choices=LEVELS)
+
+    parser = add_command(commands, merge_runs, "--source", "--warehouse")
+    parser.add_argument("--where", help="a SQL condition for the runs to merge")
+
     parser = add_command(commands, stream, "--warehouse")
     parser.add_argument("name", choices=STREAMS)
     add_delivery_options(parser)
@@ -55,8 +78,48 @@ def collect(spark: SparkSession, args: Namespace) -> Tally:
 
 def collect_new(spark: SparkSession, args: Namespace) -> Run:
     """Append the rows of a source table that are above the stored high-water mark."""
-    source = open_source(spark, args.source).read(args.table)
-    return collect_increment(open_warehouse(spark, args.warehouse), source, args.field, args.table)
+    rows = partial(open_source(spark, args.source).scan, args.table, None)
+    return collect_increment(open_warehouse(spark, args.warehouse), rows, args.field, args.table)
+
+
+def define_task(spark: SparkSession, args: Namespace) -> None:
+    """Store or change a task that collects what is new in a source table."""
+    target = args.target_table or args.table
+    task = stored_tasks.CollectionTask(
+        args.name, args.source, args.table, args.field, target, args.where, dict(args.types)
+    )
+    stored_tasks.define_task(open_warehouse(spark, args.warehouse), task)
+
+
+def run_tasks(spark: SparkSession, args: Namespace) -> None:
+    """Run stored collection tasks; fails at the end if any of them didn't complete."""
+    outcomes = stored_tasks.run_tasks(open_warehouse(spark, args.warehouse), args.names)
+    emit(outcomes, args)
+    if set(outcomes.values()) - {"completed"}:
+        raise RuntimeError("not every task completed")
+
+
+def task_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the runs of the stored collection tasks, with their counts, marks and totals."""
+    return _task_runs(spark, args).runs().orderBy("task_name", "run_number")
+
+
+def task_log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the log lines of a stored collection task."""
+    return _task_runs(spark, args).entries(args.name, args.run_number, args.level)
+
+
+def release_task(spark: SparkSession, args: Namespace) -> dict:
+    """Free a stored collection task whose process died while it was running."""
+    return {"task_name": args.name, "released": _task_runs(spark, args).cancel(args.name, True)}
+
+
+def merge_runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the source's collection runs into the warehouse's totals per task."""
+    runs = open_source(spark, args.source).scan("collection_runs", condition=args.where)
+    warehouse = open_warehouse(spark, args.warehouse)
+    tasks.merge_runs(warehouse, runs)
+    return tasks.task_totals(warehouse)
 
 
 def collection_log(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -69,3 +132,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     start, table = STREAMS[args.name]
     rows = delivery_of(args, table).stream(spark, args.files_per_batch)
     start(rows, open_warehouse(spark, args.warehouse), args.interval).awaitTermination()
+
+
+def _task_runs(spark: SparkSession, args: Namespace) -> stored_tasks.TaskRuns:
+    return stored_tasks.TaskRuns(open_warehouse(spark, args.warehouse))

@@ -1,25 +1,25 @@
 """What all commands share: opening stores, declaring options and printing results."""
 
 import argparse
+import inspect
 import json
+import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, is_dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinimart.operators.paging import Page
+from clinimart.sources.addresses import open_source
 from clinimart.sources.deliveries import FORMAT_OPTIONS, Delivery
 from clinimart.sources.folder import ParquetFolder, attach_tables
-from clinimart.sources.relational import RelationalDatabase
 from clinimart.sources.schemas import TABLE_COLUMNS
-from clinimart.sources.store import TableSource, TableStore
+from clinimart.sources.store import TableStore
 from clinimart.sources.warehouse import Warehouse
 
-# Session settings under this prefix become JDBC options, which keeps passwords out of commands.
-JDBC_SETTINGS = "spark.clinimart.jdbc."
-
 Commands = argparse._SubParsersAction
 Handler = Callable[[SparkSession, argparse.Namespace], object]
 
@@ -40,11 +40,41 @@ def add_command(commands: Commands, run: Handler, *required: str) -> argparse.Ar
 def add_delivery_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--path", required=True, help="the delivered file or folder")
     parser.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    parser.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no CSV field holds a line break, so a large file can be read by many tasks",
+    )
+    parser.add_argument(
+        "--option", nargs="+", type=name_and_value, default=[], help="NAME=VALUE for Spark's reader"
+    )
 
 
 def delivery_of(args: argparse.Namespace, schema: str) -> Delivery:
     """``schema`` is DDL text or the name of one of the service's tables."""
-    return Delivery(args.path, args.format, TABLE_COLUMNS.get(schema, schema))
+    options = ({"multiLine": "false"} if args.single_line else {}) | dict(args.option)
+    return Delivery(args.path, args.format, TABLE_COLUMNS.get(schema, schema), options)
+
+
+def given_options(
+    function: Callable, args: argparse.Namespace, names: Iterable[str], *leading: object
+) -> dict:
+    """The options that were set, refused unless they are what the function takes."""
+    options = {name: value for name in names if (value := getattr(args, name)) is not None}
+    try:
+        inspect.signature(function).bind(*leading, **options)
+    except TypeError as error:
+        raise ValueError(f"{args.name}: {error}") from None
+    return options
+
+
+def name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def page_of(text: str) -> Page:
+    return Page(*map(int, text.split(",")))
 
 
 def utc_time(text: str) -> datetime:
@@ -53,18 +83,6 @@ def utc_time(text: str) -> datetime:
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
 
 
-def open_source(spark: SparkSession, address: str) -> TableSource:
-    if address.startswith("jdbc:"):
-        url, _, schema = address.partition("#")
-        options = {
-            key.removeprefix(JDBC_SETTINGS): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(JDBC_SETTINGS)
-        }
-        return RelationalDatabase(spark, url, schema or None, options)
-    return ParquetFolder(spark, address) if "/" in address else Warehouse(spark, address)
-
-
 def open_target(spark: SparkSession, address: str) -> TableStore:
     if address.startswith("jdbc:"):
         return open_source(spark, address)
@@ -81,7 +99,8 @@ def open_warehouse(spark: SparkSession, database: str) -> Warehouse:
 def open_for_sql(spark: SparkSession, address: str) -> Warehouse:
     source = open_source(spark, address)
     if isinstance(source, ParquetFolder):
-        return attach_tables(Warehouse.scratch(spark), source.path, source.names())
+        addressable = [name for name in source.names() if re.fullmatch(r"\w+", name, re.ASCII)]
+        return attach_tables(Warehouse.scratch(spark), source.path, addressable)
     if not isinstance(source, Warehouse):
         raise ValueError("SQL runs over a catalog database or a folder")
     return source

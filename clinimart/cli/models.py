@@ -4,8 +4,9 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimart.cli.common import Commands, add_command, open_source
+from clinimart.cli.common import Commands, add_command
 from clinimart.models.triage import CategoryModel
+from clinimart.sources.addresses import open_source
 
 
 def add_commands(commands: Commands) -> None:

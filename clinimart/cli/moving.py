@@ -11,13 +11,16 @@ from clinimart.cli.common import (
     add_command,
     emit,
     open_for_sql,
-    open_source,
     open_target,
     open_warehouse,
+    page_of,
 )
+from clinimart.collection.validation import Tally
+from clinimart.operators.columns import map_columns
+from clinimart.sources.addresses import open_source
+from clinimart.sources.attempts import LEVELS
 from clinimart.sources.store import DEFAULT_BATCH_SIZE
-from clinimart.sync import exporting, tasks
-from clinimart.sync.importing import in_warehouse_types
+from clinimart.sync import exporting, importing, tasks
 from clinimart.sync.task_log import TaskLog
 
 
@@ -46,13 +49,24 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--columns", nargs="+")
     parser.add_argument("--mapping", type=json.loads, help='JSON such as {"old": "new"}')
     parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
-    parser.add_argument("--slice-by", help="move a full sync in ranges of this column")
-    parser.add_argument("--cuts", nargs="+", default=(), help="the borders of those ranges")
+    parser.add_argument("--slice-by", help="move the rows in ranges of this column")
+    parser.add_argument("--cuts", nargs="+", default=(), help="their borders; default: even")
     parser.add_argument("--warehouse-types", action="store_true", help="convert as for an import")
     parser.add_argument("--dry-run", action="store_true", help="show ten rows and write nothing")
 
-    add_command(commands, cancel_sync, "--name", "--warehouse")
-    add_command(commands, sync_log, "--name", "--warehouse")
+    parser = add_command(commands, cancel_sync, "--name", "--warehouse")
+    parser.add_argument("--force", action="store_true", help="its process died while publishing")
+
+    add_command(commands, sync_log, "--name", "--warehouse").add_argument("--level", choices=LEVELS)
+
+    parser = add_command(commands, sync_tasks, "--warehouse")
+    parser.add_argument("--page", type=page_of, default="1", metavar="NUMBER[,SIZE]")
+
+    parser = add_command(commands, import_typed, "--source", "--table", "--target")
+    parser.add_argument("--target-table", help="default: the source table's name")
+    parser.add_argument("--where", help="a SQL condition on the source's columns")
+    parser.add_argument("--mapping", type=json.loads, help='JSON such as {"old": "new"}')
+    parser.add_argument("--strict", action="store_true", help="load nothing if a value is bad")
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +99,7 @@ def export_sql(spark: SparkSession, args: Namespace) -> exporting.Export:
 
 
 def sync(spark: SparkSession, args: Namespace) -> DataFrame | dict:
-    """Run or retry a named copy of one table; its log is kept in the warehouse."""
+    """Run or retry the copy of one table to another; its task is kept in the warehouse."""
     task = tasks.SyncTask(
         args.name,
         open_source(spark, args.source),
@@ -96,7 +110,7 @@ def sync(spark: SparkSession, args: Namespace) -> DataFrame | dict:
         condition=args.where,
         columns=args.columns,
         mapping=args.mapping,
-        prepare=in_warehouse_types if args.warehouse_types else None,
+        prepare=importing.in_warehouse_types if args.warehouse_types else None,
         batch_size=args.batch_size,
         slice_by=args.slice_by,
         cuts=args.cuts,
@@ -106,17 +120,31 @@ def sync(spark: SparkSession, args: Namespace) -> DataFrame | dict:
     log = _log(spark, args)
     if tasks.run_sync(task, log) == "cancelled":
         raise RuntimeError(f"task {task.name} was cancelled")
-    return log.record(task.name).asDict()
+    return log.record(task.key).asDict()
 
 
 def cancel_sync(spark: SparkSession, args: Namespace) -> dict:
-    """Ask a running sync to stop."""
-    return {"task_name": args.name, "was_running": _log(spark, args).cancel(args.name)}
+    """Stop a running sync, unless it is already publishing its rows."""
+    log = _log(spark, args)
+    return {"task_name": args.name, "cancelled": log.cancel(log.find(args.name), args.force)}
 
 
 def sync_log(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List every start, step, stop and end of a sync."""
-    return _log(spark, args).entries(args.name)
+    """List every start, reuse, step, stop and end of a sync."""
+    log = _log(spark, args)
+    return log.entries(log.find(args.name), level=args.level)
+
+
+def sync_tasks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the sync tasks with their state, newest first."""
+    return _log(spark, args).tasks(args.page)
+
+
+def import_typed(spark: SparkSession, args: Namespace) -> Tally:
+    """Append rows to an existing table in its types, setting aside those that don't convert."""
+    rows = open_source(spark, args.source).scan(args.table, condition=args.where)
+    target, table = open_target(spark, args.target), args.target_table or args.table
+    return importing.import_typed(target, table, map_columns(rows, args.mapping), args.strict)
 
 
 def _log(spark: SparkSession, args: Namespace) -> TaskLog:

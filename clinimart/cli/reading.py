@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from clinimart.cli.common import (
     Commands,
     add_command,
+    given_options,
+    name_and_value,
     open_for_sql,
-    open_source,
     open_warehouse,
+    page_of,
     utc_time,
 )
 from clinimart.marts import tables
 from clinimart.operators.paging import Page
 from clinimart.reports import dashboard, departments, diseases, rankings, regions, trends
+from clinimart.sources.addresses import open_source
 from clinimart.sync import inspection
+from clinimart.sync.exporting import SERVING_PREFIX
+from clinimart.sync.reconciling import reconcile_pairs
 
 QUERY_PACKAGES = (
     "plans",
@@ -78,7 +83,7 @@ def add_commands(commands: Commands) -> None:
     for option in TEXT_OPTIONS:
         parser.add_argument("--" + option.replace("_", "-"))
     parser.add_argument("--limit", type=int)
-    parser.add_argument("--page", type=_page, metavar="NUMBER[,SIZE]")
+    parser.add_argument("--page", type=page_of, metavar="NUMBER[,SIZE]")
     parser.add_argument("--repair", action="store_const", const=True)
 
     parser = add_command(commands, query, "--data-dir")
@@ -96,7 +101,13 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--limit", type=int, default=50)
 
     add_command(commands, census, "--source").add_argument("--pattern", default="*")
-    add_command(commands, reconcile, "--source", "--target")
+    add_command(commands, unused_versions, "--warehouse")
+
+    parser = add_command(commands, reconcile, "--source", "--target")
+    parser.add_argument("--tables", nargs="+", help="default: all")
+    parser.add_argument("--prefix", default=SERVING_PREFIX, help="as given to export")
+    parser.add_argument("--pairs", nargs="+", type=name_and_value, default=[], help="SOURCE=COPY")
+    parser.add_argument("--counts-only", action="store_true", help="don't compare the contents")
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -114,14 +125,14 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a dashboard report on stored marts."""
     function, mart = REPORTS[args.name]
     marts = open_source(spark, args.database)
-    options = _given_options(function, args, [*TEXT_OPTIONS, "limit", "page", "repair"], mart)
+    options = given_options(function, args, [*TEXT_OPTIONS, "limit", "page", "repair"], mart)
     return function(marts.read(mart) if mart else marts.read, **options)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     function = ready_made_queries()[args.name]
-    options = _given_options(function, args, ["dt", "now", "limit"], spark, args.data_dir)
+    options = given_options(function, args, ["dt", "now", "limit"], spark, args.data_dir)
     return function(spark, args.data_dir, **options)
 
 
@@ -142,19 +153,14 @@ def census(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Compare the row counts of all tables in two places."""
-    return inspection.reconcile(open_source(spark, args.source), open_source(spark, args.target))
-
-
-def _given_options(function: Callable, args: Namespace, names: list[str], *leading: object) -> dict:
-    """The options that were set, refused unless they are what the function takes."""
-    options = {name: value for name in names if (value := getattr(args, name)) is not None}
-    try:
-        inspect.signature(function).bind(*leading, **options)
-    except TypeError as error:
-        raise ValueError(f"{args.name}: {error}") from None
-    return options
+    """Compare tables with their exported copies, row by row."""
+    source, target = open_source(spark, args.source), open_source(spark, args.target)
+    pairs, by_content = dict(args.pairs), not args.counts_only
+    return reconcile_pairs(source, target, args.prefix, pairs, args.tables, by_content)
 
 
-def _page(text: str) -> Page:
-    return Page(*map(int, text.split(",")))
+def unused_versions(spark: SparkSession, args: Namespace) -> dict:
+    """List the folders that replaced versions of a database's tables have left behind."""
+    warehouse = open_warehouse(spark, args.warehouse)
+    unused = {table: warehouse.unused_versions(table) for table in warehouse.names()}
+    return {table: folders for table, folders in unused.items() if folders}

@@ -9,7 +9,6 @@ from clinimart.cli.common import (
     add_command,
     add_delivery_options,
     delivery_of,
-    open_source,
     open_target,
     open_warehouse,
     utc_time,
@@ -19,6 +18,7 @@ from clinimart.marts.tables import BUILDERS, SERVICE_SUMMARIES, store_mart, stor
 from clinimart.plans import mart_refresh, trend_refresh
 from clinimart.plans.daily_run import DailyRun
 from clinimart.plans.overview_job import run_overview_job
+from clinimart.sources.addresses import open_source
 
 
 def add_commands(commands: Commands) -> None:

@@ -1,39 +1,71 @@
 """Collecting only what is new since the last run, by a high-water mark."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinimart.collection.run_log import Run, recorded_run, run_records
-from clinimart.collection.validation import RUN_NUMBER, Tally
+from clinimart.collection.validation import REASON, RUN_NUMBER, Tally, quarantine_of
 from clinimart.functions.measures import or_zero
 from clinimart.functions.names import named
+from clinimart.operators.conforming import conform, failing_column
+from clinimart.session import staged
 from clinimart.sources.warehouse import Warehouse
 
+# Rows, or a function that reads those with a condition; a database then splits just these.
+Source = DataFrame | Callable[[Column], DataFrame]
+
 
-def collect_increment(warehouse: Warehouse, source: DataFrame, field: str, table: str) -> Run:
+def collect_increment(warehouse: Warehouse, source: Source, field: str, table: str) -> Run:
     """Append the source rows whose ``field`` is above the stored mark, then advance the mark."""
     with recorded_run(warehouse, table, {"incremental_field": field}) as run:
         write_increment(warehouse, source, field, table, run)
     return run
 
 
-def write_increment(
-    warehouse: Warehouse, source: DataFrame, field: str, table: str, run: Run
-) -> None:
+def write_increment(warehouse: Warehouse, source: Source, field: str, table: str, run: Run) -> None:
     """Store a run's rows without recording it; safe to repeat.
 
     The mark is compared as a constant of the field's type, so the source skips old data itself.
     The new mark comes from the stored rows, so rows that arrive meanwhile aren't passed over.
-    Rows with a null field can't be placed against any mark and are never collected.
+    The first run to find rows takes them all. After it, rows with a null field can't be told from
+    those already taken; later runs leave them and record how many the source has.
     """
-    mark = F.lit(run.mark).cast(source.schema[field].dataType)
-    fresh = source.where(named(field).isNotNull() if run.mark is None else named(field) > mark)
-    stored = warehouse.overwrite_partition(table, fresh, run.number, RUN_NUMBER)
-    count, highest = stored.agg(F.count("*"), F.max(named(field)).cast("string")).first()
-    run.tally = Tally(accepted=count)
+    rows_where = source.where if isinstance(source, DataFrame) else source
+    value = named(field)
+    if not run.earlier_records:
+        fresh = rows_where(F.lit(True))
+    else:
+        unplaced = rows_where(value.isNull())
+        run.passed_over = unplaced.count()
+        mark = F.lit(run.mark).cast(unplaced.schema[field].dataType)
+        fresh = rows_where(value.isNotNull() if run.mark is None else value > mark)
+    taken = _store(warehouse, fresh, table, run.number)
+    total, failed, highest = taken.agg(
+        F.count("*"), F.count(REASON), F.max(value).cast("string")
+    ).first()
+    run.tally = Tally(accepted=total - failed, rejected=failed)
     run.mark = run.mark if highest is None else highest
 
 
+def _store(warehouse: Warehouse, rows: DataFrame, table: str, number: int) -> DataFrame:
+    """Write a run in the types of the table, and return its rows with their reason for rejection.
+
+    A row with a value that doesn't convert goes to quarantine with the name of that column.
+    """
+    wanted = warehouse.read(table).drop(RUN_NUMBER) if warehouse.exists(table) else rows
+    if wanted.dtypes == rows.dtypes:
+        stored = warehouse.overwrite_partition(table, rows, number, RUN_NUMBER)
+        return stored.withColumn(REASON, F.lit(None))
+    reason = failing_column(rows.schema, wanted.schema).cast("string")
+    checked = staged(rows.withColumn(REASON, reason))
+    accepted = conform(checked.where(F.col(REASON).isNull()).drop(REASON), wanted.schema)
+    for target, part in ((table, accepted), (quarantine_of(table), checked.dropna(subset=REASON))):
+        warehouse.overwrite_partition(target, part, number, RUN_NUMBER)
+    return checked
+
+
 def increment_history(warehouse: Warehouse, field: str, table: str) -> DataFrame:
     """Each completed run's marks and rows, and how many rows the table really held after it."""
     target = warehouse.read(table)

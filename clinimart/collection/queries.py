@@ -3,13 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinimart.collection import cleaning, tasks
 from clinimart.collection.files import collect_files
 from clinimart.collection.validation import FEED_REASONS, feed_rules, load_accounting
 from clinimart.defaults import NOW
-from clinimart.functions.dates import moment
 from clinimart.operators.paging import newest_records
 from clinimart.operators.ranking import latest_per_key
 from clinimart.sources.folder import load_table, table_delivery
@@ -30,17 +28,14 @@ def collection_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_accounting(warehouse, "consultations", FEED_REASONS)
 
 
-def merge_task_totals(
-    spark: SparkSession, data_dir: str, known_until: datetime = datetime(2026, 4, 1)
-) -> DataFrame:
-    """Build task totals from the earlier runs, then merge the later ones, delivered twice."""
-    warehouse = Warehouse.scratch(spark)
-    runs = load_table(spark, data_dir, "collection_runs")
-    earlier = F.col("created_at") < moment(known_until)
-    later = runs.where(~earlier | F.col("created_at").isNull())
-    for batch in (runs.where(earlier), later, later):
-        tasks.merge_runs(warehouse, batch)
-    return tasks.task_totals(warehouse)
+def registered_task_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered tasks of each type, with those that never ran or are out of step."""
+    return tasks.registered_task_summary(*_tasks_and_runs(spark, data_dir))
+
+
+def task_list(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """The newest registered tasks, each with its number of runs and its newest run."""
+    return tasks.task_list(*_tasks_and_runs(spark, data_dir), limit=limit)
 
 
 def task_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +64,7 @@ def recent_failed_runs(spark: SparkSession, data_dir: str, limit: int = 100) ->
     """The newest failed runs with their errors."""
     runs = load_table(spark, data_dir, "collection_runs")
     return newest_records(runs, "run_id", equals={"status": "failed"}, limit=limit)
+
+
+def _tasks_and_runs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [load_table(spark, data_dir, name) for name in ("collection_tasks", "collection_runs")]

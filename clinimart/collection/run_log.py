@@ -21,16 +21,34 @@ RUN_LOG = "collection_log"
 RUN_COLUMNS = """
     run_number int, status string, config_snapshot string, start_time timestamp_ntz,
     total_records bigint, success_records bigint, failed_records bigint, filtered_records bigint,
-    mark_before string, mark_after string, error_message string"""
+    passed_over_records bigint, task_total_records bigint, mark_before string, mark_after string,
+    error_message string"""
 
 
 @dataclass
 class Run:
-    """A run in progress; the job fills in its ``tally`` and moves the ``mark``."""
+    """A run in progress; the job fills in its ``tally`` and moves the ``mark``.
+
+    ``passed_over`` counts the source rows that can't be placed against the mark.
+    """
 
     number: int
     mark: str | None
+    earlier_records: int = 0
     tally: Tally = field(default_factory=Tally)
+    passed_over: int = 0
+
+    def outcome(self) -> dict[str, object]:
+        total_records = self.tally.accepted + self.tally.rejected
+        return {
+            "total_records": total_records,
+            "success_records": self.tally.accepted,
+            "failed_records": self.tally.rejected,
+            "filtered_records": self.tally.filtered,
+            "passed_over_records": self.passed_over,
+            "task_total_records": self.earlier_records + total_records,
+            "mark_after": self.mark,
+        }
 
 
 def run_records(warehouse: Warehouse, table: str) -> DataFrame:
@@ -44,7 +62,7 @@ def next_run(warehouse: Warehouse, table: str) -> Run:
     last = _journal(warehouse).last(table, completed, RUN_NUMBER)
     if last is None or last.status != "completed":
         return Run(1, None)
-    return Run(last.run_number + 1, last.mark_after)
+    return Run(last.run_number + 1, last.mark_after, last.task_total_records)
 
 
 @contextmanager
@@ -62,15 +80,7 @@ def recorded_run(warehouse: Warehouse, table: str, config: Mapping[str, object])
     except Exception as error:
         _journal(warehouse).write(table, record | {"status": "failed", "error_message": str(error)})
         raise
-    outcome = {
-        "status": "completed",
-        "total_records": run.tally.accepted + run.tally.rejected,
-        "success_records": run.tally.accepted,
-        "failed_records": run.tally.rejected,
-        "filtered_records": run.tally.filtered,
-        "mark_after": run.mark,
-    }
-    _journal(warehouse).write(table, record | outcome)
+    _journal(warehouse).write(table, record | run.outcome() | {"status": "completed"})
 
 
 def _journal(warehouse: Warehouse) -> Journal:

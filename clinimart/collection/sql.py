@@ -1,8 +1,7 @@
 """Collection results, stated in plain DuckDB SQL. The tests compare the Spark jobs with it."""
 
-from clinimart.marts.sql import DAY, VISITS
+from clinimart.marts.sql import DAY, IS_PLAIN_COST, VISITS
 
-IS_PLAIN_COST = "regexp_full_match(trim(treatment_cost, ' '), '-?[0-9]{1,8}([.][0-9]{1,2})?')"
 NEWEST_FIRST = "ORDER BY created_at DESC NULLS LAST, run_id DESC"
 
 CLEAN_CONSULTATIONS = f"""WITH {VISITS}
@@ -63,3 +62,22 @@ LATEST_TASK_RUNS = f"""
 RECENT_FAILED_RUNS = f"""
     SELECT *, row_number() OVER ({NEWEST_FIRST}) AS list_position
     FROM collection_runs WHERE status = 'failed' QUALIFY list_position <= 100"""
+
+TASKS_WITH_RUNS = f"""
+    SELECT t.*, count(run_id) AS run_count, max(run_id) FILTER (is_newest) AS last_run_id,
+           max(r.status) FILTER (is_newest) AS last_run_status
+    FROM collection_tasks t LEFT JOIN (
+        SELECT *, row_number() OVER (PARTITION BY task_id {NEWEST_FIRST}) = 1 AS is_newest
+        FROM collection_runs
+    ) r USING (task_id)
+    GROUP BY ALL"""
+
+REGISTERED_TASK_SUMMARY = f"""
+    SELECT task_type, count(*) AS total_tasks, count(*) FILTER (is_active) AS active_tasks,
+           count(*) FILTER (run_count = 0) AS never_ran,
+           count(*) FILTER (status <> last_run_status) AS out_of_step
+    FROM ({TASKS_WITH_RUNS}) GROUP BY task_type"""
+
+TASK_LIST = f"""
+    SELECT *, row_number() OVER (ORDER BY created_at DESC NULLS LAST, task_id DESC) AS list_position
+    FROM ({TASKS_WITH_RUNS}) QUALIFY list_position <= 100"""

@@ -13,13 +13,18 @@ from clinimart.arguments import in_range
 from clinimart.functions.dates import on_days
 from clinimart.functions.measures import or_zero, rounded_ratio, sums
 from clinimart.operators.joins import spread_join
+from clinimart.operators.paging import newest_records
+from clinimart.operators.ranking import latest_per_key
 from clinimart.operators.totals import stack
+from clinimart.session import checkpointed
 from clinimart.sources.ledger import BATCH, Ledger
 from clinimart.sources.warehouse import Warehouse
 
 TASK_TOTALS = "collection_task_totals"
 MERGED_RUNS = "collection_merged_runs"
 RECORD_COUNTS = ("total_records", "success_records", "failed_records")
+# Of two reports on one run, that with the later of these states holds.
+RUN_STATES = ("pending", "running", "paused", "cancelled", "failed", "completed")
 
 
 def task_summary(runs: DataFrame) -> DataFrame:
@@ -41,6 +46,39 @@ def task_summary(runs: DataFrame) -> DataFrame:
     )
 
 
+def registered_task_summary(tasks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per task type: the registered tasks, and how many are enabled, never ran or are out of step.
+
+    A task is out of step if its own status differs from that of its newest run.
+    """
+    return (
+        _with_runs(tasks, runs)
+        .groupBy("task_type")
+        .agg(
+            F.count("*").alias("total_tasks"),
+            F.count_if("is_active").alias("active_tasks"),
+            F.count_if(F.col("run_count") == 0).alias("never_ran"),
+            F.count_if(F.col("status") != F.col("last_run_status")).alias("out_of_step"),
+        )
+    )
+
+
+def task_list(
+    tasks: DataFrame,
+    runs: DataFrame,
+    status: str | None = None,
+    task_type: str | None = None,
+    datasource_id: int | None = None,
+    skip: int = 0,
+    limit: int = 100,
+) -> DataFrame:
+    """The newest registered tasks that match the filters; runs are looked up for them alone."""
+    filters = {"status": status, "task_type": task_type, "datasource_id": datasource_id}
+    shown = checkpointed(newest_records(tasks, "task_id", equals=filters, skip=skip, limit=limit))
+    listed = _with_runs(shown, runs.join(shown, "task_id", "left_semi"))
+    return listed.select(*listed.drop("list_position").columns, "list_position")
+
+
 def daily_run_counts(runs: DataFrame, today: date, days: int = 7) -> DataFrame:
     """Runs started on each of the ``days`` before today, including days without any."""
     first, last = today - timedelta(in_range("days", days, 1)), today - timedelta(1)
@@ -90,22 +128,21 @@ def run_details(runs: DataFrame, datasources: DataFrame, users: DataFrame) -> Da
 def merge_runs(warehouse: Warehouse, runs: DataFrame) -> None:
     """Add runs to the stored totals of their tasks. A run counts once, however often it is sent.
 
-    The new runs are first noted in a ledger, under the batch number after the last one in the
-    totals. Swapping the totals commits that number, so a stop at any point is harmless.
+    A run that comes again in a later state updates its task, and adds its records when it first
+    completes. These changes are first noted in a ledger, under the batch number after the last one
+    in the totals. Swapping the totals commits that number, so a stop at any point is harmless.
     """
     stored = [warehouse.read(TASK_TOTALS)] if warehouse.exists(TASK_TOTALS) else []
-    committed = stored[0].agg(or_zero(F.max(BATCH))).first()[0] if stored else 0
-    noted = runs.select(
-        "run_id", "task_id", "task_name", "status", "start_time", "created_at", *RECORD_COUNTS
-    )
-    fresh = Ledger(warehouse, MERGED_RUNS).write_unseen(committed + 1, noted, "run_id")
+    batch_id = (stored[0].agg(or_zero(F.max(BATCH))).first()[0] if stored else 0) + 1
+    ledger = Ledger(warehouse, MERGED_RUNS, "run_id")
+    fresh = ledger.write(batch_id, _advanced(runs, ledger.known(batch_id, runs)))
     completed = F.col("status") == "completed"
     additions = fresh.select(
         "task_id",
-        _by_age("task_name", "status").alias("newest_run"),
+        _by_age("stage", "task_name", "status").alias("newest_run"),
         F.col("start_time").alias("last_run_at"),
         BATCH,
-        F.lit(1).alias("run_count"),
+        F.col("is_new").cast("int").alias("run_count"),
         *[or_zero(F.when(completed, F.col(name))).alias(name) for name in RECORD_COUNTS],
     )
     latest = [F.max(name).alias(name) for name in ("newest_run", "last_run_at", BATCH)]
@@ -126,5 +163,31 @@ def task_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _with_runs(tasks: DataFrame, runs: DataFrame) -> DataFrame:
+    newest = F.max(_by_age("status"))
+    per_task = runs.groupBy("task_id").agg(
+        F.count("*").alias("run_count"),
+        newest["run_id"].alias("last_run_id"),
+        newest["status"].alias("last_run_status"),
+    )
+    return tasks.join(per_task, "task_id", "left").fillna({"run_count": 0})
+
+
+def _advanced(runs: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Each run in its latest state, if that is later than any in which it was merged before."""
+    stage = or_zero(F.array_position(F.lit(list(RUN_STATES)), F.col("status"))).alias("stage")
+    noted = ("run_id", "task_id", "task_name", "status", "start_time", "created_at", *RECORD_COUNTS)
+    latest = latest_per_key(runs.select(*noted, stage), ["run_id"], ["stage"])
+    if known is None:
+        return latest.withColumn("is_new", F.lit(True))
+    merged = known.groupBy("run_id").agg(F.max("stage").alias("merged_stage"))
+    return (
+        latest.join(merged, "run_id", "left")
+        .withColumn("is_new", F.col("merged_stage").isNull())
+        .where(F.col("is_new") | (F.col("stage") > F.col("merged_stage")))
+        .drop("merged_stage")
+    )
+
+
 def _by_age(*carried: str) -> Column:
     return F.struct("created_at", "run_id", *carried)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from clinimart.functions.text import contains_any_case, equals_any_case
 
 
-def is_login_like() -> Column:
-    """Anything about logging in: attempts, successes, failures and new-device notices."""
-    return contains_any_case("action_type", "login")
+def is_login_like(condition: str | None = None) -> Column:
+    """Attempts, successes, failures and new-device notices, unless a SQL condition says what."""
+    return F.expr(condition) if condition else contains_any_case("action_type", "login")
 
 
 def is_login_attempt() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinimart.functions.dates import within_last
 from clinimart.functions.measures import finite_or_zero, or_zero
+from clinimart.operators.columns import where_equal
 from clinimart.operators.paging import newest_records
 
 ENTITY = ("entity_kind", "entity_id")
@@ -51,9 +52,15 @@ def resource_usage(
     )
 
 
-def metric_history(samples: DataFrame, limit: int = 100) -> DataFrame:
-    """The newest samples of every entity; position 1 is its current reading."""
-    return newest_records(samples, "sample_id", "sampled_at", per=ENTITY, limit=limit).select(
+def metric_history(
+    samples: DataFrame,
+    limit: int = 100,
+    entity_kind: str | None = None,
+    entity_id: int | None = None,
+) -> DataFrame:
+    """The newest samples of every entity, or of one; position 1 is its current reading."""
+    chosen = where_equal(samples, dict(zip(ENTITY, [entity_kind, entity_id])))
+    return newest_records(chosen, "sample_id", "sampled_at", per=ENTITY, limit=limit).select(
         *ENTITY,
         "list_position",
         "sample_id",

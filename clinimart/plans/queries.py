@@ -1,19 +1,16 @@
 """The warehouse jobs, ready to run over a folder of tables into new scratch warehouses."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinimart.defaults import NIGHTLY_RUN_TIME, SNAPSHOT_DT
 from clinimart.marts.snapshot import Snapshot
 from clinimart.marts.tables import store_summaries
-from clinimart.plans import trend_refresh
 from clinimart.plans.daily_run import DailyRun
 from clinimart.plans.mart_refresh import refresh_marts
 from clinimart.plans.overview_job import run_overview_job
-from clinimart.sources.folder import ParquetFolder, load_table, table_delivery
+from clinimart.sources.folder import ParquetFolder, table_delivery
 from clinimart.sources.warehouse import Warehouse
 
 
@@ -33,21 +30,6 @@ def full_mart_refresh(
     return refresh_marts(ParquetFolder(spark, data_dir), Warehouse.scratch(spark), dt, run_time)
 
 
-def incremental_trend_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    daily_loads: Sequence[str] = ("20260411", "20260412", "20260412"),
-) -> DataFrame:
-    """Build the trend from the history, merge the daily loads one by one, then catch up."""
-    warehouse, feed = Warehouse.scratch(spark), load_table(spark, data_dir, "consultations")
-    in_history = F.col("dt") < min(daily_loads)
-    trend_refresh.merge_loads(warehouse, feed.where(in_history))
-    for dt in daily_loads:
-        trend_refresh.merge_load(warehouse, feed, dt)
-    trend_refresh.merge_loads(warehouse, feed.where(~in_history & ~F.col("dt").isin(*daily_loads)))
-    return trend_refresh.current_trend(warehouse)
-
-
 def daily_warehouse_run(spark: SparkSession, data_dir: str, dt: str = SNAPSHOT_DT) -> DataFrame:
     """Take the feed's files all the way to the served hospital mart, and count every stage."""
     return DailyRun(

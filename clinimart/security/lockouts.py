@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from clinimart.functions.audit import is_login_failure, is_login_success
 from clinimart.functions.dates import seconds_between
+from clinimart.functions.names import ColumnLike
 from clinimart.functions.text import not_empty
+from clinimart.operators.joins import shuffle_partitions
 from clinimart.operators.ranking import BLOCK, sorted_blocks
 from clinimart.security import episodes
 from clinimart.security.episodes import LockoutPolicy
@@ -22,6 +24,7 @@ from clinimart.security.episodes import LockoutPolicy
 cloudpickle.register_pickle_by_value(episodes)
 
 DEFAULT_POLICY = LockoutPolicy()
+MAX_BLOCK_ROWS = 2_000_000
 OUTCOME_COLUMNS = ("log_id", "username", "ip_address", "created_at", "failed")
 SUMMARY_COLUMNS = """
     username string, next_block int, times array<bigint>, failed array<boolean>,
@@ -46,6 +49,7 @@ def replay(
     Also adds the ``attempts`` counted, the ``retry_delay`` in seconds, ``locked_until``, and
     ``episode_at``, the time since which the account's counter has been running.
     """
+    blocks = blocks or _block_count(outcomes)
     ordered = sorted_blocks(outcomes, ["username", "created_at", "log_id"], blocks)
     entry_states = _states_at_borders(ordered, policy)
     time = outcomes.schema["created_at"].dataType.simpleString()
@@ -81,14 +85,24 @@ def replay(
 
 def locks_of(verdicts: DataFrame) -> DataFrame:
     """One row per lock, named by the failure that triggered it."""
-    return verdicts.where(F.col("verdict") == "locked").select(
+    return verdicts.where(F.col("verdict") == "locked").select(lock_columns())
+
+
+def lock_columns() -> list[ColumnLike]:
+    return [
         "log_id",
         "username",
         "ip_address",
         F.col("episode_at").alias("first_failure_at"),
         F.col("created_at").alias("locked_at"),
         "locked_until",
-    )
+    ]
+
+
+def _block_count(outcomes: DataFrame) -> int | None:
+    """Enough blocks for each to fit a task's memory; None if Spark's own choice is enough."""
+    needed = outcomes.count() // MAX_BLOCK_ROWS + 1
+    return needed if needed > shuffle_partitions(outcomes.sparkSession) else None
 
 
 def _states_at_borders(ordered: DataFrame, policy: LockoutPolicy) -> dict[int, list[int]]:

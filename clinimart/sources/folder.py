@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimart.paths import list_folder, path_exists
+from clinimart.paths import absolute_path, list_folder, path_exists
 from clinimart.sources.deliveries import Delivery
 from clinimart.sources.schemas import TABLE_COLUMNS, schema_of
 from clinimart.sources.store import MissingTable, TableSource
@@ -43,6 +43,10 @@ class ParquetFolder(TableSource):
     spark: SparkSession
     path: str
 
+    @property
+    def address(self) -> str:
+        return absolute_path(self.spark, self.path)
+
     def names(self) -> list[str]:
         stored = list_folder(self.spark, self.path)
         return sorted(name.removesuffix(SUFFIX) for name in stored if name.endswith(SUFFIX))

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from clinimart.functions.dates import moment
 from clinimart.functions.names import ColumnLike
-from clinimart.paths import unique_name
+from clinimart.operators.columns import where_equal
 from clinimart.sources.warehouse import Warehouse
 
-PARTITIONS = ("task_name", "write_id")
+PARTITIONS = ("task_name", "token")
+ENTRIES = "entries"
 
 
 def records(spark: SparkSession, columns: str, entries: list[Mapping[str, object]]) -> DataFrame:
@@ -38,27 +39,26 @@ class Journal:
     columns: str
 
     def write(self, task_name: str, *entries: Mapping[str, object]) -> None:
-        """Each write gets a partition of its own, so several processes can share a journal."""
-        stamp = {
-            "task_name": task_name,
-            "write_id": unique_name("write"),
-            "created_at": datetime.now(UTC).replace(tzinfo=None),
-        }
+        """Add entries to the task's partition; several processes can share a journal."""
+        stamp = {"created_at": datetime.now(UTC).replace(tzinfo=None)}
         rows = self._rows([{**entry, **stamp} for entry in entries])
-        self.warehouse.overwrite_partitions(self.table, rows, *PARTITIONS)
+        self.warehouse.define(self.table, rows.schema, PARTITIONS)
+        self.warehouse.add_to_partition(self.table, rows, _partition(task_name, ENTRIES))
 
     def claim(self, task_name: str, token: str) -> bool:
         """Take a token that only one process can ever get."""
-        self.warehouse.define(self.table, self._rows([]).schema, PARTITIONS, "dynamic")
-        return self.warehouse.claim_partition(self.table, dict(zip(PARTITIONS, [task_name, token])))
+        self.warehouse.define(self.table, self._rows([]).schema, PARTITIONS)
+        return self.warehouse.claim_partition(self.table, _partition(task_name, token))
 
     def is_claimed(self, task_name: str, token: str) -> bool:
-        return self.warehouse.has_partition(self.table, dict(zip(PARTITIONS, [task_name, token])))
+        return self.warehouse.has_partition(self.table, _partition(task_name, token))
 
-    def entries(self, task_name: str) -> DataFrame:
+    def entries(self, task_name: str | None = None) -> DataFrame:
+        """The entries of one task, or of all."""
         if not self.warehouse.exists(self.table):
-            return self._rows([])
-        return self.warehouse.read(self.table).where(F.col("task_name") == task_name)
+            return self._rows([]).drop("token")
+        stored = self.warehouse.read(self.table)
+        return where_equal(stored, _partition(task_name, ENTRIES)).drop("token")
 
     def last(self, task_name: str, *order: ColumnLike) -> Row | None:
         """The task's entry that is greatest in ``order``."""
@@ -67,5 +67,9 @@ class Journal:
         return self.entries(task_name).orderBy(*[F.desc(part) for part in order]).first()
 
     def _rows(self, entries: list[Mapping[str, object]]) -> DataFrame:
-        columns = f"{self.columns}, created_at timestamp_ntz, task_name string, write_id string"
+        columns = f"{self.columns}, created_at timestamp_ntz, task_name string, token string"
         return records(self.warehouse.spark, columns, entries)
+
+
+def _partition(task_name: str | None, token: str) -> dict[str, str]:
+    return dict(zip(PARTITIONS, [task_name, token]))

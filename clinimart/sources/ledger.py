@@ -1,61 +1,146 @@
-"""A table that grows batch by batch and serves as the memory of an incremental job.
+"""Rows that accumulate batch by batch and serve as the memory of an incremental job.
 
-Every batch owns one partition. A batch that is run again sees only the batches before it and
-replaces its own partition, so it has the same effect however often it was interrupted.
+The latest batches each own one of a fixed number of partitions of ``<table>_recent``. A batch that
+is run again sees only the batches before it and replaces its own partition, so it has the same
+effect however often it was interrupted. Before those partitions are used again, their rows are
+appended to ``<table>_history``, which is partitioned by ranges of the key. A batch reads only the
+ranges that it touches there. The view ``<table>`` shows every row once.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinimart.functions.names import quoted
+from clinimart.session import checkpointed
 from clinimart.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
+SLOT = "slot"
+SEGMENT = "segment"
+RECENT_BATCHES = 64
 MAX_BROADCAST_KEYS = 2_000_000
+IDS_PER_RANGE_BITS = 20
+ID_SEGMENTS = 4096
+
+
+def id_range(key: Column) -> Column:
+    """Ranges of about a million ids, which take turns among a fixed number of partitions."""
+    return F.pmod(F.shiftright(key, IDS_PER_RANGE_BITS), F.lit(ID_SEGMENTS)).cast("int")
+
+
+def event_day(key: Column) -> Column:
+    return F.unix_date(F.to_date(key))
 
 
 @dataclass(frozen=True)
 class Ledger:
+    """Files are sorted by ``key``, an id or a time, and ``segment`` gives its range."""
+
     warehouse: Warehouse
     table: str
+    key: str
+    segment: Callable[[Column], Column] = id_range
 
-    def read(self) -> DataFrame:
-        return self.warehouse.read(self.table)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or at least those in the ranges of the keys of ``near``."""
+        recent = self.warehouse.read(self._recent).drop(SLOT)
+        if not self.has_history():
+            return recent
+        older = self._history_near(near).where(~F.col(BATCH).isin(self._recent_batches()))
+        return recent.unionByName(older)
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The rows of all earlier batches, or None if there are none."""
-        if not self.warehouse.exists(self.table):
+    def before(self, batch_id: int, near: DataFrame | None = None) -> DataFrame | None:
+        """Like :meth:`read`, for the earlier batches; None if there are none."""
+        recent = self._batches_up_to(batch_id)
+        if not any(number < batch_id for number in recent) and not self.has_history():
             return None
-        stored = [int(value) for value in self.warehouse.partition_values(self.table)]
-        if any(number > batch_id for number in stored):
-            raise RuntimeError(f"table {self.table} is ahead of batch {batch_id}: progress is lost")
-        if not any(number < batch_id for number in stored):
-            return None
-        return self.read().where(F.col(BATCH) < batch_id)
+        return self.read(near).where(F.col(BATCH) < batch_id)
 
-    def write(self, batch_id: int, rows: DataFrame, sort_by: str) -> DataFrame:
-        """Store the batch and return it as stored.
+    def known(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
+        """Earlier rows among which are all those with a key of ``rows``.
 
-        Files are sorted, so that later range filters on that column skip most of them.
+        A batch that is counted and found small is broadcast to them, so the history isn't
+        shuffled; a larger one is left to the caller's join.
         """
+        if (earlier := self.before(batch_id, rows)) is None:
+            return None
+        size, low, high = rows.agg(F.count("*"), F.min(self.key), F.max(self.key)).first()
+        earlier = earlier.where(F.col(self.key).between(low, high))
+        if size > MAX_BROADCAST_KEYS:
+            return earlier
+        return earlier.join(F.broadcast(rows.select(self.key)), self.key, "left_semi")
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the batch and return it as stored. Earlier reads must not be used after this."""
+        slot, recent = batch_id % RECENT_BATCHES, self._batches_up_to(batch_id)
+        if self.warehouse.exists(self._recent):
+            # The rows may come from the table that they are about to change.
+            rows = checkpointed(rows)
+        if recent and max(recent) < batch_id - slot:
+            self._move_to_history(recent)
         numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        self.warehouse.overwrite_partitions(
-            self.table, numbered.sortWithinPartitions(BATCH, sort_by), BATCH
+        stored = self.warehouse.overwrite_partition(
+            self._recent, numbered.sortWithinPartitions(BATCH, self.key), slot, SLOT, [BATCH]
+        ).drop(SLOT)
+        if not self.warehouse.exists(self.table):
+            self._define_history_and_view(stored)
+        return stored
+
+    def write_unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store one row for each key that no earlier batch had, and return those rows."""
+        unseen = rows.dropDuplicates([self.key])
+        if (seen := self.known(batch_id, rows)) is not None:
+            unseen = unseen.join(seen, self.key, "left_anti")
+        return self.write(batch_id, unseen)
+
+    def has_history(self) -> bool:
+        return bool(self.warehouse.partition_values(self._history, SEGMENT))
+
+    def _move_to_history(self, batches: list[int]) -> None:
+        """Append whatever an interrupted move hasn't brought over yet."""
+        rows = self.warehouse.read(self._recent).drop(SLOT)
+        moved = self._history_near(rows).where(F.col(BATCH) >= min(batches))
+        missing = self._with_segment(rows.exceptAll(moved)).hint("rebalance", SEGMENT)
+        self.warehouse.append(self._history, missing.sortWithinPartitions(SEGMENT, self.key))
+
+    def _history_near(self, near: DataFrame | None) -> DataFrame:
+        history = self.warehouse.read(self._history)
+        if near is not None:
+            touched = self._with_segment(near).agg(F.collect_set(SEGMENT)).first()[0]
+            history = history.where(F.col(SEGMENT).isin(touched))
+        return history.drop(SEGMENT)
+
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SEGMENT, self.segment(F.col(self.key)))
+
+    def _recent_batches(self) -> list[int]:
+        return list(map(int, self.warehouse.partition_values(self._recent, BATCH)))
+
+    def _batches_up_to(self, batch_id: int) -> list[int]:
+        recent = self._recent_batches()
+        if any(number > batch_id for number in recent):
+            raise RuntimeError(f"table {self.table} is ahead of batch {batch_id}: progress is lost")
+        return recent
+
+    def _define_history_and_view(self, rows: DataFrame) -> None:
+        self.warehouse.define(self._history, self._with_segment(rows).schema, [SEGMENT])
+        view, recent, history = map(quoted, [self.table, self._recent, self._history])
+        columns = ", ".join(map(quoted, rows.columns))
+        self.warehouse.sql(
+            f"""CREATE VIEW {view} AS
+            SELECT {columns} FROM {recent}
+            UNION ALL
+            SELECT {columns} FROM {history}
+            WHERE coalesce({BATCH} < (SELECT min({BATCH}) FROM {recent}), true)"""
         )
-        return self.read().where(F.col(BATCH) == batch_id)
 
-    def write_unseen(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-        """Store one row for each integer key that no earlier batch had, and return those rows.
+    @property
+    def _recent(self) -> str:
+        return f"{self.table}_recent"
 
-        Only stored keys within the batch's range are read. A batch that is counted and found
-        small is broadcast to them, so the history isn't shuffled; a larger one is joined.
-        """
-        unseen = rows.dropDuplicates([key])
-        if (earlier := self.before(batch_id)) is not None:
-            size, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-            seen = earlier.where(F.col(key).between(low, high)).select(key)
-            if size <= MAX_BROADCAST_KEYS:
-                seen = seen.join(F.broadcast(rows.select(key)), key, "left_semi")
-            unseen = unseen.join(seen, key, "left_anti")
-        return self.write(batch_id, unseen, key)
+    @property
+    def _history(self) -> str:
+        return f"{self.table}_history"

@@ -4,18 +4,20 @@ Rows move between the executors and the database directly. Column types and most
 from Spark's JDBC dialects, so any database with a dialect works.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinimart.functions.conversions import NESTED_TYPES, as_text
 from clinimart.functions.names import named, quoted
+from clinimart.operators.ranges import cut_column, even_cuts, in_ranges
+from clinimart.operators.totals import stack
 from clinimart.paths import unique_name
 from clinimart.session import staged
 from clinimart.sources.store import DEFAULT_BATCH_SIZE, CountMismatch, MissingTable, TableStore
@@ -31,7 +33,8 @@ class RelationalDatabase(TableStore):
 
     ``options`` are further JDBC options, such as user and password. ``connections`` bounds how
     many tasks use the database at once. ``column_types`` overrides the dialect's choice for
-    columns of new tables.
+    columns of new tables. ``split_by`` names, per table, the number, time or text column by which
+    it is read in parallel; by default that is its first integer column, else a time or a number.
     """
 
     spark: SparkSession
@@ -42,6 +45,12 @@ class RelationalDatabase(TableStore):
     batch_size: int = DEFAULT_BATCH_SIZE
     text_length: int | None = None
     column_types: Mapping[str, str] = field(default_factory=dict)
+    split_by: Mapping[str, str] = field(default_factory=dict)
+    before_publish: Callable[[], object] | None = field(default=None, repr=False, compare=False)
+
+    @property
+    def address(self) -> str:
+        return f"{self.url}#{self.schema or ''}"
 
     def tuned(self, batch_size: int | None = None, text_length: int | None = None) -> Self:
         return replace(
@@ -64,23 +73,33 @@ class RelationalDatabase(TableStore):
         return self.spark.table(self._qualified(table)).count()
 
     def read(self, table: str) -> DataFrame:
-        """Read in parallel, split on the first integer column, which is usually the key."""
+        return self._filtered(table, F.lit(True))
+
+    def _filtered(self, table: str, condition: Column) -> DataFrame:
+        """Read in parallel, in ranges that span just the rows which match the condition."""
         name = self._qualified(table)
-        whole = self.spark.table(name)
-        key = next((column for column, kind in whole.dtypes if kind in ("int", "bigint")), None)
-        low, high = whole.agg(F.min(named(key)), F.max(named(key))).first() if key else (None, None)
+        rows = self.spark.table(name).where(condition)
+        key = self.split_by.get(table) or cut_column(rows.schema)
+        if key is None:
+            return rows
+        if not isinstance(rows.schema[key].dataType, T.IntegralType):
+            return stack(in_ranges(rows, key, even_cuts(rows, key, self.connections)))
+        low, high = rows.agg(F.min(named(key)), F.max(named(key))).first()
         if low is None:
-            return whole
-        return self.spark.read.options(
-            partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-        ).table(name)
+            return rows
+        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high}
+        reader = self.spark.read.options(**ranges, numPartitions=self.connections)
+        return reader.table(name).where(condition)
 
     def recreate(self, table: str, rows: DataFrame) -> None:
+        """Complete the new table under another name, and rename it when it is ready."""
         with self._uploaded(rows) as upload:
-            if self.exists(table):
-                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
-            self._create(table, self._declarations(rows.schema))
-            self._move_in(upload, table, rows.columns)
+            if not self.text_length and not self.column_types:
+                self._take_over(upload, table)
+                return
+            with self._temporary(self._declarations(rows.schema)) as declared:
+                self._move_in(upload, declared, rows.columns)
+                self._take_over(declared, table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         with self._uploaded(rows) as upload:
@@ -106,9 +125,8 @@ class RelationalDatabase(TableStore):
             for item in rows.schema
             if isinstance(item.dataType, TYPES_SENT_AS_TEXT)
         }
-        frozen, upload = staged(rows.withColumns(texts)), unique_name("upload")
-        self._create(upload, frozen.schema.toDDL())
-        try:
+        frozen = staged(rows.withColumns(texts))
+        with self._temporary(frozen.schema.toDDL()) as upload:
             expected = frozen.count()
             for _ in range(UPLOAD_ATTEMPTS):
                 self._send(frozen, upload)
@@ -116,28 +134,61 @@ class RelationalDatabase(TableStore):
                     break
             else:
                 raise CountMismatch(f"the database didn't receive exactly {expected} rows")
+            self._may_publish()
             yield upload
+
+    @contextmanager
+    def _temporary(self, columns: str) -> Iterator[str]:
+        table = unique_name("upload")
+        self._create(table, columns)
+        try:
+            yield table
         finally:
-            self.spark.sql(f"DROP TABLE {self._qualified(upload)}")
+            if self.exists(table):
+                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
 
     def _send(self, rows: DataFrame, upload: str) -> None:
         rows.coalesce(self.connections).writeTo(self._qualified(upload)).overwrite(F.lit(True))
 
     def _move_in(self, upload: str, table: str, columns: list[str], clear: bool = False) -> None:
         """Fill the table in one transaction, so that dashboards never see half a load."""
+        target, names = self._in_sql(self._stored_name(table)), ", ".join(map(self._quote, columns))
+        fill = f"INSERT INTO {target} ({names}) SELECT {names} FROM {self._in_sql(upload)}"
+        self._in_one_transaction([f"DELETE FROM {target}", fill] if clear else [fill])
+
+    def _take_over(self, finished: str, table: str) -> None:
+        """Give a finished table the name of another, which is dropped only after that."""
+        retired = unique_name("retired")
+        renames = [(self._stored_name(table), retired)] if self.exists(table) else []
+        drops = [f"DROP TABLE {self._in_sql(retired)}"] if renames else []
+        renames.append((finished, table))
+        if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")):
+            # These commit every definition at once, but can rename several tables together.
+            pairs = ", ".join(f"{self._in_sql(old)} TO {self._in_sql(new)}" for old, new in renames)
+            steps = [f"RENAME TABLE {pairs}"]
+        else:
+            is_derby = self.url.startswith("jdbc:derby")
+            form = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+            steps = [form.format(self._in_sql(old), self._quote(new)) for old, new in renames]
+        self._in_one_transaction([*steps, *drops])
+
+    def _quote(self, name: str) -> str:
+        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.url).quoteIdentifier(name)
+
+    def _in_sql(self, table: str) -> str:
+        """A table's name in the database's own SQL."""
+        return ".".join(map(self._quote, [self.schema, table] if self.schema else [table]))
+
+    def _in_one_transaction(self, statements: list[str]) -> None:
         jvm = self.spark._jvm
-        quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        prefix = f"{quote(self.schema)}." if self.schema else ""
-        target, names = prefix + quote(self._stored_name(table)), ", ".join(map(quote, columns))
-        fill = f"INSERT INTO {target} ({names}) SELECT {names} FROM {prefix}{quote(upload)}"
-
         properties = jvm.java.util.Properties()
         for key, value in self.options.items():
             properties.setProperty(key, value)
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in [f"DELETE FROM {target}", fill] if clear else [fill]:
+                for statement in statements:
                     connection.createStatement().execute(statement)
                 connection.commit()
             except Exception:

@@ -1,11 +1,14 @@
 """What jobs need from a place that holds tables, so that they run against any of them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from fnmatch import fnmatchcase
+from functools import reduce
+from operator import and_
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -28,6 +31,11 @@ class TableSource(ABC):
 
     spark: SparkSession
 
+    @property
+    @abstractmethod
+    def address(self) -> str:
+        """What tells this place from others. A URL can hold a password: don't store or show it."""
+
     @abstractmethod
     def names(self) -> list[str]:
         """All table names, sorted."""
@@ -54,23 +62,32 @@ class TableSource(ABC):
         self,
         table: str,
         columns: Sequence[str] | None = None,
-        condition: str | None = None,
+        condition: str | Column | None = None,
         dt: str | None = None,
     ) -> DataFrame:
         """Chosen columns of the rows that match a SQL condition and a snapshot, all optional.
 
         Spark pushes the choice down to the files or the database.
         """
-        rows = self.read(table)
-        if dt:
-            rows = rows.where(F.col("dt") == dt)
-        if condition and condition.strip():
-            rows = rows.where(condition)
+        filters = [F.col("dt") == dt] if dt else []
+        if isinstance(condition, Column):
+            filters.append(condition)
+        elif condition and condition.strip():
+            filters.append(F.expr(condition))
+        rows = self._filtered(table, reduce(and_, filters)) if filters else self.read(table)
         return rows.select([named(name) for name in columns]) if columns else rows
 
+    def _filtered(self, table: str, condition: Column) -> DataFrame:
+        return self.read(table).where(condition)
+
 
 class TableStore(TableSource):
-    """Tables that can also be written. Rows must already have the columns of their table."""
+    """Tables that can also be written. Rows must already have the columns of their table.
+
+    Old rows are given up only once the new ones are complete.
+    """
+
+    before_publish: Callable[[], object] | None
 
     @abstractmethod
     def recreate(self, table: str, rows: DataFrame) -> None:
@@ -91,3 +108,11 @@ class TableStore(TableSource):
     def tuned(self, batch_size: int | None = None, text_length: int | None = None) -> Self:
         """This store with another insert size or text column width, where it has such limits."""
         return self
+
+    def guarded(self, before_publish: Callable[[], object]) -> Self:
+        """This store with a check, which may raise, between writing rows and showing them."""
+        return replace(self, before_publish=before_publish)
+
+    def _may_publish(self) -> None:
+        if self.before_publish:
+            self.before_publish()

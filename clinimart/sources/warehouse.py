@@ -2,8 +2,12 @@
 
 import re
 import threading
-from collections.abc import Sequence
+import time
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
+from hashlib import sha256
 from typing import Self
 from urllib.parse import unquote
 
@@ -14,21 +18,34 @@ from pyspark.sql.types import StructField, StructType
 
 from clinimart.functions.names import named, quoted
 from clinimart.operators.conforming import require_schema
-from clinimart.paths import absolute_path, own_folder, path_exists, remove_own_folder
+from clinimart.paths import (
+    absolute_path,
+    hand_over_files,
+    list_folder,
+    own_folder,
+    path_exists,
+    remove_own_folder,
+)
 from clinimart.session import scratch_folder, staged, when_scratch_clears
 from clinimart.sources.store import MissingTable, TableStore
 
 VERSIONS_FOLDER = "_versions"
-KEPT_VERSIONS = 20
+DEFAULT_RETENTION = timedelta(hours=24)
 
 _current_database_lock = threading.Lock()
+_versions_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Warehouse(TableStore):
+    """``retention`` is how long a replaced version of a table stays for queries that read it."""
+
     spark: SparkSession
     database: str
-    _versions: dict[str, list[str]] = field(default_factory=dict, repr=False, compare=False)
+    retention: timedelta = field(default=DEFAULT_RETENTION, compare=False)
+    before_publish: Callable[[], object] | None = field(default=None, repr=False, compare=False)
+    _current: dict[str, str] = field(default_factory=dict, repr=False, compare=False)
+    _superseded: deque[tuple[float, str]] = field(default_factory=deque, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, database: str, location: str | None = None) -> Self:
@@ -49,6 +66,10 @@ class Warehouse(TableStore):
         when_scratch_clears(spark.sql, f"DROP DATABASE IF EXISTS {quoted(database)} CASCADE")
         return cls.create(spark, database, folder)
 
+    @property
+    def address(self) -> str:
+        return self.database.lower()
+
     @property
     def location(self) -> str:
         uri = self.spark.catalog.getDatabase(quoted(self.database)).locationUri
@@ -112,20 +133,30 @@ class Warehouse(TableStore):
         )
 
     def recreate(self, table: str, rows: DataFrame) -> None:
-        details = self._details(table) if self.exists(table) else {}
-        if f"/{VERSIONS_FOLDER}/" in details.get("Location", ""):
-            # Spark replaces a table only in the folder that it gave it.
-            rows = staged(rows)
-            self._point_at(table, f"{self.location}/{table.lower()}")
-        rows.write.saveAsTable(self._qualified(table), format="parquet", mode="overwrite")
+        version = self._written(table, rows)
+        if self.exists(table):
+            if not self._can_swap(table) or self.read(table).dtypes != rows.dtypes:
+                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+        self.define(table, rows.schema)
+        self._publish(table, version, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._in_table_order(table, rows).write.insertInto(self._qualified(table))
+        rows = self._in_table_order(table, rows)
+        if self.before_publish:
+            rows = staged(rows)
+            self._may_publish()
+        rows.write.insertInto(self._qualified(table))
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
+        """A partitioned table can't be swapped, so its new rows are staged and then copied in."""
+        if self._can_swap(table):
+            self.swap(table, rows)
+            return
         if self._overwrites_by_partition(table):
             raise ValueError(f"overwriting {table} in dynamic mode would leave old partitions")
-        self._in_table_order(table, rows).write.insertInto(self._qualified(table), overwrite=True)
+        rows = staged(self._in_table_order(table, rows))
+        self._may_publish()
+        rows.write.insertInto(self._qualified(table), overwrite=True)
 
     def add_columns(self, table: str, fields: Sequence[StructField]) -> None:
         columns = StructType(list(fields)).toNullable().toDDL()
@@ -167,27 +198,29 @@ class Warehouse(TableStore):
         """Replace all rows at once: readers see the old table or the new one, never a mix.
 
         The rows, which may come from the table itself, go to a new folder, and one catalog
-        update points the table there. Earlier versions stay for queries that still read them;
-        a long-running job, such as a stream, keeps only the latest of those it wrote itself.
+        update points the table there. A long-running job, such as a stream, removes the versions
+        it wrote itself once they have been superseded for the ``retention`` time.
         """
-        version = self.new_folder(table)
-        if not self.exists(table):
-            rows.write.parquet(version)
-            self.attach(table, version, rows.schema)
-            return
-        details = self._details(table)
-        if details.get("Provider") != "parquet" or "# Partition Information" in details:
-            raise ValueError(f"table {table} must be an unpartitioned Parquet table")
-        self._in_table_order(table, rows).write.parquet(version)
-        self._point_at(table, version)
-        written = self._versions.setdefault(table, [])
-        written.append(version)
-        if len(written) > KEPT_VERSIONS:
-            remove_own_folder(self.spark, written.pop(0))
+        if self.exists(table):
+            if not self._can_swap(table):
+                raise ValueError(f"table {table} must be an unpartitioned Parquet table")
+            rows = self._in_table_order(table, rows)
+        self._publish(table, self._written(table, rows), rows.schema)
+
+    def unused_versions(self, table: str) -> list[str]:
+        """The folders of a swapped table that it doesn't point at, left by any process.
+
+        They may be removed once no query reads them and no job is replacing the table.
+        """
+        if not self._can_swap(table):
+            return []
+        current, parent = self._details(table)["Location"], self._versions_of(table)
+        names = list_folder(self.spark, parent)
+        return [f"{parent}/{name}" for name in names if not current.endswith(name)]
 
     def new_folder(self, table: str) -> str:
         """An unused path in the database for files that are to become part of a table."""
-        return own_folder(f"{self.location}/{VERSIONS_FOLDER}/{table}", "version")
+        return own_folder(self._versions_of(table), "version")
 
     def attach_partition(
         self, table: str, schema: StructType, path: str, value: int, partition: str
@@ -200,6 +233,15 @@ class Warehouse(TableStore):
         self.spark.sql(f"{alter} ADD IF NOT EXISTS {spec} LOCATION :path", values)
         self.spark.sql(f"{alter} {spec} SET LOCATION :path", values)
 
+    def add_to_partition(self, table: str, rows: DataFrame, values: dict[str, str]) -> None:
+        """Append to one partition in a way that several processes can use at the same time."""
+        name = sha256(repr(values).encode()).hexdigest()
+        home, draft = f"{self.location}/{table}/{name}", self.new_folder(table)
+        rows.drop(*values).write.parquet(draft)
+        hand_over_files(self.spark, draft, home)
+        statement = f"ALTER TABLE {self._qualified(table)} ADD IF NOT EXISTS {_spec(values)}"
+        self.spark.sql(f"{statement} LOCATION :home", {**values, "home": home})
+
     def claim_partition(self, table: str, values: dict[str, str]) -> bool:
         """Add an empty partition unless it exists. The catalog lets only one caller succeed."""
         try:
@@ -214,13 +256,46 @@ class Warehouse(TableStore):
         statement = f"SHOW PARTITIONS {self._qualified(table)} {_spec(values)}"
         return self.exists(table) and not self.spark.sql(statement, values).isEmpty()
 
-    def partition_values(self, table: str) -> list[str]:
-        """The values of the first partition column, from the catalog alone."""
+    def partition_values(self, table: str, column: str) -> list[str]:
+        """The values of a partition column, from the catalog alone; none without the table."""
+        if not self.exists(table):
+            return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()
-        return sorted({unquote(entry[0].split("/")[0].split("=")[1]) for entry in listed})
+        specs = (dict(part.split("=") for part in entry[0].split("/")) for entry in listed)
+        return sorted({unquote(spec[column]) for spec in specs})
+
+    def _versions_of(self, table: str) -> str:
+        return f"{self.location}/{VERSIONS_FOLDER}/{table.lower()}"
 
-    def _point_at(self, table: str, path: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION :path", {"path": path})
+    def _can_swap(self, table: str) -> bool:
+        details = self._details(table)
+        laid_out = "# Partition Information" in details or "Num Buckets" in details
+        return details.get("Provider") == "parquet" and not laid_out
+
+    def _written(self, table: str, rows: DataFrame) -> str:
+        version = self.new_folder(table)
+        try:
+            rows.write.parquet(version)
+            self._may_publish()
+        except Exception:
+            remove_own_folder(self.spark, version)
+            raise
+        return version
+
+    def _publish(self, table: str, version: str, schema: StructType) -> None:
+        if self.exists(table):
+            statement = f"ALTER TABLE {self._qualified(table)} SET LOCATION :path"
+            self.spark.sql(statement, {"path": version})
+        else:
+            self.attach(table, version, schema)
+        with _versions_lock:
+            now = time.monotonic()
+            if table in self._current:
+                expiry = now + self.retention.total_seconds()
+                self._superseded.append((expiry, self._current[table]))
+            self._current[table] = version
+            while self._superseded and self._superseded[0][0] < now:
+                remove_own_folder(self.spark, self._superseded.popleft()[1])
 
     def _qualified(self, table: str) -> str:
         return f"{quoted(self.database)}.{quoted(table)}"

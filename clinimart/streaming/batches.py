@@ -3,8 +3,10 @@
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinimart.sources.warehouse import Warehouse
@@ -35,6 +37,12 @@ def start_batches(
     )
 
 
+def days_around(events: DataFrame, reach: timedelta) -> DataFrame:
+    """As ``created_at``, every day that has a moment within ``reach`` of one of the events."""
+    first, last = (F.to_date(F.col("created_at") + F.lit(shift)) for shift in (-reach, reach))
+    return events.select(F.explode(F.sequence(first, last)).alias("created_at"))
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Give a stream that is started inside the block its own number of state partitions.

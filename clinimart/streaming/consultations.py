@@ -28,14 +28,16 @@ def collect_once(
     """Append each record to a table once, however far apart its copies arrive."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        Ledger(warehouse, table).write_unseen(batch_id, batch, key)
+        Ledger(warehouse, table, key).write_unseen(batch_id, batch)
 
     return start_batches(stream, warehouse, table, store, interval)
 
 
-def collected(warehouse: Warehouse, table: str = COLLECTED) -> DataFrame:
+def collected(
+    warehouse: Warehouse, table: str = COLLECTED, key: str = "consultation_id"
+) -> DataFrame:
     """The records that :func:`collect_once` has stored so far."""
-    return warehouse.read(table).drop(BATCH)
+    return Ledger(warehouse, table, key).read().drop(BATCH)
 
 
 def keep_daily_totals(
@@ -49,7 +51,7 @@ def keep_daily_totals(
 
 def count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Add a batch's unseen consultations to their days; each day notes the last batch it took."""
-    unseen = Ledger(warehouse, COUNTED).write_unseen(batch_id, batch, "consultation_id")
+    unseen = Ledger(warehouse, COUNTED, "consultation_id").write_unseen(batch_id, batch)
     added = unseen.groupBy("consultation_date").agg(F.count("*").alias("added"))
     number = F.lit(batch_id).cast("long")
     if not warehouse.exists(DAILY_TOTALS):
@@ -69,24 +71,6 @@ def count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     warehouse.swap(DAILY_TOTALS, merged)
 
 
-def windowed_daily_totals(stream: DataFrame, max_delay: str) -> DataFrame:
-    """A lighter stream of daily totals, for a feed that is never later than ``max_delay``.
-
-    Spark's state store holds only the ids within the watermark, and no ledger is needed. Rows
-    that come later than promised are not counted; :func:`keep_daily_totals` counts them all.
-    """
-    day = real_date("consultation_time").cast("timestamp").alias("day")
-    return (
-        stream.select("consultation_id", day)
-        .dropna()
-        .withWatermark("day", max_delay)
-        .dropDuplicates()
-        .groupBy("day")
-        .agg(F.count("*").alias("consultation_count"))
-        .select(F.to_date("day").alias("consultation_date"), "consultation_count")
-    )
-
-
 def daily_totals(warehouse: Warehouse, dashboard_days: int = DASHBOARD_DAYS) -> DataFrame:
     """Every day's total; the latest days are marked ``on_dashboard``."""
     totals, day = warehouse.read(DAILY_TOTALS).drop(BATCH), F.col("consultation_date")

@@ -7,24 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clinimart.functions.dates import moment
+from clinimart.functions.dates import moment, time_slice
 from clinimart.operators.ranking import latest_per_key
 from clinimart.operators.totals import stack
 from clinimart.security.episodes import LockoutPolicy
 from clinimart.security.lockouts import (
     DEFAULT_POLICY,
     OUTCOME_COLUMNS,
-    locks_of,
+    lock_columns,
     outcomes_of,
     replay,
 )
 from clinimart.session import checkpointed
-from clinimart.sources.ledger import BATCH, Ledger
+from clinimart.sources.ledger import BATCH, Ledger, event_day
 from clinimart.sources.warehouse import Warehouse
-from clinimart.streaming.batches import start_batches
+from clinimart.streaming.batches import days_around, start_batches
 
 VERDICTS = "login_verdicts"
 LOCKS = "account_locks"
+LOCK_DATE = "lock_date"
+SLICES_AHEAD = 3
 
 
 def detect_lockouts(
@@ -42,36 +44,61 @@ def replay_batch(
     warehouse: Warehouse, policy: LockoutPolicy, batch: DataFrame, batch_id: int
 ) -> None:
     """Replay a batch with the earlier outcomes it can affect, and store what is new or changed."""
-    ledger = Ledger(warehouse, VERDICTS)
-    earlier = ledger.before(batch_id)
-    if earlier is None:
-        verdicts = replay(batch, policy)
+    ledger = Ledger(warehouse, VERDICTS, "created_at", event_day)
+    if (earlier := ledger.before(batch_id)) is None:
+        changes = replay(batch, policy).withColumn("was_locked", F.lit(False))
     else:
-        decision = F.struct("verdict", "attempts", "locked_until", "episode_at")
-        reopened = _reopened(earlier, batch, policy).select(*OUTCOME_COLUMNS, decision.alias("was"))
-        replayed = replay(stack([batch, reopened]), policy)
-        verdicts = replayed.where(~decision.eqNullSafe(F.col("was"))).drop("was")
-    changed = ledger.write(batch_id, verdicts, "created_at")
-    current = locks_of(changed)
-    if warehouse.exists(LOCKS):
-        current = current.unionByName(locks(warehouse).join(changed, "log_id", "left_anti"))
-    warehouse.swap(LOCKS, current)
+        nearby = _nearby_changes(ledger, batch, batch_id, policy) if ledger.has_history() else None
+        changes = nearby or _changes(batch, _all_since(earlier, batch, policy), policy)
+    _rebuild_days(warehouse, ledger, ledger.write(batch_id, changes))
 
 
 def locks(warehouse: Warehouse) -> DataFrame:
-    """What :func:`detect_lockouts` has stored so far."""
-    return warehouse.read(LOCKS)
+    """The locks that :func:`detect_lockouts` has stored so far and not ``withdrawn`` again."""
+    return warehouse.read(LOCKS).where("NOT withdrawn").drop("withdrawn", LOCK_DATE)
 
 
-def _reopened(earlier: DataFrame, batch: DataFrame, policy: LockoutPolicy) -> DataFrame:
-    """The stored outcomes of episodes that weren't surely over before an account's new ones.
+def _changes(batch: DataFrame, reopened: DataFrame, policy: LockoutPolicy) -> DataFrame:
+    decision = F.struct("verdict", "attempts", "locked_until", "episode_at")
+    stored = reopened.select(*OUTCOME_COLUMNS, decision.alias("was"))
+    changed = replay(stack([batch, stored]), policy).where(~decision.eqNullSafe(F.col("was")))
+    return changed.withColumn("was_locked", F.col("was.verdict").eqNullSafe("locked")).drop("was")
 
-    An episode lasts at most one counter window and one lock, which bounds the look back.
+
+def _nearby_changes(
+    ledger: Ledger, batch: DataFrame, batch_id: int, policy: LockoutPolicy
+) -> DataFrame | None:
+    """Replay just the episodes that begin near a new outcome; None if changes may reach further.
+
+    Time is cut into slices of the longest episode. A change can only affect episodes that begin in
+    its own slice or the next, so the replay is complete if it covered these for every change.
     """
-    longest = timedelta(seconds=policy.window_seconds + policy.lock_seconds)
-    accounts = checkpointed(
-        batch.groupBy("username").agg((F.min("created_at") - F.lit(longest)).alias("since"))
+    longest = _longest_episode(policy)
+
+    def slices(outcomes: DataFrame, first: int, last: int) -> DataFrame:
+        own = time_slice("created_at", longest)
+        reached = F.explode(F.sequence(own + first, own + last))
+        return outcomes.select("username", reached.alias("at"))
+
+    covered = checkpointed(slices(batch, -1, SLICES_AHEAD).distinct())
+    earlier = ledger.before(batch_id, days_around(batch, (SLICES_AHEAD + 2) * longest))
+    versions = earlier.withColumn("at", time_slice("created_at", longest)).join(
+        slices(batch, -1, SLICES_AHEAD + 1), ["username", "at"], "left_semi"
+    )
+    reopened = (
+        latest_per_key(versions, ["log_id"], [BATCH])
+        .withColumn("at", time_slice("episode_at", longest))
+        .join(covered, ["username", "at"], "left_semi")
     )
+    changes = checkpointed(_changes(batch, reopened, policy))
+    beyond = slices(changes, 0, 1).join(covered, ["username", "at"], "left_anti")
+    return changes if beyond.isEmpty() else None
+
+
+def _all_since(earlier: DataFrame, batch: DataFrame, policy: LockoutPolicy) -> DataFrame:
+    """The stored outcomes of episodes that weren't surely over before an account's new ones."""
+    since = F.min("created_at") - F.lit(_longest_episode(policy))
+    accounts = checkpointed(batch.groupBy("username").agg(since.alias("since")))
     oldest = accounts.agg(F.min("since")).first()[0]
     if oldest is None:
         return earlier.limit(0)
@@ -82,3 +109,19 @@ def _reopened(earlier: DataFrame, batch: DataFrame, policy: LockoutPolicy) -> Da
     )
     latest = latest_per_key(versions, ["log_id"], [BATCH])
     return latest.where(F.col("episode_at") >= F.col("since"))
+
+
+def _longest_episode(policy: LockoutPolicy) -> timedelta:
+    return timedelta(seconds=policy.window_seconds + policy.lock_seconds)
+
+
+def _rebuild_days(warehouse: Warehouse, ledger: Ledger, changes: DataFrame) -> None:
+    """Rewrite only the days on which a lock changed, from the ledger, so a stop can't lose any."""
+    day, is_locked = F.to_date("created_at"), F.col("verdict") == "locked"
+    about_lock = is_locked | F.col("was_locked")
+    columns = [*lock_columns(), (~is_locked).alias("withdrawn"), day.alias(LOCK_DATE)]
+    warehouse.define(LOCKS, changes.select(columns).schema, [LOCK_DATE], overwrite_mode="dynamic")
+    if days := changes.where(about_lock).agg(F.collect_set(day)).first()[0]:
+        versions = ledger.read(changes.where(about_lock)).where(about_lock & day.isin(days))
+        current = latest_per_key(versions, ["log_id"], [BATCH]).select(columns)
+        warehouse.overwrite_partitions(LOCKS, current.hint("rebalance", LOCK_DATE), LOCK_DATE)

@@ -16,9 +16,9 @@ from clinimart.security.rate_limits import (
     requests_near,
     requests_of,
 )
-from clinimart.sources.ledger import BATCH, Ledger
+from clinimart.sources.ledger import BATCH, Ledger, event_day
 from clinimart.sources.warehouse import Warehouse
-from clinimart.streaming.batches import start_batches
+from clinimart.streaming.batches import days_around, start_batches
 
 REQUESTS = "streamed_requests"
 FINDINGS = "rate_findings"
@@ -47,18 +47,18 @@ def check_batch(warehouse: Warehouse, limit: RateLimit, batch: DataFrame, batch_
     Counts only ever grow, so the highest count found for a request is its true one. That also
     makes the incomplete counts at the rim of the recounted stretches harmless.
     """
-    requests, findings = Ledger(warehouse, REQUESTS), Ledger(warehouse, FINDINGS)
-    earlier = requests.before(batch_id)
-    recounted = fresh = requests.write(batch_id, batch, "created_at").drop(BATCH)
+    requests = Ledger(warehouse, REQUESTS, "created_at", event_day)
+    findings = Ledger(warehouse, FINDINGS, "created_at", event_day)
+    recounted = fresh = requests.write(batch_id, batch).drop(BATCH)
     first, last = fresh.agg(F.min("created_at"), F.max("created_at")).first()
     if first is None:
         return
-    if earlier is not None:
+    if (earlier := requests.before(batch_id, days_around(fresh, limit.window))) is not None:
         touched = fresh.select("ip_address", time_slice("created_at", limit.window).alias("slice"))
         in_reach = earlier.where(between("created_at", first - limit.window, last + limit.window))
         recounted = fresh.unionByName(requests_near(in_reach, touched.distinct(), limit))
     over = rejected_requests(recounted, limit)
-    _rebuild_days(warehouse, findings, findings.write(batch_id, over, "created_at"))
+    _rebuild_days(warehouse, findings, findings.write(batch_id, over))
 
 
 def violations(warehouse: Warehouse) -> DataFrame:
@@ -71,7 +71,7 @@ def _rebuild_days(warehouse: Warehouse, findings: Ledger, new_findings: DataFram
     day = F.to_date("created_at")
     if days := new_findings.agg(F.collect_set(day)).first()[0]:
         highest = (
-            findings.read()
+            findings.read(new_findings)
             .where(on_days("created_at", min(days), max(days)) & day.isin(days))
             .groupBy(*REQUEST_COLUMNS, day.alias("request_date"))
             .agg(F.max("request_count").alias("request_count"))

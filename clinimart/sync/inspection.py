@@ -1,4 +1,4 @@
-"""Looking at tables: previews, ad-hoc SQL, exact row counts and their comparison."""
+"""Looking at tables: previews, ad-hoc SQL and exact row counts."""
 
 from collections.abc import Sequence
 
@@ -53,30 +53,3 @@ def census(
         F.lit("total").alias("table_name"), or_zero(F.sum("row_count")).alias("row_count")
     )
     return counts.agg(F.array_append(listed, total).alias("lines")).select(F.inline("lines"))
-
-
-def reconcile(
-    source: TableSource, target: TableSource, source_tables: Sequence[str] | None = None
-) -> DataFrame:
-    """Compare the row counts of every table on either side, and flag the gaps."""
-    source_rows, target_rows = F.max("source_rows"), F.max("target_rows")
-    status = (
-        F.when(target_rows.isNull(), "missing_target")
-        .when(source_rows.isNull(), "missing_source")
-        .when(source_rows == target_rows, "match")
-        .otherwise("mismatch")
-    )
-    sides = [
-        row_counts(source, source_tables or source.names(), "source_rows"),
-        row_counts(target, target.names(), "target_rows"),
-    ]
-    return (
-        stack(sides)
-        .groupBy("table_name")
-        .agg(
-            source_rows.alias("source_rows"),
-            target_rows.alias("target_rows"),
-            (target_rows - source_rows).alias("difference"),
-            status.alias("status"),
-        )
-    )

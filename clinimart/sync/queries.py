@@ -1,20 +1,13 @@
 """Ready-made table movements over a folder of tables, each into a new scratch warehouse."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinimart.defaults import SNAPSHOT_DT
-from clinimart.functions.measures import or_zero
-from clinimart.operators.conforming import SchemaMismatch
 from clinimart.sources.folder import ParquetFolder, attach_tables, load_table
 from clinimart.sources.warehouse import Warehouse
 from clinimart.sync import exporting, importing, inspection
-from clinimart.sync.loading import copy_into
-from clinimart.sync.task_log import TaskLog
-from clinimart.sync.tasks import SyncTask, run_sync
 
 WAREHOUSE_TABLES = (
     "consultations",
@@ -43,10 +36,6 @@ TYPED_CONSULTATION_COLUMNS = """
     consultation_id bigint, consultation_date date, treatment_cost decimal(10,2), whole_cost int,
     is_satisfied boolean, has_interactions boolean, wait_minutes bigint"""
 
-DOCTOR_DIRECTORY_COLUMNS = """
-    department string, remark string, is_online int, doctor_name string,
-    consultation_price double, doctor_id bigint, dt string"""
-
 
 def adhoc_sql_query(
     spark: SparkSession, data_dir: str, statement: str = PATIENT_DOCTOR_PAIRS, limit: int = 100
@@ -72,15 +61,6 @@ def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.census(ParquetFolder(spark, data_dir), WAREHOUSE_TABLES)
 
 
-def export_snapshot_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three daily text exports of the doctors; the second starts the serving table afresh."""
-    source, serving = ParquetFolder(spark, data_dir), Warehouse.scratch(spark, "serving")
-    exporting.export_as_text(source, "doctors", serving, "20260411")
-    exporting.export_as_text(source, "doctors", serving, "20260412", truncate=True)
-    exporting.export_as_text(source, "doctors", serving, "20260413")
-    return serving.read("doctors")
-
-
 def export_clipped_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the audit log to fixed-width text columns, and read the main ones back."""
     serving = Warehouse.scratch(spark, "serving")
@@ -123,47 +103,3 @@ def import_coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     importing.import_typed(warehouse, "typed_consultations", loose)
     return warehouse.read("typed_consultations")
-
-
-def copy_table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a directory with its own column order and types; a wider copy is then turned away."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.define("doctor_directory", StructType.fromDDL(DOCTOR_DIRECTORY_COLUMNS))
-    doctors = load_table(spark, data_dir, "doctors")
-    columns = ["doctor_id", "doctor_name", "department", "consultation_price", "is_online", "dt"]
-    copy_into(warehouse, "doctor_directory", doctors.select(*columns))
-    with suppress(SchemaMismatch):
-        copy_into(warehouse, "doctor_directory", doctors.select(*columns, "doctor_title"))
-    return warehouse.read("doctor_directory")
-
-
-def sync_cancel_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: cancel a full sync after its first year of loads, then retry it.
-
-    Returns control totals of the target per load day, with the task's final record.
-    """
-    warehouse = Warehouse.scratch(spark)
-    log = TaskLog(warehouse)
-    task = SyncTask(
-        "consultations_copy",
-        ParquetFolder(spark, data_dir),
-        "consultations",
-        warehouse,
-        "consultations",
-        slice_by="dt",
-        cuts=["20250101"],
-    )
-    run_sync(task, log, on_progress=lambda _: log.cancel(task.name))
-    run_sync(task, log)
-    record = log.record(task.name)
-    return (
-        warehouse.read("consultations")
-        .groupBy("dt")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("consultation_id").alias("consultation_count"),
-            F.sum(or_zero("interactions")).alias("interaction_total"),
-            F.lit(record.attempts).alias("attempts"),
-            F.lit(record.status).alias("status"),
-        )
-    )

@@ -1,7 +1,6 @@
 """What the targets end with, stated in plain DuckDB SQL. The tests compare the jobs with it."""
 
-from clinimart.collection.sql import IS_PLAIN_COST
-from clinimart.marts.sql import DAY, IS_SATISFIED
+from clinimart.marts.sql import DAY, IS_PLAIN_COST, IS_SATISFIED
 
 ADHOC_SQL_QUERY = """
     SELECT patient_id, doctor_id, doctor_name,
@@ -27,9 +26,6 @@ TABLE_CENSUS = """
     )
     FROM counts UNION ALL SELECT 'total', sum(row_count)::bigint FROM counts"""
 
-EXPORT_SNAPSHOT_AS_TEXT = """
-    SELECT COLUMNS(*)::varchar FROM doctors WHERE dt IN ('20260412', '20260413')"""
-
 # Without export_id, since any distinct numbers will do.
 CLIPPED_AUDIT_TEXTS = """
     SELECT left(COLUMNS(*)::varchar, 500)
@@ -56,14 +52,3 @@ IMPORT_COERCE_TYPES = f"""
     FROM trimmed
     WHERE (consultation_time IS NULL OR consultation_date IS NOT NULL)
       AND {IS_PLAIN_COST} IS NOT FALSE"""
-
-COPY_TABLE_BY_NAME = """
-    SELECT department, NULL::varchar AS remark, is_online::int AS is_online, doctor_name,
-           consultation_price::double AS consultation_price, doctor_id, dt
-    FROM doctors"""
-
-SYNC_CANCEL_RETRY = """
-    SELECT dt, count(*) AS row_count, count(DISTINCT consultation_id) AS consultation_count,
-           coalesce(sum(interactions), 0)::bigint AS interaction_total, 2 AS attempts,
-           'success' AS status
-    FROM consultations GROUP BY dt"""

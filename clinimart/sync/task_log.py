@@ -1,83 +1,42 @@
-"""The stored history of sync tasks. A task's record is the entry that got furthest."""
+"""The stored sync tasks, one per pair of source and target table, and their history."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinimart.sources.journal import Journal
-from clinimart.sources.warehouse import Warehouse
-
-SYNC_LOG = "sync_log"
-SYNC_LOG_COLUMNS = """
-    attempts int, status string, progress int, row_count bigint, error_message string"""
-
-# Within an attempt, a later status here outranks an earlier one whenever it was written, so a
-# progress entry can't hide a cancel that another process has just recorded.
-STATUSES = ("pending", "running", "failed", "cancelled", "success")
-
-
-class TaskRunning(RuntimeError):
-    def __init__(self, name: str) -> None:
-        super().__init__(f"task {name} is running; cancel it if its process has gone")
-
-
-@dataclass(frozen=True)
-class TaskLog:
-    warehouse: Warehouse
-
-    def entries(self, name: str) -> DataFrame:
-        return self._journal.entries(name).orderBy(*_standing())
-
-    def record(self, name: str) -> Row | None:
-        return self._journal.last(name, *_standing())
-
-    def start(self, name: str) -> int:
-        """Begin a new attempt with no progress and no error, and return its number.
-
-        Of two processes that start at the same moment, only one gets the attempt.
-        """
-        last = self.record(name)
-        attempt = _next_attempt(last)
-        if _is_running(last) or not self._journal.claim(name, f"attempt_{attempt}"):
-            raise TaskRunning(name)
-        fresh = {"attempts": attempt, "progress": 0, "row_count": 0}
-        self._journal.write(name, fresh | {"status": "pending"}, fresh | {"status": "running"})
-        return attempt
-
-    def note(self, name: str, attempt: int, status: str, **details: object) -> None:
-        self._journal.write(name, {"attempts": attempt, "status": status, **details})
-
-    def cancel(self, name: str) -> bool:
-        """Ask a running task to stop, from any process. Returns whether it was running."""
-        last = self.record(name)
-        if _is_running(last):
-            attempt, progress, row_count = last.attempts, last.progress, last.row_count
-        elif self._journal.is_claimed(name, f"attempt_{_next_attempt(last)}"):
-            attempt, progress, row_count = _next_attempt(last), 0, 0
-        else:
-            return False
-        self.note(name, attempt, "cancelled", progress=progress, row_count=row_count)
-        return True
-
-    def is_stopped(self, name: str, attempt: int) -> bool:
-        """Whether the attempt was cancelled, even if a retry has started since."""
-        last = self.record(name)
-        return last.attempts != attempt or last.status == "cancelled"
-
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.warehouse, SYNC_LOG, SYNC_LOG_COLUMNS)
-
-
-def _is_running(record: Row | None) -> bool:
-    return record is not None and record.status == "running"
-
-
-def _next_attempt(record: Row | None) -> int:
-    return record.attempts + 1 if record else 1
-
-
-def _standing() -> list[Column]:
-    stage = F.array_position(F.lit(list(STATUSES)), F.col("status"))
-    return [F.col("attempts"), stage, F.col("progress")]
+from clinimart.operators.paging import FIRST_PAGE, PAGING_COLUMNS, Page, paginate
+from clinimart.sources.attempts import AttemptLog
+
+
+class TaskLog(AttemptLog):
+    """A task is known by its :attr:`clinimart.sync.tasks.SyncTask.key`, whatever its ``name``."""
+
+    TABLE = "sync_log"
+    DETAILS = """
+        progress int, row_count bigint, name string, source_table string, target_table string,
+        sync_mode string"""
+    SUCCESS = "success"
+
+    def find(self, name: str) -> str:
+        """The key of the task that last ran under this name; a key stands for itself."""
+        named = self._journal.entries().where(F.lit(name).isin(F.col("name"), F.col("task_name")))
+        if (last := named.orderBy(F.desc("created_at")).first()) is None:
+            raise LookupError(f"there is no sync task {name}")
+        return last.task_name
+
+    def tasks(self, page: Page = FIRST_PAGE) -> DataFrame:
+        """A page of all tasks with the state of their last execution, last created first."""
+        order = [F.desc("first_at"), "task_name"]
+        return paginate(self.records(), order, page, "list_position").select(
+            "list_position",
+            F.col("task_name").alias("task_key"),
+            "name",
+            "source_table",
+            "target_table",
+            "sync_mode",
+            "status",
+            "progress",
+            F.col("attempts").alias("executions"),
+            "row_count",
+            "error_message",
+            *PAGING_COLUMNS,
+        )

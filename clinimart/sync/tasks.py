@@ -4,15 +4,19 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinimart.arguments import in_range, one_of
 from clinimart.functions.names import named
 from clinimart.operators.columns import map_columns
+from clinimart.operators.ranges import even_cuts, in_ranges
+from clinimart.operators.totals import stack
 from clinimart.paths import unique_name
+from clinimart.session import staged
+from clinimart.sources.attempts import TaskCancelled
 from clinimart.sources.store import DEFAULT_BATCH_SIZE, TableSource, TableStore
 from clinimart.sync.loading import load_rows
 from clinimart.sync.task_log import TaskLog
@@ -29,8 +33,9 @@ class SyncTask:
     its ``condition`` (SQL text) alone decides what is new. ``mapping`` keeps and renames
     columns, and ``prepare`` may then transform the rows.
 
-    A long full sync can move in ranges of the column ``slice_by``, divided at ``cuts``. It
-    records its progress after each; choose a column by which the source can skip data.
+    A long sync can move in ranges of the column ``slice_by``, divided at ascending ``cuts`` or else
+    into ``slice_count`` equal spans. It records its progress after each; choose a column by which
+    the source can skip data.
     """
 
     name: str
@@ -46,30 +51,31 @@ class SyncTask:
     batch_size: int = DEFAULT_BATCH_SIZE
     slice_by: str | None = None
     cuts: Sequence[object] = ()
+    slice_count: int = 4
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "mode", one_of("mode", self.mode, MODES))
         in_range("batch size", self.batch_size, 1)
-        if self.cuts and (self.mode != "full" or not self.slice_by):
-            raise ValueError("cuts need slice_by and a full sync; a retried append would repeat")
+        in_range("slice count", self.slice_count, 1)
+        if self.cuts and not self.slice_by:
+            raise ValueError("cuts need slice_by")
         if self.source == self.target and self.source_table.lower() == self.target_table.lower():
             raise ValueError("a table can't be synced into itself")
 
+    @property
+    def key(self) -> str:
+        """Identifies the pair of tables. Requests with one key are executions of one task."""
+        source, target = self.source_table.lower(), self.target_table.lower()
+        pair = repr([self.source.address, source, self.target.address, target])
+        return f"{source}-{target}-{sha256(pair.encode()).hexdigest()[:12]}"
+
     def slices(self) -> list[DataFrame]:
         """The rows to write, in parts that together hold each exactly once."""
         rows = self.source.scan(self.source_table, condition=self.condition)
-        if not self.cuts:
+        if not self.slice_by:
             return [self._shaped(rows)]
-        value = named(self.slice_by)
-        cuts = [F.lit(cut).cast(rows.schema[self.slice_by].dataType) for cut in self.cuts]
-        ascending = F.sort_array(F.array(*cuts))
-        bounds = [ascending[place] for place in range(len(cuts))]
-        ranges = [
-            value.isNull() | (value < bounds[0]),
-            *[(value >= low) & (value < high) for low, high in pairwise(bounds)],
-            value >= bounds[-1],
-        ]
-        return [self._shaped(rows.where(inside)) for inside in ranges]
+        cuts = self.cuts or even_cuts(rows, self.slice_by, self.slice_count)
+        return [self._shaped(part) for part in in_ranges(rows, self.slice_by, cuts)]
 
     def dry_run(self) -> DataFrame:
         """A few rows as they would be written. Touches neither the target nor the log."""
@@ -90,37 +96,47 @@ def run_sync(
 ) -> str:
     """Run or retry a task and return 'success' or 'cancelled'; a failure is recorded and raised.
 
-    A cancel is seen before each further slice, and within ``poll_seconds`` during a write. It
-    leaves the target of a full sync incomplete until the retry, which starts from the beginning.
-    ``on_progress`` gets the percent done between slices.
+    Each attempt writes to files of its own, and the target gets them only if the attempt is still
+    current when they are complete. So a failure or a cancel leaves the target as it was, and a
+    cancelled attempt can't disturb its retry. A cancel is seen before each further slice, and
+    within ``poll_seconds`` during a write. ``on_progress`` gets the percent done after each slice.
     """
-    attempt = log.start(task.name)
-    target = task.target.tuned(batch_size=task.batch_size)
-    done = {"progress": 0, "row_count": 0}
-
-    def is_stopped() -> bool:
-        return log.is_stopped(task.name, attempt)
+    key = task.key
+    state = {
+        "name": task.name,
+        "source_table": task.source_table,
+        "target_table": task.target_table,
+        "sync_mode": task.mode,
+        "progress": 0,
+        "row_count": 0,
+    }
+    attempt = log.start(key, **state)
+    is_stopped = partial(log.is_stopped, key, attempt)
+    target = task.target.tuned(task.batch_size).guarded(partial(log.commit, key, attempt))
+
+    def gathered(slices: list[DataFrame]) -> Iterator[DataFrame]:
+        """Writing the target afterwards counts as one more step."""
+        row_count = 0
+        for number, rows in enumerate(map(staged, slices), 1):
+            row_count += rows.count()
+            done = {"progress": 100 * number // (len(slices) + 1), "row_count": row_count}
+            log.note(key, attempt, "running", **state | done)
+            if on_progress:
+                on_progress(done["progress"])
+            if is_stopped():
+                raise TaskCancelled(key)
+            yield rows
 
     try:
-        slices = task.slices()
-        for number, rows in enumerate(slices):
-            if number:
-                log.note(task.name, attempt, "running", **done)
-                if on_progress:
-                    on_progress(done["progress"])
-                if is_stopped():
-                    return "cancelled"
-            replace = task.mode == "full" and number == 0
-            with _interrupted_when(target.spark, is_stopped, poll_seconds):
-                load = load_rows(target, task.target_table, rows, replace)
-            done["row_count"] += load.written_rows
-            done["progress"] = 100 * (number + 1) // len(slices)
+        with _interrupted_when(target.spark, is_stopped, poll_seconds):
+            rows = stack(gathered(task.slices()) if task.slice_by else task.slices())
+            load = load_rows(target, task.target_table, rows, replace=task.mode == "full")
     except Exception as error:
-        if is_stopped():
+        if isinstance(error, TaskCancelled) or is_stopped():
             return "cancelled"
-        log.note(task.name, attempt, "failed", error_message=str(error), **done)
+        log.note(key, attempt, "failed", error_message=str(error) or repr(error), **state)
         raise
-    log.note(task.name, attempt, "success", **done)
+    log.note(key, attempt, "success", **state | {"progress": 100, "row_count": load.written_rows})
     return "success"
 
 

@@ -249,4 +249,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             triggered_by=[None, None, 9, *USER_IDS[:3]],
             created_at=(None, None, None, *TIMES[::3]),
         ),
+        "collection_tasks": rows(
+            "task_id",
+            [0, *range(BIG + 5, BIG + 125)],
+            task_name=ODD_TEXTS[1:],
+            task_type=("scheduled", "manual", "on_demand"),
+            status=("completed", "running", "pending"),
+            is_active=(None, True, False),
+            created_at=(None, *TIMES[::3]),
+        ),
     }

@@ -5,8 +5,11 @@ from pathlib import Path
 import pytest
 
 from clinimart.cli import main
+from clinimart.cli.console import CONSOLE_REPORTS
 from clinimart.cli.reading import REPORTS
 from clinimart.paths import unique_name
+from clinimart.sources.folder import attach_tables
+from clinimart.sources.schemas import TABLE_COLUMNS
 from tests.support import data_folder
 
 
@@ -46,6 +49,9 @@ def test_from_base_tables_to_every_report(cli):
     assert [row["ranking"] for row in cli("report hospitals --database MARTS --page 2,2")] == [3, 4]
     cli("report hospitals --database MARTS --period day", status=1)
 
+    home = cli("home-page --source DATA --database MARTS --now 2026-04-13T20:00")
+    assert len({row["section"] for row in home}) == 7
+
     cli("publish-overview --warehouse MARTS --target JDBC --dt 20260413")
     assert cli("report overview --database JDBC") == cli("report overview --database MARTS")
 
@@ -60,10 +66,12 @@ def test_moving_tables(cli):
     assert list(cli(sync + """ --dry-run --mapping '{"city": "town"}'""")[0]) == ["town"]
     (record,) = cli(sync + " --target-table hospitals --slice-by hospital_id --cuts 5")
     assert record["row_count"] == statuses[1]["total_rows"]
-    assert cli("cancel-sync --name back --warehouse MARTS")[0]["was_running"] is False
-    assert len(cli("sync-log --name back --warehouse MARTS")) == 4
-    compared = {row["table_name"]: row for row in cli("reconcile --source DATA --target SERVING")}
-    assert compared["hospitals"]["status"] == "match"
+    assert cli("cancel-sync --name back --warehouse MARTS")[0]["cancelled"] is False
+    assert len(cli("sync-log --name back --warehouse MARTS")) == 5
+    assert cli("sync-tasks --warehouse MARTS")[0]["source_table"] == "ads_hospitals"
+    for copies in ("JDBC", "SERVING --pairs hospitals=hospitals", "SERVING --prefix ''"):
+        compared = cli(f"reconcile --source DATA --tables hospitals --target {copies}")
+        assert [row["status"] for row in compared if row["source_table"]] == ["match"]
 
     cli("export-clipped --database DATA --table hospitals --target SERVING")
     cli("export-sql 'SELECT city FROM hospitals' --database DATA --table ads_city --target SERVING")
@@ -112,3 +120,39 @@ def test_collecting_and_maintaining(cli, spark, tmp_path):
     (tmp_path / samples.name).write_bytes(samples.read_bytes())
     cli("stream latest-metrics --path TMP --warehouse MARTS")
     assert cli("preview --source MARTS --table live_metrics")
+
+
+def test_console_reports_run_over_a_catalog_database(cli, warehouse):
+    attach_tables(warehouse, data_folder("sf0.001"), TABLE_COLUMNS)
+    options = {"permission-audit": "--required-permissions sync:view"}
+    for name in CONSOLE_REPORTS:
+        cli(f"console {name} --source MARTS --show 1 {options.get(name, '')}")
+
+    assert cli("console search-users --source MARTS --text nobody-at-all") == []
+    sources = cli("console search-sources --source MARTS --source-type hive --no-connected")
+    assert {row["source_type"].lower() for row in sources} == {"hive"}
+    history = cli("console metric-history --source MARTS --entity-kind cluster --entity-id 1")
+    assert {(row["entity_kind"], row["entity_id"]) for row in history} == {("cluster", 1)}
+    logins = "console daily-logins --source MARTS --now 2026-04-13T20:00"
+    assert cli(logins) and not cli(f"{logins} --logins false")
+    runs = cli("newest --source MARTS --table collection_runs --equals status=failed --limit 3")
+    assert [row["status"] for row in runs] == ["failed"] * 3
+
+
+def test_stored_tasks_typed_imports_and_merged_runs(cli):
+    name = "--name logs --warehouse MARTS"
+    cli(f"define-task {name} --source DATA --table audit_logs --field created_at")
+    assert cli("run-tasks --warehouse MARTS") == [{"logs": "completed"}]
+    cli("run-tasks unknown --warehouse MARTS", status=1)
+    size = cli("census --source DATA --pattern audit_logs")[0]["row_count"]
+    assert cli("task-runs --warehouse MARTS")[0]["target_rows"] == size
+    assert len(cli(f"task-log {name} --run-number 1 --level INFO")) == 3
+    assert not cli(f"release-task {name}")[0]["released"]
+
+    cli("sql 'CREATE TABLE fees (cost int) USING parquet' --database MARTS --allow-writes")
+    fees = """--target MARTS --target-table fees --mapping '{"treatment_cost": "cost"}'"""
+    (tally,) = cli(f"import-typed --source DATA --table consultations {fees}")
+    assert tally["accepted"] > tally["rejected"] > 0
+    first, second = (cli("merge-runs --source DATA --warehouse MARTS") for _ in range(2))
+    assert first and sorted(map(str, first)) == sorted(map(str, second))
+    assert list(cli("unused-versions --warehouse MARTS")[0]) == ["collection_task_totals"]

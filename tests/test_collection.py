@@ -1,13 +1,15 @@
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clinimart.collection import sql, tasks
+from clinimart.collection import sql, stored_tasks, tasks
 from clinimart.collection.files import collect_files
 from clinimart.collection.incremental import collect_increment, increment_history, write_increment
 from clinimart.collection.run_log import next_run, run_records
+from clinimart.collection.stored_tasks import CollectionTask, TaskRuns
 from clinimart.collection.validation import Tally
 from clinimart.sources.deliveries import Delivery
 from clinimart.sources.folder import load_table
@@ -108,3 +110,63 @@ def test_runs_count_once_across_overlapping_and_stopped_merges(spark, awkward_di
     tasks.merge_runs(warehouse, runs.where("duration IS NULL"))
     tasks.merge_runs(warehouse, runs)
     assert_matches_sql(tasks.task_totals(warehouse), sql.MERGE_TASK_TOTALS, awkward_dir)
+
+
+def test_a_run_that_completes_later_counts_once_with_its_records(spark, warehouse):
+    run = {"run_id": 1, "task_id": 5, "total_records": 9}
+    for states in (["running"], ["completed", "running", "completed"], ["running"], ["completed"]):
+        reports = [run | {"status": status} for status in states]
+        tasks.merge_runs(warehouse, frame(spark, "collection_runs", reports))
+    totals = tuples(tasks.task_totals(warehouse), "status", "run_count", "total_records")
+    assert totals == [("completed", 1, 9)]
+
+
+def test_rows_with_a_null_field_are_taken_once_and_then_counted(spark, warehouse):
+    values = [(None,), (None,), (1,), (None,), (2,)]
+    runs = [
+        collect_increment(warehouse, frame(spark, "n int", values[:size]), "n", "t")
+        for size in (0, 2, 2, 3, 5)
+    ]
+    assert [(run.tally.accepted, run.passed_over) for run in runs] == [
+        (0, 0),
+        (2, 0),
+        (0, 2),
+        (1, 2),
+        (1, 3),
+    ]
+    assert tuples(warehouse.read("t"), "n") == [(None,), (None,), (1,), (2,)]
+
+
+def test_a_single_line_csv_file_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "a.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(5000)))
+    rows = Delivery(str(tmp_path), "csv", "id long", {"multiLine": "false"}).read(spark)
+    assert rows.rdd.getNumPartitions() > 4 and tuples(rows, "id") == [(n,) for n in range(5000)]
+
+
+def test_stored_tasks_convert_quarantine_log_and_spare_each_other(spark, warehouse, serving):
+    # The damaged costs are made up for the test.
+    serving.recreate("fees", frame(spark, "id int, cost string", [(0, "0"), (1, "2"), (2, "n/a")]))
+    task = CollectionTask("fees", serving.database, "fees", "id", "paid", "id > 0", {"cost": "int"})
+    for each in (task, replace(task, name="gone", source_table="absent", target_table="none")):
+        stored_tasks.define_task(warehouse, each)
+    with pytest.raises(ValueError, match="already collects"):
+        stored_tasks.define_task(warehouse, replace(task, name="rival"))
+
+    assert stored_tasks.run_tasks(warehouse) == {"fees": "completed", "gone": "failed"}
+    serving.append("fees", frame(spark, "id int, cost string", [(2, "7"), (3, " 4")]))
+    stored_tasks.run_tasks(warehouse, ["fees"])
+    assert tuples(warehouse.read("paid"), "id", "cost") == [(1, 2), (3, 4)]
+    assert tuples(warehouse.read("paid_rejected"), "cost", "reject_reason") == [("n/a", "cost")]
+
+    log = TaskRuns(warehouse)
+    log.start("fees")
+    assert stored_tasks.run_tasks(warehouse, ["fees"]) == {"fees": "refused"}
+    shown = ("task_name", "run_number", "status", "mark_after", "task_total_records", "target_rows")
+    assert tuples(log.runs(), *shown) == [
+        ("fees", 1, "completed", "2", 2, 1),
+        ("fees", 2, "completed", "3", 3, 2),
+        ("fees", 3, "running", None, None, None),
+        ("gone", 1, "failed", None, 0, 0),
+    ]
+    assert tuples(log.entries("gone", 1, "ERROR"), "message") == [("table absent doesn't exist",)]

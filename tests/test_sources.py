@@ -1,5 +1,5 @@
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,14 +12,14 @@ from clinimart.paths import remove_own_folder
 from clinimart.session import checkpointed, clearing_scratch, in_parallel, shared_folder, staged
 from clinimart.sources.folder import ParquetFolder, attach_tables
 from clinimart.sources.journal import Journal
-from clinimart.sources.ledger import Ledger
+from clinimart.sources.ledger import IDS_PER_RANGE_BITS, Ledger
 from clinimart.sources.relational import RelationalDatabase
 from clinimart.sources.schemas import TABLE_COLUMNS, schema_of
 from clinimart.sources.store import MissingTable
 from clinimart.sources.warehouse import Warehouse
 from clinimart.sync.exporting import export_tables
 from clinimart.sync.inspection import census
-from tests.support import failing, final_plan, frame, tuples
+from tests.support import failing, final_plan, frame, stopping_at, tuples
 
 
 def test_declared_schemas_are_those_of_the_files(spark, sample_dir):
@@ -71,15 +71,38 @@ def test_only_folders_made_inside_the_block_are_cleared(spark, tmp_path):
         remove_own_folder(spark, str(tmp_path))
 
 
-def test_a_long_running_job_drops_only_its_own_old_versions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("clinimart.sources.warehouse.KEPT_VERSIONS", 2)
-    Warehouse(spark, warehouse.database).swap("t", spark.range(9))
+def test_a_job_drops_only_its_own_versions_and_only_after_the_retention(spark, warehouse):
+    for size in range(25):
+        warehouse.swap("t", spark.range(size, numPartitions=1))
+    kept = warehouse.unused_versions("t")
+    assert len(kept) == 24
+    hasty = Warehouse(spark, warehouse.database, retention=timedelta(0))
     for size in range(4):
-        warehouse.swap("t", spark.range(size))
-    assert len(list(Path(urlparse(warehouse.location).path, "_versions/t").iterdir())) == 3
+        hasty.swap("t", spark.range(size))
+    assert len(set(hasty.unused_versions("t")) ^ set(kept)) == 2
     assert warehouse.count("t") == 3
 
 
+@pytest.mark.parametrize("method", ["recreate", "overwrite"])
+def test_a_replace_that_fails_or_is_vetoed_leaves_the_old_rows(spark, target, method):
+    def veto():
+        raise RuntimeError("stopped")
+
+    target.recreate("t", spark.range(160))
+    with pytest.raises(Exception, match="stopped"):
+        getattr(target, method)("t", failing(spark.range(9), F.col("id") == 7))
+    with pytest.raises(RuntimeError, match="stopped"):
+        getattr(target.guarded(veto), method)("t", spark.range(9))
+    assert target.names() == ["t"] and target.count("t") == 160
+
+
+def test_a_failed_overwrite_leaves_a_partitioned_table(spark, warehouse):
+    stored = warehouse.overwrite_partition("t", spark.range(8), "20240101")
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.overwrite("t", failing(stored, F.col("id") == 7))
+    assert warehouse.count("t") == 8
+
+
 def test_a_local_session_without_a_shared_folder_gets_one():
     chosen = [None]
     context = SimpleNamespace(
@@ -149,20 +172,39 @@ def test_a_journal_takes_writes_from_several_threads(spark, warehouse):
     in_parallel(spark, lambda n: journal.write("a/b 同步", {"n": n}), range(8))
     assert tuples(journal.entries("a/b 同步"), "n") == [(n,) for n in range(8)]
     assert journal.last("a/b 同步", "n").n == 7
+    assert warehouse.partition_values("log", "token") == ["entries"]
 
 
 @pytest.mark.parametrize("small", [0, 100])
 def test_a_ledger_repeats_a_batch_but_refuses_to_go_back(spark, warehouse, monkeypatch, small):
     monkeypatch.setattr("clinimart.sources.ledger.MAX_BROADCAST_KEYS", small)
-    ledger = Ledger(warehouse, "ids")
-    ledger.write_unseen(0, spark.range(3), "id")
+    ledger = Ledger(warehouse, "ids", "id")
+    ledger.write_unseen(0, spark.range(3))
     for _ in range(2):
-        assert tuples(ledger.write_unseen(1, spark.range(2, 5), "id"), "id") == [(3,), (4,)]
+        assert tuples(ledger.write_unseen(1, spark.range(2, 5)), "id") == [(3,), (4,)]
     with pytest.raises(RuntimeError, match="ahead"):
-        ledger.write_unseen(0, spark.range(9), "id")
+        ledger.write_unseen(0, spark.range(9))
     assert ledger.read().count() == 5
 
 
+def test_a_ledger_has_few_partitions_and_reads_only_touched_ranges(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("clinimart.sources.ledger.RECENT_BATCHES", 2)
+    ledger = Ledger(warehouse, "ids", "id")
+    ids = [(batch // 3 << IDS_PER_RANGE_BITS) + batch for batch in range(9)]
+    for batch, own in enumerate(ids):
+        rows = frame(spark, "id long", [(own,), (ids[0],)])
+        if batch == 4:
+            with stopping_at(Warehouse, "append", after=True):
+                ledger.write_unseen(batch, rows)
+            assert warehouse.count("ids") == 4
+        assert tuples(ledger.write_unseen(batch, rows), "id") == [(own,)]
+    assert tuples(warehouse.read("ids")) == tuples(ledger.read()) == list(zip(ids, range(9)))
+    assert len(warehouse.partition_values("ids_recent", "batch_id")) == 2
+    assert len(warehouse.partition_values("ids_history", "segment")) == 3
+    near_oldest = ledger.before(9, frame(spark, "id long", [(ids[0],)]))
+    assert tuples(near_oldest, "batch_id") == [(0,), (1,), (2,), (7,), (8,)]
+
+
 def test_values_survive_a_trip_through_any_store(spark, target):
     columns = "id bigint, `a b` string, price decimal(10,2), ok boolean, at timestamp_ntz"
     rows = frame(
@@ -188,6 +230,8 @@ def test_relational_reads_are_parallel_and_pushed_down(spark, database):
     assert chosen.rdd.getNumPartitions() == database.connections
     assert "n > 5], ReadSchema: struct<id:bigint>" in final_plan(chosen)
     assert chosen.count() == 14
+    newest = database.scan("t", ["id"], "id >= 80").groupBy(F.spark_partition_id()).count()
+    assert all(size >= 9 for _, size in newest.collect()) and newest.count() == 2
 
 
 def test_nested_values_reach_a_database_as_json(spark, database):

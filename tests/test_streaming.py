@@ -12,16 +12,21 @@ from clinimart.marts.snapshot import feed_volume
 from clinimart.monitoring.metrics import ENTITY
 from clinimart.monitoring.queries import latest_metrics
 from clinimart.security import sql as security_sql
-from clinimart.security.lockouts import DEFAULT_POLICY
+from clinimart.security.lockouts import DEFAULT_POLICY, outcomes_of
 from clinimart.security.rate_limits import RateLimit
 from clinimart.sources.deliveries import Delivery
 from clinimart.sources.folder import load_table, table_path
 from clinimart.sources.schemas import TABLE_COLUMNS
 from clinimart.sources.warehouse import Warehouse
 from clinimart.streaming import consultations, lockouts, metrics, rate_limits
-from clinimart.streaming.batches import start_batches
 from tests.brute_force import replayed_verdicts, request_counts
-from tests.support import arrow_table, assert_matches_sql, stopping_at, tuples
+from tests.support import arrow_table, assert_matches_sql, frame, stopping_at, tuples
+
+
+@pytest.fixture(autouse=True)
+def short_memory(monkeypatch):
+    """Move batches to the history so early that every stream here has to read it."""
+    monkeypatch.setattr("clinimart.sources.ledger.RECENT_BATCHES", 2)
 
 
 @pytest.fixture
@@ -54,7 +59,7 @@ def stream_roughly(deliver, awkward_dir):
 
 
 def test_each_record_is_stored_once(spark, warehouse, awkward_dir, stream_roughly, deliver):
-    stream_roughly(consultations.collect_once, "consultations", "overwrite_partitions")
+    stream_roughly(consultations.collect_once, "consultations", "overwrite_partition")
     stored = consultations.collected(warehouse)
     assert tuples(stored) == tuples(load_table(spark, awkward_dir, "consultations").distinct())
 
@@ -84,21 +89,6 @@ def test_daily_totals_count_each_consultation_once(spark, warehouse, awkward_dir
     ]
 
 
-def test_watermarked_totals_drop_only_rows_later_than_promised(deliver):
-    totals = {}
-
-    def start(stream, warehouse):
-        changes = consultations.windowed_daily_totals(stream, "3 days")
-        return start_batches(
-            changes, warehouse, "t", lambda rows, _: totals.update(rows.collect()), None, "update"
-        )
-
-    for visits in ([(1, 1), (2, 8), (3, 9)], [(2, 8), (4, 8)], [(5, 1)]):
-        rows = [{"consultation_id": n, "consultation_time": f"2026-03-0{day}"} for n, day in visits]
-        deliver(start, "consultations", rows)
-    assert {day.day: count for day, count in totals.items()} == {1: 1, 8: 2, 9: 1}
-
-
 def test_a_late_sample_never_replaces_a_newer_one(spark, warehouse, awkward_dir, stream_roughly):
     stream_roughly(metrics.keep_latest_metrics, "metric_samples", "swap")
     stored, key = metrics.latest_metrics(warehouse), (*ENTITY, "sample_id", "sampled_at")
@@ -108,14 +98,14 @@ def test_a_late_sample_never_replaces_a_newer_one(spark, warehouse, awkward_dir,
 
 
 def test_streamed_violations_equal_those_of_the_whole_log(warehouse, awkward_dir, stream_roughly):
-    stream_roughly(rate_limits.flag_violations, "audit_logs", "overwrite_partitions")
+    stream_roughly(rate_limits.flag_violations, "audit_logs", "overwrite_partition")
     stored = rate_limits.violations(warehouse)
     assert not stored.isEmpty()
     assert_matches_sql(stored, security_sql.REQUEST_RATE_VIOLATIONS, awkward_dir)
 
 
 def test_streamed_locks_equal_those_of_the_whole_log(warehouse, awkward_dir, stream_roughly):
-    stream_roughly(lockouts.detect_lockouts, "audit_logs", "swap")
+    stream_roughly(lockouts.detect_lockouts, "audit_logs", "overwrite_partitions")
     assert not lockouts.locks(warehouse).isEmpty()
     assert_matches_sql(lockouts.locks(warehouse), security_sql.LOGIN_LOCKOUTS, awkward_dir)
 
@@ -164,3 +154,20 @@ def test_locks_carry_over_batches_that_reopen_only_recent_outcomes(warehouse, de
     assert tuples(lockouts.locks(warehouse), "log_id", "locked_until") == expected
     last_batch = warehouse.read(lockouts.VERDICTS).where("batch_id = 3")
     assert last_batch.agg(F.min("log_id")).first()[0] > 400
+
+
+def test_a_very_late_outcome_rewrites_only_its_own_day_however_far_it_reaches(spark, warehouse):
+    day = 86_400
+    steady_attack = [outcome(n, 7 * n - 9 * day) for n in range(1500)]
+    bursts = [[outcome(2000 + 5 * d + n, n - d * day) for n in range(5)] for d in (5, 3, 1)]
+    late = [[outcome(3000, 2 - 5 * day, False)], [outcome(3001, 20 - 9 * day, False)]]
+    rows, files = [], []
+    for batch_id, batch in enumerate([steady_attack, *bursts, *late]):
+        outcomes = outcomes_of(frame(spark, "audit_logs", batch))
+        lockouts.replay_batch(warehouse, DEFAULT_POLICY, outcomes, batch_id)
+        rows += batch
+        verdicts = replayed_verdicts(rows, DEFAULT_POLICY)
+        expected = [(verdict[0],) for verdict in verdicts if verdict[1] == "locked"]
+        assert tuples(lockouts.locks(warehouse), "log_id") == expected
+        files.append(set(warehouse.read(lockouts.LOCKS).inputFiles()))
+    assert len(files[-3]) == 4 and len(files[-3] & files[-2]) == len(files[-2] & files[-1]) == 3

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from clinimart.operators.conforming import BadValue, SchemaMismatch
 from clinimart.session import in_parallel
+from clinimart.sources.attempts import TaskRunning
 from clinimart.sources.folder import load_table
 from clinimart.sources.journal import Journal
 from clinimart.sources.store import MissingTable
-from clinimart.sync import exporting, importing, inspection, queries, sql
+from clinimart.sync import exporting, importing, inspection, queries, reconciling, sql
 from clinimart.sync.loading import Load, copy_into, load_rows
-from clinimart.sync.task_log import TaskLog, TaskRunning
+from clinimart.sync.task_log import TaskLog
 from clinimart.sync.tasks import SyncTask, run_sync
 from tests.support import assert_matches_sql, frame, stopping_at, tuples
 
@@ -50,57 +51,60 @@ def test_a_full_sync_replaces_rows_and_keeps_the_definition(spark, task, target,
         (visit, count, None) for visit, count, _ in VISITS
     ]
     assert target.read("visits").dtypes[:2] == [("note", "string"), ("count", "double")]
-    assert log.record("copy")[:5] == (2, "success", 100, 4, None)
+    assert log.record(mapped.key)[:4] == (2, "success", 100, 4)
+    assert log.record(mapped.key).error_message is None
 
 
 def test_an_incremental_sync_appends_without_a_key(task, log):
     run_sync(replace(task, mode="incremental"), log)
     run_sync(replace(task, mode="incremental", condition="n > 0"), log)
     assert tuples(task.target.read("visits")) == [VISITS[0], *VISITS]
-    assert log.record("copy").row_count == 1
+    assert log.record(task.key).row_count == 1
 
 
 @pytest.mark.parametrize("fault", [{"condition": "nope > 0"}, {"source_table": "absent"}])
 def test_a_faulty_task_fails_before_it_touches_the_target(task, log, fault):
     run_sync(task, log)
+    faulty = replace(task, **fault)
     with pytest.raises((AnalysisException, MissingTable)):
-        run_sync(replace(task, **fault), log)
+        run_sync(faulty, log)
     assert tuples(task.target.read("visits")) == VISITS
-    assert log.record("copy").status == "failed" and log.record("copy").error_message
+    assert log.record(faulty.key).status == "failed" and log.record(faulty.key).error_message
     run_sync(task, log)
-    assert log.record("copy").error_message is None
+    assert log.record(task.key).error_message is None
 
 
 def test_a_cancel_stops_further_slices_and_a_retry_completes(task, log):
-    sliced = replace(task, slice_by="n", cuts=["10", "3"])
+    sliced = replace(task, slice_by="n", cuts=["3", "10"])
 
     def interfere(progress):
-        assert progress == 33
+        assert progress == 25
         with pytest.raises(TaskRunning):
             run_sync(sliced, log)
-        assert log.cancel("copy")
+        assert log.cancel(task.key)
 
     assert run_sync(sliced, log, interfere) == "cancelled"
-    assert task.target.count("visits") == 3
-    assert not log.cancel("copy")
+    assert not task.target.exists("visits")
+    assert not log.cancel(task.key)
     assert run_sync(sliced, log) == "success"
     assert tuples(task.target.read("visits")) == VISITS
-    assert [entry[:4] for entry in log.entries("copy").collect()] == [
+    assert [entry[:4] for entry in log.entries(task.key).collect()] == [
         (1, "pending", 0, 0),
         (1, "running", 0, 0),
-        (1, "running", 33, 3),
-        (1, "cancelled", 33, 3),
+        (1, "running", 25, 3),
+        (1, "cancelled", 25, 3),
         (2, "pending", 0, 0),
         (2, "running", 0, 0),
-        (2, "running", 33, 3),
-        (2, "running", 66, 4),
+        (2, "running", 25, 3),
+        (2, "running", 50, 4),
+        (2, "running", 75, 4),
         (2, "success", 100, 4),
     ]
 
 
 def test_a_cancel_interrupts_a_write_in_progress(task, log):
     def slow(rows):
-        threading.Timer(1, log.cancel, ["copy"]).start()
+        threading.Timer(1, log.cancel, [task.key]).start()
         pause = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), F.col("id") * 60_000)
         return rows.coalesce(1).withColumn("pause", pause)
 
@@ -111,6 +115,46 @@ def test_a_cancel_interrupts_a_write_in_progress(task, log):
     assert tuples(task.target.read("visits")) == VISITS
 
 
+@pytest.mark.parametrize("mode", ["full", "incremental"])
+def test_a_cancelled_attempt_that_writes_on_during_its_retry_changes_nothing(task, log, mode):
+    task.target.recreate("visits", task.source.read("visits").limit(0))
+    plain = replace(task, mode=mode)
+
+    def overtaken(rows):
+        assert log.cancel(task.key) and run_sync(plain, log) == "success"
+        return rows.withColumn("n", F.lit(-1))
+
+    assert run_sync(replace(plain, prepare=overtaken), log) == "cancelled"
+    assert tuples(task.target.read("visits")) == VISITS
+    assert tuples(log.entries(task.key).where("status = 'success'"), "attempts") == [(2,)]
+
+
+def test_a_cancel_comes_too_late_once_an_attempt_publishes(log):
+    log.commit("copy", log.start("copy"))
+    assert not log.cancel("copy") and log.record("copy").status == "running"
+    assert log.cancel("copy", force=True) and log.start("copy") == 2
+
+
+def test_a_pair_of_tables_is_one_task_under_any_name(task, log):
+    def ask_again(rows):
+        with pytest.raises(TaskRunning):
+            run_sync(replace(task, name="other", target_table="VISITS"), log)
+        return rows
+
+    run_sync(replace(task, prepare=ask_again), log)
+    run_sync(replace(task, name="second", target_table="elsewhere"), log)
+    with pytest.raises(AnalysisException):
+        run_sync(replace(task, name="renamed", condition="nope"), log)
+    assert tuples(log.tasks(), "list_position", "name", "status", "executions", "row_count") == [
+        (1, "second", "success", 1, 4),
+        (2, "renamed", "failed", 2, 0),
+    ]
+    assert log.find("copy") == log.find("renamed") == task.key
+    lines = [(line.level, line.message) for line in log.entries(task.key).collect()]
+    assert lines[0] == ("INFO", "task created") and lines[3] == ("INFO", "task reused")
+    assert [level for level, _ in lines] == ["INFO"] * 5 + ["ERROR"]
+
+
 def test_only_one_of_several_simultaneous_starts_wins(spark, log):
     def start(_):
         with suppress(TaskRunning):
@@ -131,7 +175,7 @@ def test_a_task_that_died_while_starting_can_be_freed(log):
 def test_a_dry_run_writes_nothing(spark, task, log):
     task.source.recreate("visits", spark.range(99))
     assert replace(task, mapping={"id": "visit"}).dry_run().select("visit").count() == 10
-    assert task.target.names() == [] and log.record("copy") is None
+    assert task.target.names() == [] and log.record(task.key) is None
 
 
 def test_unsafe_tasks_are_refused(task):
@@ -184,7 +228,7 @@ def test_an_import_from_a_database_widens_types_and_cuts_times(spark, database,
         "timestamp_ntz",
     ]
     assert tuples(imported) == [(1, 2, Decimal("0.10"), at.replace(microsecond=0))]
-    assert TaskLog(warehouse).record("import_usage").row_count == 1
+    assert tuples(TaskLog(warehouse).tasks(), "name", "row_count") == [("import_usage", 1)]
 
 
 def test_one_failed_export_spares_the_others(spark, source, target):
@@ -288,9 +332,34 @@ def test_reconciling_tells_empty_tables_from_missing_ones(spark, source, target)
         store.recreate(table, spark.range(size))
     for table in ("c", "visits"):
         target.recreate(table, spark.range(1))
-    assert tuples(inspection.reconcile(source, target)) == [
+    assert tuples(reconciling.reconcile(source, target)) == [
         ("a", 0, 0, 0, "match"),
         ("b", 0, None, None, "missing_target"),
         ("c", None, 1, None, "missing_source"),
         ("visits", 4, 1, -3, "mismatch"),
     ]
+
+
+def test_an_unchanged_export_reconciles(source, target):
+    exporting.export_tables(source, target)
+    assert tuples(reconciling.reconcile_pairs(source, target)) == [
+        ("visits", "ads_visits", 4, 4, 0, 0, "match")
+    ]
+
+
+@pytest.mark.parametrize(
+    ("columns", "rows", "unmatched"),
+    [
+        ("dt string, N long, id long", [(dt, n, visit) for visit, n, dt in VISITS], 0),
+        ("id long, n int, dt string", [VISITS[0], *VISITS[:2], VISITS[3]], 1),
+        ("id long, n int, dt string", [*VISITS[:3], (3, 0, "")], 1),
+        ("id long, n int", [visit[:2] for visit in VISITS], 3),
+    ],
+)
+def test_reconciling_by_content_sees_what_counts_hide(
+    spark, source, serving, columns, rows, unmatched
+):
+    serving.recreate("mirror", frame(spark, columns, rows))
+    assert tuples(reconciling.reconcile_pairs(source, serving, pairs={"visits": "mirror"})) == [
+        ("visits", "mirror", 4, 4, unmatched, unmatched, "mismatch" if unmatched else "match")
+    ]
