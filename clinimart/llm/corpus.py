@@ -58,8 +58,9 @@ def joined_with(documents: DataFrame, results: DataFrame, result: str) -> tuple[
 
 
 def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """``columns`` of the rows with a new text, and ``n_chars`` to match if it is among them."""
-    rows = rows.withColumn("text", text)
+    """``columns`` of the rows with a new text; ``n_chars`` follows wherever it has changed."""
+    updates = {"text": text}
     if "n_chars" in columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    return rows.select(*map(named, columns))
+        length = F.when(text.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length(text))
+        updates["n_chars"] = length.cast(rows.schema["n_chars"].dataType)
+    return rows.withColumns(updates).select(*map(named, columns))
