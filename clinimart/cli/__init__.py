@@ -33,8 +33,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    return run_command(build_parser().parse_args(argv), spark)
+
+
+def run_command(args: argparse.Namespace, spark: SparkSession | None = None) -> int:
     """Run one command, print its result as JSON lines, and return the exit status."""
-    args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("clinimart").setLevel(logging.INFO)
     spark = spark or build_session()

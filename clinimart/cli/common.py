@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinimart.operators.paging import Page
 from clinimart.sources.addresses import open_source
-from clinimart.sources.deliveries import FORMAT_OPTIONS, Delivery
+from clinimart.sources.deliveries import FORMAT_OPTIONS, LINE_ENDS, Delivery
 from clinimart.sources.folder import ParquetFolder, attach_tables
 from clinimart.sources.schemas import TABLE_COLUMNS
 from clinimart.sources.store import TableStore
@@ -40,6 +40,7 @@ def add_command(commands: Commands, run: Handler, *required: str) -> argparse.Ar
 def add_delivery_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--path", required=True, help="the delivered file or folder")
     parser.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    parser.add_argument("--line-ends", choices=LINE_ENDS, help="of CSV files; default: detect them")
     parser.add_argument(
         "--single-line",
         action="store_true",
@@ -53,7 +54,8 @@ def add_delivery_options(parser: argparse.ArgumentParser) -> None:
 def delivery_of(args: argparse.Namespace, schema: str) -> Delivery:
     """``schema`` is DDL text or the name of one of the service's tables."""
     options = ({"multiLine": "false"} if args.single_line else {}) | dict(args.option)
-    return Delivery(args.path, args.format, TABLE_COLUMNS.get(schema, schema), options)
+    columns = TABLE_COLUMNS.get(schema, schema)
+    return Delivery(args.path, args.format, columns, options, args.line_ends)
 
 
 def given_options(

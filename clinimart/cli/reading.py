@@ -18,7 +18,6 @@ from clinimart.cli.common import (
     utc_time,
 )
 from clinimart.marts import tables
-from clinimart.operators.paging import Page
 from clinimart.reports import dashboard, departments, diseases, rankings, regions, trends
 from clinimart.sources.addresses import open_source
 from clinimart.sync import inspection

@@ -108,7 +108,8 @@ def _run(
 
 def _collect(warehouse: Warehouse, source: TableSource, task: CollectionTask) -> Run:
     def rows_where(condition: Column) -> DataFrame:
-        return source.scan(task.source_table, condition=F.expr(task.condition or "true") & condition)
+        wanted = F.expr(task.condition or "true")
+        return source.scan(task.source_table, condition=wanted & condition)
 
     if task.column_types:
         typed = {name: F.lit(None).cast(kind) for name, kind in task.column_types.items()}

@@ -14,22 +14,28 @@ RAW_TEXT = "raw_text"
 FILE_NAME = "file_name"
 
 # CSV follows RFC 4180: a header line, doubled quotes, and line breaks inside quoted fields.
-# In files whose lines end in CRLF, Spark reads a CRLF inside a field as LF.
 FORMAT_OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"},
     "json": {},
     "parquet": {},
 }
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A file or folder of files; ``schema`` is DDL text and ``options`` go to Spark's reader."""
+    """A file or folder of files; ``schema`` is DDL text and ``options`` go to Spark's reader.
+
+    Name the ``line_ends`` of CSV files whose fields must keep a CRLF: if Spark has to detect them,
+    it reads one inside a field as LF. Setting the option ``multiLine`` to false, where no field
+    holds a line break, lets many tasks read one file.
+    """
 
     path: str
     format: str
     schema: str
     options: Mapping[str, str] = field(default_factory=dict)
+    line_ends: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "format", one_of("format", self.format, FORMAT_OPTIONS))
@@ -68,4 +74,7 @@ class Delivery:
 
     @property
     def _options(self) -> dict[str, str]:
-        return {**FORMAT_OPTIONS[self.format], **self.options}
+        options = {**FORMAT_OPTIONS[self.format], **self.options}
+        if self.line_ends:
+            options["lineSep"] = LINE_ENDS[one_of("line ends", self.line_ends, LINE_ENDS)]
+        return options

@@ -137,6 +137,14 @@ def test_rows_with_a_null_field_are_taken_once_and_then_counted(spark, warehouse
     assert tuples(warehouse.read("t"), "n") == [(None,), (None,), (1,), (2,)]
 
 
+def test_crlf_files_load_character_for_character(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,note\r\n1,"a\r\nb"\r\n2,"c\nd\re\r"\r\n3,f\r\n4,\r\n')
+    delivery = Delivery(str(tmp_path), "csv", "id int, note string", line_ends="crlf")
+    assert collect_files(warehouse, delivery, "t") == Tally(accepted=4)
+    stored = tuples(warehouse.read("t"), "id", "note")
+    assert stored == [(1, "a\r\nb"), (2, "c\nd\re\r"), (3, "f"), (4, None)]
+
+
 def test_a_single_line_csv_file_is_read_by_several_tasks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "4k"})
     (tmp_path / "a.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(5000)))

@@ -200,7 +200,8 @@ def test_no_task_of_a_multiplying_join_makes_twice_its_share(spark, settings, ho
     ],
 )
 def test_ranges_divide_the_filtered_rows_evenly(spark, value):
-    rows = spark.range(2400).selectExpr(f"if(id % 100 = 0, null, {value}) AS v", "id >= 2000 AS new")
+    with_gaps = f"if(id % 100 = 0, null, {value}) AS v"
+    rows = spark.range(2400).selectExpr(with_gaps, "id >= 2000 AS new")
     assert cut_column(rows.schema) == (None if value.startswith("concat") else "v")
     cuts = even_cuts(rows.where("new"), "v", 4)
     assert all(90 <= part.count() <= 110 for part in in_ranges(rows.where("new"), "v", cuts))
