@@ -138,9 +138,8 @@ class Encoder:
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._ids = ids = parsed["model"]["vocab"]
         self._word_end = parsed["model"]["end_of_word_suffix"] or ""
-        self._merges = MergeTable(
-            [(ids[left], ids[right], ids[left + right]) for left, right in parsed["model"]["merges"]]
-        )
+        pairs = parsed["model"]["merges"]
+        self._merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self._added = {token["content"]: _packed([token["id"]]) for token in parsed["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinimart.functions.names import named
+from clinimart.llm.steps import stored
 from clinimart.paths import unique_name
 from clinimart.sources.folder import table_path
 
@@ -64,3 +65,10 @@ def with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
         length = F.when(text.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length(text))
         updates["n_chars"] = length.cast(rows.schema["n_chars"].dataType)
     return rows.withColumns(updates).select(*map(named, columns))
+
+
+def with_changed_texts(documents: DataFrame, results: DataFrame, changed: Column) -> DataFrame:
+    """The documents with the text that ``changed`` gives for their result, unless that is null."""
+    texts = stored(results.select("doc_id", changed.alias("changed")))
+    rows, text = joined_with(documents, texts, "changed")
+    return with_text(rows, F.coalesce(text, F.col("text")), documents.columns)

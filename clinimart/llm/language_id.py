@@ -92,8 +92,8 @@ def identify_languages(documents: DataFrame, model: DataFrame) -> DataFrame:
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """Cut each language and level at the lowest count that leaves at most ``limit`` features.
 
-    The cut is read from a histogram of the counts, so no task ranks a language's vocabulary: N words
-    have at most sqrt(2N) different counts. One row per language and level is broadcast.
+    The cut is read from a histogram of the counts, so no task ranks a language's vocabulary:
+    N words have at most sqrt(2N) different counts. One row per language and level is broadcast.
     """
     level = Window.partitionBy("lang", "level")
     histogram = counts.groupBy("lang", "level", "count").agg(F.count("*").alias("features"))
@@ -175,9 +175,9 @@ class _Scorer:
             scores = self._word_scores(words.vocabulary)
             sizes = np.diff(words.bounds)
             totals = _totals(owners_of(words.bounds), scores, words.ids, len(texts))[sizes > 0]
-            evidence = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(sizes[sizes > 0, None])
+            behind = totals - totals.max(axis=1, keepdims=True)
             choice[sizes > 0] = totals.argmax(axis=1)
-            score[sizes > 0] = 1 / np.exp(evidence).sum(axis=1)
+            score[sizes > 0] = 1 / np.exp(behind / np.sqrt(sizes[sizes > 0, None])).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(choice)
         return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 

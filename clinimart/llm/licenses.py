@@ -23,6 +23,9 @@ HASH_MASK = (1 << 31) - 1
 # Bounds the broadcast index of template windows and bands at a few hundred megabytes.
 MAX_INDEX_ROWS = 5_000_000
 
+# The template texts of each license.
+Notices = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class LicenseScan:
@@ -66,7 +69,7 @@ class LicenseScan:
 
 def scan_licenses(
     documents: DataFrame,
-    notices: Mapping[str, Sequence[str]] = LICENSE_NOTICES,
+    notices: Notices = LICENSE_NOTICES,
     scan: LicenseScan = LicenseScan(),
 ) -> DataFrame:
     """Per document: all ``licenses`` found, and the best ``license`` with its ``containment``.
@@ -89,7 +92,7 @@ def scan_licenses(
     return report.withColumn("licenses", F.coalesce("licenses", F.array().cast("array<string>")))
 
 
-def _matches(texts: DataFrame, notices: Mapping[str, Sequence[str]], scan: LicenseScan) -> DataFrame:
+def _matches(texts: DataFrame, notices: Notices, scan: LicenseScan) -> DataFrame:
     templates = _with_shingles(_template_table(texts.sparkSession, notices), scan)
     sizes = [size for (size,) in templates.select(F.size(F.array_distinct("shingles"))).collect()]
     if not sizes or not min(sizes):
@@ -97,15 +100,16 @@ def _matches(texts: DataFrame, notices: Mapping[str, Sequence[str]], scan: Licen
     bands = scan.bands(sizes)
     in_range("bands times template shingles", bands * sum(sizes), 1, MAX_INDEX_ROWS)
 
-    reach = F.size("shingles") + scan.window
+    reach = 2 * F.size("shingles") + scan.window
     index = _band_keys(templates, scan, bands, 1).select("key", "template", reach.alias("reach"))
     hits = _band_keys(_with_shingles(texts, scan), scan, bands, scan.stride).join(
         F.broadcast(index.distinct()), "key"
     )
-    # Hits are rounded to a grid of the template's length, so that the many hits of one notice
+    # Hits are rounded to a grid as wide as the longest match, so that the many hits of one notice
     # ask for the same few stretches: their own cell and those on either side.
-    cell = F.col("start") - F.col("start") % F.col("reach")
-    stretch = F.slice("shingles", F.greatest(cell - F.col("reach"), F.lit(0)) + 1, 3 * F.col("reach"))
+    start, width = F.col("start"), F.col("reach")
+    first = F.greatest(start - start % width - width, F.lit(0))
+    stretch = F.slice("shingles", first + 1, 3 * width)
     candidates = hits.select("doc_id", "template", stretch.alias("stretch")).distinct()
 
     sets = templates.select("template", "license", F.array_distinct("shingles").alias("wanted"))
@@ -117,7 +121,7 @@ def _matches(texts: DataFrame, notices: Mapping[str, Sequence[str]], scan: Licen
     )
 
 
-def _template_table(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> DataFrame:
+def _template_table(spark: SparkSession, notices: Notices) -> DataFrame:
     entries = [
         F.struct(F.lit(name), F.lit(text)) for name, texts in notices.items() for text in texts
     ]
@@ -150,9 +154,10 @@ def _band_keys(rows: DataFrame, scan: LicenseScan, bands: int, stride: int) -> D
     last = F.size("shingles") - 1
     final_start = F.greatest(last - scan.window + stride, F.lit(0))
     starts = F.when(last >= 0, F.sequence(F.lit(0), final_start, F.lit(stride)))
+    places = [F.least(F.col("start") + step, last) for step in range(scan.window)]
     members = {
-        f"member_{step}": F.col("shingles")[F.least(F.col("start") + step, last)].bitwiseAND(HASH_MASK)
-        for step in range(scan.window)
+        f"member_{step}": F.col("shingles")[place].bitwiseAND(HASH_MASK)
+        for step, place in enumerate(places)
     }
     windows = rows.withColumn("start", F.explode(starts)).withColumns(members)
 

@@ -88,7 +88,7 @@ def bucket_links(
 def _second_pass(
     rows: DataFrame, loose: DataFrame, weight: Column, matcher: Matcher, tile_rows: int
 ) -> DataFrame:
-    """Cut each bucket into blocks, loose ones first, and pair every loose block with every block."""
+    """Cut each bucket into blocks, loose ones first, and pair each loose block with all."""
     flagged = rows.join(loose.withColumn("loose", F.lit(True)), ["bucket", "doc_id"], "left")
     settled = F.col("loose").isNull()
 
@@ -98,7 +98,8 @@ def _second_pass(
     n_loose, n_settled = F.col("n_loose"), F.col("n_settled")
     totals = {"n_loose": blocks(~settled), "n_settled": blocks(settled)}
     counted = with_group_totals(flagged, ["bucket"], totals, ["doc_id"], n_loose > 0)
-    own = F.when(settled, n_loose + _draw(F.greatest(n_settled, F.lit(1)))).otherwise(_draw(n_loose))
+    settled_block = n_loose + _draw(F.greatest(n_settled, F.lit(1)))
+    own = F.when(settled, settled_block).otherwise(_draw(n_loose))
     dealt = F.transform(
         _below(F.when(settled, n_loose).otherwise(n_loose + n_settled)),
         lambda other: F.greatest(own, other) * n_loose + F.least(own, other),

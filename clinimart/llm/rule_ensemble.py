@@ -30,6 +30,7 @@ class Condition(NamedTuple):
 
 
 Rule = tuple[Condition, ...]
+Features = Mapping[str, np.ndarray]
 
 
 def holds(rule: Rule, features: Mapping[str, np.ndarray | Column]) -> np.ndarray | Column:
@@ -84,7 +85,7 @@ class RuleFitting:
     penalty: float = 0.5
     seed: int = 0
 
-    def fit(self, features: Mapping[str, np.ndarray], labels: np.ndarray) -> RuleEnsemble:
+    def fit(self, features: Features, labels: np.ndarray) -> RuleEnsemble:
         """With only one class, or no rows, the model is the smoothed share of label 1."""
         positives = int(labels.sum())
         prior = float(np.log((positives + 0.25) / (len(labels) - positives + 0.25)))
@@ -96,9 +97,7 @@ class RuleFitting:
         intercept, *weights = lasso_logistic(design, labels, self.penalty).tolist()
         return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, weights) if w})
 
-    def _candidate_rules(
-        self, features: Mapping[str, np.ndarray], labels: np.ndarray, prior: float
-    ) -> list[Rule]:
+    def _candidate_rules(self, features: Features, labels: np.ndarray, prior: float) -> list[Rule]:
         """The paths to all nodes of boosted trees; of those with equal rows, the shortest."""
         random = np.random.default_rng(self.seed)
         logits = np.full(len(labels), prior)
@@ -120,7 +119,7 @@ class RuleFitting:
         return list(by_rows.values())
 
     def _grow(
-        self, features: Mapping[str, np.ndarray], residuals: np.ndarray, rows: np.ndarray, path: Rule
+        self, features: Features, residuals: np.ndarray, rows: np.ndarray, path: Rule
     ) -> Iterator[tuple[Rule, np.ndarray | None]]:
         """The nodes of a regression tree from ``path`` down; leaves come with their rows."""
         gain, threshold, name = 0.0, 0.0, ""

@@ -100,8 +100,8 @@ def fingerprint_groups(
     radius = tables.radius
 
     def by_distance(payloads: Sequence[bytes]) -> Match:
-        words = stacked_words(payloads)
-        return lambda row, others: np.bitwise_count(words[row] ^ words[others]).sum(axis=1) <= radius
+        bits = stacked_words(payloads)
+        return lambda row, others: np.bitwise_count(bits[row] ^ bits[others]).sum(axis=1) <= radius
 
     links = bucket_links(
         distinct.select(F.explode(tables.keys(F.col("fingerprint"))).alias("bucket"), "doc_id"),

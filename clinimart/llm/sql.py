@@ -12,12 +12,14 @@ REPEATED_BYTE_REMOVAL = """
     ),
     strings AS (
         SELECT doc_id, unnest(range(size - 199)) AS start,
-            unnest([md5_number(digits[2 * i + 1 : 2 * i + 400]) FOR i IN range(size - 199)]) AS string
+            unnest([md5_number(digits[2 * i + 1 : 2 * i + 400]) FOR i IN range(size - 199)])
+                AS string
         FROM texts
     ),
     repeated AS (SELECT doc_id, start FROM strings QUALIFY count(*) OVER (PARTITION BY string) > 1),
     bytes AS (
-        SELECT doc_id, unnest(range(size)) AS place, unnest(regexp_extract_all(digits, '..')) AS byte
+        SELECT doc_id, unnest(range(size)) AS place,
+            unnest(regexp_extract_all(digits, '..')) AS byte
         FROM texts
     ),
     judged AS (
@@ -25,7 +27,8 @@ REPEATED_BYTE_REMOVAL = """
         FROM bytes b ASOF LEFT JOIN repeated r ON b.doc_id = r.doc_id AND b.place >= r.start
     ),
     marked AS (
-        SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens
+        SELECT *,
+            gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens
         FROM judged
     )
     SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (gone) AS n_removed,
@@ -114,7 +117,7 @@ QUALITY_VERDICTS = rf"""
 NEAR_DUPLICATE_COMPONENTS = r"""
     WITH RECURSIVE split AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) AS words
         FROM documents

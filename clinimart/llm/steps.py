@@ -1,8 +1,10 @@
 """Steps of multi-pass jobs: stored intermediate tables, and group totals that tolerate skew."""
 
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinimart.session import staged
@@ -10,19 +12,30 @@ from clinimart.session import staged
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SALTS = 64
 
+_setting_lock = threading.Lock()
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and have Spark free the shuffles that led to them.
 
     Later steps start from the files, so a lost executor never sends a job back past this point.
     """
-    settings = rows.sparkSession.conf
-    previous = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return staged(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the thread that switches the setting on switches it off, so it is never left changed."""
+    with _setting_lock:
+        was_on = spark.conf.get(SHUFFLE_CLEANUP).lower() == "true"
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, previous)
+        if not was_on:
+            with _setting_lock:
+                spark.conf.set(SHUFFLE_CLEANUP, "false")
 
 
 def with_group_totals(

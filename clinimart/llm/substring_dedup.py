@@ -9,10 +9,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinimart.llm.arrays import bounds_of, covered, merged_spans, owners_of, ranges, sums
 from clinimart.llm.batches import flat_lists, lists, small_batches, to_numpy
-from clinimart.llm.corpus import texts_of
+from clinimart.llm.corpus import texts_of, with_changed_texts
 from clinimart.llm.fm_index import FmIndex
 from clinimart.llm.repeats import RepeatSearch, Sharding
 from clinimart.llm.words import split_words
@@ -45,6 +46,12 @@ def remove_seen_passages(
     return search.with_spans(texts_of(documents)).mapInArrow(cut_spans, RESULT)
 
 
+def without_seen_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents with those passages cut out; a text without any keeps its white space."""
+    results = remove_seen_passages(documents, min_words)
+    return with_changed_texts(documents, results, F.when(F.col("n_removed") > 0, F.col("kept")))
+
+
 class _WordUnits:
     def __init__(self, texts: pa.Array):
         self._words = split_words(texts)

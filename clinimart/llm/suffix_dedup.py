@@ -22,10 +22,9 @@ from clinimart.llm.batches import (
     small_batches,
     to_numpy,
 )
-from clinimart.llm.corpus import joined_with, texts_of, with_text
+from clinimart.llm.corpus import texts_of, with_changed_texts
 from clinimart.llm.prefix_free import PrefixFreeParse
 from clinimart.llm.repeats import RepeatSearch, Sharding
-from clinimart.llm.steps import stored
 
 MIN_BYTES = 200
 RESULT = (
@@ -40,7 +39,7 @@ def remove_repeated_bytes(
     whole_characters: bool = False,
     sharding: Sharding = Sharding(),
 ) -> DataFrame:
-    """Per document: ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the ``kept`` rest.
+    """Per document: ``n_bytes``, ``n_removed``, the maximal removed ``spans``, and ``kept``.
 
     A byte goes if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts anywhere else,
     in the same document or another, overlapping or not. No occurrence is spared, and matches never
@@ -62,9 +61,8 @@ def remove_repeated_bytes(
 def without_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents with their repeats cut out at whole characters; emptied ones stay."""
     results = remove_repeated_bytes(documents, min_bytes, whole_characters=True)
-    changed = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).alias("changed")
-    rows, text = joined_with(documents, stored(results.select("doc_id", changed)), "changed")
-    return with_text(rows, F.coalesce(text, F.col("text")), documents.columns)
+    changed = F.when(F.col("n_removed") > 0, F.col("kept").cast("string"))
+    return with_changed_texts(documents, results, changed)
 
 
 class _Bytes:

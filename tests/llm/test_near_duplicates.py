@@ -103,7 +103,8 @@ def test_block_tables_find_everything_within_the_radius(spark, tables):
         return (prints[one] ^ prints[other]).bit_count() <= tables.radius
 
     groups = by_id(simhash.fingerprint_groups(rows, tables, tile_rows=4), "component_id")
-    assert groups == {own: (root,) for own, root in brute_force.components(range(200), near).items()}
+    expected = brute_force.components(range(200), near)
+    assert groups == {own: (root,) for own, root in expected.items()}
     found = simhash.within_radius(rows.where("doc_id < 20"), rows, tables).collect()
     assert sorted((int.from_bytes(a), int.from_bytes(b), bits) for a, b, bits in found) == sorted(
         {

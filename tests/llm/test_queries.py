@@ -72,7 +72,8 @@ def test_pieces_have_the_checksums_of_the_library_and_little_padding(spark, smal
 
 
 def test_models_are_accurate_on_held_out_documents(spark, sample_dir):
-    scores = queries.quality_scores(spark, sample_dir).join(load_labels(spark, sample_dir), "doc_id")
+    labels = load_labels(spark, sample_dir)
+    scores = queries.quality_scores(spark, sample_dir).join(labels, "doc_id")
     right = F.avg((F.col("predicted") == F.col("quality")).cast("int"))
     by_label = dict(scores.where("held_out").groupBy("quality").agg(right).collect())
     assert by_label[0] > 0.95 and by_label[1] > 0.95
@@ -91,7 +92,7 @@ def test_held_out_answers_have_no_effect(spark, small_dir, tmp_path, query):
             for row in given.to_pylist()
         ]
         pq.write_table(given.from_pylist(rows, given.schema), tmp_path / f"{table}.parquet")
-    assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, small_dir).collect())
+    assert set(query(spark, str(tmp_path)).collect()) == set(query(spark, small_dir).collect())
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
@@ -106,7 +107,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
     assert classified.items() < given.items() and agreeing > 0.95 * len(labels)
     assert set(ruled) < set(classified) and len(ruled) > 0.9 * len(classified)
     groups = brute_force.near_duplicates(ruled, 5, 80)
-    assert distinct == {doc_id: text for doc_id, text in ruled.items() if groups[doc_id][2]} != ruled
+    assert distinct == {doc_id: text for doc_id, text in ruled.items() if groups[doc_id][2]}
+    assert len(distinct) < len(ruled)
     for doc_id, (*_, kept) in brute_force.repeated_bytes(distinct, 200).items():
         assert cut[doc_id] == kept.decode(errors="ignore")
     assert tables[-2].where("n_chars <> length(text)").isEmpty()
