@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from hashlib import sha256
+from posixpath import basename
 from typing import Self
 from urllib.parse import unquote
 
@@ -137,7 +138,9 @@ class Warehouse(TableStore):
         if self.exists(table):
             if not self._can_swap(table) or self.read(table).dtypes != rows.dtypes:
                 self.spark.sql(f"DROP TABLE {self._qualified(table)}")
-        self.define(table, rows.schema)
+        # Spark creates a managed table only where no files of a predecessor are left.
+        if not list_folder(self.spark, self._home_of(table)):
+            self.define(table, rows.schema)
         self._publish(table, version, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -215,8 +218,10 @@ class Warehouse(TableStore):
         if not self._can_swap(table):
             return []
         current, parent = self._details(table)["Location"], self._versions_of(table)
-        names = list_folder(self.spark, parent)
-        return [f"{parent}/{name}" for name in names if not current.endswith(name)]
+        folders = [f"{parent}/{name}" for name in list_folder(self.spark, parent)]
+        if folders and list_folder(self.spark, self._home_of(table)):
+            folders.append(self._home_of(table))
+        return [folder for folder in folders if basename(folder) != basename(current)]
 
     def new_folder(self, table: str) -> str:
         """An unused path in the database for files that are to become part of a table."""
@@ -236,7 +241,7 @@ class Warehouse(TableStore):
     def add_to_partition(self, table: str, rows: DataFrame, values: dict[str, str]) -> None:
         """Append to one partition in a way that several processes can use at the same time."""
         name = sha256(repr(values).encode()).hexdigest()
-        home, draft = f"{self.location}/{table}/{name}", self.new_folder(table)
+        home, draft = f"{self._home_of(table)}/{name}", self.new_folder(table)
         rows.drop(*values).write.parquet(draft)
         hand_over_files(self.spark, draft, home)
         statement = f"ALTER TABLE {self._qualified(table)} ADD IF NOT EXISTS {_spec(values)}"
@@ -264,6 +269,9 @@ class Warehouse(TableStore):
         specs = (dict(part.split("=") for part in entry[0].split("/")) for entry in listed)
         return sorted({unquote(spec[column]) for spec in specs})
 
+    def _home_of(self, table: str) -> str:
+        return f"{self.location}/{table.lower()}"
+
     def _versions_of(self, table: str) -> str:
         return f"{self.location}/{VERSIONS_FOLDER}/{table.lower()}"
 

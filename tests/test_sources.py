@@ -96,6 +96,14 @@ def test_a_replace_that_fails_or_is_vetoed_leaves_the_old_rows(spark, target, me
     assert target.names() == ["t"] and target.count("t") == 160
 
 
+def test_a_table_made_elsewhere_can_be_replaced_and_then_redefined(spark, warehouse):
+    spark.range(3).write.saveAsTable(f"{warehouse.database}.t")
+    warehouse.overwrite("t", spark.range(2))
+    assert warehouse.unused_versions("t") == [f"{warehouse.location}/t"]
+    warehouse.recreate("t", frame(spark, "name string", [("new",)]))
+    assert tuples(warehouse.read("t")) == [("new",)]
+
+
 def test_a_failed_overwrite_leaves_a_partitioned_table(spark, warehouse):
     stored = warehouse.overwrite_partition("t", spark.range(8), "20240101")
     with pytest.raises(Exception, match="stopped"):
