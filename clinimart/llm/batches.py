@@ -6,13 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from clinimart.llm.arrays import bounds_of, changes, ranges
 
 # A task works on about this much text at a time, or on one longer text.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python 4 MB at a time instead of Spark's 64 MB.
+
+    A batch is held several times outside the executor's heap. The setting stays, since results
+    are lazy and Spark reads it when they run.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
@@ -36,6 +48,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result: str, text: Co
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts) or [slice(0)]])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(by_slice, result)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clinimart.llm.batches import flat_bytes, lists, small_batches
+from clinimart.llm.batches import flat_bytes, limit_batches, lists, small_batches
 from clinimart.llm.corpus import text_or_empty
 from clinimart.llm.tokenizing import (
     ENCODE_BYTES,
@@ -47,6 +47,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     No special tokens are added, but those written in a text get their ids. A null or empty text
     has no tokens. Repeated rows and rows without an id are encoded like any other.
     """
+    limit_batches(documents.sparkSession)
     encoder = once_per_worker(documents.sparkSession, Encoder, _definition(tokenizer_path))
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from clinimart.llm.batches import (
     excerpts,
     flat_bytes,
     flat_lists,
+    limit_batches,
     single,
     small_batches,
     text_function,
@@ -50,6 +51,7 @@ def fit_language_model(
     counted, repeated ones as often as they come. Each language keeps the most frequent
     ``features_per_level`` of each level, which bounds the model; rarer words are left to backoff.
     """
+    limit_batches(documents.sparkSession)
     in_range("features_per_level", features_per_level, 1)
     levels = range(1, in_range("longest_gram", longest_gram, 1) + 1)
 

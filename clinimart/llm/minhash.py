@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clinimart.arguments import in_range
 from clinimart.llm.arrays import bounds_of, changes, mixed, owners_of, rolling_hashes
-from clinimart.llm.batches import binary_rows, lists, small_batches
+from clinimart.llm.batches import binary_rows, limit_batches, lists, small_batches
 from clinimart.llm.components import connected_components
 from clinimart.llm.corpus import one_row_per_document, texts_of
 from clinimart.llm.linking import (
@@ -178,6 +178,7 @@ def without_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -
 
 def sketch(texts: DataFrame, scheme: MinHash) -> DataFrame:
     """The set size, set digest, band keys and packed signature of every text."""
+    limit_batches(texts.sparkSession)
 
     def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from clinimart.arguments import in_range
 from clinimart.llm.arrays import bounds_of, owner_at, ranges, sorted_union
-from clinimart.llm.batches import binaries, flat_bytes, single, slices, to_numpy
+from clinimart.llm.batches import binaries, flat_bytes, limit_batches, single, slices, to_numpy
 from clinimart.llm.corpus import texts_of
 from clinimart.llm.shards import SHARD_BYTES, ordered_shards
 from clinimart.llm.tokenizing import (
@@ -75,11 +75,14 @@ def pack(
     ``sequence_id`` rises with ``doc_id`` but has gaps. Rows that share an id are packed once, rows
     without one not at all. The result doesn't depend on how the input is partitioned.
     """
+    limit_batches(documents.sparkSession)
     reader = once_per_worker(documents.sparkSession, _Reader, read_tokenizer(tokenizer_path))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         tokens, bounds = reader().tokens(single(shard["text"]), packing.end_id)
+        # Arrow would keep what tokenizing needed, and NumPy can't reuse that.
+        pa.default_memory_pool().release_unused()
         places, penalties = cut_places(bounds, reader().sentence_ends(tokens), packing)
         cuts = cheapest_cuts(places, penalties, packing)
         edges = sorted_union(bounds, cuts)

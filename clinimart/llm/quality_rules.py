@@ -52,7 +52,7 @@ def judge(documents: DataFrame, rules: LineRules = LineRules(), host: str = "sou
     left = words - removed
     depleted = (left < rules.min_words) | (100 * left < rules.min_kept_percent * words)
     return (
-        counted.select("doc_id", *(f"counts.{name}" for name in BASE_COUNTS))
+        stored(counted.select("doc_id", *(f"counts.{name}" for name in BASE_COUNTS)))
         .join(_boilerplate(rows, rules), "doc_id", "left")
         .select(
             "doc_id",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clinimart.arguments import in_range
 from clinimart.llm.arrays import changes, owner_at, owners_of, rolling_hashes, sliding_minima
-from clinimart.llm.batches import flat_lists, small_batches
+from clinimart.llm.batches import flat_lists, limit_batches, small_batches
 from clinimart.llm.steps import stored, with_group_totals
 
 WINDOWS_AT_ONCE = 1 << 16
@@ -71,6 +71,7 @@ class RepeatSearch:
 
     def with_spans(self, texts: DataFrame) -> DataFrame:
         """Add ``spans`` to each text: its repeated ranges, unordered and overlapping, or null."""
+        limit_batches(texts.sparkSession)
         window = in_range("window", self.window, 1)
         doc_id = F.col("doc_id")
         holders = {"copies": F.lit(1).cast("long"), "first_doc": doc_id, "last_doc": doc_id}

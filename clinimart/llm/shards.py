@@ -12,11 +12,11 @@ from clinimart.llm.batches import to_numpy
 from clinimart.llm.steps import stored
 from clinimart.operators.ranking import BLOCK, sorted_blocks
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 # What a row weighs besides its text, so that a shard of empty texts is bounded too.
 ROW_BYTES = 64
-# Bounds the broadcast list of shard ends at 16 MB. Past 32 TB of text, shards grow instead.
-MAX_SHARDS = 2 << 20
+# Bounds the broadcast list of shard ends at 32 MB. Past 32 TB of text, shards grow instead.
+MAX_SHARDS = 4 << 20
 
 
 def ordered_shards(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:

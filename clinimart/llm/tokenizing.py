@@ -22,7 +22,7 @@ from clinimart.llm.batches import binaries, flat_bytes, to_numpy
 
 TOKEN_ID = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
-CACHE_BYTES = 40 << 20
+CACHE_BYTES = 24 << 20
 NEW_AT_ONCE = 256
 
 # The first bytes of UTF-8 characters that are certainly not white space.
@@ -69,21 +69,26 @@ def once_per_worker(
 
 
 class Remembered:
-    """A function from strings to packed ids, with a cache that is emptied when it is full."""
+    """A function from strings to packed ids, with a bounded cache.
+
+    When the cache is full, only the entries stay that were asked for since it was last full.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = CACHE_BYTES):
         self._encode = encode
         self._limit = limit
-        self._forget()
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._reused = np.zeros(0, bool)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         if self._strings.nbytes + self._ids.nbytes > self._limit:
-            self._forget()
+            self._forget_unused()
         encoded = strings.dictionary_encode()
         distinct = encoded.dictionary.cast(pa.string())
         asked = pc.index_in(self._strings, distinct)
         places = np.full(len(distinct), -1)
         places[to_numpy(asked.drop_null())] = np.flatnonzero(to_numpy(asked.is_valid()))
+        self._reused[places[places >= 0]] = True
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._strings) + np.arange(len(new))
         ids = [
@@ -92,10 +97,13 @@ class Remembered:
         ]
         self._strings = pa.concat_arrays([self._strings, new])
         self._ids = pa.concat_arrays([self._ids, *ids])
+        self._reused = np.pad(self._reused, (0, len(new)))
         return self._ids.take(places).take(encoded.indices)
 
-    def _forget(self) -> None:
-        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+    def _forget_unused(self) -> None:
+        self._strings = self._strings.filter(self._reused)
+        self._ids = self._ids.filter(self._reused)
+        self._reused = np.zeros(len(self._strings), bool)
 
 
 class LibraryEncoder:

@@ -80,7 +80,7 @@ def test_merges_go_by_rank_then_from_the_left():
     assert table.apply([]) == []
 
 
-def test_the_cache_is_emptied_when_it_is_full():
+def test_a_full_cache_keeps_only_what_was_asked_for_again():
     asked = []
 
     def encode(strings: list[str]) -> list[bytes]:
@@ -88,7 +88,7 @@ def test_the_cache_is_emptied_when_it_is_full():
         return [string.encode() for string in strings]
 
     cached = Remembered(encode, limit=25)
-    for batch in ("aba", "cb", "a"):
+    for batch in ("aba", "cb", "ab"):
         assert b"".join(cached(pa.array(list(batch))).to_pylist()) == batch.encode()
     assert asked == ["a", "b", "c", "a"]
 
