@@ -51,4 +51,4 @@ def test_documents_lose_whole_characters_and_keep_their_columns(spark):
     rows = documents(spark, ["1é-shared-ä2", "3ũ-shared-ö4", None], changed=["a", "b", "c"])
     result = without_repeated_bytes(rows.selectExpr("*", "0L AS n_chars"), min_bytes=8)
     assert result.columns == ["doc_id", "text", "changed", "n_chars"]
-    assert sorted(result.collect()) == [(0, "12", "a", 2), (1, "34", "b", 2), (2, None, "c", None)]
+    assert sorted(result.collect()) == [(0, "12", "a", 2), (1, "34", "b", 2), (2, None, "c", 0)]
