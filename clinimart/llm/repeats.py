@@ -25,6 +25,7 @@ from clinimart.arguments import in_range
 from clinimart.llm.arrays import changes, owner_at, owners_of, rolling_hashes, sliding_minima
 from clinimart.llm.batches import flat_lists, limit_batches, small_batches
 from clinimart.llm.steps import stored, with_group_totals
+from clinimart.operators.joins import spread_join
 
 WINDOWS_AT_ONCE = 1 << 16
 POSITION_BITS = np.uint64(0xFFFFFFFF)
@@ -109,8 +110,9 @@ class RepeatSearch:
         )
         if any_crowded:
             again = pieces.where(crowded).select("key", "text", *HOLDERS)
-            found = found.unionByName(self._found_in(again, longer))
-        return occurrences.join(stored(found).withColumnRenamed("key", "piece"), "piece").select(
+            found = found.unionByName(stored(self._found_in(again, longer)))
+        by_piece = stored(found).withColumnRenamed("key", "piece")
+        return spread_join(occurrences, by_piece, "piece", "key").select(
             "key",
             "from_doc",
             (F.col("offset") + F.col("start")).alias("start"),
