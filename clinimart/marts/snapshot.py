@@ -18,7 +18,7 @@ from clinimart.functions.dates import real_date
 from clinimart.functions.measures import or_zero, sums
 from clinimart.operators.snapshots import latest_dt
 from clinimart.operators.totals import stack
-from clinimart.session import staged
+from clinimart.session import checkpointed
 from clinimart.sources.folder import load_table
 
 BASE_TABLES = ("consultations", "doctors", "hospitals")
@@ -141,28 +141,35 @@ class Snapshot:
         """:meth:`volume` for several sets of keys, numbered by ``grain``."""
         return totals_by_grain(self.distinct_visits(*keys_of(grains)), grains, *volume_totals())
 
-    def shared(self, *grains: Grain) -> "Snapshot":
-        """For building many marts: read the feed once, and store only its totals by these keys."""
-        return _SharedSnapshot(self, [("doctor_id",), *grains])
+    def shared(self, *grains: Grain, measures: Sequence[str] = ()) -> "Snapshot":
+        """For many marts: read the feed once, and keep only its totals per doctor and per grain.
+
+        Besides the count, only the named ``measures`` of :func:`volume_totals` are computed.
+        """
+        return _SharedSnapshot(self, [("doctor_id",), *grains], ["consultation_count", *measures])
 
 
 class _SharedSnapshot(Snapshot):
     """Answers from the first stored grain that has the keys, or else from the feed."""
 
-    def __init__(self, snapshot: Snapshot, grains: Sequence[Grain]) -> None:
+    def __init__(self, snapshot: Snapshot, grains: list[Grain], measures: list[str]) -> None:
         super().__init__(snapshot._read_table, snapshot.dt, snapshot._has_copies)
-        self._grains = grains
-        self._totals = staged(snapshot.volumes(*grains), GRAIN)
-        self.staff = staged(self.staff)
+        self._grains, self._measures = grains, measures
+        totals, stored = snapshot.volumes(*grains), [GRAIN, *keys_of(grains), *measures]
+        self._totals = checkpointed(totals.select(stored))
+        # A mart may define columns from the other measures as long as no result uses them.
+        self._left_out = {
+            name: F.raise_error(f"{name} wasn't among the shared measures").cast("long")
+            for name in totals.drop(*stored).columns
+        }
 
     def volume(self, *keys: str) -> DataFrame:
-        measures = self._totals.drop(GRAIN, *keys_of(self._grains)).columns
         for number, grain in enumerate(self._grains):
-            totals = self._totals.where(F.col(GRAIN) == number)
-            if set(keys) == set(grain):
-                return totals.select(*keys, *measures)
-            if set(keys) < set(grain):
-                return totals.groupBy(*keys).agg(*sums(*measures))
+            if set(keys) <= set(grain):
+                totals = self._totals.where(F.col(GRAIN) == number).select(*keys, *self._measures)
+                if set(keys) < set(grain):
+                    totals = totals.groupBy(*keys).agg(*sums(*self._measures))
+                return totals.withColumns(self._left_out)
         return super().volume(*keys)
 
     def volumes(self, *grains: Grain) -> DataFrame:

@@ -1,7 +1,7 @@
 """Walks over parent links of any depth, with cycles and missing parents.
 
-All walks double their reach in every pass, so depth d takes about log2(d) passes. What is
-finished isn't written again, and every pass is checkpointed.
+All walks double their reach in every pass, so depth d takes about log2(d) passes, each of which is
+checkpointed.
 """
 
 from pyspark.sql import DataFrame
@@ -19,19 +19,20 @@ def with_ancestors(
     A node keeps one pointer, which jumps twice as far in each pass. Rows that differ only in the
     node they started from merge as they climb, so nothing is stored per pair of nodes.
     """
-    parents = nodes.select(F.col(id_column).alias("above"))
-    jumps = nodes.select(id_column, F.col(parent_column).alias("above"))
-    jumps = checkpointed(jumps.join(parents, "above", "left_semi"))
-    reached = [checkpointed(starts.distinct())]
+    parents = nodes.select(id_column)
+    links = nodes.select(F.col(id_column).alias("origin"), F.col(parent_column).alias(id_column))
+    # Rows and pointers move in the same join; a pointer is a row with an origin.
+    walks = stack([starts, links.join(parents, id_column, "left_semi")])
+    is_pointer, earlier_size = F.col("origin").isNotNull(), None
     while True:
-        landed = stack(reached).join(jumps, id_column).withColumn(id_column, F.col("above"))
-        new = checkpointed(landed.select(starts.columns).subtract(stack(reached)))
-        if new.isEmpty():
-            return stack(reached)
-        reached.append(new)
-        onward = jumps.select(F.col(id_column).alias("above"), F.col("above").alias("beyond"))
-        doubled = jumps.join(onward, "above").select(id_column, F.col("beyond").alias("above"))
-        jumps = checkpointed(doubled)
+        walks = checkpointed(walks.distinct())
+        reached = walks.where(~is_pointer)
+        size, pointers = walks.agg(F.count_if(~is_pointer), F.count("origin")).first()
+        if size == earlier_size or not pointers:
+            return reached.drop("origin")
+        jumps = walks.select(F.col("origin").alias(id_column), F.col(id_column).alias("above"))
+        landed = walks.join(jumps, id_column).withColumn(id_column, F.col("above"))
+        walks, earlier_size = stack([reached, landed.drop("above")]), size
 
 
 def lineages(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:

@@ -49,12 +49,15 @@ def spread_join(
 
 
 def each_with_each(left: DataFrame, right: DataFrame) -> DataFrame:
-    """For results that are a product by definition: the longer side is dealt out over all tasks."""
-    shorter, longer = sorted((left, right), key=lambda side: side.count())
+    """For results that are a product by definition: one side is dealt out over all tasks.
+
+    That is ``left`` if it has enough rows to fill them evenly.
+    """
     tasks = shuffle_partitions(left.sparkSession)
     parts = F.lit(PARTS_PER_TASK * tasks)
-    dealt = longer.withColumn("_part", F.pmod(F.xxhash64(*longer.columns), parts).cast("int"))
-    repeated = shorter.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    split, whole = (left, right) if left.count() > PARTS_PER_TASK * tasks else (right, left)
+    dealt = split.withColumn("_part", F.pmod(F.xxhash64(*split.columns), parts).cast("int"))
+    repeated = whole.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     joined = dealt.repartition(tasks, "_part").join(repeated.repartition(tasks, "_part"), "_part")
     return joined.select(*left.columns, *right.columns)
 

@@ -13,11 +13,14 @@ from clinimart.marts.trends import DAY_AND_METHOD
 from clinimart.operators.conforming import require_schema
 from clinimart.operators.totals import stack
 from clinimart.plans.overview_job import store_overview
-from clinimart.session import in_parallel
+from clinimart.session import in_parallel, staged
 from clinimart.sources.schemas import schema_of
 from clinimart.sources.store import TableSource
 from clinimart.sources.warehouse import Warehouse
 
+STAFF_MEASURES = ("consultation_count", "interaction_sum", "interaction_count")
+REFRESHED_MEASURES = ("interaction_sum", "interaction_count", "male_count", "female_count")
+
 
 def checked_snapshot(source: TableSource, dt: str, has_copies: bool = True) -> Snapshot:
     """The base tables of a source, refused unless they have the declared columns and types."""
@@ -37,7 +40,8 @@ def refresh_marts(
     Each write replaces a whole partition, so a restart completes the snapshot and doubles nothing.
     """
     base = checked_snapshot(source, dt, has_copies)
-    snapshot = base.shared(DAY_AND_METHOD, (*DISEASE, "doctor_id"))
+    snapshot = base.shared(DAY_AND_METHOD, (*DISEASE, "doctor_id"), measures=REFRESHED_MEASURES)
+    snapshot.staff = staged(snapshot.staff.select(*base.doctors.columns, *STAFF_MEASURES))
 
     def refresh(mart: str) -> DataFrame:
         if mart == OVERVIEW:

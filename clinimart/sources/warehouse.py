@@ -7,6 +7,7 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import cached_property
 from hashlib import sha256
 from posixpath import basename
 from typing import Self
@@ -34,6 +35,7 @@ VERSIONS_FOLDER = "_versions"
 DEFAULT_RETENTION = timedelta(hours=24)
 
 _current_database_lock = threading.Lock()
+_definition_lock = threading.Lock()
 _versions_lock = threading.Lock()
 
 
@@ -71,7 +73,7 @@ class Warehouse(TableStore):
     def address(self) -> str:
         return self.database.lower()
 
-    @property
+    @cached_property
     def location(self) -> str:
         uri = self.spark.catalog.getDatabase(quoted(self.database)).locationUri
         return unquote(uri).rstrip("/")
@@ -127,11 +129,13 @@ class Warehouse(TableStore):
         How an overwrite treats partitions is fixed with the table, not left to each session.
         """
         partitions = ", ".join(quoted(name) for name in partition_by)
-        self.spark.sql(
+        statement = (
             f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({schema.toNullable().toDDL()})"
             f" USING parquet OPTIONS (partitionOverwriteMode '{overwrite_mode}')"
             + (f" PARTITIONED BY ({partitions})" if partitions else "")
         )
+        with _definition_lock:
+            self.spark.sql(statement)
 
     def recreate(self, table: str, rows: DataFrame) -> None:
         version = self._written(table, rows)

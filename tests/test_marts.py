@@ -122,7 +122,8 @@ def built(request, spark, tmp_path_factory) -> dict[str, list[tuple]]:
     records = {name: [dict(zip(rows[0], row)) for row in rows[1:]] for name, rows in given.items()}
     snapshot = Snapshot.load(spark, write_tables(tmp_path_factory.mktemp("tiny"), records))
     if request.param == "shared totals":
-        snapshot = snapshot.shared(DAY_AND_METHOD, (*DISEASE, "doctor_id"))
+        measures = snapshot.volume().drop("consultation_count").columns
+        snapshot = snapshot.shared(DAY_AND_METHOD, (*DISEASE, "doctor_id"), measures=measures)
     with pytest.MonkeyPatch.context() as patch:
         if request.param == "sorted blocks":
             patch.setattr("clinimart.operators.ranking.ONE_TASK_ROWS", 0)
@@ -133,3 +134,11 @@ def built(request, spark, tmp_path_factory) -> dict[str, list[tuple]]:
 @pytest.mark.parametrize("mart", BUILDERS)
 def test_mart_holds_the_rows_worked_out_by_hand(built, mart):
     assert built[mart] == EXPECTED[mart]
+
+
+def test_a_measure_that_was_not_shared_fails_instead_of_reading_null(spark, awkward_dir):
+    trend = tables.BUILDERS[tables.CONSULTATION_TREND]
+    mart = trend(Snapshot.load(spark, awkward_dir).shared(DAY_AND_METHOD))
+    assert mart.select("consultation_count").collect()
+    with pytest.raises(Exception, match="shared measures"):
+        mart.select("male_ratio").collect()
