@@ -2,34 +2,38 @@
 
 import subprocess
 import sys
-import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle
 
 import corpus_pipeline
 from clinimart.llm import bpe
+from clinimart.llm.corpus import load_documents
 from clinimart.llm.minhash import MinHash
 from clinimart.llm.packing import Packing
-from clinimart.llm.steps import SHUFFLE_CLEANUP
+from clinimart.llm.steps import SHUFFLE_CLEANUP, stored
 from tests.support import data_folder
 
 
 def test_the_pipeline_survives_losing_its_shuffle_output(spark):
     folder = data_folder("sf0.001")
     expected = sorted(corpus_pipeline.run(spark, folder).collect())
-    local, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+    local = spark.sparkContext._jsc.sc().env()
 
     def lose_executor() -> None:
-        while not finished.wait(1.5):
+        """Three times, since Spark gives a job up after four such failures in a row."""
+        for _ in range(3):
+            time.sleep(0.6)
             local.mapOutputTracker().removeOutputsOnExecutor(local.executorId())
 
-    losses = threading.Thread(target=lose_executor)
-    losses.start()
-    try:
-        assert sorted(corpus_pipeline.run(spark, folder).collect()) == expected
-    finally:
-        finished.set()
-        losses.join()
+    rows = load_documents(spark, folder)
+    for _, stage in corpus_pipeline.STAGES:
+        with ThreadPoolExecutor(1) as pool:
+            losses = pool.submit(lose_executor)
+            rows = stored(stage(spark, rows, folder))
+        losses.result()
+    assert sorted(rows.collect()) == expected
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
 
 
