@@ -9,6 +9,7 @@ import numpy as np
 from clinimart.llm.suffixes import SuffixArray
 
 TERMINATOR = 0
+MINIMUM_BLOCK = 16
 
 
 class WaveletTree:
@@ -36,17 +37,33 @@ class WaveletTree:
 
 
 class RangeMinimum:
-    """The least value of any non-empty range, from the minima of ranges of doubling length."""
+    """The least value of any non-empty range, in about twice the space of the values.
+
+    The two ends of a range are read directly. Only for the whole blocks between them is there a
+    table, of the minima of runs of doubling length.
+    """
 
     def __init__(self, values: np.ndarray):
-        self._table = np.tile(values, (len(values).bit_length(), 1))
+        self._values = values
+        blocks = np.minimum.reduceat(values, np.arange(0, len(values), MINIMUM_BLOCK))
+        self._table = np.tile(blocks, (len(blocks).bit_length(), 1))
         for level in range(1, len(self._table)):
             below, half = self._table[level - 1], 1 << (level - 1)
             np.minimum(below[:-half], below[half:], out=self._table[level, :-half])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        level = np.frexp(ends - starts)[1] - 1
-        return np.minimum(self._table[level, starts], self._table[level, ends - (1 << level)])
+        least = np.minimum(self._values[starts], self._values[ends - 1])
+        wide = np.flatnonzero(ends - starts > 2)
+        first, last, steps = starts[wide], ends[wide] - 1, np.arange(MINIMUM_BLOCK)[:, None]
+        edges = np.vstack([np.minimum(first + steps, last), np.maximum(last - steps, first)])
+        least[wide] = self._values[edges].min(axis=0)
+
+        wide = np.flatnonzero(ends - starts > 2 * MINIMUM_BLOCK)
+        first, beyond = starts[wide] // MINIMUM_BLOCK + 1, ends[wide] // MINIMUM_BLOCK
+        level = np.frexp(beyond - first)[1] - 1
+        inner = np.minimum(self._table[level, first], self._table[level, beyond - (1 << level)])
+        least[wide] = np.minimum(least[wide], inner)
+        return least
 
 
 class FmIndex:

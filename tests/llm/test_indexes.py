@@ -1,5 +1,6 @@
 """The structures that a task builds for its shard, against their definitions."""
 
+import pickle
 from os.path import commonprefix
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from clinimart.llm import repeats
 from clinimart.llm.arrays import bounds_of, merged_spans, rolling_hashes, sliding_minima
-from clinimart.llm.fm_index import FmIndex, WaveletTree
+from clinimart.llm.fm_index import FmIndex, RangeMinimum, WaveletTree
 from clinimart.llm.prefix_free import PrefixFreeParse
 from clinimart.llm.suffixes import SuffixArray
 from tests.llm.brute_force import windows
@@ -68,6 +69,19 @@ def test_wavelet_tree_counts(symbols, data):
     assert found == sum(other < symbol for other in symbols) + symbols[:place].count(symbol)
 
 
+def test_range_minima_of_every_range():
+    for size in (1, 2, 16, 33, 48, 150):
+        values = np.random.default_rng(size).permutation(size).astype(np.uint8)
+        starts, ends = np.triu_indices(size + 1, 1)
+        expected = [values[start:end].min() for start, end in zip(starts, ends)]
+        assert RangeMinimum(values).of(starts, ends).tolist() == expected
+
+
+def test_range_minima_take_about_twice_the_space_of_their_values():
+    values = np.random.default_rng(0).integers(0, 5000, 200_000).astype(np.uint16)
+    assert len(pickle.dumps(RangeMinimum(values))) < 2 * values.nbytes
+
+
 @thorough
 @given(strings, strings, st.integers(0, 5))
 def test_matching_statistics(indexed, streamed, below):
