@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinimart.llm.batches import to_numpy
 from clinimart.llm.steps import stored
+from clinimart.operators.joins import spread_join
 
 LINKS_PER_TASK = 1 << 20
 
@@ -25,25 +26,27 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     if parts <= 1:
         return stars
     roots = _flattened(stars.groupBy("doc_id").agg(F.min("root").alias("root")))
-    between = connected_components(
-        _relabelled(_relabelled(stars, "doc_id", roots), "root", roots), links_per_task
-    )
-    return stored(_relabelled(roots, "root", between).unionByName(between))
+    from_roots = stored(relabelled(stars, "doc_id", roots).distinct())
+    between = connected_components(relabelled(from_roots, "root", roots), links_per_task)
+    return stored(relabelled(roots, "root", between).unionByName(between))
 
 
-def _relabelled(links: DataFrame, end: str, roots: DataFrame) -> DataFrame:
-    """Replace one end of each link by its root. Adaptive execution splits a frequent end."""
+def relabelled(links: DataFrame, end: str, roots: DataFrame) -> DataFrame:
+    """Replace one end of each link by its root; a frequent end is salted by the other one."""
     lookup = roots.select(F.col("doc_id").alias(end), F.col("root").alias("label"))
-    joined = links.join(lookup, end, "left").withColumn(end, F.coalesce("label", end))
-    return stored(joined.select("doc_id", "root"))
+    other_end = "root" if end == "doc_id" else "doc_id"
+    joined = spread_join(links, lookup, end, other_end, "left")
+    return joined.withColumn(end, F.coalesce("label", end)).select("doc_id", "root")
 
 
 def _flattened(parents: DataFrame) -> DataFrame:
     """Point every document of a forest at the top of its tree, halving the depth in each pass."""
-    parents = stored(parents)
-    while parents.join(parents.select(F.col("doc_id").alias("root")), "root", "left_semi").count():
-        parents = _relabelled(parents, "root", parents)
-    return parents
+    while True:
+        parents = stored(parents)
+        pointed_at = parents.select(F.col("root").alias("doc_id")).distinct()
+        if not parents.join(pointed_at, "doc_id", "left_semi").count():
+            return parents
+        parents = relabelled(parents, "root", parents)
 
 
 def _contract(links: pa.Table) -> pa.Table:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clinimart.arguments import in_range
 from clinimart.llm.batches import small_batches, to_numpy
 from clinimart.llm.steps import stored, with_group_totals
+from clinimart.operators.joins import spread_join
 
 TILE_ROWS = 256
 SECOND_PASS_GROWTH = 4
@@ -45,7 +46,7 @@ def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``kept``, given the roots of the rows' representatives."""
     lookup = roots.withColumnRenamed("doc_id", "representative")
     return (
-        rows.join(lookup, "representative", "left")
+        spread_join(rows, lookup, "representative", "doc_id", "left")
         .withColumn("component_id", F.coalesce("root", "representative"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
         .drop("representative", "root")

@@ -13,6 +13,7 @@ from clinimart.functions.names import named
 from clinimart.llm.corpus import joined_with, one_row_per_document, text_or_empty, with_text
 from clinimart.llm.statistics import text_statistics
 from clinimart.llm.steps import stored, with_group_totals
+from clinimart.operators.joins import spread_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -75,6 +76,19 @@ def without_boilerplate(
     return with_text(rows, text, documents.columns)
 
 
+def frequent_lines(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """Each (``host``, ``line``) that is over the limits, from rows of these and ``text_hash``."""
+    texts = F.count_distinct("text_hash")
+    counted = lines.groupBy("host", "line").agg(texts.alias("texts"))
+    candidates = stored(counted.where(F.col("texts") > rules.max_documents))
+    hosts = stored(lines.groupBy("host").agg(texts.alias("host_texts")))
+    return (
+        spread_join(candidates, hosts, "host", "line")
+        .where(F.col("texts") > rules.max_share * F.col("host_texts"))
+        .select("host", "line")
+    )
+
+
 def _without_lines(removed: Column) -> Column:
     def joined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -87,16 +101,7 @@ def _without_lines(removed: Column) -> Column:
 def _boilerplate(rows: DataFrame, rules: LineRules) -> DataFrame:
     """The numbers and the total words of each document's lines that are over the limits."""
     lines = stored(_hashed_lines(rows))
-    texts = F.count_distinct("text_hash")
-    frequent = lines.groupBy("host", "line").agg(texts.alias("texts"))
-    hosts = lines.groupBy("host").agg(texts.alias("host_texts"))
-    candidates = frequent.where(F.col("texts") > rules.max_documents)
-    over = stored(
-        stored(candidates)
-        .join(stored(hosts), "host")
-        .where(F.col("texts") > rules.max_share * F.col("host_texts"))
-        .select("host", "line", F.lit(True).alias("over"))
-    )
+    over = stored(frequent_lines(lines, rules).withColumn("over", F.lit(True)))
     marked = lines.drop("text_hash").unionByName(over, allowMissingColumns=True)
     found = with_group_totals(
         marked, ["host", "line"], {"goes": F.bool_or("over")}, ["doc_id"], F.col("goes")

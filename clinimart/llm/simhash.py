@@ -31,6 +31,7 @@ from clinimart.llm.linking import (
 )
 from clinimart.llm.steps import stored
 from clinimart.llm.words import split_words
+from clinimart.operators.joins import spread_join
 
 BITS = 128
 BYTES = BITS // 8
@@ -60,6 +61,11 @@ class BlockTables:
         tables = enumerate(combinations(parts, self.blocks - self.radius))
         return F.array(*(F.xxhash64(F.lit(table), *leading) for table, leading in tables))
 
+    def meeting_key(self, left: Column, right: Column) -> Column:
+        """One of the keys that two fingerprints share, drawn by a hash of the pair."""
+        shared = F.array_intersect(self.keys(left), self.keys(right))
+        return shared[F.pmod(F.xxhash64(left, right), F.size(shared))]
+
 
 def fingerprint(text: Column) -> Column:
     """The 16-byte fingerprint of a text, ignoring case; all zeros if it is null or has no word."""
@@ -119,16 +125,23 @@ def within_radius(
     """For each distinct ``fingerprint`` of ``queries``, those of ``corpus`` within the radius.
 
     Returns ``query``, ``fingerprint`` and ``distance``; join on either to get their documents.
+    A crowded bucket is cut into blocks that each meet all its queries. Of the buckets that a pair
+    shares only one reports it, so pairs are never shuffled. Null fingerprints match nothing.
     """
 
     def entries(rows: DataFrame, name: str) -> DataFrame:
-        distinct = rows.select(F.col("fingerprint").alias(name)).dropna().distinct()
+        distinct = stored(rows.select(F.col("fingerprint").alias(name)).dropna().distinct())
         return distinct.withColumn("bucket", F.explode(tables.keys(F.col(name))))
 
-    met = entries(queries, "query").join(entries(corpus, "fingerprint"), "bucket")
-    apart = distance(F.col("query"), F.col("fingerprint")).alias("distance")
-    near = met.select("query", "fingerprint", apart).where(F.col("distance") <= tables.radius)
-    return near.distinct()
+    indexed, asked = entries(corpus, "fingerprint"), entries(queries, "query")
+    pair = F.col("query"), F.col("fingerprint")
+    return (
+        spread_join(indexed, asked, "bucket", "fingerprint", multiplies=True)
+        .withColumn("distance", distance(*pair))
+        .where(F.col("distance") <= tables.radius)
+        .where(F.col("bucket") == tables.meeting_key(*pair))
+        .select("query", "fingerprint", "distance")
+    )
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
