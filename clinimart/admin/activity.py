@@ -103,7 +103,11 @@ def estimated_active_users(logs: DataFrame, logins: str | None = None) -> DataFr
 
 
 def audit_feed(
-    logs: DataFrame, now: datetime, status: str | None = None, limit: int = 20
+    logs: DataFrame,
+    now: datetime,
+    status: str | None = None,
+    limit: int = 20,
+    ages_in_minutes: bool = True,
 ) -> DataFrame:
     """The newest entries, optionally of one status, ready to show. Undated ones come last."""
     shown = logs.where(F.col("created_at").isNull() | (F.col("created_at") <= moment(now)))
@@ -118,7 +122,7 @@ def audit_feed(
         or_default("description", F.col("action_type")).alias("description"),
         or_default("ip_address", "未知").alias("ip_address"),
         or_default("status", "info").alias("status"),
-        age_label("created_at", now).alias("age_label"),
+        age_label("created_at", now, ages_in_minutes).alias("age_label"),
     )
 
 

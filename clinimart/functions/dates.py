@@ -84,13 +84,17 @@ def period_label(period: ColumnLike, start: ColumnLike) -> Column:
     )
 
 
-def age_label(at: ColumnLike, now: datetime) -> Column:
-    """How long ago something happened, in the words of the admin console."""
+def age_label(at: ColumnLike, now: datetime, in_minutes: bool = True) -> Column:
+    """How long ago something happened, in the words of the admin console.
+
+    The last hour is counted ``in_minutes``, or else is all "just now".
+    """
     seconds = (moment(now) - column(at)).cast("long")
     days, hours, minutes = (F.floor(seconds / unit) for unit in (86400, 3600, 60))
     return (
         F.when(column(at).isNull(), "最近")
         .when(days >= 1, F.format_string("%d天前", days))
         .when(hours >= 1, F.format_string("%d小时前", hours))
-        .otherwise(F.format_string("%d分钟前", F.greatest(minutes, F.lit(1))))
+        .when(F.lit(in_minutes), F.format_string("%d分钟前", F.greatest(minutes, F.lit(1))))
+        .otherwise("刚刚")
     )

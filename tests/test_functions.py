@@ -70,6 +70,12 @@ def test_age_labels_count_whole_units(spark):
     check(spark, "timestamp_ntz", age_label("v", NOW), [*cases, (None, "最近")])
 
 
+def test_the_last_hour_can_be_labelled_as_just_now(spark):
+    labels = {0: "刚刚", 3599: "刚刚", 3600: "1小时前"}
+    cases = [(NOW - timedelta(seconds=age), label) for age, label in labels.items()]
+    check(spark, "timestamp_ntz", age_label("v", NOW, in_minutes=False), [*cases, (None, "最近")])
+
+
 def test_bands_include_their_lower_bound(spark):
     cases = [(-1, "low"), (9, "low"), (10, "mid"), (20, "high"), (None, None)]
     check(spark, "int", band("v", [10, 20], ["low", "mid", "high"]), cases)
