@@ -9,6 +9,7 @@ from clinimart.functions import clients
 from clinimart.functions.audit import is_login_success
 from clinimart.functions.dates import on_days
 from clinimart.functions.text import not_empty
+from clinimart.operators.joins import spread_join
 from clinimart.operators.ranking import sorted_blocks
 from clinimart.operators.totals import stack
 from clinimart.operators.windows import with_neighbour
@@ -90,11 +91,12 @@ def late_logins(warehouse: Warehouse, logs: DataFrame, day: date) -> DataFrame:
 
 def _logins_of(day: date, logs: DataFrame, sessions: DataFrame) -> DataFrame:
     """The day's successful logins; ``is_due`` marks those after their user's last applied one."""
-    marks = sessions.dropna(subset="applied_until").groupBy("user_id")
+    changed = sessions.dropna(subset="applied_until")
+    marks = changed.groupBy("user_id").agg(F.max("applied_until").alias("mark"))
+    logins = logs.where(is_login_success() & on_days("created_at", day, day))
     follows = F.struct("created_at", "log_id") > F.col("mark")
     return (
-        logs.where(is_login_success() & on_days("created_at", day, day))
-        .join(marks.agg(F.max("applied_until").alias("mark")), "user_id", "left")
+        spread_join(logins, marks, "user_id", "log_id", "left")
         .withColumn("is_due", F.col("mark").isNull() | follows)
         .select("log_id", *DEVICE, "created_at", "user_agent", "ip_address", "is_due")
     )
@@ -122,7 +124,7 @@ def _after_logins(sessions: DataFrame, logins: DataFrame) -> DataFrame:
             F.max("last").alias("last_login"),
         )
     )
-    placed = logins.join(switches, "user_id", "left")
+    placed = spread_join(logins, switches, "user_id", "log_id", "left")
     refreshes = (
         placed.where(F.col("switch").isNull() | (turn < F.col("switch")))
         .groupBy(*DEVICE)
@@ -131,9 +133,8 @@ def _after_logins(sessions: DataFrame, logins: DataFrame) -> DataFrame:
         .select("session.*", "refreshed_at")
     )
     updated = (
-        sessions.where(is_active)
+        spread_join(sessions.where(is_active), switches, "user_id", "origin_id", "left")
         .join(refreshes, list(SESSION_KEY), "left")
-        .join(switches, "user_id", "left")
         .withColumns(
             {
                 "is_active": F.col("switch").isNull(),

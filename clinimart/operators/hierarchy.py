@@ -7,6 +7,7 @@ checkpointed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinimart.operators.joins import spread_join
 from clinimart.operators.totals import stack
 from clinimart.session import checkpointed
 
@@ -85,8 +86,11 @@ def root_paths(
 
 
 def _with_walk_above(walks: DataFrame, finished: list[DataFrame], how: str) -> DataFrame:
-    """Pair each unfinished walk with the one walk that starts where it stopped."""
+    """Pair each unfinished walk with the one walk that starts where it stopped.
+
+    Walks gather at the few nodes near the top, so those are salted.
+    """
     starts = stack([*finished, walks]).select(
         F.col("node").alias("next"), F.struct(*walks.columns).alias("above")
     )
-    return walks.where(F.col("next").isNotNull()).join(starts, "next", how)
+    return spread_join(walks.where(F.col("next").isNotNull()), starts, "next", "node", how)

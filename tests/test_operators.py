@@ -152,6 +152,20 @@ def test_walks_handle_deep_chains_cycles_and_missing_parents(spark):
     ]
 
 
+def test_the_children_of_one_parent_climb_in_many_tasks(spark, as_on_a_cluster, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        stored = checkpointed(rows)
+        sizes.extend(dict(stored.groupBy(F.spark_partition_id()).count().collect()).values())
+        return stored
+
+    monkeypatch.setattr(hierarchy, "checkpointed", measured)
+    nodes = spark.range(4001).withColumn("parent", F.when(F.col("id") > 0, F.lit(0).cast("long")))
+    assert lineages(nodes, "id", "parent").where("lineage[1] = 0").count() == 4000
+    assert sum(sizes) == 4000 and max(sizes) < 2 * 4000 / 4
+
+
 @pytest.mark.parametrize("start", [0, 15_999])
 def test_climbing_a_deep_chain_stores_about_one_row_per_node_and_pass(spark, monkeypatch, start):
     sizes = []
