@@ -6,35 +6,32 @@ sums over its words. Words are lower-cased runs of letters.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clinimart.arguments import in_range
-from clinimart.llm.arrays import bounds_of, owner_at, owners_of, ranges, window_starts
-from clinimart.llm.batches import (
-    excerpts,
-    flat_bytes,
-    flat_lists,
-    limit_batches,
-    single,
-    small_batches,
-    text_function,
-    to_numpy,
+from clinimart.llm.batches import limit_batches, single, small_batches, to_numpy
+from clinimart.llm.language_features import (
+    WHOLE_WORD,
+    backoff_order,
+    features_of,
+    letter_words,
+    word_counts,
 )
+from clinimart.llm.language_scoring import score_by_joins, score_in_tasks
 from clinimart.llm.steps import stored
-from clinimart.llm.words import Words, chosen_words, split_words
 
-UNDETERMINED = "und"
-WHOLE_WORD = 0
 LONGEST_GRAM = 4
+MAX_GRAM = 16
 FEATURES_PER_LEVEL = 20_000
-# The log frequency of a feature that only other languages have.
-UNSEEN = -16.0
+# More than there are languages; a column with more values than this is refused as a mistake.
+MAX_LANGUAGES = 10_000
+# A model up to this size is sent to every task. Each row takes ROW_BYTES besides its feature.
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 16
 COUNTS = "lang string, level int, feature string, count long"
 COUNT_BYTES = 4 << 20
 
@@ -42,23 +39,25 @@ COUNT_BYTES = 4 << 20
 def fit_language_model(
     documents: DataFrame,
     lang: str = "lang",
-    features_per_level: int = FEATURES_PER_LEVEL,
+    features_per_level: int | None = FEATURES_PER_LEVEL,
     longest_gram: int = LONGEST_GRAM,
 ) -> DataFrame:
     """The model as a table of ``lang``, ``level``, ``feature``, ``count`` and ``log_frequency``.
 
     Level 0 holds words and level n character n-grams. All rows with a text and a language are
     counted, repeated ones as often as they come. Each language keeps the most frequent
-    ``features_per_level`` of each level, which bounds the model; rarer words are left to backoff.
+    ``features_per_level`` of each level, less those that tie at the cut; rarer words are left to
+    backoff. With None it keeps all, and the model grows with the corpus.
     """
     limit_batches(documents.sparkSession)
-    in_range("features_per_level", features_per_level, 1)
-    levels = range(1, in_range("longest_gram", longest_gram, 1) + 1)
+    if features_per_level is not None:
+        in_range("features_per_level", features_per_level, 1)
+    levels = range(1, in_range("longest_gram", longest_gram, 1, MAX_GRAM) + 1)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "feature"):
             for level in levels:
-                grams, rows = _grams(batch["feature"], level)
+                grams, rows = features_of(batch["feature"], level)
                 table = pa.Table.from_batches([batch.take(rows)]).set_column(2, "feature", grams)
                 totals = table.group_by(["lang", "feature"], use_threads=False)
                 totals = totals.aggregate([("count", "sum")])
@@ -71,27 +70,44 @@ def fit_language_model(
         F.col(lang).cast("string").alias("lang"), F.make_valid_utf8("text").alias("text")
     )
     words = summed(examples.dropna().mapInArrow(_count_words, COUNTS))
+    in_range("the number of languages", words.select("lang").distinct().count(), 0, MAX_LANGUAGES)
     counts = words.unionByName(summed(words.mapInArrow(count_grams, COUNTS)))
     return stored(_most_frequent(counts, features_per_level))
 
 
-def identify_languages(documents: DataFrame, model: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and its ``score`` from 0 to 1 for every row, without a shuffle.
+def identify_languages(
+    documents: DataFrame, model: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and its ``score`` from 0 to 1 for every row.
+
+    A model that is measured at no more than ``broadcast_bytes`` goes to the texts, and nothing is
+    shuffled. A larger one stays where it is and is joined with their words, for the same result.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model is
     empty. Ties go to the language with most training text. Repeated rows and rows without an id
     are treated like any other.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(_lookup_tables(model.toArrow()))
-
-    def predict(texts: pa.Array) -> pa.Array:
-        return _Scorer(*shared.value).predict(texts)
-
-    verdict = text_function(predict, "lang_pred string, score double", F.col("text"))
-    return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    in_range("broadcast_bytes", broadcast_bytes, 0)
+    summary = _languages_of(model)
+    languages = [row.lang for row in summary]
+    levels = backoff_order(level for row in summary for level in row.levels)
+    fits = sum(row.size for row in summary) <= broadcast_bytes
+    return (score_in_tasks if fits else score_by_joins)(documents, model, languages, levels)
+
+
+def _languages_of(model: DataFrame) -> list[Row]:
+    """Each ``lang`` with its ``levels`` and ``size`` in bytes, the one with most text first."""
+    summary = model.groupBy("lang").agg(
+        F.sum("count").alias("seen"),
+        F.collect_set("level").alias("levels"),
+        F.sum(F.octet_length("feature") + ROW_BYTES).alias("size"),
+    )
+    rows = summary.orderBy(F.desc("seen"), "lang").take(MAX_LANGUAGES + 1)
+    in_range("the number of languages", len(rows), 0, MAX_LANGUAGES)
+    return rows
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+def _most_frequent(counts: DataFrame, limit: int | None) -> DataFrame:
     """Cut each language and level at the lowest count that leaves at most ``limit`` features.
 
     The cut is read from a histogram of the counts, so no task ranks a language's vocabulary:
@@ -102,7 +118,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     cuts = (
         histogram.withColumn("total", F.sum(F.col("count") * F.col("features")).over(level))
         .withColumn("above", F.sum("features").over(level.orderBy(F.desc("count"))))
-        .where(F.col("above") <= limit)
+        .where(F.lit(True) if limit is None else F.col("above") <= limit)
         .groupBy("lang", "level", "total")
         .agg(F.min("count").alias("least"))
     )
@@ -111,96 +127,14 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return kept.select("lang", "level", "feature", "count", log_frequency)
 
 
-def _letter_words(texts: pa.Array) -> Words:
-    """Split at white space first, so that the costlier split by letters sees each word once."""
-    raw = split_words(texts)
-    parts, bounds = flat_lists(pc.split_pattern_regex(pc.utf8_lower(raw.vocabulary), r"[^\pL\pM]+"))
-    inner = chosen_words(parts, bounds, to_numpy(pc.match_substring_regex(parts, r"\pL")))
-    sizes = np.diff(inner.bounds)[raw.ids]
-    ids = inner.ids[ranges(inner.bounds[raw.ids], sizes)]
-    return Words(inner.vocabulary, ids, bounds_of(sizes)[raw.bounds])
-
-
-def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
-    """The n-grams of words with a space at either end, and the word that each comes from."""
-    margin = " " if length > 1 else ""
-    data, bounds = flat_bytes(pc.binary_join_element_wise(margin, words, margin, ""))
-    characters = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-    bounds = np.searchsorted(characters, bounds)
-    starts = window_starts(bounds, length)
-    first, beyond = characters[starts], characters[starts + length]
-    return excerpts(data, first, beyond - first).view(pa.string()), owner_at(bounds, starts)
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, limit=COUNT_BYTES):
-        words, langs = _letter_words(batch["text"]), batch["lang"].dictionary_encode()
-        size = len(langs.dictionary)
-        lang_of_word = np.repeat(to_numpy(langs.indices), np.diff(words.bounds))
-        pairs = words.ids.astype(np.int64) * size + lang_of_word
-        pairs, counts = np.unique(pairs, return_counts=True)
-        word, lang = np.divmod(pairs, size)
-        yield _counts(langs.dictionary.take(lang), WHOLE_WORD, words.vocabulary.take(word), counts)
+        langs = batch["lang"].dictionary_encode()
+        lang, words, counts = word_counts(letter_words(batch["text"]), to_numpy(langs.indices))
+        yield _counts(langs.dictionary.take(lang), WHOLE_WORD, words, counts)
 
 
 def _counts(langs: pa.Array, level: int, features: pa.Array, counts: pa.Array) -> pa.RecordBatch:
     levels = np.full(len(features), level, np.int32)
     columns = {"lang": langs, "level": levels, "feature": features, "count": counts}
     return pa.record_batch({name: single(values) for name, values in columns.items()})
-
-
-def _lookup_tables(model: pa.Table) -> tuple[list[str], dict[int, tuple[pa.Array, np.ndarray]]]:
-    """The languages, largest first, and per level its features with a score for each language."""
-    sizes = model.group_by("lang").aggregate([("count", "sum")])
-    languages = single(sizes.sort_by([("count_sum", "descending"), ("lang", "ascending")])["lang"])
-    tables = {}
-    for level in pc.unique(model["level"]).to_pylist():
-        rows = model.filter(pc.equal(model["level"], level))
-        features = single(rows["feature"]).dictionary_encode()
-        scores = np.full((len(features.dictionary), len(languages)), UNSEEN, np.float32)
-        cells = to_numpy(features.indices), to_numpy(pc.index_in(rows["lang"], languages))
-        scores[cells] = np.maximum(to_numpy(rows["log_frequency"]), UNSEEN)
-        tables[level] = features.dictionary, scores
-    return languages.to_pylist(), tables
-
-
-@dataclass(frozen=True)
-class _Scorer:
-    languages: list[str]
-    tables: dict[int, tuple[pa.Array, np.ndarray]]
-
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """The best language and its share of a softmax that is tempered by the text's length."""
-        choice, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            words = _letter_words(texts)
-            scores = self._word_scores(words.vocabulary)
-            sizes = np.diff(words.bounds)
-            totals = _totals(owners_of(words.bounds), scores, words.ids, len(texts))[sizes > 0]
-            behind = totals - totals.max(axis=1, keepdims=True)
-            choice[sizes > 0] = totals.argmax(axis=1)
-            score[sizes > 0] = 1 / np.exp(behind / np.sqrt(sizes[sizes > 0, None])).sum(axis=1)
-        names = pa.array([*self.languages, UNDETERMINED]).take(choice)
-        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        """Try whole words, then ever shorter n-grams. A word that matches nothing scores 0."""
-        scores = np.zeros((len(words), len(self.languages)), np.float32)
-        unseen = np.arange(len(words))
-        for level in sorted(self.tables, key=lambda level: (level != WHOLE_WORD, -level)):
-            known, table = self.tables[level]
-            features, rows = words.take(unseen), np.arange(len(unseen))
-            if level != WHOLE_WORD:
-                features, rows = _grams(features, level)
-            places = to_numpy(pc.index_in(features, known).fill_null(-1))
-            rows, places = rows[places >= 0], places[places >= 0]
-            hits = np.bincount(rows, minlength=len(unseen))
-            means = _totals(rows, table, places, len(unseen))[hits > 0] / hits[hits > 0, None]
-            scores[unseen[hits > 0]] = means
-            unseen = unseen[hits == 0]
-        return scores
-
-
-def _totals(groups: np.ndarray, table: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the chosen rows of a table within each group."""
-    return np.stack([np.bincount(groups, column[rows], size) for column in table.T], axis=1)

@@ -1,9 +1,11 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from clinimart.llm import language_id
 from clinimart.llm.language_id import fit_language_model, identify_languages
-from tests.llm.corpora import ODD_TEXTS, by_id, documents
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 EXAMPLES = {
     "en": "The thing with the weather, the thought of nothing: the north wind is worth it.",
@@ -60,3 +62,43 @@ def test_the_model_is_bounded(examples):
     small = fit_language_model(examples, features_per_level=3)
     assert max(row["count"] for row in small.groupBy("lang", "level").count().collect()) <= 3
     assert {row.feature for row in small.where("level = 0").collect()} == {"the", "die", "это"}
+
+
+def test_a_model_without_a_limit_keeps_every_word(spark):
+    words = [word.rstrip(".") for word in prose(1, 60_000, vocabulary=10**6)]
+    examples = documents(spark, [" ".join(words)], lang=["xx"])
+    model = fit_language_model(examples, features_per_level=None, longest_gram=1)
+    assert model.where("level = 0").count() == len(set(words)) > language_id.FEATURES_PER_LEVEL
+
+
+def test_a_model_too_large_to_broadcast_is_joined_for_the_same_result(
+    spark, model, as_on_a_cluster, monkeypatch
+):
+    texts = [*ODD_TEXTS, *EXAMPLES.values(), "qqöqq the", "Rechnung хор", *["the die"] * 40]
+    rows = documents(spark, texts, word=["clash"] * len(texts), digest=[None] * len(texts))
+    rows = rows.union(rows.where("doc_id < 20")).withColumn("doc_id", F.nullif("doc_id", F.lit(4)))
+
+    def verdicts(**options):
+        return identify_languages(rows, model, **options).orderBy("doc_id").collect()
+
+    expected = verdicts()
+    monkeypatch.delattr(language_id, "score_in_tasks")
+    found = verdicts(broadcast_bytes=1000)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], rel=1e-9)
+
+
+def test_hundreds_of_languages_are_told_apart(spark):
+    scripts = {f"l{n}": [chr(0x4E00 + 3 * n + step) for step in range(3)] for n in range(300)}
+    seen = documents(spark, ["".join(own) for own in scripts.values()], lang=list(scripts))
+    unseen = documents(spark, ["".join(own[::-1]) for own in scripts.values()])
+    found = by_id(identify_languages(unseen, fit_language_model(seen)), "lang_pred")
+    assert found == {doc_id: (name,) for doc_id, name in enumerate(scripts)}
+
+
+def test_a_column_with_too_many_values_is_refused(examples, model, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="number of languages"):
+        fit_language_model(examples)
+    with pytest.raises(ValueError, match="number of languages"):
+        identify_languages(examples, model)
