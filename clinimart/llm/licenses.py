@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil, log
+from operator import mul
 from random import Random
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,11 +98,14 @@ def _matches(texts: DataFrame, notices: Notices, scan: LicenseScan) -> DataFrame
     sizes = [size for (size,) in templates.select(F.size(F.array_distinct("shingles"))).collect()]
     if not sizes or not min(sizes):
         raise ValueError(f"give at least one notice, each of {scan.shingle_words} words or more")
-    bands = scan.bands(sizes)
-    in_range("bands times template shingles", bands * sum(sizes), 1, MAX_INDEX_ROWS)
+    # A long template has many windows that can collide, so it is indexed under fewer bands.
+    needed = [scan.bands([size]) for size in sizes]
+    in_range("bands times template shingles", sum(map(mul, needed, sizes)), 1, MAX_INDEX_ROWS)
+    bands = _multipliers(scan.bands(sizes))
+    own = F.slice(bands, 1, F.lit(needed)[F.col("template")])
 
     reach = 2 * F.size("shingles") + scan.window
-    index = _band_keys(templates, scan, bands, 1).select("key", "template", reach.alias("reach"))
+    index = _band_keys(templates, scan, own, 1).select("key", "template", reach.alias("reach"))
     hits = _band_keys(_with_shingles(texts, scan), scan, bands, scan.stride).join(
         F.broadcast(index.distinct()), "key"
     )
@@ -146,7 +150,13 @@ def _with_shingles(rows: DataFrame, scan: LicenseScan) -> DataFrame:
     return rows.withColumn("shingles", hashed).drop("text")
 
 
-def _band_keys(rows: DataFrame, scan: LicenseScan, bands: int, stride: int) -> DataFrame:
+def _multipliers(bands: int) -> Column:
+    """Each odd multiplier is one permutation of the hashes; a band's rows take its powers."""
+    random = Random(0)
+    return F.lit([random.getrandbits(31) | 1 for _ in range(bands)]).cast("array<long>")
+
+
+def _band_keys(rows: DataFrame, scan: LicenseScan, bands: Column, stride: int) -> DataFrame:
     """One row per window and band, with the window's ``start`` and the band's ``key``.
 
     Windows and bands are rows, not nested arrays, so that the work stays in generated code.
@@ -161,9 +171,6 @@ def _band_keys(rows: DataFrame, scan: LicenseScan, bands: int, stride: int) -> D
     }
     windows = rows.withColumn("start", F.explode(starts)).withColumns(members)
 
-    # Each odd multiplier is one permutation of the hashes; a band's rows take its powers.
-    random = Random(0)
-    multipliers = F.lit([random.getrandbits(31) | 1 for _ in range(bands)]).cast("array<long>")
     band = F.col("band")
     factors = [band]
     while len(factors) < scan.band_rows:
@@ -173,4 +180,4 @@ def _band_keys(rows: DataFrame, scan: LicenseScan, bands: int, stride: int) -> D
         for factor in factors
     ]
     key = reduce(F.xxhash64, minima[1:], F.shiftleft(band, 31).bitwiseOR(minima[0]))
-    return windows.withColumn("band", F.explode(multipliers)).withColumn("key", key)
+    return windows.withColumn("band", F.explode(bands)).withColumn("key", key)

@@ -37,6 +37,22 @@ def test_findings_equal_a_comparison_with_every_template(spark, scan):
     assert any(share and share < 1 for _, _, share in expected.values())
 
 
+def test_whole_license_texts_are_found_beside_one_line_notices(spark):
+    # Made-up licenses, each about as long as the longest real ones.
+    licenses = {f"made-up-{number}": prose(number, 5000) for number in range(30)}
+    notices = LICENSE_NOTICES | {name: [" ".join(words)] for name, words in licenses.items()}
+    texts = [
+        f"{' '.join(prose(50, 300))} {edited(licenses['made-up-3'], 0, 250)} All rights reserved.",
+        " ".join(licenses["made-up-29"][900:]),
+        " ".join(licenses["made-up-29"][1100:]),
+    ]
+    assert by_id(scan_licenses(documents(spark, texts), notices), "licenses") == {
+        0: (["LicenseRef-All-Rights-Reserved", "made-up-3"],),
+        1: (["made-up-29"],),
+        2: ([],),
+    }
+
+
 def test_each_default_notice_names_only_its_own_license():
     for name, notices in LICENSE_NOTICES.items():
         assert [contained(notice)[0] for notice in notices] == [[name]] * len(notices)
