@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clinimart.arguments import in_range
 from clinimart.functions.dates import on_days
 from clinimart.functions.measures import or_zero, rounded_ratio, sums
-from clinimart.operators.joins import spread_join
+from clinimart.operators.joins import key_counts, spread_join
 from clinimart.operators.paging import newest_records
 from clinimart.operators.ranking import latest_per_key
 from clinimart.operators.totals import stack
@@ -106,8 +106,9 @@ def run_details(runs: DataFrame, datasources: DataFrame, users: DataFrame) -> Da
         F.col("user_id").alias("triggered_by"), F.col("username").alias("triggered_by_name")
     )
     with_source = spread_join(runs, sources, "datasource_id", "run_id", "left")
+    [triggers] = runs.agg(key_counts(runs.sparkSession, "triggered_by")).first()
     return (
-        spread_join(with_source, names, "triggered_by", "run_id", "left", keys_from=runs)
+        spread_join(with_source, names, "triggered_by", "run_id", "left", counts=triggers)
         .join(newest.select("run_id", F.lit(True).alias("newest")), "run_id", "left")
         .select(
             "run_id",

@@ -7,7 +7,7 @@ checkpointed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinimart.operators.joins import spread_join
+from clinimart.operators.joins import key_counts, spread_join
 from clinimart.operators.totals import stack
 from clinimart.session import checkpointed
 
@@ -18,22 +18,26 @@ def with_ancestors(
     """The distinct rows of ``starts``, and each again for all of ``nodes`` above its node.
 
     A node keeps one pointer, which jumps twice as far in each pass. Rows that differ only in the
-    node they started from merge as they climb, so nothing is stored per pair of nodes.
+    node they started from merge as they climb, so nothing is stored per pair of nodes. The nodes
+    at which many of them gather are salted.
     """
     parents = nodes.select(id_column)
     links = nodes.select(F.col(id_column).alias("origin"), F.col(parent_column).alias(id_column))
     # Rows and pointers move in the same join; a pointer is a row with an origin.
     walks = stack([starts, links.join(parents, id_column, "left_semi")])
     is_pointer, earlier_size = F.col("origin").isNotNull(), None
+    measures = F.count_if(~is_pointer), F.count("origin"), key_counts(nodes.sparkSession, id_column)
     while True:
         walks = checkpointed(walks.distinct())
         reached = walks.where(~is_pointer)
-        size, pointers = walks.agg(F.count_if(~is_pointer), F.count("origin")).first()
+        size, pointers, counts = walks.agg(*measures).first()
         if size == earlier_size or not pointers:
             return reached.drop("origin")
         jumps = walks.select(F.col("origin").alias(id_column), F.col(id_column).alias("above"))
-        landed = walks.join(jumps, id_column).withColumn(id_column, F.col("above"))
-        walks, earlier_size = stack([reached, landed.drop("above")]), size
+        numbered = walks.withColumn("walk", F.xxhash64(*walks.columns))
+        landed = spread_join(numbered, jumps, id_column, "walk", counts=counts)
+        moved = landed.withColumn(id_column, F.col("above")).drop("above", "walk")
+        walks, earlier_size = stack([reached, moved]), size
 
 
 def lineages(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:

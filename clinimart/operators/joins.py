@@ -7,7 +7,7 @@ is paired with everything that the role grants. Joins whose keys are skewed by n
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot if it has over a quarter of a task's rows; it is cut into sixteenths of that share.
@@ -27,23 +27,25 @@ def spread_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    counts: Row | None = None,
     multiplies: bool = False,
 ) -> DataFrame:
     """Inner or left join in which each frequent key of ``rows`` is salted by ``spread_by``.
 
     Only the ``lookup`` rows of those keys are repeated. The salt is a hash of the data, so a
     task that is run again sends every row to the same place. Reads the keys of ``rows`` once
-    ahead of the join, or those of ``keys_from`` if it has the same keys more cheaply.
+    ahead of the join, unless the caller has their :func:`key_counts` and passes these ``counts``.
 
     If the join ``multiplies`` rows, its number of tasks is fixed as well. Spark would otherwise
     merge the small inputs, or broadcast one of them, and leave the output to a few tasks.
     """
-    parts = _parts_per_key(rows if keys_from is None else keys_from, key)
+    tasks = shuffle_partitions(rows.sparkSession)
+    if counts is None:
+        [counts] = rows.agg(key_counts(rows.sparkSession, key)).first()
+    parts = _parts_per_key(counts, key, tasks)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     if multiplies:
-        tasks = shuffle_partitions(rows.sparkSession)
         salted, repeated = (side.repartition(tasks, key, "_salt") for side in (salted, repeated))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
@@ -62,19 +64,23 @@ def each_with_each(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.select(*left.columns, *right.columns)
 
 
-def _parts_per_key(rows: DataFrame, key: str) -> Column:
-    """Into how many parts a key must be cut for the tasks to get about equal shares.
+def key_counts(spark: SparkSession, key: str) -> Column:
+    """An aggregate for :func:`spread_join`: the number of rows, and their most frequent keys.
 
-    The frequent keys come from a fixed-size sketch. Its errors affect balance, never results.
+    These come from a fixed-size sketch. Its errors affect balance, never results.
     """
-    digest, tasks = F.xxhash64(key), shuffle_partitions(rows.sparkSession)
-    most_hot = HOT_KEYS_PER_TASK * tasks
+    most_hot = HOT_KEYS_PER_TASK * shuffle_partitions(spark)
     sizes = (min(size, MAX_TRACKED_KEYS) for size in (most_hot, TRACKED_PER_HOT_KEY * most_hot))
-    sketch = F.call_function("approx_top_k", digest, *map(F.lit, sizes))
-    total, frequent = rows.agg(F.count("*"), sketch).first()
-    part_size, least = max(1, total / (PARTS_PER_TASK * tasks)), max(1, total / most_hot)
-    hot = {item: math.ceil(count / part_size) for item, count in frequent if count > least}
-    parts = F.map_from_arrays(
-        F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())).cast("array<int>")
-    )
-    return F.coalesce(F.try_element_at(parts, digest), F.lit(1))
+    sketch = F.call_function("approx_top_k", F.xxhash64(key), *map(F.lit, sizes))
+    return F.struct(F.count("*").alias("total"), sketch.alias("frequent"))
+
+
+def _parts_per_key(counts: Row, key: str, tasks: int) -> Column:
+    """Into how many parts a key must be cut for the tasks to get about equal shares."""
+    share = counts.total / tasks
+    part_size, least = max(1, share / PARTS_PER_TASK), max(1, share / HOT_KEYS_PER_TASK)
+    hot = {item: math.ceil(count / part_size) for item, count in counts.frequent if count > least}
+    digest, digests = F.xxhash64(key), F.lit(list(hot)).cast("array<long>")
+    parts = F.map_from_arrays(digests, F.lit(list(hot.values())).cast("array<int>"))
+    # Spark searches a map entry by entry, but a long list by hash; most rows stop at the list.
+    return F.when(digest.isin(*hot), parts[digest]).otherwise(1)

@@ -14,7 +14,7 @@ from clinimart.operators.joins import each_with_each, spread_join
 from clinimart.operators.paging import Page, newest_records, paginate
 from clinimart.operators.ranges import cut_column, even_cuts, in_ranges
 from clinimart.operators.snapshots import one_snapshot
-from clinimart.operators.totals import with_min_max_scores
+from clinimart.operators.totals import stack, with_min_max_scores
 from clinimart.operators.windows import with_neighbour
 from clinimart.session import checkpointed
 from tests.support import frame, tuples
@@ -166,6 +166,22 @@ def test_the_children_of_one_parent_climb_in_many_tasks(spark, as_on_a_cluster,
     assert sum(sizes) == 4000 and max(sizes) < 2 * 4000 / 4
 
 
+def test_the_pointers_at_one_parent_jump_in_many_tasks(spark, as_on_a_cluster, monkeypatch):
+    stacked = []
+
+    def noted(parts):
+        stacked.append(parts[-1])
+        return stack(parts)
+
+    monkeypatch.setattr(hierarchy, "stack", noted)
+    nodes = spark.range(4002).withColumn("parent", F.least(F.col("id") - 1, F.lit(1)))
+    starts = frame(spark, "key string, id long", [("a", 9)])
+    reached = hierarchy.with_ancestors(starts, nodes, "id", "parent")
+    assert tuples(reached) == [("a", 0), ("a", 1), ("a", 9)]
+    sizes = dict(stacked[1].groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 4001 and max(sizes) < 2 * 4001 / 4
+
+
 @pytest.mark.parametrize("start", [0, 15_999])
 def test_climbing_a_deep_chain_stores_about_one_row_per_node_and_pass(spark, monkeypatch, start):
     sizes = []
