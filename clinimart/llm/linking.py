@@ -5,7 +5,8 @@ than it reads. A small bucket is one tile. A large one takes two passes:
 
 1. It is cut into tiles that all get the same few *pilots*. Whatever is connected to the largest
    group of pilots is *settled*: these documents belong together and needn't meet again.
-2. The others are compared with the whole bucket, in tiles again.
+2. The others are compared with the whole bucket, in tiles again. If they are many, the caller may
+   first name the *loners*, which provably match nothing there.
 
 So no link is lost, and a huge group of near copies costs little more than reading it.
 """
@@ -35,6 +36,8 @@ OUTCOME = pa.schema(
 Match = Callable[[int, np.ndarray], np.ndarray]
 # Prepares that test from the payloads of a tile.
 Matcher = Callable[[Sequence[bytes]], Match]
+# From a table of distinct ``doc_id``s, some that are sure to match none of the others.
+Loners = Callable[[DataFrame], DataFrame]
 
 
 def with_representatives(rows: DataFrame, digest: str) -> DataFrame:
@@ -54,7 +57,11 @@ def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def bucket_links(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, tile_rows: int = TILE_ROWS
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    tile_rows: int = TILE_ROWS,
+    loners: Loners | None = None,
 ) -> DataFrame:
     """Links (``doc_id``, ``root``) that connect just what the matching pairs of each bucket do.
 
@@ -75,14 +82,17 @@ def bucket_links(
     dealt = F.when(pilot, _below(tiles)).otherwise(F.array(_draw(tiles)))
     first = stored(_compare(rows, dealt, pilot, matcher, marked_are_connected=False))
 
-    loose = stored(
-        rows.where(tiles > 1)
-        .select("bucket", "doc_id")
-        .join(first.where("settled"), ["bucket", "doc_id"], "left_anti")
-    )
-    if loose.isEmpty():
+    crowded, member = rows.where(tiles > 1), ["bucket", "doc_id"]
+    weighted = crowded.select(*member, weight.alias("weight"))
+    loose = stored(weighted.join(first.where("settled"), member, "left_anti"))
+    loads = loose.groupBy("bucket").agg(F.sum("weight").alias("load"))
+    [heaviest] = loads.agg(F.max("load")).first()
+    if heaviest is None:
         return first.select("doc_id", "root")
-    second = _second_pass(rows.where(tiles > 1), loose, weight, matcher, tile_rows)
+    if loners and heaviest > tile_rows * SECOND_PASS_GROWTH:
+        apart = loners(stored(crowded.select("doc_id").distinct()))
+        crowded = crowded.join(stored(apart), "doc_id", "left_anti")
+    second = _second_pass(crowded, loose.select(member), weight, matcher, tile_rows)
     return first.unionByName(second).select("doc_id", "root")
 
 

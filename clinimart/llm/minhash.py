@@ -154,17 +154,22 @@ def near_duplicate_groups(
         signatures = stacked_words(payloads)
         return lambda row, others: scheme.estimate(signatures[row], signatures[others]) >= least
 
+    def loners(crowd: DataFrame) -> DataFrame:
+        return _loners(texts.join(crowd, "doc_id", "left_semi"), sketches, scheme)
+
     candidates = bucket_links(
         distinct.select(F.explode("bands").alias("bucket"), "doc_id"),
         sketches.select("doc_id", F.col("signature").alias("payload")),
         by_signature,
         tile_rows,
+        loners,
     )
     confirmed = bucket_links(
         _neighbourhoods(connected_components(candidates), sketches),
         texts.select("doc_id", F.col("text").cast("binary").alias("payload")),
         lambda payloads: _by_full_sets(payloads, scheme),
         tile_rows,
+        loners,
     )
     return with_components(rows.drop("digest"), connected_components(confirmed))
 
@@ -210,6 +215,34 @@ def _neighbourhoods(roots: DataFrame, sketches: DataFrame) -> DataFrame:
     return stored(members.distinct().join(sketches.select("doc_id", weight), "doc_id"))
 
 
+def _loners(texts: DataFrame, sketches: DataFrame, scheme: MinHash) -> DataFrame:
+    """The texts that share too few shingles with all the others together to match any one.
+
+    Pages that merely have their boilerplate in common crowd a bucket, and are ruled out by a count.
+    """
+
+    def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = scheme.shingle_sets(batch["text"])
+            listed = np.concatenate(sets).view(np.int64)
+            shingles, first, holders = np.unique(listed, return_index=True, return_counts=True)
+            ids = batch["doc_id"].take(owners_of(bounds_of([len(own) for own in sets]))[first])
+            yield pa.record_batch({"shingle": shingles, "doc_id": ids, "holders": holders})
+
+    size = F.col("n_shingles")
+    return (
+        texts.mapInArrow(count_shingles, "shingle long, doc_id long, holders long")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("unshared"))
+        .join(sketches.select("doc_id", size), "doc_id")
+        .where(100 * (size - F.col("unshared")) < scheme.percent * size)
+        .select("doc_id")
+    )
+
+
 def _by_full_sets(texts: Sequence[bytes], scheme: MinHash) -> Match:
     """Exact similarity, on bit sets over the shingles that more than one text of the tile has."""
     sets = scheme.shingle_sets(pa.array(texts, pa.binary()).view(pa.string()))

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinimart.llm import simhash
+from clinimart.llm import linking, minhash, simhash
 from clinimart.llm.components import relabelled
 from clinimart.llm.linking import with_components
 from clinimart.llm.quality_rules import LineRules, frequent_lines
+from tests.llm import brute_force
+from tests.llm.corpora import by_id, documents, edited, prose
 
 TASKS = 16
 ROWS = 8000
@@ -48,3 +50,26 @@ def test_a_crowded_block_is_searched_in_many_tasks(spark):
     tables = simhash.BlockTables(radius=6, blocks=7)
     near = sum(number.bit_count() <= tables.radius for number in range(ROWS))
     assert_spread(simhash.within_radius(prints.where("id = 0"), prints, tables), near)
+
+
+def test_pages_that_only_share_boilerplate_are_not_compared_with_each_other(
+    spark, settings, monkeypatch
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    compared, second_pass = set(), linking._second_pass
+
+    def noted(rows, *others):
+        compared.update(by_id(rows.select("doc_id").distinct()))
+        return second_pass(rows, *others)
+
+    monkeypatch.setattr(linking, "_second_pass", noted)
+    banner = prose(0, 164)
+    pages = [[*banner, *prose(seed, 50 + seed % 40)] for seed in range(1, 121)]
+    # With 40 words of its own a page matches the bare banner at exactly 80 percent; with 41, not.
+    borderline = [" ".join([*banner, *prose(200 + own, own)]) for own in (0, 40, 41)]
+    texts = dict(enumerate([*map(" ".join, pages), edited(pages[0], 0, 1), *borderline]))
+    groups = minhash.near_duplicate_groups(documents(spark, texts), tile_rows=4)
+    found = by_id(groups, "n_shingles", "component_id", "kept")
+    assert found == brute_force.near_duplicates(texts, 5, 80)
+    assert [found[doc_id][1] for doc_id in range(120, 124)] == [0, 121, 121, 123]
+    assert compared == {0, 120, 121, 122}
