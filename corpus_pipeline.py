@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences: filter, deduplicate and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns of the documents they were given.
+but the last return the columns of the documents they were given, whatever their names.
+
+A null text counts as empty, a text of any length is processed whole, and an empty table gives an
+empty result. The classifier scores every row as it comes. The later stages leave out rows without
+a ``doc_id``, let the greatest text stand for a repeated one, and break ties by the smallest id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
