@@ -33,7 +33,8 @@ def build_parser() -> ArgumentParser:
         command = add_command(commands, handler, "--documents", *required)
         for name, value in defaults.items():
             option = "--" + name.replace("_", "-")
-            command.add_argument(option, type=type(value), default=value, help=f"default: {value}")
+            kind = int if value is None else type(value)
+            command.add_argument(option, type=kind, default=value, help=f"default: {value}")
 
     add(filter_quality, "--labels", label="quality", threshold=quality_classifier.THRESHOLD)
     add(strip_boilerplate, host="source", max_documents=quality_rules.LineRules.max_documents)

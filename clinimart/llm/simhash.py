@@ -7,8 +7,8 @@ its own text alone and stays valid as the corpus grows.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
-from math import pi
+from itertools import accumulate, combinations
+from math import acos, comb, pi
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from clinimart.llm.batches import binary_rows, text_function, to_numpy
 from clinimart.llm.components import connected_components
 from clinimart.llm.corpus import texts_of
 from clinimart.llm.linking import (
-    TILE_ROWS,
     Match,
     bucket_links,
     stacked_words,
@@ -38,6 +37,23 @@ BYTES = BITS // 8
 HEAVIEST_WORD_BYTES = 12
 # Weights are whole numbers of these steps, so that votes add up exactly in any order.
 WEIGHT_STEPS = 16
+# Replacing one word in fifty leaves this cosine, and five-word shingles that agree to about 80%.
+NEAR_COPY_COSINE = 0.98
+NEAR_COPY_RECALL = 0.99
+# A fingerprint is small, so a tile of this many takes a few megabytes.
+TILE_ROWS = 16_384
+
+
+def radius_for(cosine: float, recall: float) -> int:
+    """The smallest radius that holds a share ``recall`` of the pairs with this cosine similarity.
+
+    Each bit differs on its own, with a probability of the angle between the texts over pi.
+    """
+    if not (0 <= cosine <= 1 and 0 < recall < 1):
+        raise ValueError(f"cosine and recall must lie between 0 and 1, got {cosine} and {recall}")
+    flip = acos(cosine) / pi
+    shares = (comb(BITS, bits) * flip**bits * (1 - flip) ** (BITS - bits) for bits in range(BITS))
+    return sum(within < recall for within in accumulate(shares))
 
 
 @dataclass(frozen=True)
@@ -46,14 +62,21 @@ class BlockTables:
 
     A fingerprint is cut into ``blocks``. Such a pair differs in no more than ``radius`` of them, so
     it agrees on the key of at least one table if there is a table for every choice of the others.
-    More blocks give longer keys, and so smaller buckets, for the price of more tables.
+    More blocks give longer keys, and so smaller buckets, for the price of more tables. By default
+    there are two more than the radius, or one per byte if that is fewer.
+
+    The default radius of 15 leaves keys of one byte, so comparisons grow with the square of the
+    number of distinct fingerprints. A smaller radius is far cheaper but misses near copies.
     """
 
-    radius: int = 6
-    blocks: int = 8
+    radius: int = radius_for(NEAR_COPY_COSINE, NEAR_COPY_RECALL)
+    blocks: int | None = None
 
     def __post_init__(self) -> None:
-        in_range("blocks", self.blocks, in_range("radius", self.radius, 0) + 1, BYTES)
+        radius = in_range("radius", self.radius, 0, BYTES - 1)
+        if self.blocks is None:
+            object.__setattr__(self, "blocks", min(radius + 2, BYTES))
+        in_range("blocks", self.blocks, radius + 1, BYTES)
 
     def keys(self, fingerprint: Column) -> Column:
         edges = [block * BYTES // self.blocks for block in range(self.blocks + 1)]
@@ -106,8 +129,13 @@ def fingerprint_groups(
     radius = tables.radius
 
     def by_distance(payloads: Sequence[bytes]) -> Match:
-        bits = stacked_words(payloads)
-        return lambda row, others: np.bitwise_count(bits[row] ^ bits[others]).sum(axis=1) <= radius
+        low, high = stacked_words(payloads).T.copy()
+
+        def match(row: int, others: np.ndarray) -> np.ndarray:
+            differing = np.bitwise_count(low[others] ^ low[row])
+            return differing + np.bitwise_count(high[others] ^ high[row]) <= radius
+
+        return match
 
     links = bucket_links(
         distinct.select(F.explode(tables.keys(F.col("fingerprint"))).alias("bucket"), "doc_id"),

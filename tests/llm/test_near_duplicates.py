@@ -128,3 +128,22 @@ def test_fingerprints_follow_the_share_of_common_words(spark):
     assert likeness[2] > 0.97 and 0.25 < likeness[3] < 0.75 and likeness[4] < 0.3
     assert prints[6] == prints[7] == prints[8] == (bytes(16),)
     assert by_id(simhash.fingerprints(documents(spark, texts).coalesce(1)), "fingerprint") == prints
+
+
+def test_fingerprint_groups_catch_planted_near_copies(spark):
+    # Made-up texts; six words in 300 are replaced, so five-word shingles agree to just over 80%.
+    originals = [prose(seed, 300) for seed in range(200)]
+    copies = [list(words) for words in originals]
+    for seed, words in enumerate(copies):
+        words[25::50] = prose(1000 + seed, 6)
+    rows = documents(spark, [" ".join(words) for words in originals + copies])
+    groups = by_id(simhash.fingerprint_groups(simhash.fingerprints(rows)), "component_id")
+    assert sum(groups[seed] == groups[200 + seed] for seed in range(200)) >= 0.97 * 200
+    assert len({groups[seed] for seed in range(200)}) == 200
+
+
+def test_the_radius_follows_from_the_similarity_and_the_blocks_from_the_radius():
+    assert simhash.radius_for(1, 0.99) == 0
+    assert simhash.radius_for(0.98, 0.5) == 8
+    assert simhash.BlockTables() == simhash.BlockTables(simhash.radius_for(0.98, 0.99), 16)
+    assert simhash.BlockTables(6).blocks == 8
