@@ -23,6 +23,10 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 class LineRules:
     """A line goes if more than ``max_documents`` and ``max_share`` of a host's documents have it.
 
+    The share only spares small groups of near copies, and short lines that recur by chance.
+    However large the host, a line of ``long_line_words`` or more goes if over ``long_line_ceiling``
+    documents have it, and any line if over ``line_ceiling`` do.
+
     Copies of one text count as one document: they are a case for deduplication, which keeps one.
     A document is rejected if it has, or is left with, fewer than ``min_words``, if it keeps less
     than ``min_kept_percent`` of its words, or if over ``max_repeat_percent`` of them repeat.
@@ -33,6 +37,9 @@ class LineRules:
     min_words: int = 10
     min_kept_percent: int = 25
     max_repeat_percent: int = 20
+    long_line_words: int = 5
+    long_line_ceiling: int = 9
+    line_ceiling: int = 100
 
 
 def judge(documents: DataFrame, rules: LineRules = LineRules(), host: str = "source") -> DataFrame:
@@ -77,14 +84,23 @@ def without_boilerplate(
 
 
 def frequent_lines(lines: DataFrame, rules: LineRules) -> DataFrame:
-    """Each (``host``, ``line``) that is over the limits, from rows of these and ``text_hash``."""
+    """Each (``host``, ``line``) over the limits, from rows of these, ``text_hash`` and ``words``.
+
+    The spellings of a line can differ in their number of words; the mean counts.
+    """
     texts = F.count_distinct("text_hash")
-    counted = lines.groupBy("host", "line").agg(texts.alias("texts"))
+    long = F.avg("words") >= rules.long_line_words
+    counted = lines.groupBy("host", "line").agg(texts.alias("texts"), long.alias("long"))
     candidates = stored(counted.where(F.col("texts") > rules.max_documents))
     hosts = stored(lines.groupBy("host").agg(texts.alias("host_texts")))
+    limit = F.least(
+        rules.max_share * F.col("host_texts"),
+        F.when(F.col("long"), rules.long_line_ceiling),
+        F.lit(rules.line_ceiling),
+    )
     return (
         spread_join(candidates, hosts, "host", "line")
-        .where(F.col("texts") > rules.max_share * F.col("host_texts"))
+        .where(F.col("texts") > limit)
         .select("host", "line")
     )
 

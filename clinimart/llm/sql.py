@@ -93,7 +93,10 @@ QUALITY_VERDICTS = rf"""
         FROM (
             FROM lines WHERE letters <> ''
             QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, letters)
-                > greatest(4, 0.005 * count(DISTINCT digest) OVER (PARTITION BY source))
+                > greatest(4, least(
+                    0.005 * count(DISTINCT digest) OVER (PARTITION BY source),
+                    if(avg(size) OVER (PARTITION BY source, letters) >= 5, 9, 100)
+                ))
         )
         GROUP BY doc_id
     ),

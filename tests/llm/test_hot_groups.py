@@ -40,7 +40,7 @@ def test_the_links_of_one_root_are_relabelled_in_many_tasks(spark):
 
 def test_the_lines_of_one_host_meet_its_size_in_many_tasks(spark):
     lines = spark.range(5 * ROWS).selectExpr(
-        "least(id, 0) AS host", "id DIV 5 AS line", "id % 5 AS text_hash"
+        "least(id, 0) AS host", "id DIV 5 AS line", "id % 5 AS text_hash", "3 AS words"
     )
     assert_spread(frequent_lines(lines, LineRules()), ROWS)
 

@@ -55,6 +55,18 @@ def test_a_line_must_also_exceed_the_share_of_its_host(spark):
     assert by_id(verdicts, "removed_lines") == {n: ([] if n < 5 else [1],) for n in range(20)}
 
 
+def test_a_footer_goes_however_small_its_share_of_a_hot_host(spark):
+    # Made-up pages. Each last line is in under 0.5% of the host's 25,000.
+    gone = ["Subscribe to our weekly letter today"] * 10 + ["Privacy policy"] * 101
+    spared = ["A passage that a few near copies share"] * 9 + ["Summary"] * 100
+    endings = gone + spared
+    endings += [""] * (25_000 - len(endings))
+    texts = [f"{sentence(n, 12)}\n{ending}" for n, ending in enumerate(endings)]
+    verdicts = quality_rules.judge(documents(spark, texts, source=["hot"] * len(texts)))
+    found = by_id(verdicts.where("n_removed_words > 0"), "removed_lines")
+    assert found == {n: ([1],) for n in range(len(gone))}
+
+
 def test_lasso_meets_its_optimality_conditions():
     draw = np.random.default_rng(0)
     design = draw.random((800, 12)) < 0.4
