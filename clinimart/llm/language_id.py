@@ -26,7 +26,6 @@ from clinimart.llm.steps import stored
 
 LONGEST_GRAM = 4
 MAX_GRAM = 16
-FEATURES_PER_LEVEL = 20_000
 # More than there are languages; a column with more values than this is refused as a mistake.
 MAX_LANGUAGES = 10_000
 # A model up to this size is sent to every task. Each row takes ROW_BYTES besides its feature.
@@ -39,15 +38,15 @@ COUNT_BYTES = 4 << 20
 def fit_language_model(
     documents: DataFrame,
     lang: str = "lang",
-    features_per_level: int | None = FEATURES_PER_LEVEL,
+    features_per_level: int | None = None,
     longest_gram: int = LONGEST_GRAM,
 ) -> DataFrame:
     """The model as a table of ``lang``, ``level``, ``feature``, ``count`` and ``log_frequency``.
 
     Level 0 holds words and level n character n-grams. All rows with a text and a language are
-    counted, repeated ones as often as they come. Each language keeps the most frequent
-    ``features_per_level`` of each level, less those that tie at the cut; rarer words are left to
-    backoff. With None it keeps all, and the model grows with the corpus.
+    counted, repeated ones as often as they come. Every feature is kept, so the model grows with
+    the corpus. If ``features_per_level`` is given, each language keeps only that many of the most
+    frequent of each level, less those that tie at the cut.
     """
     limit_batches(documents.sparkSession)
     if features_per_level is not None:

@@ -24,9 +24,11 @@ from clinimart.operators.joins import spread_join
 from clinimart.operators.totals import stack
 
 UNDETERMINED = "und"
-# The log frequency of a feature that only other languages have.
+# The log frequency of a feature that only other languages have. For a large corpus it is lowered
+# to LEAST_GAIN below the rarest feature, so that whatever was seen counts for its language.
 UNSEEN = -16.0
-# With so many steps per unit of log frequency, a gain fits 16 bits.
+LEAST_GAIN = 1.0
+# Gains have so many steps per unit of log frequency.
 GAIN_STEPS = 2048
 
 
@@ -87,7 +89,8 @@ def score_by_joins(
 def _gains(model: DataFrame, languages: list[str]) -> DataFrame:
     """``level``, ``feature``, the language's ``rank`` in ``languages``, and its ``gain``."""
     rank = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    gain = F.round(F.greatest(F.col("log_frequency") - UNSEEN, F.lit(0.0)) * GAIN_STEPS)
+    [unseen] = model.agg(F.least(F.min("log_frequency") - LEAST_GAIN, F.lit(UNSEEN))).first()
+    gain = F.round((F.col("log_frequency") - unseen) * GAIN_STEPS)
     columns = rank.cast("int").alias("rank"), gain.cast("int").alias("gain")
     return model.select("level", "feature", *columns)
 
@@ -153,7 +156,7 @@ class _Scorer:
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         """Per language and word, the mean gain at the first level that knows any of the word."""
-        gains = np.zeros((len(self.languages), len(words)), np.uint16)
+        gains = np.zeros((len(self.languages), len(words)), np.uint32)
         unseen = np.arange(len(words))
         for level in self.gains:
             features, rows = features_of(words.take(unseen), level)
@@ -172,7 +175,7 @@ class _Scorer:
         asked = pc.index_in(self.gains[level]["feature"], distinct.dictionary)
         entries = self.gains[level].select(["rank", "gain"]).filter(asked.is_valid())
         known, places = np.unique(to_numpy(asked.drop_null()), return_inverse=True)
-        table = np.zeros((len(self.languages), len(known)), np.uint16)
+        table = np.zeros((len(self.languages), len(known)), np.uint32)
         table[to_numpy(entries["rank"]), places] = to_numpy(entries["gain"])
         columns = np.full(len(distinct.dictionary), -1)
         columns[known] = np.arange(len(known))

@@ -68,7 +68,26 @@ def test_a_model_without_a_limit_keeps_every_word(spark):
     words = [word.rstrip(".") for word in prose(1, 60_000, vocabulary=10**6)]
     examples = documents(spark, [" ".join(words)], lang=["xx"])
     model = fit_language_model(examples, features_per_level=None, longest_gram=1)
-    assert model.where("level = 0").count() == len(set(words)) > language_id.FEATURES_PER_LEVEL
+    assert model.where("level = 0").count() == len(set(words)) > 20_000
+
+
+def test_by_default_a_rare_word_of_a_large_vocabulary_counts_for_its_language(spark):
+    # Made-up languages. The word is a larger share of the first, which has far more words.
+    varied = [word.rstrip(".") for word in prose(1, 30_000, vocabulary=10**6)] + ["zyx"]
+    examples = documents(spark, [" ".join(varied), "ho " * 90_000 + "zyx"], lang=["xx", "yy"])
+    model = fit_language_model(examples, longest_gram=1)
+    assert model.where("level = 0 AND lang = 'xx'").count() == len(set(varied))
+    assert by_id(identify_languages(documents(spark, ["zyx"]), model), "lang_pred") == {0: ("xx",)}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, language_id.BROADCAST_BYTES])
+def test_a_word_seen_once_in_a_huge_corpus_counts_for_its_language(spark, broadcast_bytes):
+    # A made-up model, as if learned from 10^14 words per language.
+    entries = [("xx", "ha", 2 * 10**14, 0.0), ("yy", "ho", 10**14, 0.0), ("yy", "zyx", 1, -32.2)]
+    schema = "lang string, feature string, count long, log_frequency double"
+    model = spark.createDataFrame(entries, schema).withColumn("level", F.lit(0))
+    found = identify_languages(documents(spark, ["zyx", "ha zyx zyx"]), model, broadcast_bytes)
+    assert by_id(found, "lang_pred") == {0: ("yy",), 1: ("xx",)}
 
 
 def test_a_model_too_large_to_broadcast_is_joined_for_the_same_result(
