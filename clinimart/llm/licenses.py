@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from clinimart.arguments import in_range
 from clinimart.llm.corpus import texts_of
-from clinimart.llm.license_templates import LICENSE_NOTICES
+from clinimart.llm.license_templates import LICENSE_TEMPLATES
 
 # Hashes and multipliers have 31 bits, so that their products can't overflow.
 HASH_MASK = (1 << 31) - 1
 # Bounds the broadcast index of template windows and bands at a few hundred megabytes.
 MAX_INDEX_ROWS = 5_000_000
+MARKED_PHRASE = r"(?s)\{\{(.*?)\}\}"
 
 # The template texts of each license.
 Notices = Mapping[str, Sequence[str]]
@@ -34,7 +35,8 @@ class LicenseScan:
 
     Shingles are ``shingle_words`` lower-cased runs of letters or digits. A text window has
     ``window`` shingles, and one starts every ``stride``. A match that spans no more than twice its
-    template is found, except with a probability below ``miss_rate``.
+    template is found, except with a probability below ``miss_rate``. A template may mark one
+    phrase of a shingle or more in ``{{double braces}}``; a match must hold it word for word.
     """
 
     percent: int = 80
@@ -70,7 +72,7 @@ class LicenseScan:
 
 def scan_licenses(
     documents: DataFrame,
-    notices: Notices = LICENSE_NOTICES,
+    notices: Notices = LICENSE_TEMPLATES,
     scan: LicenseScan = LicenseScan(),
 ) -> DataFrame:
     """Per document: all ``licenses`` found, and the best ``license`` with its ``containment``.
@@ -105,7 +107,10 @@ def _matches(texts: DataFrame, notices: Notices, scan: LicenseScan) -> DataFrame
     own = F.slice(bands, 1, F.lit(needed)[F.col("template")])
 
     reach = 2 * F.size("shingles") + scan.window
-    index = _band_keys(templates, scan, own, 1).select("key", "template", reach.alias("reach"))
+    wanted = F.array_distinct("shingles")
+    index = _band_keys(templates, scan, own, 1).select(
+        "key", "template", reach.alias("reach"), F.lit(sizes)[F.col("template")].alias("size")
+    )
     hits = _band_keys(_with_shingles(texts, scan), scan, bands, scan.stride).join(
         F.broadcast(index.distinct()), "key"
     )
@@ -114,24 +119,36 @@ def _matches(texts: DataFrame, notices: Notices, scan: LicenseScan) -> DataFrame
     start, width = F.col("start"), F.col("reach")
     first = F.greatest(start - start % width - width, F.lit(0))
     stretch = F.slice("shingles", first + 1, 3 * width)
-    candidates = hits.select("doc_id", "template", stretch.alias("stretch")).distinct()
+    candidates = (
+        hits.where(100 * F.size("shingles") >= scan.percent * F.col("size"))
+        .select("doc_id", "template", stretch.alias("stretch"))
+        .distinct()
+    )
 
-    sets = templates.select("template", "license", F.array_distinct("shingles").alias("wanted"))
+    sets = templates.select("template", "license", wanted.alias("wanted"), "phrase")
+    sets = _with_shingles(sets.withColumnRenamed("phrase", "text"), scan)
     shared, size = F.size(F.array_intersect("wanted", "stretch")), F.size("wanted")
     return (
         candidates.join(F.broadcast(sets), "template")
         .where(100 * shared >= scan.percent * size)
+        .where(_spelled("stretch").contains(_spelled("shingles")))
         .select("doc_id", "license", (shared / size).alias("containment"))
     )
 
 
+def _spelled(shingles: str) -> Column:
+    """Hashes as one string, in which a run of them can be searched for."""
+    return F.array_join(F.col(shingles).cast("array<string>"), " ")
+
+
 def _template_table(spark: SparkSession, notices: Notices) -> DataFrame:
     entries = [
         F.struct(F.lit(name), F.lit(text)) for name, texts in notices.items() for text in texts
     ]
     table = F.array(*entries).cast("array<struct<license: string, text: string>>")
     numbered = spark.range(0, 1, 1, 1).select(F.posexplode(table).alias("template", "notice"))
-    return numbered.select("template", "notice.*")
+    phrase = F.regexp_extract("notice.text", MARKED_PHRASE, 1)
+    return numbered.select("template", "notice.*", phrase.alias("phrase"))
 
 
 def _with_shingles(rows: DataFrame, scan: LicenseScan) -> DataFrame:

@@ -1,22 +1,31 @@
 import re
+from functools import cache
 
 import pytest
 
-from clinimart.llm.license_templates import LICENSE_NOTICES
+from clinimart.llm.license_templates import LICENSE_NOTICES, LICENSE_TEXTS
 from clinimart.llm.licenses import LicenseScan, scan_licenses
 from tests.llm.brute_force import windows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
 
+@cache
 def shingles(text: str | None) -> set[tuple]:
     return set(windows(tuple(re.findall(r"[^\W_]+", (text or "").lower())), 3))
 
 
+def has_marked_phrase(text: str, notice: str) -> bool:
+    def spaced(part: str) -> str:
+        return re.sub(r"[\W_]+", " ", f" {part.lower()} ")
+
+    return all(spaced(phrase) in spaced(text) for phrase in re.findall("{{(.*?)}}", notice))
+
+
 def contained(text: str | None) -> tuple:
     own, shares = shingles(text), []
     for name, notices in LICENSE_NOTICES.items():
-        for wanted in map(shingles, notices):
-            if 100 * len(wanted & own) >= 80 * len(wanted):
+        for notice, wanted in zip(notices, map(shingles, notices)):
+            if 100 * len(wanted & own) >= 80 * len(wanted) and has_marked_phrase(text, notice):
                 shares.append((-len(wanted & own) / len(wanted), name))
     if not shares:
         return [], None, None
@@ -53,6 +62,30 @@ def test_whole_license_texts_are_found_beside_one_line_notices(spark):
     }
 
 
+def test_tags_headers_and_whole_texts_are_found_by_default(spark):
+    # Made-up documents around real license wording.
+    notices = {
+        "// SPDX-License-Identifier: GPL-3.0": "GPL-3.0",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.": "ISC",
+        "under the terms of the GNU Affero General Public License as published by the Free "
+        "Software Foundation, either version 3 of the License": "AGPL-3.0",
+    }
+    whole = {f"Intro. {text} The end.": name for name, (text,) in LICENSE_TEXTS.items()}
+    # These texts also hold another license's one-line notice, word for word.
+    cited = {
+        "LGPL-2.1": ["GPL-2.0"],
+        "MPL-1.1": ["LicenseRef-All-Rights-Reserved"],
+        "MPL-2.0": ["GPL-2.0"],
+    }
+    expected = [[name] for name in notices.values()]
+    expected += [[*cited.get(name, []), name] for name in whole.values()]
+    found = by_id(scan_licenses(documents(spark, [*notices, *whole])), "licenses")
+    assert [found[doc_id][0] for doc_id in range(len(expected))] == expected
+
+
 def test_each_default_notice_names_only_its_own_license():
     for name, notices in LICENSE_NOTICES.items():
         assert [contained(notice)[0] for notice in notices] == [[name]] * len(notices)
