@@ -12,6 +12,7 @@ from clinimart.functions.conversions import text_as_decimal
 from clinimart.functions.dates import real_date
 from clinimart.functions.names import named
 from clinimart.operators.totals import stack
+from clinimart.session import write_side_by_side
 from clinimart.sources.warehouse import Warehouse
 
 REASON = "reject_reason"
@@ -64,6 +65,7 @@ def store_sorted_out(
         outcomes = [label for label, names in kept_by.items() if name in names]
         return F.when(F.col(OUTCOME).isin(outcomes), named(name)).alias(name)
 
+    write_side_by_side(rows.sparkSession)
     folder = warehouse.new_folder(table)
     labelled = rows.withColumn(OUTCOME, outcome.otherwise("filtered"))
     labelled.select(OUTCOME, *map(kept, rows.columns)).write.parquet(folder, partitionBy=OUTCOME)
