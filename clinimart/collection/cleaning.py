@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from clinimart.functions.dates import real_date
 from clinimart.functions.measures import or_zero
 from clinimart.operators.columns import drop_blank_keys, fill_labels
+from clinimart.operators.copies import combine_copies
 from clinimart.sources.warehouse import Warehouse
 
 CLEAN_CONSULTATIONS = "dwd_clean_consultations"
@@ -30,7 +31,7 @@ def cleaned(consultations: DataFrame) -> DataFrame:
         or_zero("interactions").alias("interactions"),
         "dt",
     )
-    return detail.dropna(subset="consultation_date").distinct()
+    return combine_copies(detail, "consultation_id").dropna(subset="consultation_date")
 
 
 def store_cleaned(warehouse: Warehouse, consultations: DataFrame) -> DataFrame:

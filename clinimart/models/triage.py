@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinimart.functions.measures import sums
 from clinimart.functions.text import not_empty
+from clinimart.operators.copies import combine_copies
 from clinimart.operators.joins import spread_join
 from clinimart.session import staged
 
@@ -36,7 +37,11 @@ def complaints_of(consultations: DataFrame) -> DataFrame:
     """Each consultation that has a complaint, once, with its ``actual_category`` if labelled."""
     label = F.nullif("disease_category", F.lit("")).alias("actual_category")
     complaints = consultations.select("consultation_id", "complaint", label)
-    return complaints.where(not_empty("complaint")).dropDuplicates(["consultation_id"])
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.where(not_empty("complaint")).dropDuplicates(["consultation_id"])
+
+    return combine_copies(complaints, "consultation_id", once)
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,13 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from clinimart.operators import copies
 from clinimart.paths import unique_name
 from clinimart.session import build_session
 from clinimart.sources.relational import RelationalDatabase
 from clinimart.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
+from tests.feeds import TASK_ROWS, write_feed_with_copies
 from tests.support import data_folder, write_tables
 
 
@@ -91,3 +93,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def many_tasks_dir(spark, tmp_path, monkeypatch) -> str:
+    """A small feed, with tasks shrunk so that it is treated like a large one."""
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", TASK_ROWS)
+    monkeypatch.setattr(copies, "SAMPLED_PER_TASK", TASK_ROWS // 2)
+    return write_feed_with_copies(tmp_path)
