@@ -11,7 +11,9 @@ from clinimart.functions.measures import or_zero
 from clinimart.functions.text import first_true
 from clinimart.marts.snapshot import Snapshot
 from clinimart.marts.tables import HOSPITAL_RANKING, store_mart
+from clinimart.operators.copies import combine_copies
 from clinimart.operators.totals import side_by_side
+from clinimart.session import write_side_by_side
 from clinimart.sources.deliveries import FILE_NAME, RAW_TEXT, Delivery
 from clinimart.sources.journal import Journal, records
 from clinimart.sources.store import CountMismatch, TableSource, TableStore
@@ -74,6 +76,7 @@ class DailyRun:
         rules = {"unparsed": F.col(RAW_TEXT).isNotNull(), **feed_rules("bad_time")}
         rows = self.feed.read(self.warehouse.spark).withColumn(REASON, first_true(rules))
         checked = rows.withColumn("is_valid", F.col(REASON).isNull())
+        write_side_by_side(self.warehouse.spark)
         self.warehouse.overwrite_partition(LANDED, checked, self.dt, RUN_DT, then_by=["is_valid"])
 
     def _quarantine(self) -> None:
@@ -81,8 +84,11 @@ class DailyRun:
         self.warehouse.overwrite_partition(QUARANTINE, rejected, self.dt, RUN_DT)
 
     def _remove_copies(self) -> None:
+        def counted(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
         valid = self._stored(LANDED).where("is_valid").drop("is_valid", REASON, RAW_TEXT, FILE_NAME)
-        detail = valid.groupBy(*valid.columns).agg(F.count("*").alias("copies"))
+        detail = combine_copies(valid, "consultation_id", counted)
         self.warehouse.overwrite_partition(DETAIL, detail, self.dt, RUN_DT)
 
     def _stored_counts(self) -> dict[str, int]:

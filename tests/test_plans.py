@@ -10,8 +10,12 @@ from clinimart.plans import daily_run, trend_refresh
 from clinimart.plans import sql as plans_sql
 from clinimart.plans.mart_refresh import refresh_marts
 from clinimart.plans.overview_job import run_overview_job
+from clinimart.plans.queries import daily_warehouse_run
+from clinimart.session import OPEN_WRITERS_SETTING
 from clinimart.sources.folder import ParquetFolder, attach_tables, load_table, table_delivery
 from clinimart.sources.store import CountMismatch, MissingTable
+from clinimart.sources.warehouse import Warehouse
+from tests.feeds import assert_once_each_in_small_tasks
 from tests.support import assert_matches_sql, failing, tuples
 
 MART_STATEMENTS = {
@@ -111,3 +115,21 @@ def test_a_daily_run_that_lost_rows_is_not_published(run):
     with pytest.raises(CountMismatch):
         run.run()
     assert run.serving.names() == []
+
+
+def test_a_daily_run_lands_without_a_sort_and_removes_copies_in_bounded_tasks(
+    spark, many_tasks_dir, settings, monkeypatch
+):
+    written, writers, overwrite = {}, {}, Warehouse.overwrite_partition
+
+    def note(warehouse, table, rows, *args, **kwargs):
+        written[table], writers[table] = rows, int(spark.conf.get(OPEN_WRITERS_SETTING))
+        return overwrite(warehouse, table, rows, *args, **kwargs)
+
+    settings({OPEN_WRITERS_SETTING: "0"})
+    spark.conf.unset(OPEN_WRITERS_SETTING)
+    monkeypatch.setattr(Warehouse, "overwrite_partition", note)
+    counts = daily_warehouse_run(spark, many_tasks_dir)
+    assert_matches_sql(counts, plans_sql.DAILY_WAREHOUSE_RUN, many_tasks_dir)
+    assert writers[daily_run.LANDED] > 2
+    assert_once_each_in_small_tasks(written[daily_run.DETAIL])
