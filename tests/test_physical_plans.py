@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinimart.cli.reading import ready_made_queries
-from clinimart.marts import tables
+from clinimart.marts import diseases, sql, tables
 from clinimart.marts.snapshot import Snapshot, feed_volume
 from clinimart.reports.departments import department_service
 from clinimart.security.rate_limits import LOGIN_LIMIT, check_requests
 from clinimart.sources.folder import load_table
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 
 QUERIES = ready_made_queries()
 
@@ -117,3 +117,15 @@ def test_a_burst_in_one_instant_is_split_when_counts_are_joined_back(
         F.timestamp_seconds(F.least("id", F.lit(10))).cast("timestamp_ntz").alias("created_at"),
     )
     assert "skew=true" in final_plan(check_requests(burst, LOGIN_LIMIT))
+
+
+def test_the_disease_mart_counts_hospitals_before_it_sorts(
+    spark, warehouse, many_tasks_dir, monkeypatch
+):
+    snapshot = Snapshot.load(spark, many_tasks_dir).shared((*diseases.DISEASE, "doctor_id"))
+    stored = tables.store_mart(warehouse, snapshot, tables.DISEASE_ANALYSIS)
+    assert_matches_sql(stored, sql.DISEASE_ANALYSIS, many_tasks_dir)
+    unranked = {"consultation_ratio": F.lit(0), "ranking": F.lit(0)}
+    monkeypatch.setattr(diseases, "ranked_shares", lambda rows, *_: rows.withColumns(unranked))
+    plan = final_plan(diseases.disease_analysis(snapshot))
+    assert "min_by" in plan and not re.search("SortAggregate.*hospital_id", plan)
