@@ -28,6 +28,7 @@ from clinimart.llm.tokenizing import (
     LibraryEncoder,
     Remembered,
     encode_by_chunk,
+    has_bare_words,
     once_per_worker,
     read_tokenizer,
 )
@@ -188,6 +189,7 @@ class _Reader:
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
         self._chunks = Remembered(LibraryEncoder(tokenizer))
+        self._bare_words = has_bare_words(tokenizer)
         strings = [tokenizer.decode([token]) for token in range(tokenizer.get_vocab_size())]
 
         def matching(pattern: str) -> np.ndarray:
@@ -201,7 +203,7 @@ class _Reader:
         """The ids of all texts end to end, each text closed by ``end_id``, and their bounds."""
         tokens, lengths = [], []
         for part in slices(texts, ENCODE_BYTES):
-            data, bounds = flat_bytes(encode_by_chunk(texts[part], self._chunks))
+            data, bounds = flat_bytes(encode_by_chunk(texts[part], self._chunks, self._bare_words))
             bounds = bounds // TOKEN_ID.itemsize
             tokens.append(np.insert(data.view(TOKEN_ID), bounds[1:], end_id))
             lengths.append(np.diff(bounds) + 1)

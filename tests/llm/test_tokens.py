@@ -17,6 +17,7 @@ from clinimart.llm.tokenizing import (
     LibraryEncoder,
     Remembered,
     encode_by_chunk,
+    has_bare_words,
     read_tokenizer,
     tokenizer_file,
 )
@@ -65,6 +66,40 @@ def test_any_text_encodes_as_in_the_library(path):
     check()
 
 
+def test_bare_words_encode_as_in_the_library():
+    library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    encoder = Remembered(LibraryEncoder(library))
+    awkward = st.sampled_from([*" \n\r\t\xa0\u3000,.:!?'\"7é×中", "\n\n", "<|endoftext|>", *"sa"])
+
+    @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+    @given(st.lists(st.lists(awkward | st.text(max_size=2)).map("".join), min_size=1, max_size=4))
+    def check(texts):
+        found = encode_by_chunk(pa.array(texts), encoder, bare_words=True).to_pylist()
+        assert list(map(unpacked, found)) == [library_ids(library, text) for text in texts]
+
+    check()
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    asked = []
+
+    def encode(strings: list[str]) -> list[bytes]:
+        asked.extend(strings)
+        return [string.encode() for string in strings]
+
+    encode_by_chunk(pa.array(["Go on, on.\nGo on on,\nGo"]), Remembered(encode), bare_words=True)
+    assert asked == ["Go", " on", ",", ".", "\n"]
+
+
+@pytest.mark.parametrize("added", ["<a.b>", "<a\nb>", "word"])
+def test_words_stay_whole_if_a_token_could_reach_over_their_edge(added):
+    library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    assert has_bare_words(library)
+    library.add_tokens([added])
+    assert not has_bare_words(library)
+    assert not has_bare_words(Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)))
+
+
 def test_unknown_ids_are_skipped_and_null_ids_are_empty(spark, path):
     ids = [320, 4_000_000, 321]
     rows = [(0, struct.pack("<3I", *ids)), (1, None)]
