@@ -87,8 +87,11 @@ class DailyRun:
         def counted(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
+        def alone(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("copies", F.lit(1).cast("long"))
+
         valid = self._stored(LANDED).where("is_valid").drop("is_valid", REASON, RAW_TEXT, FILE_NAME)
-        detail = combine_copies(valid, "consultation_id", counted)
+        detail = combine_copies(valid, "consultation_id", counted, alone)
         self.warehouse.overwrite_partition(DETAIL, detail, self.dt, RUN_DT)
 
     def _stored_counts(self) -> dict[str, int]:

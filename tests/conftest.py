@@ -101,3 +101,9 @@ def many_tasks_dir(spark, tmp_path, monkeypatch) -> str:
     monkeypatch.setattr(copies, "ROWS_PER_TASK", TASK_ROWS)
     monkeypatch.setattr(copies, "SAMPLED_PER_TASK", TASK_ROWS // 2)
     return write_feed_with_copies(tmp_path)
+
+
+@pytest.fixture
+def few_copies_dir(many_tasks_dir, tmp_path_factory) -> str:
+    """The same feed and tasks, but only the first ten consultations come twice."""
+    return write_feed_with_copies(tmp_path_factory.mktemp("few_copies"), copied=10)

@@ -13,7 +13,7 @@ CONSULTATIONS = 600
 TASK_ROWS = 200
 
 
-def write_feed_with_copies(folder: Path) -> str:
+def write_feed_with_copies(folder: Path, copied: int = CONSULTATIONS) -> str:
     consultations = [
         {
             "consultation_id": number,
@@ -31,7 +31,8 @@ def write_feed_with_copies(folder: Path) -> str:
         for n in range(40)
     ]
     hospitals = [{"hospital_id": n, "city": f"city {n % 5}"} for n in range(39)]
-    tables = {"consultations": consultations * 2, "doctors": doctors, "hospitals": hospitals}
+    feed = consultations + consultations[:copied]
+    tables = {"consultations": feed, "doctors": doctors, "hospitals": hospitals}
     return write_tables(folder, tables)
 
 

@@ -5,10 +5,12 @@ from clinimart.collection.cleaning import cleaned
 from clinimart.marts.snapshot import visits_of, without_copies
 from clinimart.models.triage import complaints_of
 from clinimart.operators import copies
+from clinimart.plans.queries import daily_warehouse_run
+from clinimart.plans.sql import DAILY_WAREHOUSE_RUN
 from clinimart.reports import queries, sql
 from clinimart.sources.folder import load_table
 from tests.feeds import assert_once_each_in_small_tasks, task_sizes
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, frame, tuples
 
 
 def distinct_visits(feed):
@@ -38,3 +40,28 @@ def test_a_much_repeated_row_is_counted_without_filling_one_task(spark, monkeypa
     found = tuples(copies.combine_copies(rows, "key", counted))
     assert found == [(hot, 6000), *((number, 1) for number in range(2000))]
     assert max(sizes) <= 1000
+
+
+@pytest.mark.parametrize("copied", [0, 40])
+def test_rows_without_a_copy_stay_in_the_task_that_read_them(spark, monkeypatch, copied):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 1000)
+    rows = spark.range(4000, numPartitions=2)
+    once = copies.combine_copies(rows.union(rows.where(F.col("id") < copied)), "id")
+    assert tuples(once) == tuples(rows)
+    placed = tuples(once.withColumn("task", F.spark_partition_id()))
+    assert len({(number // 2000, task) for number, task in placed[copied:]}) == 2
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_keys_may_share_a_mark_be_null_or_have_differing_rows(spark, monkeypatch, words):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(copies, "MARK_WORDS", words)
+    singles = [(f"key {number}", number) for number in range(2000)]
+    others = [("key 7", None), (None, 1), (None, 1), (None, 2), *[("hot", 0)] * 900]
+    rows = frame(spark, "word string, bits int", singles + singles[:20] + others)
+    assert tuples(copies.combine_copies(rows, "word")) == tuples(rows.distinct())
+
+
+def test_the_daily_run_accounts_for_a_feed_with_few_copies(spark, few_copies_dir):
+    counts = daily_warehouse_run(spark, few_copies_dir)
+    assert_matches_sql(counts, DAILY_WAREHOUSE_RUN, few_copies_dir)
