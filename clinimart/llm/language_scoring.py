@@ -5,6 +5,7 @@ never seen. Languages that lack a feature gain nothing and need no entry, so a m
 in proportion to its rows. Gains are whole numbers, so that they add up exactly in any order.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinimart.llm.arrays import owners_of
-from clinimart.llm.batches import limit_batches, small_batches, text_function, to_numpy
+from clinimart.llm.arrays import changes, owners_of, ranges
+from clinimart.llm.batches import limit_batches, single, small_batches, text_function, to_numpy
 from clinimart.llm.corpus import text_or_empty
-from clinimart.llm.language_features import features_of, letter_words, word_counts
+from clinimart.llm.language_features import WHOLE_WORD, features_of, letter_words, word_counts
 from clinimart.llm.steps import stored
 from clinimart.operators.joins import spread_join
 from clinimart.operators.totals import stack
@@ -36,8 +37,8 @@ def score_in_tasks(
     documents: DataFrame, model: DataFrame, languages: list[str], levels: list[int]
 ) -> DataFrame:
     """Send the model, which the caller has found small enough, to every task; no shuffle."""
-    gains = _gains(model, languages).toArrow()
-    by_level = {level: gains.filter(pc.field("level") == level) for level in levels}
+    narrow = {name: F.col(name).cast("short") for name in ("level", "rank")}
+    by_level = _indexed(_gains(model, languages).withColumns(narrow).toArrow(), levels)
     shared = documents.sparkSession.sparkContext.broadcast(by_level)
 
     def predict(texts: pa.Array) -> pa.Array:
@@ -134,10 +135,39 @@ def _word_features(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"key": batch["key"].take(rows), "feature": features})
 
 
+def _checksums(features: pa.Array) -> np.ndarray:
+    encoded = to_numpy(features.cast(pa.large_binary()).fill_null(b""))
+    return np.fromiter(map(zlib.crc32, encoded), np.uint32, len(encoded))
+
+
+def _indexed(gains: pa.Table, levels: list[int]) -> dict[int, pa.RecordBatch]:
+    """Each level's rows, sorted by the ``checksum`` of their feature for searching."""
+    checksums = to_numpy(pa.chunked_array(map(_checksums, gains["feature"].chunks), pa.uint32()))
+    gains = pa.record_batch({name: single(gains[name]) for name in gains.column_names})
+    rows = gains.drop_columns("level").append_column("checksum", pa.array(checksums))
+    order = np.argsort(checksums, kind="stable").astype(np.uint32)
+    level_of = to_numpy(gains["level"])[order]
+    return {level: rows.take(order[level_of == level]) for level in levels}
+
+
+def _entries(features: pa.Array, index: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The rows for distinct ``features``, grouped by feature: its position, the rank and the gain.
+
+    A binary search, so the work follows the features and not the size of the model. Checksums
+    only narrow it down; the features themselves are compared.
+    """
+    listed, wanted = to_numpy(index["checksum"]), _checksums(features)
+    order = np.argsort(wanted)
+    first, beyond = (np.searchsorted(listed, wanted[order], side) for side in ("left", "right"))
+    asked, rows = np.repeat(order, beyond - first), index.take(ranges(first, beyond - first))
+    equal = to_numpy(pc.equal(features.take(asked), rows["feature"]).fill_null(False))
+    return asked[equal], to_numpy(rows["rank"])[equal], to_numpy(rows["gain"])[equal]
+
+
 @dataclass(frozen=True)
 class _Scorer:
     languages: list[str]
-    gains: dict[int, pa.Table]
+    gains: dict[int, pa.RecordBatch]
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The best language and its share of a softmax that is tempered by the text's length."""
@@ -160,6 +190,11 @@ class _Scorer:
         unseen = np.arange(len(words))
         for level in self.gains:
             features, rows = features_of(words.take(unseen), level)
+            if level == WHOLE_WORD:
+                asked, ranks, found = _entries(features, self.gains[level])
+                gains[ranks, unseen[asked]] = found
+                unseen = np.delete(unseen, asked)
+                continue
             table, columns = self._looked_up(features, level)
             rows, columns = rows[columns >= 0], columns[columns >= 0]
             hits = np.bincount(rows, minlength=len(unseen))
@@ -172,11 +207,10 @@ class _Scorer:
     def _looked_up(self, features: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
         """Each language's gains for just these features, and each one's column; -1 if unknown."""
         distinct = features.dictionary_encode()
-        asked = pc.index_in(self.gains[level]["feature"], distinct.dictionary)
-        entries = self.gains[level].select(["rank", "gain"]).filter(asked.is_valid())
-        known, places = np.unique(to_numpy(asked.drop_null()), return_inverse=True)
-        table = np.zeros((len(self.languages), len(known)), np.uint32)
-        table[to_numpy(entries["rank"]), places] = to_numpy(entries["gain"])
+        asked, ranks, found = _entries(distinct.dictionary, self.gains[level])
+        known = asked[changes(asked)]
         columns = np.full(len(distinct.dictionary), -1)
         columns[known] = np.arange(len(known))
+        table = np.zeros((len(self.languages), len(known)), np.uint32)
+        table[ranks, columns[asked]] = found
         return table, columns[to_numpy(distinct.indices)]

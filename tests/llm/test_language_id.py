@@ -1,9 +1,11 @@
 import math
+import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clinimart.llm import language_id
+from clinimart.llm import language_id, language_scoring
 from clinimart.llm.language_id import fit_language_model, identify_languages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -107,6 +109,36 @@ def test_a_model_too_large_to_broadcast_is_joined_for_the_same_result(
     assert [row.score for row in found] == pytest.approx([row.score for row in expected], rel=1e-9)
 
 
+def test_a_lookup_compares_only_the_model_rows_of_its_own_features(monkeypatch):
+    words = [f"word{number}" for number in range(20_000)]
+    gains = {"feature": [*words, "word7"], "rank": [0] * 20_000 + [1], "gain": range(20_001)}
+    [index] = language_scoring._indexed(pa.table(gains | {"level": [0] * 20_001}), [0]).values()
+    compared, equal = [], language_scoring.pc.equal
+
+    def noted(asked, listed):
+        compared.extend(listed.to_pylist())
+        return equal(asked, listed)
+
+    monkeypatch.setattr(language_scoring.pc, "equal", noted)
+    found = language_scoring._entries(pa.array(["word9", "unknown", "word7"]), index)
+    assert sorted(zip(*found)) == [(0, 0, 9), (2, 0, 7), (2, 1, 20_000)]
+    assert sorted(compared) == ["word7", "word7", "word9"]
+
+
+@pytest.mark.parametrize("feature, expected", [("buckeroo", "zz"), ("ho", "xx"), (None, "xx")])
+def test_words_with_one_checksum_are_told_apart(spark, feature, expected):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    # A made-up model; a text that it knows nothing of goes to the first language.
+    entries = [("xx", "ha", 4, 0.0), ("yy", "plumless", 3, 0.0)]
+    entries += [("zz", "hi", 1, 0.0), ("zz", feature, 1, 0.0)]
+    schema = "lang string, feature string, count long, log_frequency double"
+    model = spark.createDataFrame(entries, schema).withColumn("level", F.lit(0))
+    rows = [(1, "plumless"), (1, "buckeroo"), (None, "plumless"), (2, None), (3, "")]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), model)
+    verdicts = [(1, "yy"), (1, expected), (None, "yy"), (2, "und"), (3, "und")]
+    assert [row[:2] for row in found.collect()] == verdicts
+
+
 def test_hundreds_of_languages_are_told_apart(spark):
     scripts = {f"l{n}": [chr(0x4E00 + 3 * n + step) for step in range(3)] for n in range(300)}
     seen = documents(spark, ["".join(own) for own in scripts.values()], lang=list(scripts))
