op6 fingerprints: rule out rows without a neighbour in blocks

Symptom: Grouping fingerprints cost nearly as much CPU as computing them from the texts.
Evidence: On 0.51 GB the comparing stage took 57 task seconds, 8 of them JVM CPU. Each of 3,776,608 table entries got its own NumPy search and output row, though few have a neighbour.
Fix: Work out the distances of a block of rows at once; rows that reach nothing are neither searched nor written. Groups are unchanged, and a group of near copies still takes linear time.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 610 -> 453 s, shuffle 1.08 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.31 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6041 -> 3859 s, shuffle 14.92 -> 12.71 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 13.14 GB, longest task 128 -> 65 s, peak JVM execution memory of a task 310 -> 269 MB; with hot keys, at 0.6 GB of input CPU 466 -> 405 s, shuffle 0.44 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.44 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 393 -> 69 MB.

@@ -12,7 +12,7 @@ So no link is lost, and a huge group of near copies costs little more than readi
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import compress, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinimart.arguments import in_range
+from clinimart.llm.arrays import changes
 from clinimart.llm.batches import small_batches, to_numpy
 from clinimart.llm.steps import stored, with_group_totals
 from clinimart.operators.joins import spread_join
@@ -28,6 +29,8 @@ from clinimart.operators.joins import spread_join
 TILE_ROWS = 256
 SECOND_PASS_GROWTH = 4
 ROWS_PER_PILOT = 8
+# A screen is given about so many pairs at a time.
+PAIRS_AT_ONCE = 1 << 17
 OUTCOME = pa.schema(
     {"bucket": pa.int64(), "doc_id": pa.int64(), "root": pa.int64(), "settled": pa.bool_()}
 )
@@ -36,6 +39,9 @@ OUTCOME = pa.schema(
 Match = Callable[[int, np.ndarray], np.ndarray]
 # Prepares that test from the payloads of a tile.
 Matcher = Callable[[Sequence[bytes]], Match]
+# Says for a block of rows at once which of them match any of several rows, themselves apart.
+Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Screener = Callable[[Sequence[bytes]], Screen]
 # From a table of distinct ``doc_id``s, some that are sure to match none of the others.
 Loners = Callable[[DataFrame], DataFrame]
 
@@ -62,11 +68,13 @@ def bucket_links(
     matcher: Matcher,
     tile_rows: int = TILE_ROWS,
     loners: Loners | None = None,
+    screener: Screener | None = None,
 ) -> DataFrame:
     """Links (``doc_id``, ``root``) that connect just what the matching pairs of each bucket do.
 
     ``members`` has ``bucket``, ``doc_id`` and optionally ``weight``, the number of ordinary rows
     that a large payload counts as. ``payloads`` has ``doc_id`` and a binary ``payload``.
+    Where most rows of a bucket match nothing, a ``screener`` spares them the search row by row.
     """
     weight = F.col("weight") if "weight" in members.columns else F.lit(1)
     totals = {
@@ -80,7 +88,7 @@ def bucket_links(
     tiles = F.col("tiles")
     pilot = (F.col("doc_id") == F.col("first")) | (_draw(tiles * ROWS_PER_PILOT) == 0)
     dealt = F.when(pilot, _below(tiles)).otherwise(F.array(_draw(tiles)))
-    first = stored(_compare(rows, dealt, pilot, matcher, marked_are_connected=False))
+    first = stored(_compare(rows, dealt, pilot, matcher, screener, marked_are_connected=False))
 
     crowded, member = rows.where(tiles > 1), ["bucket", "doc_id"]
     weighted = crowded.select(*member, weight.alias("weight"))
@@ -92,12 +100,17 @@ def bucket_links(
     if loners and heaviest > tile_rows * SECOND_PASS_GROWTH:
         apart = loners(stored(crowded.select("doc_id").distinct()))
         crowded = crowded.join(stored(apart), "doc_id", "left_anti")
-    second = _second_pass(crowded, loose.select(member), weight, matcher, tile_rows)
+    second = _second_pass(crowded, loose.select(member), weight, matcher, screener, tile_rows)
     return first.unionByName(second).select("doc_id", "root")
 
 
 def _second_pass(
-    rows: DataFrame, loose: DataFrame, weight: Column, matcher: Matcher, tile_rows: int
+    rows: DataFrame,
+    loose: DataFrame,
+    weight: Column,
+    matcher: Matcher,
+    screener: Screener | None,
+    tile_rows: int,
 ) -> DataFrame:
     """Cut each bucket into blocks, loose ones first, and pair each loose block with all."""
     flagged = rows.join(loose.withColumn("loose", F.lit(True)), ["bucket", "doc_id"], "left")
@@ -115,7 +128,7 @@ def _second_pass(
         _below(F.when(settled, n_loose).otherwise(n_loose + n_settled)),
         lambda other: F.greatest(own, other) * n_loose + F.least(own, other),
     )
-    return _compare(counted, dealt, settled, matcher, marked_are_connected=True)
+    return _compare(counted, dealt, settled, matcher, screener, marked_are_connected=True)
 
 
 def _draw(choices: Column) -> Column:
@@ -127,30 +140,32 @@ def _below(count: Column) -> Column:
 
 
 def _compare(
-    rows: DataFrame, tiles: Column, marked: Column, matcher: Matcher, marked_are_connected: bool
+    rows: DataFrame,
+    tiles: Column,
+    marked: Column,
+    matcher: Matcher,
+    screener: Screener | None,
+    marked_are_connected: bool,
 ) -> DataFrame:
     """Send each row to its tiles; there it gets a root, and is settled if it joins the marked.
 
-    Marked rows that are known to be connected have nothing to report.
+    Marked rows that are known to be connected have nothing to report, nor have unsettled rows
+    that are their own root.
     """
 
     def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        records = (
-            record
-            for batch in small_batches(batches, "payload")
-            for record in zip(*(to_numpy(column).tolist() for column in batch.columns))
-        )
-        for _, tile in groupby(records, itemgetter(0, 1)):
-            buckets, _, ids, marks, payloads = zip(*tile)
+        for bucket, ids, marks, payloads in _tiles_of(batches):
             match, core = matcher(payloads), np.flatnonzero(marks)
+            screen = screener(payloads) if screener else None
             if len(core) > 1 and not marked_are_connected:
-                labels = spanning_labels(match, len(ids), core)[core]
+                labels = spanning_labels(match, len(ids), core, screen=screen)[core]
                 core = core[labels == np.bincount(labels).argmax()]
-            labels = spanning_labels(match, len(ids), np.arange(len(ids)), core).tolist()
+            labels = spanning_labels(match, len(ids), np.arange(len(ids)), core, screen).tolist()
             core_label = labels[core[0]] if len(core) else None
-            for bucket, doc_id, mark, label in zip(buckets, ids, marks, labels):
-                if not (mark and marked_are_connected):
-                    yield bucket, doc_id, ids[label], label == core_label
+            for row, label in enumerate(labels):
+                settled = label == core_label
+                if (settled or label != row) and not (marks[row] and marked_are_connected):
+                    yield bucket, ids[row], ids[label], settled
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = outcomes(batches)
@@ -166,27 +181,65 @@ def _compare(
     )
 
 
+def _tiles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each tile's bucket and its lists of ids, marks and payloads; a tile may span batches."""
+
+    def pieces() -> Iterator[tuple]:
+        for batch in small_batches(batches, "payload"):
+            buckets, tiles, *columns = map(to_numpy, batch.columns)
+            columns = [column.tolist() for column in columns]
+            edges = [*np.flatnonzero(changes(buckets, tiles)).tolist(), len(batch)]
+            for start, end in pairwise(edges):
+                yield buckets[start], tiles[start], [column[start:end] for column in columns]
+
+    for (bucket, _), tile in groupby(pieces(), itemgetter(0, 1)):
+        ids, marks, payloads = [], [], []
+        for _, _, (more_ids, more_marks, more_payloads) in tile:
+            ids += more_ids
+            marks += more_marks
+            payloads += more_payloads
+        yield int(bucket), ids, marks, payloads
+
+
 def spanning_labels(
-    match: Match, size: int, rows: np.ndarray, connected: Sequence[int] = ()
+    match: Match,
+    size: int,
+    rows: np.ndarray,
+    connected: Sequence[int] = (),
+    screen: Screen | None = None,
 ) -> np.ndarray:
     """Label ``rows`` with one row of their component; the ``connected`` ones start as one.
 
     A row is compared only with those not reached yet, so a group of copies takes linear time.
+    A ``screen`` sees the rows first, in blocks, and those that would reach none skip their turn.
     """
     labels = np.full(size, -1)
-    reached = list(connected)
+    reached, due, paired = list(connected), [], set()
     labels[reached] = reached[:1]
     waiting = rows[labels[rows] < 0]
     while len(waiting):
-        if reached:
-            row = reached.pop()
+        at_once = max(PAIRS_AT_ONCE // len(waiting), 1)
+        if due:
+            row = due.pop()
             hits = match(row, waiting)
-            labels[waiting[hits]] = labels[row]
-            reached += waiting[hits].tolist()
-            waiting = waiting[~hits]
+            if len(found := waiting[hits]):
+                labels[found] = labels[row]
+                reached += found.tolist()
+                waiting = waiting[~hits]
+        elif reached:
+            due = reached[-at_once:]
+            del reached[-at_once:]
+            if screen:
+                due = list(compress(due, screen(np.array(due), waiting)))
+        elif screen and waiting[0] not in paired:
+            block = waiting[:at_once]
+            hits = screen(block, waiting)
+            labels[block[~hits]] = block[~hits]
+            paired = set(block[hits])
+            waiting = np.concatenate([block[hits], waiting[at_once:]])
         else:
             labels[waiting[0]] = waiting[0]
-            reached, waiting = [waiting[0]], waiting[1:]
+            due, waiting = [waiting[0]], waiting[1:]
     return labels
 
 

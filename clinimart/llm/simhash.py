@@ -7,6 +7,7 @@ its own text alone and stays valid as the corpus grows.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, combinations
 from math import acos, comb, pi
 
@@ -23,6 +24,7 @@ from clinimart.llm.components import connected_components
 from clinimart.llm.corpus import texts_of
 from clinimart.llm.linking import (
     Match,
+    Screen,
     bucket_links,
     stacked_words,
     with_components,
@@ -142,6 +144,7 @@ def fingerprint_groups(
         distinct.select("doc_id", F.col("fingerprint").alias("payload")),
         by_distance,
         tile_rows,
+        screener=partial(_neighbour_screen, radius),
     )
     groups = with_components(classes.drop("fingerprint"), connected_components(links))
     return rows.drop("component_id", "kept").join(groups, "doc_id")
@@ -172,6 +175,18 @@ def within_radius(
     )
 
 
+def _neighbour_screen(radius: int, payloads: Sequence[bytes]) -> Screen:
+    """The fingerprints of a tile are distinct, so only a row itself is at distance 0."""
+    low, high = stacked_words(payloads).T.copy()
+
+    def screen(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(low[rows, None] ^ low[others])
+        differing += np.bitwise_count(high[rows, None] ^ high[others])
+        return ((differing > 0) & (differing <= radius)).any(axis=1)
+
+    return screen
+
+
 def _fingerprints(texts: pa.Array) -> pa.Array:
     words = split_words(pc.utf8_lower(texts))
     size = max(len(words.vocabulary), 1)

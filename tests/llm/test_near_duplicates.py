@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clinimart.llm import simhash
+from clinimart.llm import linking, simhash
 from clinimart.llm.components import connected_components
 from clinimart.llm.linking import bucket_links, spanning_labels
 from clinimart.llm.minhash import MinHash, near_duplicate_groups, without_near_duplicates
@@ -116,6 +116,47 @@ def test_block_tables_find_everything_within_the_radius(spark, tables):
     )
 
 
+@pytest.mark.parametrize("pairs_at_once", [1, 1000, 100_000])
+@pytest.mark.parametrize("connected", [[], [7, 30, 31, 200]])
+def test_a_screen_leaves_the_labels_as_they_are(monkeypatch, pairs_at_once, connected):
+    monkeypatch.setattr(linking, "PAIRS_AT_ONCE", pairs_at_once)
+    draw = random.Random(5)
+    prints = [draw.getrandbits(simhash.BITS) for _ in range(150)]
+    for _ in range(150):
+        prints.append(flipped(draw.choice(prints), draw, draw.choice([2, 8, 15, 16])))
+    draw.shuffle(prints)
+    near = np.array([[(one ^ other).bit_count() <= 15 for other in prints] for one in prints])
+    search = (lambda row, others: near[row, others], 300, np.arange(300), connected)
+    screen = simhash._neighbour_screen(15, [value.to_bytes(16) for value in prints])
+    assert spanning_labels(*search, screen).tolist() == spanning_labels(*search).tolist()
+
+
+def test_rows_that_match_nothing_are_neither_searched_nor_reported(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = spark.range(200).selectExpr("id AS doc_id", "7L AS bucket", "X'00' AS payload")
+    partners = {5: 150, 150: 5}
+
+    def match(row, others):
+        assert row in partners
+        return others == partners[row]
+
+    def screen(block, others):
+        return np.array([partners.get(row, -1) in others for row in block])
+
+    members, payloads = rows.drop("payload"), rows.drop("bucket")
+    links = bucket_links(members, payloads, lambda _: match, screener=lambda _: screen)
+    assert by_id(links.where("doc_id != root"), "root") == {150: (5,)}
+    assert links.count() == 2
+
+
+@pytest.mark.parametrize("size", [0, 8])
+def test_fingerprint_groups_of_odd_rows(spark, size):
+    rows = [(1, None), (2, ""), (3, " "), (None, "a b"), (4, "a"), (4, "b c"), (5, "C B"), (6, "a")]
+    texts = spark.createDataFrame(rows[:size], "doc_id long, text string")
+    groups = by_id(simhash.fingerprint_groups(simhash.fingerprints(texts)), "component_id")
+    assert groups == ({1: (1,), 2: (1,), 3: (1,), 4: (4,), 5: (4,), 6: (6,)} if size else {})
+
+
 def test_fingerprints_follow_the_share_of_common_words(spark):
     base, other = prose(5, 2000, 10**6), prose(6, 2000, 10**6)
     variants = [base, base[::-1], base[:1990], base[:1000] + other[:1000], other]
