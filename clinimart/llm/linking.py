op6 fingerprints: shuffle the table entries once instead of three times

Symptom: Every fingerprint becomes 16 table entries, which were shuffled, sorted and stored before any comparison.
Evidence: On 0.51 GB, 3.8 million entries went through two sort-merge joins and a Parquet copy, only to get their bucket's size and their own 16 bytes back.
Fix: Entries carry their fingerprint and are made in tasks of about a million. Where the tables can have at most 65,536 keys on any input (4,096 by default), bucket totals are broadcast; longer keys keep the salted join.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 610 -> 453 s, shuffle 1.08 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.31 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6041 -> 3859 s, shuffle 14.92 -> 12.71 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 13.14 GB, longest task 128 -> 65 s, peak JVM execution memory of a task 310 -> 269 MB; with hot keys, at 0.6 GB of input CPU 466 -> 405 s, shuffle 0.44 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.44 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 393 -> 69 MB.

@@ -11,6 +11,7 @@ than it reads. A small bucket is one tile. A large one takes two passes:
 So no link is lost, and a huge group of near copies costs little more than reading it.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import compress, groupby, islice, pairwise
 from operator import itemgetter
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from clinimart.arguments import in_range
 from clinimart.llm.arrays import changes
 from clinimart.llm.batches import small_batches, to_numpy
-from clinimart.llm.steps import stored, with_group_totals
+from clinimart.llm.steps import BROADCAST_GROUPS, stored, with_group_totals
 from clinimart.operators.joins import spread_join
 
 TILE_ROWS = 256
@@ -64,17 +65,21 @@ def with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def bucket_links(
     members: DataFrame,
-    payloads: DataFrame,
+    payloads: DataFrame | None,
     matcher: Matcher,
     tile_rows: int = TILE_ROWS,
     loners: Loners | None = None,
     screener: Screener | None = None,
+    possible_buckets: float = math.inf,
 ) -> DataFrame:
     """Links (``doc_id``, ``root``) that connect just what the matching pairs of each bucket do.
 
     ``members`` has ``bucket``, ``doc_id`` and optionally ``weight``, the number of ordinary rows
-    that a large payload counts as. ``payloads`` has ``doc_id`` and a binary ``payload``.
+    that a large payload counts as. ``payloads`` has ``doc_id`` and a binary ``payload``; it
+    is None if the members carry their own, which spares small ones a join.
+
     Where most rows of a bucket match nothing, a ``screener`` spares them the search row by row.
+    If any input has only a few ``possible_buckets``, members go to their tiles in one shuffle.
     """
     weight = F.col("weight") if "weight" in members.columns else F.lit(1)
     totals = {
@@ -82,8 +87,12 @@ def bucket_links(
         "tiles": F.ceil(F.sum(weight) / in_range("tile_rows", tile_rows, 1)),
         "first": F.min("doc_id"),
     }
-    shared = with_group_totals(members, ["bucket"], totals, ["doc_id"], F.col("size") > 1)
-    rows = stored(shared.join(payloads, "doc_id"))
+    shared = F.col("size") > 1
+    rows = with_group_totals(members, ["bucket"], totals, ["doc_id"], shared, possible_buckets)
+    if payloads is not None:
+        rows = stored(rows.join(payloads, "doc_id"))
+    elif possible_buckets > BROADCAST_GROUPS:
+        rows = stored(rows)
 
     tiles = F.col("tiles")
     pilot = (F.col("doc_id") == F.col("first")) | (_draw(tiles * ROWS_PER_PILOT) == 0)

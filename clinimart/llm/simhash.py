@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, combinations
-from math import acos, comb, pi
+from math import acos, ceil, comb, pi
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from clinimart.llm.linking import (
 from clinimart.llm.steps import stored
 from clinimart.llm.words import split_words
 from clinimart.operators.joins import spread_join
+from clinimart.session import checkpointed
 
 BITS = 128
 BYTES = BITS // 8
@@ -44,6 +45,8 @@ NEAR_COPY_COSINE = 0.98
 NEAR_COPY_RECALL = 0.99
 # A fingerprint is small, so a tile of this many takes a few megabytes.
 TILE_ROWS = 16_384
+# Every fingerprint enters every table, so tasks are sized by the entries that they make.
+ENTRIES_PER_TASK = 1 << 20
 
 
 def radius_for(cosine: float, recall: float) -> int:
@@ -86,6 +89,13 @@ class BlockTables:
         tables = enumerate(combinations(parts, self.blocks - self.radius))
         return F.array(*(F.xxhash64(F.lit(table), *leading) for table, leading in tables))
 
+    def count(self) -> int:
+        return comb(self.blocks, self.radius)
+
+    def possible_keys(self) -> int:
+        """All tables together have no more different keys than this, whatever the corpus."""
+        return self.count() * 256 ** ((self.blocks - self.radius) * ceil(BYTES / self.blocks))
+
     def meeting_key(self, left: Column, right: Column) -> Column:
         """One of the keys that two fingerprints share, drawn by a hash of the pair."""
         shared = F.array_intersect(self.keys(left), self.keys(right))
@@ -139,12 +149,15 @@ def fingerprint_groups(
 
         return match
 
+    tasks = classes.count() * tables.count() // ENTRIES_PER_TASK + 1
+    prints = distinct.selectExpr("doc_id", "fingerprint AS payload").repartition(tasks, "doc_id")
     links = bucket_links(
-        distinct.select(F.explode(tables.keys(F.col("fingerprint"))).alias("bucket"), "doc_id"),
-        distinct.select("doc_id", F.col("fingerprint").alias("payload")),
+        checkpointed(prints).withColumn("bucket", F.explode(tables.keys(F.col("payload")))),
+        None,
         by_distance,
         tile_rows,
         screener=partial(_neighbour_screen, radius),
+        possible_buckets=tables.possible_keys(),
     )
     groups = with_components(classes.drop("fingerprint"), connected_components(links))
     return rows.drop("component_id", "kept").join(groups, "doc_id")

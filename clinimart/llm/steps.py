@@ -1,5 +1,6 @@
 """Steps of multi-pass jobs: stored intermediate tables, and group totals that tolerate skew."""
 
+import math
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from clinimart.session import staged
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SALTS = 64
+# Totals are broadcast if their keys can't take more values than this.
+BROADCAST_GROUPS = 1 << 16
 
 _setting_lock = threading.Lock()
 
@@ -44,6 +47,7 @@ def with_group_totals(
     totals: Mapping[str, Column],
     spread_by: Sequence[str],
     having: Column | None = None,
+    possible_groups: float = math.inf,
 ) -> DataFrame:
     """Add aggregates of each row's group, and keep the groups for which ``having`` holds.
 
@@ -51,10 +55,18 @@ def with_group_totals(
     rows meet them under one of 64 salts, a hash of ``spread_by``; adaptive execution can split
     these further. A group's totals are repeated only for the salts that its rows have.
     Rows with a null key are in no group.
+
+    ``possible_groups`` is how many values the keys can take on any input. If that is few, the
+    totals are stored and broadcast, and the rows aren't shuffled at all.
     """
+    named = [total.alias(name) for name, total in totals.items()]
+    if possible_groups <= BROADCAST_GROUPS:
+        groups = rows.groupBy(*keys).agg(*named)
+        kept = stored(groups if having is None else groups.where(having))
+        return rows.join(F.broadcast(kept), list(keys))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     groups = salted.groupBy(*keys).agg(
-        *(total.alias(name) for name, total in totals.items()),
+        *named,
         F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
     )
     repeated = (

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clinimart.llm import linking, simhash
+from clinimart.llm import linking, simhash, steps
 from clinimart.llm.components import connected_components
 from clinimart.llm.linking import bucket_links, spanning_labels
 from clinimart.llm.minhash import MinHash, near_duplicate_groups, without_near_duplicates
@@ -149,6 +149,32 @@ def test_rows_that_match_nothing_are_neither_searched_nor_reported(spark, settin
     assert links.count() == 2
 
 
+def test_totals_of_few_possible_groups_leave_the_rows_in_place(spark, as_on_a_cluster):
+    rows = spark.range(90, numPartitions=3).selectExpr(
+        "id DIV 2 AS doc_id", "nullif(least(id, 50) % 49, 0) AS key", "spark_partition_id() AS task"
+    )
+    arguments = rows, ["key"], {"size": F.count("*")}, ["doc_id"], F.col("size") > 1
+    found = steps.with_group_totals(*arguments, possible_groups=49)
+    assert sorted(found.collect()) == sorted(steps.with_group_totals(*arguments).collect())
+    placed = found.select("task", F.spark_partition_id()).collect()
+    assert len(placed) == 41 and all(before == after for before, after in placed)
+
+
+def test_the_entries_of_the_default_tables_are_never_stored(spark, monkeypatch):
+    sizes, staged = [], steps.staged
+
+    def noted(rows):
+        sizes.append((rows := staged(rows)).count())
+        return rows
+
+    monkeypatch.setattr(steps, "staged", noted)
+    rows = spark.range(300).selectExpr("id AS doc_id", "unhex(md5(string(id))) AS fingerprint")
+    assert simhash.fingerprint_groups(rows).where("kept").count() == 300
+    assert max(sizes) < 16 * 300 / 2
+    assert simhash.BlockTables().possible_keys() == 16 * 256
+    assert simhash.BlockTables(6).possible_keys() > steps.BROADCAST_GROUPS
+
+
 @pytest.mark.parametrize("size", [0, 8])
 def test_fingerprint_groups_of_odd_rows(spark, size):
     rows = [(1, None), (2, ""), (3, " "), (None, "a b"), (4, "a"), (4, "b c"), (5, "C B"), (6, "a")]
