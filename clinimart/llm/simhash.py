op6 fingerprints: count the votes of 128 texts at a time

Symptom: Computing fingerprints is the query's largest stage, and most of it is Python.
Evidence: On 0.51 GB it took 66 task seconds, 17 of them JVM CPU. Sorting the words and the 16 vote counts each ran over arrays for a whole slice of text.
Fix: Sort and count in blocks of 128 texts, and fetch each word's hash bytes once instead of 16 times. Fingerprints are bit for bit the same, and many short texts need less memory.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 610 -> 453 s, shuffle 1.08 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.31 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6041 -> 3859 s, shuffle 14.92 -> 12.71 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 13.14 GB, longest task 128 -> 65 s, peak JVM execution memory of a task 310 -> 269 MB; with hot keys, at 0.6 GB of input CPU 466 -> 405 s, shuffle 0.44 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.44 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 393 -> 69 MB.

@@ -40,6 +40,8 @@ BYTES = BITS // 8
 HEAVIEST_WORD_BYTES = 12
 # Weights are whole numbers of these steps, so that votes add up exactly in any order.
 WEIGHT_STEPS = 16
+# Votes are counted for so many texts at a time, which keeps their totals in the processor's cache.
+TEXTS_AT_ONCE = 128
 # Replacing one word in fifty leaves this cosine, and five-word shingles that agree to about 80%.
 NEAR_COPY_COSINE = 0.98
 NEAR_COPY_RECALL = 0.99
@@ -203,18 +205,25 @@ def _neighbour_screen(radius: int, payloads: Sequence[bytes]) -> Screen:
 def _fingerprints(texts: pa.Array) -> pa.Array:
     words = split_words(pc.utf8_lower(texts))
     size = max(len(words.vocabulary), 1)
-    pairs, counts = np.unique(owners_of(words.bounds) * size + words.ids, return_counts=True)
-    rows, terms = np.divmod(pairs, size)
     lengths = np.minimum(to_numpy(pc.binary_length(words.vocabulary)), HEAVIEST_WORD_BYTES)
-    weights = np.rint(WEIGHT_STEPS * (1 + np.log(counts))) * lengths[terms]
-
-    # Total the weights per value of each hash byte; the eight votes of a byte follow from that.
     hashes = words.vocabulary_hashes()
-    hash_bytes = np.stack([hashes, mixed(hashes)], axis=1).astype("<u8").view(np.uint8).T.copy()
+    hash_bytes = np.stack([hashes, mixed(hashes)], axis=1).astype("<u8").view(np.uint8)
     signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
-    cells = rows * 256
-    votes = [
-        np.bincount(cells + values[terms], weights, len(texts) * 256).reshape(-1, 256) @ signs
-        for values in hash_bytes
-    ]
-    return binary_rows(np.packbits(np.hstack(votes) > 0, axis=1))
+
+    prints = np.zeros((len(texts), BYTES), np.uint8)
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        bounds = words.bounds[first : first + TEXTS_AT_ONCE + 1]
+        uses = owners_of(bounds) * size + words.ids[bounds[0] : bounds[-1]]
+        pairs, counts = np.unique(uses, return_counts=True)
+        rows = pairs // size
+        terms = pairs - rows * size
+        weights = np.rint(WEIGHT_STEPS * (1 + np.log(counts))) * lengths[terms]
+
+        # Total the weights per value of each hash byte; the eight votes of a byte follow from that.
+        cells = rows * 256
+        votes = [
+            np.bincount(cells + values, weights, (len(bounds) - 1) * 256).reshape(-1, 256) @ signs
+            for values in hash_bytes.take(terms, axis=0).T
+        ]
+        prints[first : first + TEXTS_AT_ONCE] = np.packbits(np.hstack(votes) > 0, axis=1)
+    return binary_rows(prints)

@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +185,24 @@ def test_fingerprint_groups_of_odd_rows(spark, size):
     assert groups == ({1: (1,), 2: (1,), 3: (1,), 4: (4,), 5: (4,), 6: (6,)} if size else {})
 
 
+def test_a_fingerprint_is_the_same_wherever_its_text_stands_in_a_batch():
+    odd = [text or "" for text in ODD_TEXTS]
+    texts = [*odd * 10, *[""] * 300, *(" ".join(prose(seed, seed, 50)) for seed in range(150))]
+    singly = [simhash._fingerprints(pa.array([text]))[0].as_py() for text in texts]
+    assert simhash._fingerprints(pa.array(texts)).to_pylist() == singly
+    assert not len(simhash._fingerprints(pa.array([], pa.string())))
+
+
+def test_the_votes_of_many_short_texts_take_little_memory():
+    texts = pa.array(["two words"] * 10_000)
+    simhash._fingerprints(texts[:1])
+    tracemalloc.start()
+    simhash._fingerprints(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 << 20
+
+
 def test_fingerprints_follow_the_share_of_common_words(spark):
     base, other = prose(5, 2000, 10**6), prose(6, 2000, 10**6)
     variants = [base, base[::-1], base[:1990], base[:1000] + other[:1000], other]
