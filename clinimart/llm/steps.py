op6 fingerprints: pick the crowded buckets before looking for loose rows

Symptom: All table entries were shuffled once more, even when no bucket was crowded.
Evidence: On 0.51 GB, 827 MB of shuffle were written and 772 read. Spark had pushed the anti-join below the join that keeps only crowded buckets.
Fix: Take the join keys from the broadcast totals, so that later joins see only the groups that were kept.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 610 -> 453 s, shuffle 1.08 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.31 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6041 -> 3859 s, shuffle 14.92 -> 12.71 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 13.14 GB, longest task 128 -> 65 s, peak JVM execution memory of a task 310 -> 269 MB; with hot keys, at 0.6 GB of input CPU 466 -> 405 s, shuffle 0.44 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.44 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 393 -> 69 MB.

@@ -63,7 +63,8 @@ def with_group_totals(
     if possible_groups <= BROADCAST_GROUPS:
         groups = rows.groupBy(*keys).agg(*named)
         kept = stored(groups if having is None else groups.where(having))
-        return rows.join(F.broadcast(kept), list(keys))
+        # With the keys taken from the totals, a later join on them gets only the groups kept.
+        return F.broadcast(kept).join(rows, list(keys))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     groups = salted.groupBy(*keys).agg(
         *named,

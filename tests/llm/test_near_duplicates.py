@@ -157,9 +157,14 @@ def test_totals_of_few_possible_groups_leave_the_rows_in_place(spark, as_on_a_cl
     )
     arguments = rows, ["key"], {"size": F.count("*")}, ["doc_id"], F.col("size") > 1
     found = steps.with_group_totals(*arguments, possible_groups=49)
-    assert sorted(found.collect()) == sorted(steps.with_group_totals(*arguments).collect())
+    salted = steps.with_group_totals(*arguments).select(found.columns)
+    assert sorted(found.collect()) == sorted(salted.collect())
     placed = found.select("task", F.spark_partition_id()).collect()
     assert len(placed) == 41 and all(before == after for before, after in placed)
+    others = spark.range(9).selectExpr("id AS key", "id AS doc_id")
+    later = found.join(others, ["key", "doc_id"], "left_anti")
+    plan = later._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftAnti") < plan.index("Join Inner")
 
 
 def test_the_entries_of_the_default_tables_are_never_stored(spark, monkeypatch):
