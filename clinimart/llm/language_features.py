@@ -4,13 +4,14 @@ Words are lower-cased runs of letters. Level 0 stands for whole words and level
 """
 
 from collections.abc import Iterable
+from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clinimart.llm.arrays import bounds_of, owner_at, ranges, window_starts
-from clinimart.llm.batches import excerpts, flat_bytes, flat_lists, to_numpy
+from clinimart.llm.arrays import owner_at, window_starts
+from clinimart.llm.batches import excerpts, flat_bytes, flat_lists, lists, to_numpy
 from clinimart.llm.words import Words, chosen_words, split_words
 
 WHOLE_WORD = 0
@@ -22,13 +23,24 @@ def backoff_order(levels: Iterable[int]) -> list[int]:
 
 
 def letter_words(texts: pa.Array) -> Words:
-    """Split at white space first, so that the costlier split by letters sees each word once."""
-    raw = split_words(texts)
-    parts, bounds = flat_lists(pc.split_pattern_regex(pc.utf8_lower(raw.vocabulary), r"[^\pL\pM]+"))
-    inner = chosen_words(parts, bounds, to_numpy(pc.match_substring_regex(parts, r"\pL")))
-    sizes = np.diff(inner.bounds)[raw.ids]
-    ids = inner.ids[ranges(inner.bounds[raw.ids], sizes)]
-    return Words(inner.vocabulary, ids, bounds_of(sizes)[raw.bounds])
+    """Split at white space first, so that the costlier split by letters sees each word once.
+
+    A word of ASCII letters, with at most punctuation and digits around it, is spared that split.
+    """
+    raw = split_words(pc.ascii_lower(texts))
+    bare = pc.ascii_trim(pc.utf8_lower(raw.vocabulary), punctuation + digits)
+    is_plain = to_numpy(pc.ascii_is_alpha(bare))
+    plain = bare.filter(is_plain)
+    parts, bounds = flat_lists(pc.split_pattern_regex(bare.filter(~is_plain), r"[^\pL\pM]+"))
+    inner = chosen_words(
+        pa.concat_arrays([plain, parts]),
+        np.append(np.arange(len(plain)), len(plain) + bounds),
+        np.append(np.ones(len(plain), bool), to_numpy(pc.match_substring_regex(parts, r"\pL"))),
+    )
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    used = lists(inner.ids, inner.bounds).take(places[raw.ids])
+    bounds = to_numpy(used.offsets)[raw.bounds].astype(np.int64)
+    return Words(inner.vocabulary, to_numpy(used.flatten()), bounds)
 
 
 def word_counts(words: Words, groups: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:

@@ -1,11 +1,14 @@
 import math
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from clinimart.llm import language_id, language_scoring
+from clinimart.llm.language_features import letter_words
 from clinimart.llm.language_id import fit_language_model, identify_languages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -60,6 +63,30 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
         assert (language != "und") == any(map(str.isalpha, text or "")) and 0 <= score <= 1
 
 
+@pytest.mark.parametrize("texts", [[], [""], ["a"], [*ODD_TEXTS, "(Ab) ab-AB 1a2b3 «ab» Éa. K"]])
+def test_words_are_the_lower_cased_runs_of_letters(texts):
+    texts = pa.array(texts, pa.string())
+    runs = pc.split_pattern_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM]+").to_pylist()
+    words = letter_words(texts)
+    found = words.vocabulary.take(words.ids).to_pylist()
+    assert [found[start:end] for start, end in pairwise(words.bounds)] == [
+        [run for run in own if any(map(str.isalpha, run))] for own in runs
+    ]
+    assert len(words.vocabulary) == len(set(found))
+
+
+def test_plain_words_are_not_split_again(monkeypatch):
+    seen, split = [], pc.split_pattern_regex
+
+    def noted(words, pattern):
+        seen.extend(words.to_pylist())
+        return split(words, pattern)
+
+    monkeypatch.setattr(pc, "split_pattern_regex", noted)
+    assert len(letter_words(pa.array(['The end. "Isn\'t it," the café (said)'])).ids) == 8
+    assert seen == ["isn't", "café"]
+
+
 def test_the_model_is_bounded(examples):
     small = fit_language_model(examples, features_per_level=3)
     assert max(row["count"] for row in small.groupBy("lang", "level").count().collect()) <= 3
